@@ -1,0 +1,59 @@
+"""How videos spread between markets."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewtally.operators.ranking import count_by_key, sum_by_key
+from viewtally.operators.readings import list_day, listings
+from viewtally.sources.scratch import materialize
+from viewtally.sources.tables import read_table
+
+
+def market_routes(readings: DataFrame) -> DataFrame:
+    """Count the ``videos`` that took each ``route`` through the markets.
+
+    A route lists a video's markets by name, each with the ``step`` at which it was reached;
+    markets that first listed it on the same day share a step. It has one entry per market,
+    however many readings the video has.
+    """
+    first_days = listings(readings).groupBy("video_id", "market").agg(F.min(list_day()).alias("day"))
+    videos = first_days.groupBy("video_id").agg(
+        F.sort_array(F.collect_list(F.struct("market", "day"))).alias("stops"),
+        F.sort_array(F.collect_set("day")).alias("days"),
+    )
+    route = F.transform(
+        "stops",
+        lambda stop: F.struct(
+            stop["market"].alias("market"), F.array_position("days", stop["day"]).alias("step")
+        ),
+    )
+    return count_by_key(videos.select(route.alias("route")), ["route"], "videos")
+
+
+def market_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure how alike two markets' lists are, and which of the two tends to lead.
+
+    Videos that took the same route are counted together first, so markets are compared once
+    per route and not once per video.
+    """
+    routes = materialize(market_routes(read_table(spark, tables_dir, "video_snapshots")))
+    stops = routes.select("*", F.posexplode("route").alias("index", "a"))
+    later_stops = F.slice("route", F.col("index") + 2, F.size("route"))
+    videos, step_a, step_b = F.col("videos"), F.col("a.step"), F.col("b.step")
+    overlaps = (
+        stops.select("videos", "a", F.explode(later_stops).alias("b"))
+        .groupBy(F.col("a.market").alias("market_a"), F.col("b.market").alias("market_b"))
+        .agg(
+            F.sum(videos).alias("shared_videos"),
+            F.sum(F.when(step_a < step_b, videos).otherwise(0)).alias("a_first"),
+            F.sum(F.when(step_b < step_a, videos).otherwise(0)).alias("b_first"),
+        )
+    )
+    sizes = sum_by_key(stops.select("a.market", "videos"), ["market"], "videos", "size")
+    in_either = F.col("size_a") + F.col("size_b") - F.col("shared_videos")
+    return (
+        overlaps.join(sizes.toDF("market_a", "size_a"), "market_a")
+        .join(sizes.toDF("market_b", "size_b"), "market_b")
+        .withColumn("jaccard", F.col("shared_videos") / in_either)
+        .select("market_a", "market_b", "shared_videos", "jaccard", "a_first", "b_first")
+    )
