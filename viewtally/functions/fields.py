@@ -10,11 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewtally.functions.values import matched, trimmed, unquoted
+from viewtally.functions.values import matched, occurrences, trimmed, unquoted
 
-# One raw field. The quantifiers are possessive so that the matcher keeps no backtracking
-# stack, which a field with many thousands of quoted runs would overflow.
-FIELD = r'[^,"]*+(?:"[^"]*+"?+[^,"]*+)*+'
+# One raw field. The matcher keeps no backtracking stack for it, which a field with many
+# thousands of quoted runs would overflow. The inner repeats are greedy because Java runs those
+# faster than possessive ones.
+FIELD = r'(?>[^,"]*(?:"[^"]*"?[^,"]*)*+)'
 
 
 def skip_fields(count: int) -> str:
@@ -39,7 +40,7 @@ def raw_field(line: Column, position: int) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields of a line."""
-    return F.regexp_count(line, F.lit(rf"\G{FIELD},")) + 1
+    return occurrences(F.regexp_replace(line, r'"[^"]*"?', ""), ",") + 1
 
 
 def cleaned(field: Column) -> Column:
@@ -52,14 +53,28 @@ def field_value(line: Column, position: int) -> Column:
     return cleaned(raw_field(line, position))
 
 
+def field_values(line: Column) -> Column:
+    """The values of all fields of a line."""
+    return F.transform(raw_fields(line), cleaned)
+
+
 def value_at(fields: Column, position: Column | int) -> Column:
     """``field_value`` for a line that ``raw_fields`` has already split."""
     return cleaned(F.get(fields, position))
 
 
-def join_fields(fields: Sequence[Column]) -> Column:
-    """The line made of these raw fields. No quoting is added; a null field counts as empty."""
-    return F.array_join(F.array(*fields), ",", "")
+def join_fields(fields: Column) -> Column:
+    """The line made of these raw fields, which undoes ``raw_fields``. No quoting is added."""
+    return F.array_join(fields, ",")
+
+
+def chosen_fields(line: Column, positions: Sequence[int]) -> Column:
+    """The line made of its raw fields at ``positions``, in that order; absent ones are empty."""
+    if not positions or min(positions) < 0:
+        raise ValueError(f"expected field positions that count from 0, not {positions}")
+    fields = "".join(f"(?<field{n}>{FIELD}),?+" for n in range(max(positions) + 1))
+    template = ",".join(f"${{field{n}}}" for n in positions)
+    return F.regexp_replace(line, rf"(?s)\A{fields}.*", template)
 
 
 def rewrite_field(line: Column, position: int, rewrite: Callable[[Column], Column]) -> Column:

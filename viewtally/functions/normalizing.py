@@ -3,17 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewtally.functions.fields import (
-    FIELD,
-    cleaned,
-    field_value,
-    raw_field,
-    rewrite_field,
-    skip_fields,
-    truncate_field,
-)
+from viewtally.functions.fields import cleaned, rewrite_field, truncate_field
 from viewtally.functions.layout import HEADER_PREFIX, PUBLISH_TIME
-from viewtally.functions.values import DATE_WIDTH, has_open_quote, leading_date_text, matched
+from viewtally.functions.values import DATE_WIDTH, has_open_quote, leading_date_text
 
 # Normalising never changes this many leading characters: five commas and the kept date.
 STABLE_WIDTH = PUBLISH_TIME + DATE_WIDTH
@@ -30,23 +22,6 @@ def normalized_line(line: Column) -> Column:
     return F.coalesce(truncate_field(record, PUBLISH_TIME, DATE_WIDTH), line)
 
 
-def normalized_value(line: Column, position: int) -> Column:
-    """The same as ``field_value(normalized_line(line), position)``, at about half the cost.
-
-    The cut can move field boundaries only if the publish time holds a quote. All other lines
-    are read in place, and only those few are rewritten and split anew.
-    """
-    if position < PUBLISH_TIME:
-        return field_value(line, position)
-    before = skip_fields(PUBLISH_TIME)
-    if position == PUBLISH_TIME:
-        in_place = rf'\A(?!{HEADER_PREFIX}){before}([^,"]{{{DATE_WIDTH}}})'
-    else:
-        in_place = rf'\A{before}[^,"]*+,{skip_fields(position - PUBLISH_TIME - 1)}({FIELD})'
-    rewritten = raw_field(normalized_line(line), position)
-    return cleaned(F.coalesce(matched(line, in_place, 1), rewritten))
-
-
 def quote_safe_line(line: Column) -> Column:
     """The line with its publish time replaced by the bare date that its value starts with.
 

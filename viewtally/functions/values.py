@@ -1,8 +1,8 @@
 """Strict readers for text values.
 
 Spark's own ``trim`` and casts accept more, or less, than the export format allows: ``trim``
-removes only spaces, and a cast to a date takes ``2024-2-9``. Each reader here gives null for
-text that it rejects, and mentions its argument once, so a costly argument is computed once.
+removes only spaces, and a cast to a date takes ``2024-2-9``. The readers here give null for
+text that they reject.
 """
 
 from pyspark.sql import Column
@@ -15,6 +15,7 @@ DATE_WIDTH = len("yyyy-mm-dd")
 MONTH_WIDTH = len("yyyy-mm")
 LIST_DATE_SHAPE = r"[0-9]{2}\.[0-9]{2}\.[0-9]{2}"
 
+_PADDING = "".join(map(chr, range(ord(" ") + 1)))
 _FROM_1900 = r"(?=19|[2-9])"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _ZONE = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
@@ -29,7 +30,7 @@ def matched(text: Column, pattern: str, group: int = 0) -> Column:
 
 def trimmed(text: Column) -> Column:
     """The text without U+0000 to U+0020 at either end. Other white space stays."""
-    return F.regexp_extract(text, r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?", 0)
+    return F.btrim(text, F.lit(_PADDING))
 
 
 def unquoted(text: Column) -> Column:
@@ -37,9 +38,14 @@ def unquoted(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit(""))
 
 
+def occurrences(text: Column, mark: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark), F.lit("")))
+
+
 def has_open_quote(text: Column) -> Column:
     """Whether the text holds an odd number of double quotes."""
-    return (F.octet_length(text) - F.octet_length(unquoted(text))) % 2 == 1
+    return occurrences(text, '"') % 2 == 1
 
 
 def or_unknown(name: Column) -> Column:

@@ -6,45 +6,43 @@
     Value 3, even if empty; ``UNKNOWN`` if the line is too short.
 ``publish_date``
     Value 5 if it is exactly dddd-dd-dd, real or not; else null.
-``views``
-    Value 7 if it is an integer; else 0.
 ``stated_views``
     Value 7 if it is an integer; else null.
+``views``
+    ``stated_views``, with 0 for null.
+``field_count``
+    The number of fields.
+
+Parsing is most of what the reports cost. Nine lines in ten are *plain*: their date and views
+have no quotes or padding, so they need no cleaning and normalising cannot shift them. One match
+reads such a line. The other lines go through the general rules, which give the same values.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions import layout
-from viewtally.functions.fields import field_value
-from viewtally.functions.normalizing import normalized_line, normalized_value
-from viewtally.functions.values import date_shaped, integer, or_unknown, or_zero
+from viewtally.functions.fields import field_count, field_value, skip_fields
+from viewtally.functions.layout import CHANNEL_TITLE, HEADER_PREFIX, PUBLISH_TIME, VIDEO_ID, VIEWS
+from viewtally.functions.normalizing import normalized_line
+from viewtally.functions.values import (
+    DATE_SHAPE,
+    date_shaped,
+    integer,
+    matched,
+    or_unknown,
+    or_zero,
+)
 from viewtally.operators.headers import drop_normalized_header, normalized_header_of
 from viewtally.sources.tables import read_table
 
 
-def as_key(value: Column) -> Column:
-    """A value as the key of a ranking: ``UNKNOWN`` only if it is absent."""
-    return or_unknown(value)
-
-
 def as_measure(value: Column) -> Column:
     """A value as the measure of a ranking: 0 unless it is an integer."""
     return or_zero(integer(value))
 
 
-_READERS = {
-    "video_id": (layout.VIDEO_ID, as_key),
-    "channel_title": (layout.CHANNEL_TITLE, as_key),
-    "publish_date": (layout.PUBLISH_TIME, date_shaped),
-    "views": (layout.VIEWS, as_measure),
-    "stated_views": (layout.VIEWS, integer),
-}
-
-
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """A ``select`` whose expressions are computed once per row, whatever filters follow.
 
@@ -61,12 +59,12 @@ def normalize_lines(lines: DataFrame) -> DataFrame:
 
 def line_values(lines: DataFrame, *columns: str) -> DataFrame:
     """The named report values of lines as they are. Other names pass through from ``lines``."""
-    return _values(lines, partial(field_value, F.col("value")), columns)
+    return _values(lines, columns, normalize=False)
 
 
 def normalized_values(lines: DataFrame, *columns: str) -> DataFrame:
-    """The same as ``line_values(normalize_lines(lines), ...)``, without rewriting the lines."""
-    return _values(lines, partial(normalized_value, F.col("value")), columns)
+    """The same as ``line_values(normalize_lines(lines), ...)``, without rewriting plain lines."""
+    return _values(lines, columns, normalize=True)
 
 
 def report_values(lines: DataFrame, header: str | None, *columns: str) -> DataFrame:
@@ -85,13 +83,44 @@ def dated(values: DataFrame) -> DataFrame:
     return values.where(F.col("publish_date").isNotNull())
 
 
-def _values(
-    lines: DataFrame, value_at: Callable[[int], Column], columns: tuple[str, ...]
-) -> DataFrame:
-    def column(name: str) -> Column:
-        if name not in _READERS:
-            return F.col(name)
-        position, read = _READERS[name]
-        return read(value_at(position)).alias(name)
-
-    return select_once(lines, *map(column, columns))
+def _values(lines: DataFrame, columns: Sequence[str], normalize: bool) -> DataFrame:
+    line, plain, other = F.col("value"), F.col("_plain"), F.col("_other")
+    first = VIDEO_ID if "video_id" in columns else CHANNEL_TITLE
+    to_views = "views" in columns or "stated_views" in columns
+    lines = lines.withColumn("_plain", matched(line, _plain_span(first, to_views, normalize), 1))
+    lines = lines.withColumn("_other", F.when(plain.isNull(), line))
+    if normalize:
+        lines = lines.withColumn("_other", normalized_line(other))
+
+    def text(position: int) -> Column:
+        return F.coalesce(field_value(plain, position - first), field_value(other, position))
+
+    def publish_date() -> Column:
+        date = F.regexp_extract(plain, rf"\A{skip_fields(PUBLISH_TIME - first)}({DATE_SHAPE})", 1)
+        return F.coalesce(date, date_shaped(field_value(other, PUBLISH_TIME)))
+
+    def stated_views() -> Column:
+        digits = F.substring_index(plain, ",", -1)
+        return F.coalesce(digits.cast("bigint"), integer(field_value(other, VIEWS)))
+
+    readers = {
+        "video_id": lambda: text(VIDEO_ID),
+        "channel_title": lambda: or_unknown(text(CHANNEL_TITLE)),
+        "publish_date": publish_date,
+        "stated_views": stated_views,
+        "views": lambda: or_zero(stated_views()),
+        "field_count": lambda: field_count(F.coalesce(other, line)),
+    }
+    return select_once(
+        lines, *(readers[name]().alias(name) if name in readers else name for name in columns)
+    )
+
+
+def _plain_span(first: int, to_views: bool, normalize: bool) -> str:
+    """A pattern whose group spans a plain line from field ``first`` to its date or its views."""
+    span = skip_fields(PUBLISH_TIME - first) + DATE_SHAPE
+    if normalize:
+        span += r'[^,"]*'
+    if to_views:
+        span += rf",{skip_fields(VIEWS - PUBLISH_TIME - 1)}[0-9]{{1,18}}"
+    return rf"\A(?!{HEADER_PREFIX}){skip_fields(first)}({span})(?:,|\z)"

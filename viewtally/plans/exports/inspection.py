@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import layout
-from viewtally.functions.fields import cleaned, field_count, join_fields, raw_field, raw_fields
-from viewtally.functions.normalizing import normalized_line
+from viewtally.functions.fields import chosen_fields, cleaned, raw_fields
 from viewtally.functions.values import integer, unquoted
-from viewtally.operators.headers import normalized_header_of
-from viewtally.operators.records import report_values
-from viewtally.sources.scratch import new_output
+from viewtally.operators.records import read_report_values
+from viewtally.sources.scratch import materialize, new_output
 from viewtally.sources.tables import LINE_ORDER, read_table
 from viewtally.sources.text import write_lines
 from viewtally.sources.uploads import upload_lines
@@ -25,12 +23,6 @@ def explode_fields(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, fields.alias("position", "raw_field"))
 
 
-def keep_fields(lines: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """Reduce each line to the raw fields at ``positions``; an absent one counts as empty."""
-    fields = [raw_field(F.col("value"), position) for position in positions]
-    return lines.withColumn("value", join_fields(fields))
-
-
 def read_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn uploaded bytes, plain or gzip, into numbered lines that other jobs can work on."""
     return upload_lines(read_table(spark, tables_dir, "raw_uploads"))
@@ -49,17 +41,16 @@ def select_export_fields(
     positions: Sequence[int] = REPORT_POSITIONS,
 ) -> DataFrame:
     """Write a smaller export for readers who need few fields; return its lines with their keys."""
-    slim = keep_fields(read_table(spark, tables_dir, "export_lines"), positions)
+    lines = read_table(spark, tables_dir, "export_lines")
+    slim = materialize(lines.withColumn("value", chosen_fields(F.col("value"), positions)))
     write_lines(slim, output_dir or new_output(spark))
     return slim
 
 
 def extract_report_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace report totals to their lines: the channel, views and date that each line adds."""
-    lines = read_table(spark, tables_dir, "export_lines")
-    counted = lines.withColumn("field_count", field_count(normalized_line(F.col("value"))))
-    columns = (*LINE_ORDER, "field_count", "channel_title", "views", "publish_date")
-    return report_values(counted, normalized_header_of(lines), *columns)
+    columns = ("field_count", "channel_title", "views", "publish_date")
+    return read_report_values(spark, tables_dir, *LINE_ORDER, *columns)
 
 
 def profile_export_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.fields import cleaned, raw_fields, value_at
-from viewtally.functions.values import leading_date_text
-from viewtally.operators.records import as_key, as_measure
+from viewtally.functions.fields import field_values, raw_fields, value_at
+from viewtally.functions.values import leading_date_text, or_unknown
+from viewtally.operators.records import as_measure
 from viewtally.operators.skew import lookup_join
 from viewtally.sources.scratch import materialize, new_output, scratch_scope
 from viewtally.sources.tables import read_table, replace_table
@@ -21,11 +21,11 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     Names are matched ignoring ASCII case, and the leftmost of equal ones wins.
     """
 
-    def folded(field: Column) -> Column:
-        return F.translate(cleaned(field), string.ascii_uppercase, string.ascii_lowercase)
+    def folded(name: Column) -> Column:
+        return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
 
     headers = lines.groupBy("legacy_file_id").agg(F.min_by("value", "line_no").alias("header"))
-    headers = headers.withColumn("names", F.transform(raw_fields(F.col("header")), folded))
+    headers = headers.withColumn("names", F.transform(field_values(F.col("header")), folded))
     positions = ((F.array_position("names", name) - 1).alias(name) for name in REQUIRED_NAMES)
     return headers.select(
         "legacy_file_id",
@@ -48,7 +48,7 @@ def unified_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "legacy_file_id",
         "line_no",
         value("video_id").alias("video_id"),
-        as_key(value("channel_title")).alias("channel_title"),
+        or_unknown(value("channel_title")).alias("channel_title"),
         leading_date_text(value("publish_time")).alias("publish_date"),
         as_measure(value("views")).alias("views"),
     )

@@ -21,7 +21,7 @@ from viewtally.functions.values import (
 from viewtally.operators.records import select_once
 from viewtally.sources.tables import read_table
 
-_CLOSED_FIELD = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
+_CLOSED_FIELD = r'(?>[^,"]*(?:"[^"]*"[^,"]*)*+)'
 _QUOTED_TEXT = r'"(?:[^"\\]++|\\.|"")*+"'
 _FLAGS = r'(?i:(?:,"?(?:true|false)"?){3})(?:,|\z)'
 _FIRST_FLAG = layout.FIELD_NAMES.index("comments_disabled")

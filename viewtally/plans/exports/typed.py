@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.fields import raw_fields, value_at
+from viewtally.functions.fields import field_values
 from viewtally.functions.layout import FIELD_NAMES
 from viewtally.functions.values import boolean, integer, leading_real_date, list_date, non_empty
 from viewtally.operators.records import select_once
@@ -34,10 +34,10 @@ def typed_records(lines: DataFrame) -> DataFrame:
     or a view count also gets the ``reason`` to reject it and keeps its text in ``value``.
     """
     columns = (
-        _READERS.get(name, non_empty)(value_at(F.col("fields"), position)).alias(name)
+        _READERS.get(name, non_empty)(F.get("values", position)).alias(name)
         for position, name in enumerate(RECORD_COLUMNS)
     )
-    split = lines.withColumn("fields", raw_fields(F.col("value")))
+    split = lines.withColumn("values", field_values(F.col("value")))
     records = select_once(split, *LINE_ORDER, *columns, "value")
     reason = (
         F.when(F.col("video_id").isNull(), "no_video_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.operators.records import normalize_lines
 from viewtally.plans.reports.formats import CHANNELS, DATES
 from viewtally.plans.reports.top_ten import rank_both, read_export_values
-from viewtally.sources.filesystem import qualified
+from viewtally.sources.filesystem import require_outside
 from viewtally.sources.scratch import materialize, new_output, scratch_scope
 from viewtally.sources.tables import LINE_ORDER, read_table
 from viewtally.sources.text import in_file_order, read_lines_in_order, write_lines
@@ -24,9 +24,7 @@ def run_chain(spark: SparkSession, input_path: str, output_dir: str) -> None:
     The first failure ends the run. The reports share one scan of the normalised text.
     """
     for folder in (NORMALIZED_FOLDER, *REPORT_FOLDERS.values()):
-        output = qualified(spark, f"{output_dir}/{folder}")
-        if f"{qualified(spark, input_path)}/".startswith(f"{output}/"):
-            raise ValueError(f"the input lies in {output}, which this run would replace")
+        require_outside(spark, input_path, f"{output_dir}/{folder}")
 
     normalized = f"{output_dir}/{NORMALIZED_FOLDER}"
     write_lines(normalize_lines(read_lines_in_order(spark, input_path)), normalized, "overwrite")

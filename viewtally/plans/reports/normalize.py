@@ -3,11 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewtally.functions.normalizing import normalized_line
 from viewtally.operators.records import normalize_lines
+from viewtally.sources.filesystem import require_outside
 from viewtally.sources.scratch import new_output, scratch_scope
 from viewtally.sources.tables import LINE_ORDER, read_table
-from viewtally.sources.text import export_ordered, read_lines, read_ordered, write_lines
+from viewtally.sources.text import (
+    TEXT_ORDER,
+    export_ordered,
+    read_lines,
+    read_ordered,
+    read_placed_lines,
+    write_lines,
+)
 
 
 def normalize_export(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -26,7 +36,16 @@ def deliver_merged(
     The CSV is the concatenation of the output's files in name order. One file means one
     writer; for large data ask for more, or pass None to size them by the data.
     """
-    export_ordered(normalize_lines(lines), order, output_path, files, mode="overwrite")
+    export_ordered(lines, normalized_line(F.col("value")), order, output_path, files, "overwrite")
+
+
+def merge_export(spark: SparkSession, input_path: str, output_path: str, files: int = 1) -> None:
+    """Normalise text files into one CSV in input order, replacing an earlier delivery.
+
+    See ``deliver_merged`` for the number of files.
+    """
+    require_outside(spark, input_path, output_path)
+    deliver_merged(read_placed_lines(spark, input_path), TEXT_ORDER, output_path, files)
 
 
 def normalize_publish_dates(

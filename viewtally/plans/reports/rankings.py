@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.functions import layout
 from viewtally.functions.fields import field_value
 from viewtally.functions.totals import exact_sum
-from viewtally.functions.values import non_empty
+from viewtally.functions.values import non_empty, or_unknown
 from viewtally.operators.headers import drop_header, header_of
 from viewtally.operators.ranking import (
     REPORT_SIZE,
@@ -16,7 +16,7 @@ from viewtally.operators.ranking import (
     top_k,
     top_k_per_group,
 )
-from viewtally.operators.records import as_key, as_measure, dated, read_report_values
+from viewtally.operators.records import as_measure, dated, read_report_values
 from viewtally.plans.reports.formats import CHANNELS, DATES
 from viewtally.plans.reports.top_ten import channel_totals, date_counts
 from viewtally.sources.scratch import materialize, new_output
@@ -34,7 +34,7 @@ def rank_field(
     """The ``k`` values of one field with the largest sums of another, over lines as they are."""
     line = F.col("value")
     values = drop_header(lines, header).select(
-        as_key(field_value(line, key_position)).alias("group_key"),
+        or_unknown(field_value(line, key_position)).alias("group_key"),
         as_measure(field_value(line, measure_position)).alias("measure"),
     )
     return top_k(sum_by_key(values, ["group_key"], "measure", "total"), "total", "group_key", k)
@@ -62,7 +62,7 @@ def channel_ranking_full(
     output_dir = output_dir or new_output(spark)
     totals = channel_totals(read_report_values(spark, tables_dir, "channel_title", "views"))
     order = rank_order(CHANNELS.total, CHANNELS.key)
-    export_ordered(totals.withColumn("value", CHANNELS.line()), order, output_dir, files=None)
+    export_ordered(totals, CHANNELS.line(), order, output_dir, files=None)
     written = read_ordered(spark, output_dir)
     return written.select(*CHANNELS.parse(F.col("value")), F.col("position").alias("rank"))
 

@@ -4,19 +4,27 @@ import re
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Parsing costs far more than opening a file, and deliveries are often many small files.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A task writes to a few status or month folders; keeping them open saves sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # No stream here emits anything when only its watermark moves.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Recording a Python call site for every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
 def build_session(app_name: str) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,6 +18,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
+def require_outside(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse to replace an output that holds the input, which would be lost unread."""
+    if f"{qualified(spark, input_path)}/".startswith(f"{qualified(spark, output_path)}/"):
+        raise ValueError(f"the input lies in {output_path}, which this run would replace")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The qualified paths below a folder that match a glob pattern, sorted."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -102,14 +102,18 @@ def in_file_order(
 
 
 def export_ordered(
-    lines: DataFrame,
+    rows: DataFrame,
+    line: Column,
     order: Sequence[Column | str],
     path: str,
     files: int | None = 1,
     mode: str = "error",
 ) -> None:
-    """Write files that, concatenated in name order, are exactly the lines in ``order``."""
-    _write_text(in_file_order(lines, order, files).select("value"), path, mode)
+    """Write files that, concatenated in name order, are exactly each row's ``line`` in ``order``.
+
+    Lines are made after the shuffle, so that sampling the ranges does not make them too.
+    """
+    _write_text(in_file_order(rows, order, files).select(line), path, mode)
 
 
 def read_ordered(spark: SparkSession, path: str) -> DataFrame:

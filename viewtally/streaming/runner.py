@@ -9,6 +9,9 @@ from viewtally.sources.filesystem import find
 from viewtally.sources.scratch import scratch_scope
 from viewtally.sources.tables import SCHEMAS
 
+# Small row groups let many tasks share a batch even if few tasks wrote it.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the named table's schema."""
@@ -39,5 +42,6 @@ def replay(
         raise FileExistsError(f"{output_dir} is not empty; a replay would count its input twice")
     with scratch_scope(spark) as landing_dir:
         for in_batch in batches:
-            rows.where(in_batch).write.mode("append").parquet(landing_dir)
+            writer = rows.where(in_batch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.mode("append").parquet(landing_dir)
             start_stream(spark, landing_dir, output_dir).awaitTermination()
