@@ -6,10 +6,10 @@ from datetime import datetime, timedelta, timezone
 
 from tests.support.tables import HEADER, at, line, reading
 
-BOM = "﻿"
+BOM = "\ufeff"
 CHANNELS = [
-    *("Alpha", "Alpha", "Alpha", "alpha", " Alpha\t", "AL  PHA", "al pha", "", "UNKNOWN"),
-    *('"Beta, Inc"', '"The ""Q"" Show"', "Émile", "ÉMILE", "😂", "！", "a b", "100%s", "$1\\"),
+    *("Alpha", "Alpha", "Alpha", "alpha", " Alpha\t", "AL\xa0 PHA", "al pha", "", "UNKNOWN"),
+    *('"Beta, Inc"', '"The ""Q"" Show"', "Émile", "ÉMILE", "😂", "！", "a\u2028b", "100%s", "$1\\"),
 ]
 TIMES = [
     *(f"2024-0{month}-{day}T17:13:01.000Z" for month in (1, 2) for day in (10, 11, 13, 19, 28)),
@@ -17,7 +17,7 @@ TIMES = [
     *("2024-01-01T00:30:00+18:01", "2024-01-01T24:00:00Z", "2024-01-01T10:00:00.1234567Z"),
     *("1899-12-31T00:00:00Z", "0000-00-00", "9999-99-99T", "2024-2-9", "２０２４-０２-０９", ""),
     *('"2024-02-09T17:13:01.000Z"', '"2024-02-09"', " 2024-02-09T17:13:01Z", '20"24"-02-09'),
-    *('2024-02-09"T,17"', "🕒 2024-02-09T17", "2024-02-09 ", "2024-02-091"),
+    *('2024-02-09"T,17"', "🕒 2024-02-09T17", "2024-02-09\u2028", "2024-02-091"),
 ]
 VIEWS = [
     *("0", "7", "100", "100", "250", "3000000000", "007", "+5", "-7", " 9\t", '"40"', ""),
@@ -144,7 +144,7 @@ def _snapshots(rng):
             channel_title=rng.choice([*CHANNELS, None]),
             category_id=rng.choice([1, 2, 3, 4, 5, 99, None]),
             publish_time=rng.choice([*TIMES, None]),
-            tags=rng.choice(['"a"|" A "|"b|c"', '"Été" | ÉTÉ||', "[None]", "x |x", "", None]),
+            tags=rng.choice(['"a"|" A "|"b|c"', '"Été" | ÉTÉ||', "[None]", "x\xa0|x", "", None]),
             views=rng.choice([0, 5, 5, 99_999, 100_000, 2_000_000, 10**7, 10**15, -1, None]),
             **{name: rng.choice([0, 3, 80, -1, None]) for name in ("likes", "dislikes")},
         )

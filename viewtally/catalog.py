@@ -2,6 +2,7 @@
 
 from viewtally.plans.channels import identity, leaders, scorecards
 from viewtally.plans.exports import (
+    cleanup,
     deliveries,
     inspection,
     legacy,
@@ -14,6 +15,7 @@ from viewtally.plans.exports import (
 )
 from viewtally.plans.incremental import channel_totals, date_counts, title_history, video_stats
 from viewtally.plans.models import categories, forecast, segments, suspect_counts
+from viewtally.plans.monitoring import arrivals
 from viewtally.plans.publishing import periods
 from viewtally.plans.reports import chain, markets, normalize, rankings, top_ten
 from viewtally.plans.sketches import distinct_counts, heavy_hitters, quantiles
@@ -45,9 +47,12 @@ JOBS = (
     deliveries.diff_redelivered_files,
     rejoin.rejoin_broken_records,
     repair.repair_damaged_quoting,
+    cleanup.top_channels_after_cleanup,
     typed.load_typed_records,
     legacy.load_legacy_layouts,
     monthly.store_lines_by_publish_month,
+    arrivals.missing_list_days,
+    arrivals.feed_delay_profile,
     channel_totals.merge_channel_totals,
     date_counts.replace_redelivered_files,
     video_stats.upsert_latest_video_stats,
@@ -60,6 +65,7 @@ JOBS = (
     leaders.top_channels_by_latest_views,
     leaders.top_channels_per_category,
     leaders.channel_rank_movement,
+    leaders.top_channels_by_gained_views,
     leaders.channel_view_concentration,
     scorecards.channel_engagement,
     scorecards.channel_publish_cadence,

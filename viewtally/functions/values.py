@@ -15,7 +15,6 @@ DATE_WIDTH = len("yyyy-mm-dd")
 MONTH_WIDTH = len("yyyy-mm")
 LIST_DATE_SHAPE = r"[0-9]{2}\.[0-9]{2}\.[0-9]{2}"
 
-_PADDING = "".join(map(chr, range(ord(" ") + 1)))
 _FROM_1900 = r"(?=19|[2-9])"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _ZONE = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
@@ -30,7 +29,8 @@ def matched(text: Column, pattern: str, group: int = 0) -> Column:
 
 def trimmed(text: Column) -> Column:
     """The text without U+0000 to U+0020 at either end. Other white space stays."""
-    return F.btrim(text, F.lit(_PADDING))
+    # ``btrim`` would do, but would put raw control characters into every logged plan.
+    return F.regexp_extract(text, r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?", 0)
 
 
 def unquoted(text: Column) -> Column:

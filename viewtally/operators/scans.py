@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtally.functions.values import or_zero
-from viewtally.operators.skew import has_hot_key
+from viewtally.operators.skew import has_hot_key, is_small
 from viewtally.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -101,15 +101,18 @@ def scan_groups(
     """Add one column per scan, computed over each group of ``keys`` in ``order``.
 
     Keys must not be null, and ``order`` must tell a group's rows apart. Without keys, all rows
-    are one group. The input is computed once, when this is called. If its groups turn out
-    small, a plain window does the work.
+    are one group. Unless the input is small, it is stored now and its groups are measured; if
+    none is hot, a plain window does the work.
     """
-    if keys:
+    if keys and not is_small(rows):
         rows = materialize(rows)
-        if not has_hot_key(rows, keys):
-            window = Window.partitionBy(*keys).orderBy(*order)
-            return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
-    return _scan_in_slices(rows, keys, order, scans)
+        needs_slices = has_hot_key(rows, keys)
+    else:
+        needs_slices = not keys
+    if needs_slices:
+        return _scan_in_slices(rows, keys, order, scans)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
 
 def _scan_in_slices(

@@ -13,6 +13,17 @@ HOT_KEY_ROWS = "spark.viewtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that the rows are made from, together, is within the broadcast limit.
+
+    This takes no job, only the sizes of the files. It bounds the rows themselves provided that
+    no step on the way multiplies them.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return sum(sizes) <= broadcast_limit(rows.sparkSession)
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether one key is large, and larger than half an even share of a shuffle."""
     sizes = rows.groupBy(*keys).count()
@@ -38,20 +49,14 @@ def lookup_join(
     one more pass over the keys of ``rows``, or of ``key_source`` if that has them more cheaply.
     ``how`` is inner, left or left_anti.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if _planned_bytes(lookup) > limit:
+    if not is_small(lookup):
         lookup = materialize(lookup)
-    if _planned_bytes(lookup) <= limit:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salt_counts = _salt_counts(rows if key_source is None else key_source, keys)
     return _salted_join(rows, lookup, salt_counts, list(keys), spread, how)
 
 
-def _planned_bytes(rows: DataFrame) -> int:
-    """The size that Spark derives from the files read, assuming that no step drops any row."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Into how many parts to split each of the largest keys, one key per shuffle partition.
 

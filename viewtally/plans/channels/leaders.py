@@ -10,12 +10,14 @@ from viewtally.operators.readings import (
     channel_name,
     channel_videos,
     countable,
+    daily_views,
     latest,
     list_day,
     once_per_reading,
 )
 from viewtally.operators.scans import group_size, group_sum, running_count, running_sum, scan_groups
 from viewtally.operators.skew import lookup_join
+from viewtally.plans.videos.lifecycle import with_gains
 from viewtally.sources.scratch import materialize
 from viewtally.sources.tables import read_table
 
@@ -92,6 +94,25 @@ def channel_rank_movement(spark: SparkSession, tables_dir: str, k: int = REPORT_
     return moves.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
+def top_channels_by_gained_views(
+    spark: SparkSession, tables_dir: str, k: int = REPORT_SIZE
+) -> DataFrame:
+    """Rank each month's channels by the views that their videos gained while listed.
+
+    Unlike a sum of cumulative counts, this credits every view once. A gain belongs to the month
+    of the list day that shows it, and to the channel of that day's latest reading.
+    """
+    readings = read_table(spark, tables_dir, "video_snapshots")
+    gains = with_gains(daily_views(readings, latest("channel_title"))).dropna(subset="gain")
+    totals = (
+        gains.select(F.trunc("list_day", "month").alias("list_month"), "latest.*", "gain")
+        .groupBy("list_month", channel_name())
+        .agg(exact_sum("gain").alias("gained_views"))
+    )
+    ranked = top_k_per_group(totals, ["list_month"], "gained_views", "channel_title", k)
+    return ranked.select("list_month", "rank", "channel_title", "gained_views")
+
+
 def channel_view_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how far a few channels dominate each market.
 

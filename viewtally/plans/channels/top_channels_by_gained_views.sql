@@ -1,0 +1,14 @@
+WITH gains AS (
+    SELECT date_trunc('month', list_day)::DATE AS list_month,
+           last(channel ORDER BY captured_at, snapshot_id) AS channel_title,
+           max(views) - lag(max(views)) OVER (PARTITION BY video_id ORDER BY list_day) AS gain
+    FROM countable_readings
+    GROUP BY video_id, list_day
+)
+SELECT list_month,
+       row_number() OVER (PARTITION BY list_month ORDER BY sum(gain) DESC, channel_title)::INT AS rank,
+       channel_title, sum(gain)::BIGINT AS gained_views
+FROM gains
+WHERE gain IS NOT NULL
+GROUP BY list_month, channel_title
+QUALIFY rank <= 10

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.totals import exact_sum
+from viewtally.operators.deliveries import without_files
 from viewtally.operators.headers import normalized_header_of
 from viewtally.operators.records import report_values
-from viewtally.operators.skew import lookup_join
 from viewtally.sources.replay import DEFAULT_BATCHES, file_batches
 from viewtally.sources.scratch import materialize, new_output, scratch_scope
 from viewtally.sources.store import Store, Table
@@ -31,8 +31,7 @@ def merge_files(store: Store, lines: DataFrame, header: str | None) -> None:
         new_files = offered.where(F.col("applied").isNull()).select("file_id")
         if new_files.isEmpty():
             return
-        repeated_files = offered.where("applied").select("file_id")
-        new_lines = lookup_join(lines, repeated_files, ["file_id"], "line_no", "left_anti")
+        new_lines = without_files(lines, offered.where("applied"))
         values = report_values(new_lines, header, "file_id", "channel_title", "views")
         added = values.groupBy("channel_title").agg(
             exact_sum("views").alias("total_views"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.operators.deliveries import latest_deliveries
 from viewtally.operators.headers import normalized_header_of
 from viewtally.operators.ranking import count_by_key, sum_by_key
 from viewtally.operators.records import dated, report_values
@@ -29,8 +30,8 @@ def apply_deliveries(store: Store, files: DataFrame, lines: DataFrame, header: s
     and date before any join, so a huge file is only as many rows as it has dates.
     """
     with scratch_scope(store.spark):
-        offered = _latest_deliveries(files, "offered")
-        current = _latest_deliveries(store.read(DELIVERIES), "current")
+        offered = latest_deliveries(files, "offered")
+        current = latest_deliveries(store.read(DELIVERIES), "current")
         is_newer = F.col("current").isNull() | (F.col("offered") > F.col("current"))
         changes = materialize(offered.join(current, "file_name", "left").where(is_newer))
         if changes.isEmpty():
@@ -68,7 +69,3 @@ def replace_redelivered_files(
     for in_batch in file_batches(files, batches):
         apply_deliveries(store, files.where(in_batch), lines.where(in_batch), header)
     return store.read(DATE_COUNTS)
-
-
-def _latest_deliveries(files: DataFrame, name: str) -> DataFrame:
-    return files.groupBy("file_name").agg(F.max(F.struct("delivered_at", "file_id")).alias(name))

@@ -1,5 +1,8 @@
 """Both reports for every market, as if each market's files had been run on their own."""
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from viewtally.operators.records import normalized_values
 from viewtally.operators.skew import lookup_join
 from viewtally.plans.reports.formats import CHANNELS, DATES
 from viewtally.plans.reports.top_ten import rank_both
+from viewtally.sources.filesystem import create_empty_file, find, partition_folder
 from viewtally.sources.scratch import materialize, new_output
 from viewtally.sources.tables import LINE_ORDER, read_table
 
@@ -29,14 +33,13 @@ def market_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     return firsts.select("market", normalized_line(F.col("value")).alias("header"))
 
 
-def rank_per_market(lines: DataFrame, files: DataFrame) -> DataFrame:
+def rank_per_market(lines: DataFrame, files: DataFrame, headers: DataFrame) -> DataFrame:
     """``rank_both`` per market. A file without a market, or not listed, counts for ``UNKNOWN``.
 
     Lines are parsed before they meet their file's market, so if that join has to shuffle, it
     moves three values per line. Only lines that start like some header keep their text.
     """
     files = files.select("file_id", "market")
-    headers = materialize(market_headers(lines, files))
     header_starts = headers.select(
         F.substring("header", 1, STABLE_WIDTH).alias("start"), F.lit(True).alias("like_header")
     ).distinct()
@@ -51,8 +54,12 @@ def rank_per_market(lines: DataFrame, files: DataFrame) -> DataFrame:
     return rank_both(records, ["market"])
 
 
-def write_market_reports(rankings: DataFrame, output_dir: str) -> None:
-    """Write one text file per ``market=<market>/report=<report>``, replacing earlier ones."""
+def write_market_reports(rankings: DataFrame, markets: Iterable[str], output_dir: str) -> None:
+    """Write one text file per ``market=<market>/report=<report>``, replacing earlier ones.
+
+    Each of ``markets`` gets both files, even if a report is empty.
+    """
+    spark = rankings.sparkSession
     channel_line, date_line = (report.line("report_key", "total") for report in (CHANNELS, DATES))
     line = F.when(F.col("report") == CHANNELS.name, channel_line).otherwise(date_line)
     (
@@ -64,6 +71,10 @@ def write_market_reports(rankings: DataFrame, output_dir: str) -> None:
         .partitionBy("market", "report")
         .text(output_dir)
     )
+    for market, report in product(markets, (CHANNELS, DATES)):
+        folder = f"{output_dir}/{partition_folder(spark, 'market', market)}/report={report.name}"
+        if not find(spark, folder, "part-*"):
+            create_empty_file(spark, f"{folder}/part-00000.txt")
 
 
 def run_reports_per_market(
@@ -71,6 +82,9 @@ def run_reports_per_market(
 ) -> DataFrame:
     """Write every market's two top-ten reports from one pass over the export; return them."""
     lines = read_table(spark, tables_dir, "export_lines")
-    rankings = materialize(rank_per_market(lines, read_table(spark, tables_dir, "export_files")))
-    write_market_reports(rankings, output_dir or new_output(spark))
+    files = read_table(spark, tables_dir, "export_files")
+    headers = materialize(market_headers(lines, files))
+    rankings = materialize(rank_per_market(lines, files, headers))
+    markets = [row.market for row in headers.select("market").collect()]
+    write_market_reports(rankings, markets, output_dir or new_output(spark))
     return rankings

@@ -14,17 +14,22 @@ from viewtally.operators.records import select_once
 from viewtally.sources.tables import read_table
 
 
-def daily_view_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Turn cumulative view counts into the views that a video gained since its last list day."""
-    days = Window.partitionBy("video_id").orderBy("list_day")
-    return daily_views(read_table(spark, tables_dir, "video_snapshots")).withColumns(
+def with_gains(days: DataFrame) -> DataFrame:
+    """Add to ``daily_views`` the ``days_elapsed`` and ``gain`` since the video's day before."""
+    in_order = Window.partitionBy("video_id").orderBy("list_day")
+    return days.withColumns(
         {
-            "days_elapsed": F.datediff("list_day", F.lag("list_day").over(days)),
-            "gain": F.col("views") - F.lag("views").over(days),
+            "days_elapsed": F.datediff("list_day", F.lag("list_day").over(in_order)),
+            "gain": F.col("views") - F.lag("views").over(in_order),
         }
     )
 
 
+def daily_view_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn cumulative view counts into the views that a video gained since its last list day."""
+    return with_gains(daily_views(read_table(spark, tables_dir, "video_snapshots")))
+
+
 def trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find every unbroken run of days that a video stayed on a market's list."""
     days = (

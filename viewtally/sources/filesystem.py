@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the fully qualified path on it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(hadoop_path)
 
@@ -31,6 +31,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(glob) or ())
 
 
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name of the folder that ``partitionBy`` gives to one value of a column."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
+
+
 def create_empty_file(spark: SparkSession, file: str) -> None:
     """Create an empty file. It appears in one step on every file system, object stores too."""
     filesystem, path = locate(spark, file)
