@@ -87,3 +87,9 @@ def empty_dir(tmp_path_factory):
 def tables(tmp_path_factory):
     """Write the given rows as a folder of tables; the other tables are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def output_dir(tmp_path):
+    """A path that does not exist yet."""
+    return str(tmp_path / "out")

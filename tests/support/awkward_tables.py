@@ -19,6 +19,7 @@ TIMES = [
     *('"2024-02-09T17:13:01.000Z"', '"2024-02-09"', " 2024-02-09T17:13:01Z", '20"24"-02-09'),
     *('2024-02-09"T,17"', "🕒 2024-02-09T17", "2024-02-09\u2028", "2024-02-091"),
 ]
+LIST_DATES = ["24.10.02", "24.11.02", "24.14.02", "24.30.02", '"00.01.01"', ""]
 VIEWS = [
     *("0", "7", "100", "100", "250", "3000000000", "007", "+5", "-7", " 9\t", '"40"', ""),
     *("1.5", "1e3", "0x10", '"1,000"', "12\x7f", "١٢", "9223372036854775808", "-"),
@@ -38,7 +39,7 @@ def awkward_line(rng):
         rng.choice(TIMES),
         rng.choice(VIEWS),
         video_id=rng.choice(["v1", "v2", "v3", "V3", '"v4"', "", BOM + "v5"]),
-        trending_date=rng.choice(["24.10.02", "24.11.02", "24.14.02", "24.30.02", '"00.01.01"', ""]),
+        trending_date=rng.choice(LIST_DATES),
         title=rng.choice(['"A title"'] * 6 + ["bare, comma", '"12\\""', ""]),
         likes=rng.choice(VIEWS),
         comments_disabled=rng.choice(["True", "FALSE", " false", "yes", ""]),
@@ -127,7 +128,7 @@ def _legacy_lines(rng):
     def record():
         return ",".join(rng.choice(rng.choice(pools)) for _ in range(rng.randrange(8)))
 
-    files = {n: [header, *(record() for _ in range(60)), header] for n, header in enumerate(headers)}
+    files = {n: [first, *(record() for _ in range(60)), first] for n, first in enumerate(headers)}
     return _scattered(rng, files)
 
 

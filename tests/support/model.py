@@ -59,4 +59,5 @@ def reports(raw_lines):
 
 def file_lines(name, content):
     data = gzip.decompress(content) if name.endswith(".gz") else content
-    return [part.decode("utf-8", "replace") for part in data.removeprefix(b"\xef\xbb\xbf").splitlines()]
+    lines = data.removeprefix(b"\xef\xbb\xbf").splitlines()
+    return [line.decode("utf-8", "replace") for line in lines]

@@ -58,7 +58,7 @@ def reading(snapshot_id, captured=0, received=None, **columns):
     return {"snapshot_id": snapshot_id} | times | defaults | columns
 
 
-def write_table(path, name, rows):
+def write_rows(path, name, rows):
     """Write tuples or dicts as one Parquet file with the named table's schema."""
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
@@ -68,7 +68,7 @@ def write_table(path, name, rows):
 
 def write_tables(folder, **rows):
     for name in SCHEMAS:
-        write_table(Path(folder, f"{name}.parquet"), name, rows.get(name, ()))
+        write_rows(Path(folder, f"{name}.parquet"), name, rows.get(name, ()))
     return str(folder)
 
 

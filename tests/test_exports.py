@@ -1,6 +1,7 @@
 """Checking, repairing and loading deliveries. The damaged lines are made up for the tests."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import model
@@ -25,32 +26,39 @@ def test_the_returned_lines_are_the_written_ones(spark, awkward_dir, tmp_path, j
     assert sorted(written_lines(tmp_path / "out")) == sorted(row[-1] for row in rows_of(result))
 
 
-def test_validation_keeps_sound_lines_and_quarantines_the_rest(spark, tables, tmp_path):
+def test_validation_keeps_sound_lines_and_quarantines_the_rest(spark, tables, output_dir):
     rows = numbered(4, HEADER, line(), " ", line(views=-1))
-    validate_export_lines(spark, tables(export_lines=rows), str(tmp_path))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/status=ok")) == [(4, 2, line(), "ok")]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/status=quarantined")) == [
+    validate_export_lines(spark, tables(export_lines=rows), output_dir)
+    assert rows_of(spark.read.parquet(f"{output_dir}/status=ok")) == [(4, 2, line(), "ok")]
+    assert rows_of(spark.read.parquet(f"{output_dir}/status=quarantined")) == [
         (4, 3, " ", "blank"),
         (4, 4, line(views=-1), "bad_views"),
     ]
 
 
+def test_a_folder_that_exists_is_not_replaced(spark, tables):
+    tables_dir = tables(export_lines=numbered(1, line()))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        validate_export_lines(spark, tables_dir, tables_dir)
+    assert read_table(spark, tables_dir, "export_lines").count() == 1
+
+
 def test_a_typed_load_quarantines_with_reasons_and_a_rerun_replaces_all(spark, tables, tmp_path):
     rejected = {"no_video_id": "", "bad_date": line(time="2024-02-30"), "bad_views": line(views="")}
     rows = numbered(1, *rejected.values(), HEADER, line())
     assert load_typed_records(spark, tables(export_lines=rows), str(tmp_path)).count() == 1
-    quarantine = spark.read.parquet(f"{tmp_path}/status=quarantined")
+    quarantine = spark.read.parquet(f"{tmp_path}/typed_records/status=quarantined")
     assert rows_of(quarantine.select("file_id", "line_no", "reason", "value")) == [
         (1, number, *entry) for number, entry in enumerate(rejected.items(), 1)
     ]
     rerun = load_typed_records(spark, tables(export_lines=numbered(2, line())), str(tmp_path))
     assert rows_of(rerun.select("file_id")) == [(2,)]
-    assert not (tmp_path / "status=quarantined").exists()
+    assert not (tmp_path / "typed_records/status=quarantined").exists()
 
 
-def test_rejected_legacy_files_are_listed_with_the_names_they_lack(spark, awkward_dir, tmp_path):
-    load_legacy_layouts(spark, awkward_dir, str(tmp_path))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected_files").drop("header")) == [
+def test_rejected_legacy_files_are_listed_with_the_names_they_lack(spark, awkward_dir, output_dir):
+    load_legacy_layouts(spark, awkward_dir, output_dir)
+    assert rows_of(spark.read.parquet(f"{output_dir}/rejected_files").drop("header")) == [
         (2, ["publish_time"]),
         (3, ["video_id", "views"]),
         (4, ["video_id", "channel_title", "publish_time", "views"]),
@@ -65,9 +73,9 @@ def test_rewriting_a_month_touches_no_other(spark, tables, tmp_path):
 
     monthly.write_months(by_month("2024-01-05T10", "2024-02-05T10", "soon"), str(tmp_path))
     january = list((tmp_path / "publish_month=2024-01").iterdir())
-    monthly.rewrite_month(by_month("2024-02-06", "2024-01-07"), str(tmp_path), "2024-02")
+    stored = monthly.write_months(by_month("2024-02-06"), str(tmp_path))
     assert list((tmp_path / "publish_month=2024-01").iterdir()) == january
-    assert rows_of(monthly.read_months(spark, str(tmp_path)).select("publish_month", "value")) == [
+    assert rows_of(stored.select("publish_month", "value")) == [
         ("2024-01", line(time="2024-01-05")),
         ("2024-02", line(time="2024-02-06")),
         ("undated", line(time="soon")),
@@ -130,7 +138,7 @@ def test_repaired_sample_lines_agree_with_sound_lines_of_their_videos(spark, dat
     assert sum(row in sound for row in repaired) >= 0.9 * len(repaired)
 
 
-def test_the_cleaned_ranking_undoes_each_kind_of_fault(spark, tables, tmp_path):
+def test_the_cleaned_ranking_undoes_each_kind_of_fault(spark, tables, output_dir):
     resent = (HEADER, line("Twice", views=30))
     withdrawn = (HEADER, line("Kept", views=7))
     damaged = (
@@ -145,11 +153,11 @@ def test_the_cleaned_ranking_undoes_each_kind_of_fault(spark, tables, tmp_path):
         export_lines=[row for n, texts in enumerate(contents, 1) for row in numbered(n, *texts)],
         export_files=[(file_id, name, "XA", at(file_id)) for file_id, name in names.items()],
     )
-    assert rows_of(top_channels_after_cleanup(spark, tables_dir, str(tmp_path))) == [
+    assert rows_of(top_channels_after_cleanup(spark, tables_dir, output_dir)) == [
         (1, "Quoted", 50, 0),
         (2, "Shifted", 40, None),
         (3, "Twice", 30, 60),
         (4, "Torn", 20, 20),
         (5, "Kept", 7, 14),
     ]
-    assert spark.read.parquet(str(tmp_path)).count() == 5
+    assert spark.read.parquet(output_dir).count() == 5

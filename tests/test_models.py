@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, at, reading, rows_of, run_sql
+from tests.support.tables import assert_same_rows, reading, rows_of, run_sql
 from viewtally.operators.readings import list_day
 from viewtally.plans.models.categories import predict_video_category
 from viewtally.plans.models.forecast import forecast_next_day_views, forecast_views, video_days
@@ -21,13 +21,13 @@ from viewtally.sources.tables import read_table
 APRIL = 31 * 24
 
 
-def test_the_forecast_halves_the_error_of_no_change(spark, data_dir, tmp_path):
-    rows = rows_of(forecast_next_day_views(spark, str(data_dir / "sf0.01"), str(tmp_path)))
+def test_the_forecast_halves_the_error_of_no_change(spark, data_dir, output_dir):
+    rows = rows_of(forecast_next_day_views(spark, str(data_dir / "sf0.01"), output_dir))
     scored = [[math.log1p(count) for count in row[2:]] for row in rows if row[3] is not None]
     error = median(abs(predicted - actual) for _, actual, predicted in scored)
     no_change_error = median(abs(today - actual) for today, actual, _ in scored)
     assert error <= no_change_error / 2
-    report = spark.read.parquet(str(tmp_path)).first()
+    report = spark.read.parquet(output_dir).first()
     assert tuple(report) == pytest.approx((len(scored), error, no_change_error), rel=0.02)
 
 
@@ -51,13 +51,13 @@ def test_forecasts_are_finite_however_little_there_is_to_learn(spark, tables, hi
     assert all(0 <= row[4] < math.inf for row in result)
 
 
-def test_categories_beat_the_commonest_label(spark, data_dir, tmp_path):
-    rows = rows_of(predict_video_category(spark, str(data_dir / "sf0.01"), str(tmp_path)))
+def test_categories_beat_the_commonest_label(spark, data_dir, output_dir):
+    rows = rows_of(predict_video_category(spark, str(data_dir / "sf0.01"), output_dir))
     labelled = [row[1:] for row in rows if row[1] is not None]
     accuracy = sum(known == predicted for known, predicted in labelled) / len(labelled)
     commonest = max(Counter(known for known, _ in labelled).values()) / len(labelled)
     assert accuracy >= commonest + 0.25
-    report = spark.read.parquet(str(tmp_path)).first()
+    report = spark.read.parquet(output_dir).first()
     assert tuple(report) == pytest.approx((len(labelled), accuracy))
 
 
@@ -114,7 +114,7 @@ def test_planted_faults_are_found_and_their_neighbours_are_not(spark, tables):
         views, growth, likes_per_view = 10 ** rng.uniform(3, 6), rng.uniform(0.2, 0.9), 0.03
         faulty_day = rng.randrange(1, 16)
         for day in range(8):
-            faults = {"inflated": views * 20, "collapsed": 0, "negative": -1, "falling": views * 0.9}
+            faults = dict(inflated=views * 20, collapsed=0, negative=-1, falling=views * 0.9)
             views *= math.exp(growth * 0.75**day)
             shown = views
             if day == faulty_day:

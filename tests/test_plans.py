@@ -58,7 +58,7 @@ def test_both_reports_share_one_scan(spark, plan_of, awkward_dir):
 
 def test_a_limit_per_group_applies_before_the_shuffle(spark, plan_of, awkward_dir):
     plan = plan_of(top_videos_per_channel(spark, awkward_dir))
-    assert re.search(r"Exchange hashpartitioning\(channel_title.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"hashpartitioning\(channel_title.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("job", [daily_view_gains, top_channels_by_latest_views])

@@ -17,7 +17,10 @@ EXPORT = [
     ("video_id,c1,c2,channel_title,c4,publish_time,c6,views", None),
     ("v1,x,x,Alpha,x,2017-11-13T17:13:01.000Z,x,100", "v1,x,x,Alpha,x,2017-11-13,x,100"),
     ("v1,x,x,Alpha,x,2017-11-13T17:13:01.000Z,x,150", "v1,x,x,Alpha,x,2017-11-13,x,150"),
-    ('v2,x,x,"Beta, Inc",x,2017-11-14T00,"a"|"b",300', 'v2,x,x,"Beta, Inc",x,2017-11-14,"a"|"b",300'),
+    (
+        'v2,x,"a, b","Beta, Inc",x,2017-11-14T00:00:00.000Z,"a"|"b",300',
+        'v2,x,"a, b","Beta, Inc",x,2017-11-14,"a"|"b",300',
+    ),
     ('v3,x,x,"The ""Q"" Show",x,2017-11-14,x,"40"', None),
     ("v4,x,x,  Alpha  ,x,2017-11-13T01:00:00.000Z,x, +5", "v4,x,x,  Alpha  ,x,2017-11-13,x, +5"),
     ("v5,x,x,alpha,x,2017-1-3,x,1.5", None),
@@ -97,8 +100,8 @@ def test_the_chain_does_not_replace_its_own_input(spark, tmp_path):
 def test_a_merged_delivery_replaces_the_one_before(spark, tmp_path):
     merge_export(spark, text_file(tmp_path, RAW[::-1]), f"{tmp_path}/out", files=4)
     merge_export(spark, text_file(tmp_path, RAW), f"{tmp_path}/out")
-    assert len(part_files(tmp_path / "out")) == 1
-    assert written_lines(tmp_path / "out") == NORMALIZED
+    assert len(part_files(tmp_path / "out/merged.csv")) == 1
+    assert written_lines(tmp_path / "out/merged.csv") == NORMALIZED
 
 
 @pytest.mark.parametrize("sample", [False, True])
@@ -125,11 +128,13 @@ def test_each_market_gets_its_own_header_and_two_files(spark, tables, tmp_path):
         export_lines=numbered(1, *lines["XA"]) + numbered(2, *lines["XB"]),
         export_files=[(1, "a", "XA", at(0)), (2, "b", "XB", at(0))],
     )
-    (tmp_path / "market=gone").mkdir()
+    reports = tmp_path / "market_reports"
+    (reports / "market=gone").mkdir(parents=True)
+    (tmp_path / "unrelated").mkdir()
     run_reports_per_market(spark, tables_dir, str(tmp_path))
-    assert not (tmp_path / "market=gone").exists()
+    assert (tmp_path / "unrelated").exists() and not (reports / "market=gone").exists()
     for market, texts in lines.items():
-        folders = [tmp_path / f"market={market}/report={name}" for name in ("channels", "dates")]
+        folders = [reports / f"market={market}/report={name}" for name in ("channels", "dates")]
         assert [len(part_files(folder)) for folder in folders] == [1, 1]
         assert tuple(map(written_lines, folders)) == model.reports(texts)
 

@@ -55,19 +55,20 @@ def test_no_channel_is_heavy_without_views(spark, tables):
     assert rows_of(approx_heavy_channels(spark, tables(export_lines=rows))) == []
 
 
-def test_distinct_counts(spark, tables_dir, tmp_path):
+def test_distinct_counts(spark, tables_dir, output_dir):
     periods = defaultdict(list)
     readings = read_table(spark, tables_dir, "video_snapshots").dropna(subset="video_id")
-    for moment, video, title in rows_of(readings.select("captured_at", "video_id", "channel_title")):
+    readings = readings.select("captured_at", "video_id", "channel_title")
+    for moment, video, title in rows_of(readings):
         channel = "UNKNOWN" if title is None else title.strip(model.PADDING)
         for period in (("day", f"{moment:%F}"), ("month", f"{moment:%Y-%m}"), ("all", "all")):
             periods[period].append((video, channel))
-    result = rows_of(approx_distinct_videos(spark, tables_dir, str(tmp_path)))
+    result = rows_of(approx_distinct_videos(spark, tables_dir, output_dir))
     assert [row[:3] for row in result] == sorted((*key, len(seen)) for key, seen in periods.items())
     for level, period, _, *estimates in result:
         for estimate, names in zip(estimates, zip(*periods[level, period])):
             assert abs(estimate - len(set(names))) <= 0.05 * len(set(names))
-    assert period_estimates(spark.read.parquet(str(tmp_path))).count() == len(result)
+    assert period_estimates(spark.read.parquet(output_dir)).count() == len(result)
 
 
 def test_quantiles(spark, tables_dir):

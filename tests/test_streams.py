@@ -12,7 +12,7 @@ from tests.support.tables import (
     numbered,
     reading,
     rows_of,
-    write_table,
+    write_rows,
     written_lines,
 )
 from viewtally.sources.store import Store
@@ -26,7 +26,7 @@ def landing(spark, tmp_path):
 
     def land(start, table, rows, interrupted=False):
         batch = len(list((tmp_path / "in").iterdir()))
-        write_table(tmp_path / "in" / f"{batch}.parquet", table, rows)
+        write_rows(tmp_path / "in" / f"{batch}.parquet", table, rows)
         start(spark, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
         if interrupted:
             # As after a stop between writing a batch's output and recording that it is done.

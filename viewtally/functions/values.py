@@ -90,7 +90,8 @@ def leading_real_date(text: Column) -> Column:
 
 def list_date(text: Column) -> Column:
     """The day in 2000-2099 that exactly yy.dd.mm names."""
-    return F.try_to_date(matched(text, rf"\A{LIST_DATE_SHAPE}\z"), "yy.dd.MM")
+    shaped = matched(text, rf"\A{LIST_DATE_SHAPE}\z")
+    return F.regexp_replace(shaped, r"(..)\.(..)\.(..)", "20$1-$3-$2").try_cast("date")
 
 
 def instant(text: Column) -> Column:

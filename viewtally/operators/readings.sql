@@ -20,5 +20,6 @@ listings AS (
 ),
 latest_videos AS (
     SELECT * FROM countable_readings
-    QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY captured_at DESC, snapshot_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY video_id
+                               ORDER BY captured_at DESC, snapshot_id DESC) = 1
 )

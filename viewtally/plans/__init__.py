@@ -1,7 +1,10 @@
 """Batch jobs, by subject.
 
 A job is a function of ``(spark, tables_dir)`` that returns a DataFrame. One that also writes
-files takes an ``output_dir``, which defaults to working space. The steps behind a job take
-DataFrames or paths and can be used on their own. Where SQL can state a job's result,
-``<job>.sql`` beside its module does so for DuckDB, and the tests compare the two.
+files takes an ``output_dir``, which defaults to working space. That folder itself is never
+replaced: a job that can be rerun replaces its own named outputs inside it, and any other fails
+if its output exists.
+
+The steps behind a job take DataFrames or paths and can be used on their own. Where SQL can state
+a job's result, ``<job>.sql`` beside its module does so for DuckDB, and the tests compare the two.
 """

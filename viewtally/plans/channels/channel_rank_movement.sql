@@ -5,7 +5,8 @@ WITH totals AS (
     GROUP BY 1, 2
 ), ranked AS (
     SELECT *,
-           row_number() OVER (PARTITION BY list_month ORDER BY total_views DESC, channel_title) AS rank
+           row_number() OVER (PARTITION BY list_month ORDER BY total_views DESC, channel_title)
+               AS rank
     FROM totals
 )
 SELECT later.list_month, later.rank::INT AS rank, later.channel_title, later.total_views,

@@ -6,7 +6,8 @@ WITH gains AS (
     GROUP BY video_id, list_day
 )
 SELECT list_month,
-       row_number() OVER (PARTITION BY list_month ORDER BY sum(gain) DESC, channel_title)::INT AS rank,
+       row_number() OVER (PARTITION BY list_month ORDER BY sum(gain) DESC, channel_title)::INT
+           AS rank,
        channel_title, sum(gain)::BIGINT AS gained_views
 FROM gains
 WHERE gain IS NOT NULL

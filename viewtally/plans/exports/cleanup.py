@@ -14,7 +14,7 @@ from viewtally.plans.exports.rejoin import rejoin_records
 from viewtally.plans.exports.repair import repair_lines
 from viewtally.plans.reports.top_ten import channel_totals, rank_channels
 from viewtally.sources.scratch import new_output, scratch_scope
-from viewtally.sources.tables import LINE_ORDER, read_table, replace_table
+from viewtally.sources.tables import LINE_ORDER, read_table, write_table
 
 
 def clean_records(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def top_channels_after_cleanup(
     lines = read_table(spark, tables_dir, "export_lines")
     files = read_table(spark, tables_dir, "export_files")
     with scratch_scope(spark):
-        records = replace_table(clean_records(lines, files), output_dir)
+        records = write_table(clean_records(lines, files), output_dir)
     leaders = rank_channels(line_values(records, "channel_title", "views"), k)
     reported = channel_totals(read_report_values(spark, tables_dir, "channel_title", "views"))
     reported = reported.withColumnRenamed("total_views", "reported_views")

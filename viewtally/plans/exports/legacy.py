@@ -10,7 +10,7 @@ from viewtally.functions.values import leading_date_text, or_unknown
 from viewtally.operators.records import as_measure
 from viewtally.operators.skew import lookup_join
 from viewtally.sources.scratch import materialize, new_output, scratch_scope
-from viewtally.sources.tables import read_table, replace_table
+from viewtally.sources.tables import read_table, write_table
 
 REQUIRED_NAMES = ("video_id", "channel_title", "publish_time", "views")
 
@@ -66,5 +66,5 @@ def load_legacy_layouts(
     with scratch_scope(spark):
         layouts = materialize(file_layouts(lines))
         rejected = layouts.where(F.size("missing_names") > 0).drop("positions")
-        replace_table(rejected, f"{output_dir}/rejected_files")
-        return replace_table(unified_records(lines, layouts), f"{output_dir}/records")
+        write_table(rejected, f"{output_dir}/rejected_files")
+        return write_table(unified_records(lines, layouts), f"{output_dir}/records")

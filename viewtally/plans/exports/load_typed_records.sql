@@ -1,8 +1,8 @@
 SELECT file_id, line_no,
        vals[1] AS video_id,
        CASE WHEN regexp_full_match(vals[2], '[0-9]{2}\.[0-9]{2}\.[0-9]{2}')
-            THEN try_cast('20' || vals[2][1:2] || '-' || vals[2][7:8] || '-' || vals[2][4:5] AS DATE)
-            END AS trending_date,
+            THEN try_cast('20' || vals[2][1:2] || '-' || vals[2][7:8] || '-' || vals[2][4:5]
+                          AS DATE) END AS trending_date,
        nullif(vals[3], '') AS title,
        nullif(vals[4], '') AS channel_title,
        ints[5] AS category_id,

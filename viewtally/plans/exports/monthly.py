@@ -9,12 +9,10 @@ from viewtally.operators.headers import drop_normalized_header, normalized_heade
 from viewtally.operators.records import line_values, normalize_lines
 from viewtally.sources.filesystem import find
 from viewtally.sources.scratch import new_output
-from viewtally.sources.tables import LINE_ORDER, SCHEMAS, read_table, replace_table
+from viewtally.sources.tables import LINE_ORDER, read_table, write_table
 
 UNDATED = "undated"
 
-_SCHEMA = f"{SCHEMAS['export_lines']}, publish_month STRING"
-
 
 def lines_by_month(lines: DataFrame, header: str | None) -> DataFrame:
     """The normalised lines, without the header, each with its ``publish_month`` or ``undated``."""
@@ -24,21 +22,15 @@ def lines_by_month(lines: DataFrame, header: str | None) -> DataFrame:
     return values.select(*LINE_ORDER, "value", month.alias("publish_month"))
 
 
-def write_months(lines: DataFrame, store_dir: str) -> None:
-    """Replace the whole store."""
-    replace_table(_in_even_files(lines), store_dir, "publish_month")
-
-
-def rewrite_month(lines: DataFrame, store_dir: str, month: str) -> None:
-    """Replace one month by those of ``lines`` that belong to it; other months are not touched."""
-    of_month = _in_even_files(lines.where(F.col("publish_month") == month))
-    writer = of_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("publish_month").parquet(store_dir)
-
+def write_months(lines: DataFrame, store_dir: str) -> DataFrame:
+    """Write or replace the months that the lines belong to, leaving all others untouched.
 
-def read_months(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored lines. A filter on ``publish_month`` reads only that month's folder."""
-    return spark.read.schema(_SCHEMA).parquet(store_dir)
+    Each month's lines are gathered into evenly sized files; rebalancing splits a large month
+    over many tasks. Returns a scan of the store, in which a filter on ``publish_month`` reads
+    only that month's folder.
+    """
+    gathered = lines.hint("rebalance", "publish_month")
+    return write_table(gathered, store_dir, "publish_month", "replace_partitions")
 
 
 def stored_months(spark: SparkSession, store_dir: str) -> list[str]:
@@ -56,15 +48,10 @@ def store_lines_by_publish_month(
     """
     output_dir = output_dir or new_output(spark)
     lines = read_table(spark, tables_dir, "export_lines")
-    write_months(lines_by_month(lines, normalized_header_of(lines)), output_dir)
+    stored = write_months(lines_by_month(lines, normalized_header_of(lines)), output_dir)
     if months := stored_months(spark, output_dir):
-        rewrite_month(read_months(spark, output_dir), output_dir, months[-1])
-    values = line_values(read_months(spark, output_dir), "publish_month", "views")
+        stored = write_months(stored.where(F.col("publish_month") == months[-1]), output_dir)
+    values = line_values(stored, "publish_month", "views")
     return values.groupBy("publish_month").agg(
         F.count("*").alias("line_count"), exact_sum("views").alias("total_views")
     )
-
-
-def _in_even_files(lines: DataFrame) -> DataFrame:
-    """Gather each month's lines. Rebalancing splits a large month and merges small ones."""
-    return lines.hint("rebalance", "publish_month")

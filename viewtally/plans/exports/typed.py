@@ -8,7 +8,7 @@ from viewtally.functions.layout import FIELD_NAMES
 from viewtally.functions.values import boolean, integer, leading_real_date, list_date, non_empty
 from viewtally.operators.records import select_once
 from viewtally.sources.scratch import new_output
-from viewtally.sources.tables import LINE_ORDER, read_table, replace_table
+from viewtally.sources.tables import LINE_ORDER, read_table, write_table
 
 RECORD_COLUMNS = tuple("publish_date" if name == "publish_time" else name for name in FIELD_NAMES)
 
@@ -55,11 +55,11 @@ def load_typed_records(
 ) -> DataFrame:
     """Load the export into typed columns that analysts can query without parsing text.
 
-    One pass writes ``status=accepted`` and ``status=quarantined``, and replaces both together.
-    Returns the accepted records as read back.
+    One pass writes ``status=accepted`` and ``status=quarantined`` under ``typed_records``; a
+    rerun replaces both together. Returns the accepted records as read back.
     """
     records = typed_records(read_table(spark, tables_dir, "export_lines"))
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    output_dir = output_dir or new_output(spark)
-    stored = replace_table(records.withColumn("status", status), output_dir, "status")
+    path = f"{output_dir or new_output(spark)}/typed_records"
+    stored = write_table(records.withColumn("status", status), path, "status", "overwrite")
     return stored.where(F.col("status") == "accepted").select(*LINE_ORDER, *RECORD_COLUMNS)

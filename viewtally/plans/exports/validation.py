@@ -13,7 +13,7 @@ from viewtally.functions.values import (
     trimmed,
 )
 from viewtally.sources.scratch import new_output
-from viewtally.sources.tables import read_table, replace_table
+from viewtally.sources.tables import read_table, write_table
 
 
 def with_verdicts(lines: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def with_verdicts(lines: DataFrame) -> DataFrame:
     return split.select(*lines.columns, verdict.alias("verdict"))
 
 
-def verdict_counts(judged: DataFrame, files: DataFrame) -> DataFrame:
+def verdict_counts(checked: DataFrame, files: DataFrame) -> DataFrame:
     """Lines and first line per file and verdict; a listed file without any is ``empty_file``."""
-    counts = judged.groupBy("file_id", "verdict").agg(
+    counts = checked.groupBy("file_id", "verdict").agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
     )
     return counts.join(files.select("file_id"), "file_id", "full").select(
@@ -53,11 +53,11 @@ def validate_export_lines(
     """Separate sound lines from faulty ones, and count the verdicts of every delivered file.
 
     One pass writes each line unchanged, with its keys and verdict, under ``status=ok``,
-    ``status=quarantined`` or ``status=header``, replacing an earlier run.
+    ``status=quarantined`` or ``status=header``.
     """
-    judged = with_verdicts(read_table(spark, tables_dir, "export_lines"))
+    checked = with_verdicts(read_table(spark, tables_dir, "export_lines"))
     verdict = F.col("verdict")
     status = F.when(verdict.isin("ok", "header"), verdict).otherwise("quarantined")
     output_dir = output_dir or new_output(spark)
-    stored = replace_table(judged.withColumn("status", status), output_dir, "status")
+    stored = write_table(checked.withColumn("status", status), output_dir, "status")
     return verdict_counts(stored, read_table(spark, tables_dir, "export_files"))

@@ -37,6 +37,7 @@ def merge_readings(store: Store, readings: DataFrame) -> None:
     start. From that reading on, the periods are derived anew from the log and the batch.
     """
     arrived = _sightings(readings)
+    moment, since = F.col("moment"), F.col("since")
     with scratch_scope(store.spark):
         touched = materialize(_touched_videos(store, arrived))
         earliest, cohorts = touched.agg(F.min("since"), F.collect_set("cohort")).first()
@@ -44,15 +45,15 @@ def merge_readings(store: Store, readings: DataFrame) -> None:
             return
         periods = store.read(TITLE_HISTORY, cohorts)
         periods = lookup_join(periods, touched.drop("cohort"), ["video_id"], "version", "left")
-        kept_starts = periods.withColumn("moment", F.unix_micros("valid_from")).where(
-            F.col("moment") < F.col("since")
+        starts = periods.withColumns(
+            {"moment": F.unix_micros("valid_from"), "names": F.struct("title", "channel_title")}
         )
-        recent = store.read(SIGHTINGS).where(F.col("moment") >= earliest).unionByName(arrived)
-        recent = lookup_join(recent, touched, ["video_id"], "snapshot_id").where(
-            F.col("moment") >= F.col("since")
-        )
-        rebuilt = _periods(recent.unionByName(kept_starts, allowMissingColumns=True))
-        untouched = periods.where(F.col("since").isNull()).drop("since")
+        recent = store.read(SIGHTINGS).where(moment >= earliest).unionByName(arrived)
+        moments = lookup_join(_moments(recent), touched, ["video_id"], "moment", key_source=recent)
+        columns = ("video_id", "cohort", "moment", "names")
+        timeline = moments.where(moment >= since).select(*columns)
+        rebuilt = _periods(timeline.union(starts.where(moment < since).select(*columns)))
+        untouched = periods.where(since.isNull()).drop("since")
         store.commit({TITLE_HISTORY: untouched.unionByName(rebuilt), SIGHTINGS: arrived})
 
 
@@ -88,14 +89,15 @@ def _touched_videos(store: Store, arrived: DataFrame) -> DataFrame:
     return videos.join(known, "video_id", "left").fillna({"cohort": store.version + 1})
 
 
-def _periods(sightings: DataFrame) -> DataFrame:
+def _moments(sightings: DataFrame) -> DataFrame:
+    """Per video and moment, the ``names`` that its greatest ``snapshot_id`` shows."""
+    names = F.max_by(F.struct("title", "channel_title"), "snapshot_id")
+    return sightings.groupBy("video_id", "moment").agg(names.alias("names"))
+
+
+def _periods(moments: DataFrame) -> DataFrame:
     """A period starts wherever the names differ from the moment before."""
     names, moment = F.col("names"), F.col("moment")
-    moments = sightings.groupBy("video_id", "cohort", "moment").agg(
-        F.max(F.struct("snapshot_id", "title", "channel_title"))
-        .dropFields("snapshot_id")
-        .alias("names")
-    )
     moments = scan_groups(moments, ["video_id"], ["moment"], names_before=previous(names))
     starts = moments.where(~names.eqNullSafe(F.col("names_before"))).drop("names_before")
     starts = scan_groups(

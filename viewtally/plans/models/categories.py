@@ -13,7 +13,7 @@ from viewtally.operators.readings import latest, list_day
 from viewtally.operators.skew import lookup_join
 from viewtally.plans.models import DEFAULT_CUTOFF
 from viewtally.sources.scratch import materialize, new_output
-from viewtally.sources.tables import read_table, replace_table
+from viewtally.sources.tables import read_table, write_table
 
 _log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ _SMOOTHING = 0.02
 
 
 def labelled_videos(readings: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per video: its latest ``words``, its ``first_day`` and its ``known_category_id``, if listed."""
+    """Per video: its latest ``words``, its ``first_day`` and, if listed, ``known_category_id``."""
     videos = materialize(
         readings.where(F.col("video_id").isNotNull())
         .groupBy("video_id")
@@ -84,7 +84,7 @@ def predict_video_category(
     readings = read_table(spark, tables_dir, "video_snapshots")
     videos = labelled_videos(readings, read_table(spark, tables_dir, "video_categories"))
     predictions = materialize(predict_categories(videos, cutoff))
-    accuracy = replace_table(held_out_accuracy(predictions), output_dir or new_output(spark))
+    accuracy = write_table(held_out_accuracy(predictions), output_dir or new_output(spark))
     _log.info("video categories: %s", accuracy.first().asDict())
     return predictions
 

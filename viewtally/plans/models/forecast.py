@@ -18,7 +18,7 @@ from viewtally.functions.values import leading_real_date, or_zero, trimmed
 from viewtally.operators.readings import daily_views
 from viewtally.plans.models import DEFAULT_CUTOFF
 from viewtally.sources.scratch import materialize, new_output
-from viewtally.sources.tables import read_table, replace_table
+from viewtally.sources.tables import read_table, write_table
 
 _log = logging.getLogger(__name__)
 
@@ -112,7 +112,7 @@ def forecast_next_day_views(
     """
     days = materialize(video_days(read_table(spark, tables_dir, "video_snapshots")))
     forecasts = forecast_views(days, cutoff)
-    errors = replace_table(forecast_errors(forecasts), output_dir or new_output(spark))
+    errors = write_table(forecast_errors(forecasts), output_dir or new_output(spark))
     _log.info("next-day views: %s", errors.first().asDict())
     return forecasts
 

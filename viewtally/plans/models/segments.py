@@ -38,15 +38,17 @@ def segment_channels(profiles: DataFrame, segments: int) -> DataFrame:
     """
     profiles = materialize(profiles)
     logs = [F.log1p(name) for name in _MEASURES]
-    scales = profiles.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if scales[0][0] is None:
+    moments = (F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)
+    channels, *scales = profiles.agg(F.count("*"), *moments).first()
+    if not channels:
         return profiles.withColumn("segment", F.lit(0))
     standardised = (
         (log - mean) / spread if spread > _MIN_SPREAD else F.lit(0.0)
         for log, (mean, spread) in zip(logs, scales)
     )
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = _fit(points, segments)
+    scatter = channels * sum(spread > _MIN_SPREAD for _, spread in scales)
+    model = _fit(points, segments, scatter)
     reach = [centre[_MEASURES.index("mean_views")] for centre in model.clusterCenters()]
     by_reach = sorted(range(len(reach)), key=reach.__getitem__)
     segment = (F.array_position(F.lit(by_reach), F.col("prediction")) - 1).cast("int")
@@ -59,10 +61,20 @@ def cluster_channels(spark: SparkSession, tables_dir: str, segments: int = 5) ->
     return segment_channels(profiles, segments)
 
 
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Fit k-means, starting anew in the rare case that a centre ends up without any channel."""
+def _fit(points: DataFrame, segments: int, scatter: float) -> KMeansModel:
+    """The best of a few k-means starts; one that is good enough ends the search.
+
+    It is good enough if it uses all its centres and explains half of ``scatter``, the points'
+    summed squared distance from their overall mean.
+    """
+
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        return len(model.clusterCenters()) - used, model.summary.trainingCost
+
+    models = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=200, tol=0.005).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+        models.append(KMeans(k=segments, seed=seed, maxIter=200, tol=0.005).fit(points))
+        if flaws(models[-1]) <= (0, scatter / 2):
             break
-    return model
+    return min(models, key=flaws)

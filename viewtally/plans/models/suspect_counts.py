@@ -23,8 +23,6 @@ from viewtally.sources.tables import read_table
 
 # The growth curve covers this many days from a video's first listing, and is flat afterwards.
 _CURVE_DAYS = 30
-# A video needs this many readings with likes to have a normal views per like of its own.
-_MIN_READINGS = 3
 # A witness objects beyond this many interquartile ranges, but never within a factor of two.
 _TOLERATED_RANGES = 3.0
 _MIN_TOLERANCE = math.log(2)
@@ -130,7 +128,11 @@ def _with_day_witnesses(readings: DataFrame) -> DataFrame:
 
 
 def _with_like_witness(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add the witness ``by_likes``. A video with few readings is held to the whole feed's normal."""
+    """Add the witness ``by_likes``.
+
+    A video's normal is its median views per like. Of just two readings, the one nearer to the
+    feed's normal sets it, and a single reading is held to the feed's normal itself.
+    """
     per_like = F.col("level") - F.col("like_level")
     videos = materialize(
         readings.where(per_like.isNotNull())
@@ -138,14 +140,16 @@ def _with_like_witness(rows: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(_quartiles(per_like).alias("quartiles"), F.count("*").alias("readings"))
     )
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    settled = F.col("readings") >= _MIN_READINGS
+    count = F.col("readings")
     across, usual_range = videos.agg(
-        _quartiles(median), _median(F.when(settled, upper - lower))
+        _quartiles(median), _median(F.when(count > 2, upper - lower))
     ).first()
     feed = Normal.of(across)
     own_tolerance = max(_MIN_TOLERANCE, _TOLERATED_RANGES * (usual_range or 0.0))
 
-    own = videos.where(settled).select("video_id", median.alias("per_like"))
+    nearer = F.when((lower + upper) / 2 < feed.median, upper).otherwise(lower)
+    normal = F.when(count > 2, median).otherwise(nearer)
+    own = videos.where(count > 1).select("video_id", normal.alias("per_like"))
     rows = lookup_join(rows, own, ["video_id"], "snapshot_id", "left", key_source=readings)
     by_video = _witness(F.col("like_level") + F.col("per_like"), F.lit(own_tolerance))
     by_feed = _witness(F.col("like_level") + feed.median, F.lit(feed.tolerance))

@@ -86,5 +86,5 @@ def run_reports_per_market(
     headers = materialize(market_headers(lines, files))
     rankings = materialize(rank_per_market(lines, files, headers))
     markets = [row.market for row in headers.select("market").collect()]
-    write_market_reports(rankings, markets, output_dir or new_output(spark))
+    write_market_reports(rankings, markets, f"{output_dir or new_output(spark)}/market_reports")
     return rankings

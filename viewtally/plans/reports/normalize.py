@@ -19,6 +19,8 @@ from viewtally.sources.text import (
     write_lines,
 )
 
+MERGED_FOLDER = "merged.csv"
+
 
 def normalize_export(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Normalise text files into a new folder of text files, without any shuffle.
@@ -29,23 +31,24 @@ def normalize_export(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def deliver_merged(
-    lines: DataFrame, order: Sequence[str], output_path: str, files: int | None = 1
+    lines: DataFrame, order: Sequence[str], output_dir: str, files: int | None = 1
 ) -> None:
-    """Normalise lines into one CSV that keeps their order, replacing an earlier delivery.
+    """Normalise lines into ``merged.csv``, keeping their order and replacing an earlier one.
 
-    The CSV is the concatenation of the output's files in name order. One file means one
+    The CSV is the concatenation of that folder's files in name order. One file means one
     writer; for large data ask for more, or pass None to size them by the data.
     """
-    export_ordered(lines, normalized_line(F.col("value")), order, output_path, files, "overwrite")
+    path = f"{output_dir}/{MERGED_FOLDER}"
+    export_ordered(lines, normalized_line(F.col("value")), order, path, files, "overwrite")
 
 
-def merge_export(spark: SparkSession, input_path: str, output_path: str, files: int = 1) -> None:
+def merge_export(spark: SparkSession, input_path: str, output_dir: str, files: int = 1) -> None:
     """Normalise text files into one CSV in input order, replacing an earlier delivery.
 
-    See ``deliver_merged`` for the number of files.
+    See ``deliver_merged`` for its place and its number of files.
     """
-    require_outside(spark, input_path, output_path)
-    deliver_merged(read_placed_lines(spark, input_path), TEXT_ORDER, output_path, files)
+    require_outside(spark, input_path, f"{output_dir}/{MERGED_FOLDER}")
+    deliver_merged(read_placed_lines(spark, input_path), TEXT_ORDER, output_dir, files)
 
 
 def normalize_publish_dates(
@@ -71,4 +74,4 @@ def export_merged_csv(
     """
     output_dir = output_dir or new_output(spark)
     deliver_merged(read_table(spark, tables_dir, "export_lines"), LINE_ORDER, output_dir, files)
-    return read_ordered(spark, output_dir)
+    return read_ordered(spark, f"{output_dir}/{MERGED_FOLDER}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.periods import periods_of
 from viewtally.operators.readings import channel_name, list_day
 from viewtally.sources.scratch import new_output
-from viewtally.sources.tables import read_table, replace_table
+from viewtally.sources.tables import read_table, write_table
 
 # 2**14 registers take 8 KB and give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -44,7 +44,7 @@ def approx_distinct_videos(
 ) -> DataFrame:
     """Store a small summary per list day, and estimate any period's reach without the readings."""
     summaries = daily_summaries(read_table(spark, tables_dir, "video_snapshots"))
-    return period_estimates(replace_table(summaries, output_dir or new_output(spark)))
+    return period_estimates(write_table(summaries, output_dir or new_output(spark)))
 
 
 def _sketch(text: Column) -> Column:

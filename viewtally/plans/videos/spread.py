@@ -16,7 +16,8 @@ def market_routes(readings: DataFrame) -> DataFrame:
     markets that first listed it on the same day share a step. It has one entry per market,
     however many readings the video has.
     """
-    first_days = listings(readings).groupBy("video_id", "market").agg(F.min(list_day()).alias("day"))
+    first_day = F.min(list_day()).alias("day")
+    first_days = listings(readings).groupBy("video_id", "market").agg(first_day)
     videos = first_days.groupBy("video_id").agg(
         F.sort_array(F.collect_list(F.struct("market", "day"))).alias("stops"),
         F.sort_array(F.collect_set("day")).alias("days"),

@@ -1,11 +1,18 @@
 """The Spark session that the command line uses, and the settings that jobs size themselves by."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or ``spark-submit`` says otherwise.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Parsing costs far more than opening a file, and deliveries are often many small files.
@@ -14,17 +21,25 @@ SESSION_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # No stream here emits anything when only its watermark moves.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Recording a Python call site for every column expression makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state grows with the channels and videos seen, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
-def build_session(app_name: str) -> SparkSession:
-    """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Master, memory and partition counts are left to the caller."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _DEFAULT_SETTINGS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

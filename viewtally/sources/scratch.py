@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.sources.filesystem import locate
+from viewtally.sources.tables import write_table
 
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 
@@ -52,10 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a working table, and return a scan of that table."""
-    spark = rows.sparkSession
-    path = new_output(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, new_output(rows.sparkSession))
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -19,14 +19,25 @@ SCHEMAS = {
 # The columns that put export_lines in input order. Stored row order means nothing.
 LINE_ORDER = ("file_id", "line_no")
 
-
-def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write the rows as Parquet in place of all that ``path`` held, and return a scan of them."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+# Readers split files at row groups, so small ones let many tasks parse what few tasks wrote.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``, a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+
+
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "error"
+) -> DataFrame:
+    """Write the rows as Parquet, and return a scan of the table.
+
+    Besides Spark's modes there is ``replace_partitions``, which replaces only the partitions that
+    the rows fall into.
+    """
+    only_some = mode == "replace_partitions"
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if only_some else "static")
+    writer.parquet(path, "overwrite" if only_some else mode, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

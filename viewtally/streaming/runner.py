@@ -7,10 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewtally.sources.filesystem import find
 from viewtally.sources.scratch import scratch_scope
-from viewtally.sources.tables import SCHEMAS
-
-# Small row groups let many tasks share a batch even if few tasks wrote it.
-_ROW_GROUP_BYTES = 4 << 20
+from viewtally.sources.tables import SCHEMAS, write_table
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
@@ -42,6 +39,5 @@ def replay(
         raise FileExistsError(f"{output_dir} is not empty; a replay would count its input twice")
     with scratch_scope(spark) as landing_dir:
         for in_batch in batches:
-            writer = rows.where(in_batch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.mode("append").parquet(landing_dir)
+            write_table(rows.where(in_batch), landing_dir, mode="append")
             start_stream(spark, landing_dir, output_dir).awaitTermination()
