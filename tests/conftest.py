@@ -7,26 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward_tables import awkward_tables
+from tests.support.settings import AS_IF_LARGE, LIGHT_SESSION
 from tests.support.tables import write_tables
-from viewtally.operators.skew import HOT_KEY_ROWS
-
-# Tests run thousands of tiny Spark jobs, so these settings trim the fixed cost of each.
-LIGHT_SESSION = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.log.level": "ERROR",
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-}
 
 
 @pytest.fixture(scope="session")
@@ -57,15 +39,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the paths for large data: no broadcasts, and keys that count as hot."""
-    configure(
-        {
-            HOT_KEY_ROWS: "2",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.files.maxPartitionBytes": "20000",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

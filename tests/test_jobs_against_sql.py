@@ -1,52 +1,60 @@
-"""Every job that SQL can state gives the rows of its DuckDB statement."""
+"""Every job that SQL can state gives the rows of its DuckDB statement.
+
+On tables this small a job mostly waits for Spark, so the selected cases run side by side and
+each test picks up its own result.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.support.settings import AS_IF_LARGE, UNUSUAL_SESSION
 from tests.support.tables import assert_same_rows, rows_of, run_sql
 from viewtally.catalog import JOBS
 from viewtally.twin_sql import twin_sql
 
-with_sql = pytest.mark.parametrize("job", [job for job in JOBS if twin_sql(job)])
-
-# Jobs that ask their input for a value or a model first, and so must cope with getting none.
-LOOK_BEFORE_PLANNING = {
-    "top_channels_by_views",
-    "run_all_jobs_on_uploads",
-    "run_reports_per_market",
-    "store_lines_by_publish_month",
-    "merge_channel_totals",
-    "replace_redelivered_files",
-    "upsert_latest_video_stats",
-    "merge_video_title_history",
-    "stream_top_channels",
-    "stream_view_milestones",
-    "approx_heavy_channels",
-    "forecast_next_day_views",
-    "predict_video_category",
-    "cluster_channels",
-    "flag_suspect_view_counts",
-}
-
-
-def assert_matches_sql(spark, job, tables_dir):
-    result = job(spark, str(tables_dir))
-    expected = run_sql(tables_dir, twin_sql(job))
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), rows_of(expected))
-
-
-@with_sql
-def test_sample_tables(spark, data_dir, job):
-    assert_matches_sql(spark, job, data_dir / "sf0.001")
-
-
-@with_sql
-@pytest.mark.usefixtures("as_if_large")
-def test_awkward_tables_on_the_large_data_paths(spark, configure, awkward_dir, job):
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ansi.enabled": "false"})
-    assert_matches_sql(spark, job, awkward_dir)
-
-
-@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__ in LOOK_BEFORE_PLANNING])
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert rows_of(job(spark, empty_dir)) == []
+
+@pytest.fixture(scope="module")
+def cases(data_dir, awkward_dir, empty_dir):
+    """Each case's tables and session settings."""
+    return {
+        "sample": (str(data_dir / "sf0.01"), {}),
+        "awkward": (awkward_dir, AS_IF_LARGE | UNUSUAL_SESSION),
+        "empty": (empty_dir, {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, cases):
+    def run(case, job):
+        tables_dir, settings = cases[case]
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return job(session, tables_dir).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    # Streams share one channel back to Python, so they take turns.
+    batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+
+    def submit(case, job):
+        return (stream_pool if "streaming" in job.__module__ else batch_pool).submit(run, case, job)
+
+    yield {(test["case"], test["job"]): submit(**test) for test in selected}
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if twin_sql(job)])
+@pytest.mark.parametrize("case", ["sample", "awkward", "empty"])
+def test_a_job_gives_the_rows_of_its_sql(cases, results, case, job):
+    actual = results[case, job].result()
+    expected = run_sql(cases[case][0], twin_sql(job))
+    assert actual.column_names == expected.column_names
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if not twin_sql(job)])
+@pytest.mark.parametrize("case", ["empty"])
+def test_any_other_job_gives_no_rows(results, case, job):
+    assert results[case, job].result().num_rows == 0

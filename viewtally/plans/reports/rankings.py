@@ -87,7 +87,7 @@ def top_channels_on_top_dates(
     top_dates = top_k(counts, "line_count", "publish_date", k).select(
         "publish_date", F.col("rank").alias("date_rank")
     )
-    on_top_dates = totals.join(top_dates, "publish_date")
+    on_top_dates = totals.join(F.broadcast(top_dates), "publish_date")
     return top_k_per_group(on_top_dates, ["date_rank"], "total_views", "channel_title", k).select(
         "date_rank",
         "publish_date",
