@@ -4,7 +4,7 @@ import re
 from datetime import date
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -26,7 +26,9 @@ near_records = st.tuples(
     st.sampled_from(VIEWS) | noise,
 ).map(",".join)
 many_lines = st.lists(near_records | st.text(',,"a1 ', max_size=30), min_size=60, max_size=60)
+# Every example is a Spark job, so there are few, each of many lines, and none is shrunk.
 in_few_batches = settings(
+    phases=[Phase.generate],
     max_examples=8,
     deadline=None,
     derandomize=True,
@@ -99,6 +101,9 @@ def test_report_values_agree_with_the_model(spark, lines):
 def test_quote_safe_normalising_keeps_other_fields_and_is_final(spark, lines):
     once = apply(spark, quote_safe_line, lines)
     assert apply(spark, quote_safe_line, once) == once
+    names = ("channel_title", "views", "publish_date")
+    actual = normalized_values(frame(spark, lines), *names, normalize=quote_safe_line).collect()
+    assert list(map(tuple, actual)) == list(map(model.report_values, once))
     for before, after in zip(map(model.raw_fields, lines), map(model.raw_fields, once)):
         assert before[:5] + before[6:] == after[:5] + after[6:]
         assert before == after or re.fullmatch(r"\d{4}-\d\d-\d\d", after[5])

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import rows_of
-from viewtally.sources.replay import file_batches
+from viewtally.sources.replay import arrival_batches, file_batches
 from viewtally.sources.scratch import materialize, new_folder, scratch_scope
 from viewtally.sources.store import Store, Table
+from viewtally.sources.tables import read_table
 
 WHOLE = Table("whole", "id BIGINT")
 LOG = Table("log", "id BIGINT", log=True)
@@ -85,4 +86,11 @@ def test_batches_hold_every_file_once(spark, files):
     rows = ids(spark, *files, *files[:1] * 99).toDF("file_id")
     batches = [rows_of(rows.where(condition).distinct()) for condition in file_batches(rows)]
     assert len(list(filter(None, batches))) == min(3, len(files))
-    assert [file_id for batch in batches for (file_id,) in batch] == files
+    assert sorted(file_id for batch in batches for (file_id,) in batch) == files
+
+
+def test_arrival_batches_hold_every_reading_once_and_in_order(spark, awkward_dir):
+    times = read_table(spark, awkward_dir, "video_snapshots").select("received_at")
+    batches = [rows_of(times.where(condition)) for condition in arrival_batches(times, 4)]
+    assert len(list(filter(None, batches))) == 4
+    assert sum(batches, []) == rows_of(times)

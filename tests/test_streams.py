@@ -79,6 +79,14 @@ def test_resent_readings_are_dropped_and_late_ones_set_aside(spark, landing, tmp
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/late").select("snapshot_id")) == [(3,)]
 
 
+def test_a_copy_counts_once_even_after_its_reading_is_forgotten(spark, landing, tmp_path):
+    land = landing(feed_streams.start_daily_views, "video_snapshots")
+    for snapshot_id in (1, 2, 3, 1):
+        land([reading(snapshot_id, captured=100 * snapshot_id)])
+    totals = Store(spark, f"{tmp_path}/out/totals").read(feed_streams.DAILY_VIEWS)
+    assert rows_of(totals.select("reading_count")) == [(1,)] * 3
+
+
 def test_an_alert_is_raised_once_though_counts_fall_and_rise(spark, landing, tmp_path):
     start = partial(feed_streams.start_milestone_alerts, milestones=[10, 20, 30])
     land = landing(start, "video_snapshots")

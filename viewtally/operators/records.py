@@ -10,6 +10,8 @@
     Value 7 if it is an integer; else null.
 ``views``
     ``stated_views``, with 0 for null.
+``raw_views``
+    ``views`` of the line before it is normalised.
 ``field_count``
     The number of fields.
 
@@ -18,12 +20,12 @@ have no quotes or padding, so they need no cleaning and normalising cannot shift
 reads such a line. The other lines go through the general rules, which give the same values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.fields import field_count, field_value, skip_fields
+from viewtally.functions.fields import cleaned, field_count, field_value, raw_field, skip_fields
 from viewtally.functions.layout import CHANNEL_TITLE, HEADER_PREFIX, PUBLISH_TIME, VIDEO_ID, VIEWS
 from viewtally.functions.normalizing import normalized_line
 from viewtally.functions.values import (
@@ -37,6 +39,9 @@ from viewtally.functions.values import (
 from viewtally.operators.headers import drop_normalized_header, normalized_header_of
 from viewtally.sources.tables import read_table
 
+# ``normalized_line`` or ``quote_safe_line``; the two agree on plain lines.
+Normalizer = Callable[[Column], Column]
+
 
 def as_measure(value: Column) -> Column:
     """A value as the measure of a ranking: 0 unless it is an integer."""
@@ -59,12 +64,14 @@ def normalize_lines(lines: DataFrame) -> DataFrame:
 
 def line_values(lines: DataFrame, *columns: str) -> DataFrame:
     """The named report values of lines as they are. Other names pass through from ``lines``."""
-    return _values(lines, columns, normalize=False)
+    return _values(lines, columns, None)
 
 
-def normalized_values(lines: DataFrame, *columns: str) -> DataFrame:
-    """The same as ``line_values(normalize_lines(lines), ...)``, without rewriting plain lines."""
-    return _values(lines, columns, normalize=True)
+def normalized_values(
+    lines: DataFrame, *columns: str, normalize: Normalizer = normalized_line
+) -> DataFrame:
+    """``line_values`` as they would be after normalising, which plain lines are spared."""
+    return _values(lines, columns, normalize)
 
 
 def report_values(lines: DataFrame, header: str | None, *columns: str) -> DataFrame:
@@ -83,32 +90,35 @@ def dated(values: DataFrame) -> DataFrame:
     return values.where(F.col("publish_date").isNotNull())
 
 
-def _values(lines: DataFrame, columns: Sequence[str], normalize: bool) -> DataFrame:
+def _values(lines: DataFrame, columns: Sequence[str], normalize: Normalizer | None) -> DataFrame:
     line, plain, other = F.col("value"), F.col("_plain"), F.col("_other")
-    first = VIDEO_ID if "video_id" in columns else CHANNEL_TITLE
-    to_views = "views" in columns or "stated_views" in columns
-    lines = lines.withColumn("_plain", matched(line, _plain_span(first, to_views, normalize), 1))
+    early_fields = {"video_id": VIDEO_ID, "channel_title": CHANNEL_TITLE}
+    first = min(early_fields.get(name, PUBLISH_TIME) for name in columns)
+    to_views = not {"views", "stated_views", "raw_views"}.isdisjoint(columns)
+    span = _plain_span(first, to_views, time_follows=normalize is not None)
+    lines = lines.withColumn("_plain", matched(line, span, 1))
     lines = lines.withColumn("_other", F.when(plain.isNull(), line))
     if normalize:
-        lines = lines.withColumn("_other", normalized_line(other))
+        lines = lines.withColumn("_other", normalize(other))
 
     def text(position: int) -> Column:
-        return F.coalesce(field_value(plain, position - first), field_value(other, position))
+        return cleaned(F.coalesce(raw_field(plain, position - first), raw_field(other, position)))
 
     def publish_date() -> Column:
         date = F.regexp_extract(plain, rf"\A{skip_fields(PUBLISH_TIME - first)}({DATE_SHAPE})", 1)
         return F.coalesce(date, date_shaped(field_value(other, PUBLISH_TIME)))
 
-    def stated_views() -> Column:
+    def views(general: Column) -> Column:
         digits = F.substring_index(plain, ",", -1)
-        return F.coalesce(digits.cast("bigint"), integer(field_value(other, VIEWS)))
+        return F.coalesce(digits.cast("bigint"), integer(field_value(general, VIEWS)))
 
     readers = {
         "video_id": lambda: text(VIDEO_ID),
         "channel_title": lambda: or_unknown(text(CHANNEL_TITLE)),
         "publish_date": publish_date,
-        "stated_views": stated_views,
-        "views": lambda: or_zero(stated_views()),
+        "stated_views": lambda: views(other),
+        "views": lambda: or_zero(views(other)),
+        "raw_views": lambda: or_zero(views(line)),
         "field_count": lambda: field_count(F.coalesce(other, line)),
     }
     return select_once(
@@ -116,10 +126,10 @@ def _values(lines: DataFrame, columns: Sequence[str], normalize: bool) -> DataFr
     )
 
 
-def _plain_span(first: int, to_views: bool, normalize: bool) -> str:
+def _plain_span(first: int, to_views: bool, time_follows: bool) -> str:
     """A pattern whose group spans a plain line from field ``first`` to its date or its views."""
     span = skip_fields(PUBLISH_TIME - first) + DATE_SHAPE
-    if normalize:
+    if time_follows:
         span += r'[^,"]*'
     if to_views:
         span += rf",{skip_fields(VIEWS - PUBLISH_TIME - 1)}[0-9]{{1,18}}"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.totals import exact_sum
 from viewtally.functions.values import month_text
-from viewtally.operators.headers import drop_normalized_header, normalized_header_of
-from viewtally.operators.records import line_values, normalize_lines
+from viewtally.operators.headers import normalized_header_of
+from viewtally.operators.records import normalize_lines, report_values
 from viewtally.sources.filesystem import find
 from viewtally.sources.scratch import new_output
 from viewtally.sources.tables import LINE_ORDER, read_table, write_table
@@ -15,11 +15,10 @@ UNDATED = "undated"
 
 
 def lines_by_month(lines: DataFrame, header: str | None) -> DataFrame:
-    """The normalised lines, without the header, each with its ``publish_month`` or ``undated``."""
-    normalized = normalize_lines(drop_normalized_header(lines, header))
-    values = line_values(normalized, *LINE_ORDER, "value", "publish_date")
+    """The normalised lines, without the header, each with its ``views`` and ``publish_month``."""
+    values = report_values(lines, header, *LINE_ORDER, "value", "views", "publish_date")
     month = F.coalesce(month_text(F.col("publish_date")), F.lit(UNDATED))
-    return values.select(*LINE_ORDER, "value", month.alias("publish_month"))
+    return normalize_lines(values).withColumn("publish_month", month).drop("publish_date")
 
 
 def write_months(lines: DataFrame, store_dir: str) -> DataFrame:
@@ -51,7 +50,6 @@ def store_lines_by_publish_month(
     stored = write_months(lines_by_month(lines, normalized_header_of(lines)), output_dir)
     if months := stored_months(spark, output_dir):
         stored = write_months(stored.where(F.col("publish_month") == months[-1]), output_dir)
-    values = line_values(stored, "publish_month", "views")
-    return values.groupBy("publish_month").agg(
+    return stored.groupBy("publish_month").agg(
         F.count("*").alias("line_count"), exact_sum("views").alias("total_views")
     )

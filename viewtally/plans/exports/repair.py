@@ -10,15 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import layout
-from viewtally.functions.fields import FIELD, field_value, skip_fields
-from viewtally.functions.values import (
-    LIST_DATE_SHAPE,
-    has_open_quote,
-    integer,
-    leading_date_text,
-    matched,
-)
-from viewtally.operators.records import select_once
+from viewtally.functions.fields import FIELD, skip_fields
+from viewtally.functions.normalizing import quote_safe_line
+from viewtally.functions.values import LIST_DATE_SHAPE, has_open_quote, matched
+from viewtally.operators.records import normalized_values, select_once
 from viewtally.sources.tables import read_table
 
 _CLOSED_FIELD = r'(?>[^,"]*(?:"[^"]*"[^,"]*)*+)'
@@ -84,16 +79,13 @@ def repair_lines(lines: DataFrame) -> DataFrame:
 def repair_damaged_quoting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mend wrongly quoted lines, and read every line's channel, date and views afterwards.
 
-    Returns all lines, so the result can stand in for the export; see ``repair_lines``. A value
-    that a line lacks or garbles is null.
+    Returns all lines, so the result can stand in for the export; see ``repair_lines``. A date or
+    a count that a line lacks or garbles is null.
     """
-    line = F.col("value")
-    return repair_lines(read_table(spark, tables_dir, "export_lines")).select(
-        "*",
-        field_value(line, layout.CHANNEL_TITLE).alias("channel_title"),
-        leading_date_text(field_value(line, layout.PUBLISH_TIME)).alias("publish_date"),
-        integer(field_value(line, layout.VIEWS)).alias("views"),
-    )
+    repaired = repair_lines(read_table(spark, tables_dir, "export_lines"))
+    columns = (*repaired.columns, "channel_title", "publish_date", "stated_views")
+    values = normalized_values(repaired, *columns, normalize=quote_safe_line)
+    return values.withColumnRenamed("stated_views", "views")
 
 
 def _after(text: Column, length: Column) -> Column:

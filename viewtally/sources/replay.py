@@ -1,15 +1,25 @@
 """Replaying a whole table in batches, to backfill an incremental job or a stream."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BATCHES = 3
+_RANGES_PER_BATCH = 8
 
 
 def file_batches(rows: DataFrame, count: int = DEFAULT_BATCHES) -> list[Column]:
-    """Conditions that cut ``file_id`` into batches of about equally many whole files."""
-    cuts = _quantiles(rows.select("file_id").distinct(), F.col("file_id"), count)
-    return _ranges(F.col("file_id"), [F.lit(cut) for cut in cuts])
+    """Conditions that cut ``file_id`` into batches of about equally many whole files.
+
+    Ranges of ids are dealt to the batches in turn. A table stored in id order then keeps all
+    tasks busy in every batch, and each can still skip what the others read.
+    """
+    file_id = F.col("file_id")
+    cuts = _quantiles(rows.select(file_id).distinct(), file_id, count * _RANGES_PER_BATCH)
+    ranges = _ranges(file_id, [F.lit(cut) for cut in cuts])
+    return [reduce(or_, ranges[start::count]) for start in range(min(count, len(ranges)))]
 
 
 def arrival_batches(readings: DataFrame, count: int = DEFAULT_BATCHES) -> list[Column]:
@@ -19,7 +29,9 @@ def arrival_batches(readings: DataFrame, count: int = DEFAULT_BATCHES) -> list[C
 
 
 def _quantiles(rows: DataFrame, column: Column, count: int) -> list[int]:
-    if count < 2:
+    if count < 1:
+        raise ValueError("a replay needs at least one batch")
+    if count == 1:
         return []
     shares = [step / count for step in range(1, count)]
     cuts = rows.agg(F.percentile_approx(column, shares, 1000)).first()[0]
