@@ -65,17 +65,16 @@ def test_rejected_legacy_files_are_listed_with_the_names_they_lack(spark, awkwar
     ]
 
 
-def test_rewriting_a_month_touches_no_other(spark, tables, tmp_path):
-    def by_month(*times):
-        rows = numbered(1, *(line(time=time) for time in times))
-        lines = read_table(spark, tables(export_lines=rows), "export_lines")
-        return monthly.lines_by_month(lines, HEADER)
+def test_a_backfill_of_one_month_touches_no_other(spark, tables, tmp_path):
+    def load(*times, month=None):
+        tables_dir = tables(export_lines=numbered(1, HEADER, *(line(time=time) for time in times)))
+        monthly.store_lines_by_publish_month(spark, tables_dir, str(tmp_path), month)
 
-    monthly.write_months(by_month("2024-01-05T10", "2024-02-05T10", "soon"), str(tmp_path))
+    load("2024-01-05T10", "2024-02-05T10", "soon")
     january = list((tmp_path / "publish_month=2024-01").iterdir())
-    stored = monthly.write_months(by_month("2024-02-06"), str(tmp_path))
+    load("2024-01-07", "2024-02-06", month="2024-02")
     assert list((tmp_path / "publish_month=2024-01").iterdir()) == january
-    assert rows_of(stored.select("publish_month", "value")) == [
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("publish_month", "value")) == [
         ("2024-01", line(time="2024-01-05")),
         ("2024-02", line(time="2024-02-06")),
         ("undated", line(time="soon")),

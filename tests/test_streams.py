@@ -97,3 +97,15 @@ def test_an_alert_is_raised_once_though_counts_fall_and_rise(spark, landing, tmp
         ("v1", 20, 2, at(1), 25),
         ("v1", 30, 4, at(4), 30),
     ]
+
+
+def test_a_live_stream_carries_on_from_a_backfill(spark, configure, tables, landing, output_dir):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    tables_dir = tables(video_snapshots=[reading(1, views=10**5)])
+    feed_streams.stream_view_milestones(spark, tables_dir, output_dir, batches=1)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    with pytest.raises(FileExistsError):
+        feed_streams.stream_view_milestones(spark, tables_dir, output_dir)
+    landing(feed_streams.start_milestone_alerts, "video_snapshots")([reading(2, 1, views=10**6)])
+    alerts = feed_streams.read_alerts(spark, output_dir)
+    assert rows_of(alerts.select("milestone", "snapshot_id")) == [(10**5, 1), (10**6, 2)]

@@ -13,15 +13,18 @@ HOT_KEY_ROWS = "spark.viewtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of all that the rows are made from. Finding it takes no job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that the rows are made from, together, is within the broadcast limit.
+    """Whether the rows' sources, together, are within the broadcast limit.
 
-    This takes no job, only the sizes of the files. It bounds the rows themselves provided that
-    no step on the way multiplies them.
+    That bounds the rows themselves, provided that no step on the way multiplies them.
     """
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-    return sum(sizes) <= broadcast_limit(rows.sparkSession)
+    return source_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

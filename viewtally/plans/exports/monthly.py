@@ -38,18 +38,24 @@ def stored_months(spark: SparkSession, store_dir: str) -> list[str]:
 
 
 def store_lines_by_publish_month(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Divide the export by publish month, so that later work can read or redo a single month.
 
-    After the full load, the last folder is written again as a backfill would write it. Returns
-    the lines and views of each month, from the store.
+    Given a ``month``, only that one is loaded again. A full load ends by rewriting its last
+    folder in place, so a file system that cannot swap one month shows before a backfill needs
+    it. Returns the lines and views of each month, from the store.
     """
     output_dir = output_dir or new_output(spark)
     lines = read_table(spark, tables_dir, "export_lines")
-    stored = write_months(lines_by_month(lines, normalized_header_of(lines)), output_dir)
-    if months := stored_months(spark, output_dir):
-        stored = write_months(stored.where(F.col("publish_month") == months[-1]), output_dir)
+    lines = lines_by_month(lines, normalized_header_of(lines))
+    stored = write_months(lines if month is None else _of_month(lines, month), output_dir)
+    if month is None and (months := stored_months(spark, output_dir)):
+        stored = write_months(_of_month(stored, months[-1]), output_dir)
     return stored.groupBy("publish_month").agg(
         F.count("*").alias("line_count"), exact_sum("views").alias("total_views")
     )
+
+
+def _of_month(lines: DataFrame, month: str) -> DataFrame:
+    return lines.where(F.col("publish_month") == month)

@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and the settings that jobs size themselves by."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,7 @@ _DEFAULT_SETTINGS = {
     ),
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
 
@@ -44,7 +46,18 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Within the block, spread shuffles over no more than ``limit`` tasks."""
+    configured = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

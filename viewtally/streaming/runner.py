@@ -5,14 +5,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from viewtally.operators.skew import source_bytes
+from viewtally.session import at_most_partitions
 from viewtally.sources.filesystem import find
 from viewtally.sources.scratch import scratch_scope
 from viewtally.sources.tables import SCHEMAS, write_table
 
+_BYTES_PER_PARTITION = 64 << 20
+
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(landing_dir)
+    """The Parquet files that land in or below a folder, as a stream with the table's schema.
+
+    Folder names are not read as columns. That also lets a stream resume on another landing
+    folder, as it does after a backfill.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).parquet(landing_dir, recursiveFileLookup=True)
 
 
 def start(writer: DataStreamWriter, output_dir: str, keep_running: bool) -> StreamingQuery:
@@ -33,11 +41,18 @@ def replay(
     start_stream: Callable[[SparkSession, str, str], StreamingQuery],
     output_dir: str,
 ) -> None:
-    """Land the rows batch by batch, and after each let the stream resume and catch up."""
+    """Land the rows batch by batch, and after each let the stream resume and catch up.
+
+    A stream keeps the number of partitions that it first starts with, and commits each of them
+    in every batch, so it is given no more than the table's size calls for.
+    """
     spark = rows.sparkSession
     if find(spark, output_dir, "*"):
         raise FileExistsError(f"{output_dir} is not empty; a replay would count its input twice")
+    needed = max(spark.sparkContext.defaultParallelism, source_bytes(rows) // _BYTES_PER_PARTITION)
     with scratch_scope(spark) as landing_dir:
         for in_batch in batches:
             write_table(rows.where(in_batch), landing_dir, mode="append")
-            start_stream(spark, landing_dir, output_dir).awaitTermination()
+            with at_most_partitions(spark, needed):
+                stream = start_stream(spark, landing_dir, output_dir)
+            stream.awaitTermination()
