@@ -13,9 +13,8 @@ from viewtally.operators.skew import lookup_join
 from viewtally.sources.scratch import materialize
 from viewtally.sources.tables import LINE_ORDER, read_table
 
-# A digest is summed in four pieces of fifteen hexadecimal digits, which fit 64 signed bits.
-_PIECES = 4
-_PIECE_DIGITS = 15
+# A file's fingerprint is one sum of 64-bit hashes per seed, 256 bits in all.
+_FINGERPRINT_SEEDS = range(4)
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
@@ -25,18 +24,12 @@ def resent_files(lines: DataFrame) -> DataFrame:
     have their lines numbered, for a fingerprint in which order matters. That is a sum too, so
     no task ever holds a whole file.
     """
-    outlines = lines.groupBy("file_id").agg(
-        F.count("*").alias("line_count"), F.sum(widened(F.xxhash64("value"))).alias("content")
-    )
+    outlines = _fingerprints(lines, [F.xxhash64("value")])
     suspects = _sharing_content(outlines).select("file_id")
     suspect_lines = lookup_join(_digested(lines), suspects, ["file_id"], "line_no")
     numbered = scan_groups(suspect_lines, ["file_id"], ["line_no"], place=running_count())
-    placed = F.sha2(F.concat("digest", F.col("place").cast("string").cast("binary")), 256)
-    contents = (
-        numbered.select("file_id", placed.alias("placed"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("line_count"), _digest_sum(F.col("placed")).alias("content"))
-    )
+    hashes = [F.xxhash64(F.lit(seed), "place", "digest") for seed in _FINGERPRINT_SEEDS]
+    contents = _fingerprints(numbered, hashes)
     copies = _sharing_content(contents).where(F.col("file_id") != F.col("original_file_id"))
     return copies.select("file_id", "original_file_id", "line_count")
 
@@ -96,9 +89,10 @@ def _digested(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_ORDER, F.unhex(F.sha2("value", 256)).alias("digest"))
 
 
-def _digest_sum(hex_digest: Column) -> Column:
-    pieces = (F.substring(hex_digest, 1 + n * _PIECE_DIGITS, _PIECE_DIGITS) for n in range(_PIECES))
-    return F.array(*(F.sum(widened(F.conv(piece, 16, 10).cast("bigint"))) for piece in pieces))
+def _fingerprints(lines: DataFrame, hashes: list[Column]) -> DataFrame:
+    """Per file, its ``line_count`` and as ``content`` the sum of each hash over its lines."""
+    sums = F.array(*(F.sum(widened(line_hash)) for line_hash in hashes))
+    return lines.groupBy("file_id").agg(F.count("*").alias("line_count"), sums.alias("content"))
 
 
 def _sharing_content(files: DataFrame) -> DataFrame:

@@ -4,17 +4,20 @@ WITH redeliveries AS (
                AS previous_file_id
     FROM export_files
     QUALIFY previous_file_id IS NOT NULL
-), texts AS (
-    SELECT file_id, value, count(*) AS copies FROM export_lines GROUP BY ALL
-), compared AS (
-    SELECT r.*,
-           (SELECT coalesce(sum(least(a.copies, b.copies)), 0)::BIGINT
-            FROM texts a JOIN texts b USING (value)
-            WHERE a.file_id = r.file_id AND b.file_id = r.previous_file_id) AS kept_lines,
-           (SELECT count(*) FROM export_lines WHERE file_id = r.file_id) AS new_lines,
-           (SELECT count(*) FROM export_lines WHERE file_id = r.previous_file_id) AS old_lines
-    FROM redeliveries r
+), new_lines AS (
+    SELECT file_id, value FROM redeliveries JOIN export_lines USING (file_id)
+), old_lines AS (
+    SELECT r.file_id, value FROM redeliveries r JOIN export_lines l ON l.file_id = previous_file_id
+), changes AS (
+    SELECT file_id, 'kept' AS change FROM (FROM new_lines INTERSECT ALL FROM old_lines)
+    UNION ALL
+    SELECT file_id, 'added' FROM (FROM new_lines EXCEPT ALL FROM old_lines)
+    UNION ALL
+    SELECT file_id, 'removed' FROM (FROM old_lines EXCEPT ALL FROM new_lines)
 )
-SELECT file_id, previous_file_id, kept_lines,
-       new_lines - kept_lines AS added_lines, old_lines - kept_lines AS removed_lines
-FROM compared
+SELECT file_id, previous_file_id,
+       count(*) FILTER (change = 'kept') AS kept_lines,
+       count(*) FILTER (change = 'added') AS added_lines,
+       count(*) FILTER (change = 'removed') AS removed_lines
+FROM redeliveries LEFT JOIN changes USING (file_id)
+GROUP BY file_id, previous_file_id
