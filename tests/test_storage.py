@@ -74,11 +74,16 @@ def test_a_failed_commit_leaves_the_last_complete_version(spark, tmp_path):
 def test_a_store_removes_only_replaced_data_that_it_wrote_itself(spark, tmp_path):
     Store(spark, str(tmp_path)).commit({WHOLE: ids(spark, 1)})
     store = Store(spark, str(tmp_path))
-    for number in (2, 3, 4):
-        store.commit({WHOLE: ids(spark, number), LOG: ids(spark, number)})
-    kept = sorted(int(path.parent.name.partition("-")[0]) for path in tmp_path.glob("*/whole"))
-    assert kept == [1, 3, 4]
-    assert stored_ids(store, LOG) == [2, 3, 4]
+    store.commit({WHOLE: ids(spark, 2), LOG: ids(spark, 2)})
+    for number in (3, 4, 5):
+        store.commit({WHOLE: ids(spark, number)})
+
+    def versions_with(name):
+        return sorted(int(path.parent.name.split("-")[0]) for path in tmp_path.glob(f"*/{name}"))
+
+    assert versions_with("whole") == [1, 4, 5]
+    assert versions_with("_COMMITTED") == [1, 2, 4, 5]
+    assert stored_ids(Store(spark, str(tmp_path)), LOG) == [2]
 
 
 @pytest.mark.parametrize("files", [[7], [-5, 0, 2**40], [1, 2, 3, 4], list(range(50))])

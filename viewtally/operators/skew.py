@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.session import broadcast_limit, shuffle_partitions
@@ -11,6 +11,7 @@ from viewtally.sources.scratch import materialize
 # The session setting for the number of rows below which splitting a group is not worth it.
 HOT_KEY_ROWS = "spark.viewtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
+_TASK_GROUPS = 512
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -36,6 +37,15 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return largest > max(_hot_key_rows(rows), total / shuffle_partitions(rows.sparkSession) / 2)
 
 
+def task_group() -> Column:
+    """A first-level grouping key for aggregates with bulky partial results, such as sketches.
+
+    Without it, one task would merge a key's partial results from every task of the scan. It
+    follows the task and not the row, so it adds no partial results.
+    """
+    return (F.spark_partition_id() % _TASK_GROUPS).alias("task_group")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -54,7 +54,9 @@ def predict_categories(videos: DataFrame, cutoff: date) -> DataFrame:
             HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
             NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol=""),
         ]
-        indexer, hasher, model = Pipeline(stages=stages).fit(training).stages
+        # Every task hands over a full set of word counts, so one task per core is enough.
+        cores = videos.sparkSession.sparkContext.defaultParallelism
+        indexer, hasher, model = Pipeline(stages=stages).fit(training.coalesce(cores)).stages
         others = model.transform(hasher.transform(others))
         predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
     return others.select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.periods import periods_of
 from viewtally.operators.readings import channel_name, list_day
+from viewtally.operators.skew import task_group
 from viewtally.sources.scratch import new_output
 from viewtally.sources.tables import read_table, write_table
 
@@ -16,26 +17,34 @@ def daily_summaries(readings: DataFrame) -> DataFrame:
     """Per ``list_day``: the ``reading_count``, and sketches of its ``videos`` and ``channels``."""
     return (
         readings.where(F.col("video_id").isNotNull())
-        .groupBy(list_day())
+        .groupBy(list_day(), task_group())
         .agg(
             F.count("*").alias("reading_count"),
             _sketch(F.col("video_id")).alias("videos"),
             _sketch(channel_name()).alias("channels"),
         )
+        .transform(merge_summaries, "list_day")
+    )
+
+
+def merge_summaries(summaries: DataFrame, *keys: str) -> DataFrame:
+    """One summary per key. What occurs in several of the merged ones counts once."""
+    return summaries.groupBy(*keys).agg(
+        F.sum("reading_count").alias("reading_count"),
+        F.hll_union_agg("videos").alias("videos"),
+        F.hll_union_agg("channels").alias("channels"),
     )
 
 
 def period_estimates(summaries: DataFrame) -> DataFrame:
     """Estimates per day, per month and overall, from the daily summaries alone."""
     periods = periods_of(F.col("list_day").cast("string"), "day", "month", "all")
-    return (
-        summaries.select("*", periods)
-        .groupBy("level", "period")
-        .agg(
-            F.sum("reading_count").alias("reading_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("videos")).alias("estimated_videos"),
-            F.hll_sketch_estimate(F.hll_union_agg("channels")).alias("estimated_channels"),
-        )
+    return merge_summaries(summaries.select("*", periods), "level", "period").select(
+        "level",
+        "period",
+        "reading_count",
+        F.hll_sketch_estimate("videos").alias("estimated_videos"),
+        F.hll_sketch_estimate("channels").alias("estimated_channels"),
     )
 
 

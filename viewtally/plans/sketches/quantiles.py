@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.values import month_text
 from viewtally.operators.records import dated, read_report_values
+from viewtally.operators.skew import task_group
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -22,15 +23,18 @@ def approx_view_quantiles(
     The sketches hold 64-bit integers, so every estimate is a count that really occurs.
     """
     values = dated(read_report_values(spark, tables_dir, "publish_date", "stated_views"))
-    sketch = F.kll_sketch_agg_bigint("stated_views", _SKETCH_SIZE)
-    ranks = F.lit([percentile / 100 for percentile in percentiles])
-    months = (
+    sketches = (
         values.where(F.col("stated_views") >= 0)
-        .groupBy(month_text(F.col("publish_date")).alias("publish_month"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("estimates"),
-        )
+        .groupBy(month_text(F.col("publish_date")).alias("publish_month"), task_group())
+        .agg(F.kll_sketch_agg_bigint("stated_views", _SKETCH_SIZE).alias("sketch"))
+        .groupBy("publish_month")
+        .agg(F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).alias("sketch"))
+    )
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    months = sketches.select(
+        "publish_month",
+        F.kll_sketch_get_n_bigint("sketch").alias("line_count"),
+        F.kll_sketch_get_quantile_bigint("sketch", ranks).alias("estimates"),
     )
     estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
     return months.select("*", estimates.alias("percentile", "estimated_views")).select(

@@ -34,7 +34,7 @@ def _quantiles(rows: DataFrame, column: Column, count: int) -> list[int]:
     if count == 1:
         return []
     shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(column, shares, 1000)).first()[0]
+    cuts = rows.agg(F.percentile_approx(column, shares, accuracy=20 * count)).first()[0]
     return sorted(set(cuts or ()))
 
 

@@ -46,16 +46,16 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = qualified(spark, folder)
-        self._versions = [posixpath.dirname(path) for path in find(spark, folder, f"*/{_MARKER}")]
-        if len(set(map(_number, self._versions))) < len(self._versions):
+        self._committed = set(map(self._version_of, find(spark, self._folder, f"*/{_MARKER}")))
+        if len(set(map(_number, self._committed))) < len(self._committed):
             raise RuntimeError(f"two writers committed the same version in {folder}")
-        self._written: tuple[str, ...] = ()
-        self._superseded: list[str] = []
+        self._own_paths: set[str] = set()
+        self._replaced_paths: set[str] = set()
 
     @property
     def version(self) -> int:
         """The number of the last complete version; 0 for a new store."""
-        return _number(self._versions[-1]) if self._versions else 0
+        return max(map(_number, self._committed), default=0)
 
     def read(self, table: Table, parts: Collection[object] | None = None) -> DataFrame:
         """The table's rows; of a split table, optionally only those of the given ``parts``."""
@@ -73,33 +73,42 @@ class Store:
         if version <= self.version:
             raise ValueError(f"version {version} does not follow version {self.version}")
         before = {path for table in changes for path in self._live_paths(table)}
-        folder = f"{self._folder}/{version:012d}-{uuid.uuid4().hex}"
+        name = f"{version:012d}-{uuid.uuid4().hex}"
         for table, rows in changes.items():
             writer = rows.write
             if table.split_by:
                 writer = rows.withColumn("part", F.col(table.split_by)).write.partitionBy("part")
-            writer.parquet(f"{folder}/{table.name}")
-        create_empty_file(self.spark, f"{folder}/{_MARKER}")
-        self._versions.append(folder)
-        self._written += (folder,)
-        self._retire(before - {path for table in changes for path in self._live_paths(table)})
+            writer.parquet(f"{self._folder}/{name}/{table.name}")
+        create_empty_file(self.spark, f"{self._folder}/{name}/{_MARKER}")
+        self._committed.add(name)
+        after = {path for table in changes for path in self._live_paths(table)}
+        # Replaced data goes one commit late, so that a reader who has just begun can finish.
+        self._remove_own(self._replaced_paths)
+        self._own_paths |= after - before
+        self._replaced_paths = before - after
 
     def _live_paths(self, table: Table) -> list[str]:
         pattern = f"*/{table.name}/part=*" if table.split_by else f"*/{table.name}"
-        committed = tuple(self._versions)
         found = find(self.spark, self._folder, pattern)
-        paths = [path for path in found if path.startswith(committed)]
+        paths = [path for path in found if self._version_of(path) in self._committed]
         if table.log:
             return paths
         return list({posixpath.basename(path): path for path in paths}.values())
 
-    def _retire(self, replaced: set[str]) -> None:
-        """Remove data that this object wrote and has replaced, one commit late for readers."""
-        for folder in self._superseded:
-            filesystem, path = locate(self.spark, folder)
-            filesystem.delete(path, True)
-        self._superseded = [path for path in replaced if path.startswith(self._written)]
+    def _remove_own(self, paths: set[str]) -> None:
+        """Remove those of the paths that this object wrote, and versions that this empties."""
+        for path in paths & self._own_paths:
+            self._own_paths.remove(path)
+            name = self._version_of(path)
+            if name not in map(self._version_of, self._own_paths):
+                self._committed.remove(name)
+                path = f"{self._folder}/{name}"
+            filesystem, folder = locate(self.spark, path)
+            filesystem.delete(folder, True)
 
+    def _version_of(self, path: str) -> str:
+        return path.removeprefix(f"{self._folder}/").partition("/")[0]
 
-def _number(version_folder: str) -> int:
-    return int(posixpath.basename(version_folder).partition("-")[0])
+
+def _number(version_name: str) -> int:
+    return int(version_name.partition("-")[0])
