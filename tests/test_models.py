@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import product
 from statistics import median
 
 import numpy as np
@@ -31,6 +32,22 @@ def test_the_forecast_halves_the_error_of_no_change(spark, data_dir, output_dir)
     assert tuple(report) == pytest.approx((len(scored), error, no_change_error), rel=0.02)
 
 
+def test_the_forecast_learns_fading_growth_and_sees_through_a_spike(spark, tables):
+    rng = random.Random(2)
+    rows = [reading(-1, video_id=None), reading(-2, APRIL, views=None), reading(-3, views=-1)]
+    for video in range(200):
+        start, views, growth = rng.randrange(45), rng.randrange(10**4, 10**6), rng.uniform(0.1, 1)
+        for day in range(8):
+            shown = int(views) * (10 if day == 4 and video % 20 == 0 else 1)
+            rows.append(reading(len(rows), 24 * (start + day), video_id=f"v{video}", views=shown))
+            views *= math.exp(growth * 0.7**day)
+    result = rows_of(forecast_next_day_views(spark, tables(video_snapshots=rows + rows[::7])))
+    scored = [row[2:] for row in result if row[3] is not None]
+    assert median(abs(math.log(predicted / actual)) for _, actual, predicted in scored) < 0.02
+    after_spikes = [predicted / actual for today, actual, predicted in scored if today > actual]
+    assert after_spikes and all(0.5 < ratio < 2 for ratio in after_spikes)
+
+
 def test_a_forecast_uses_nothing_captured_later(spark, data_dir):
     readings = read_table(spark, str(data_dir / "sf0.01"), "video_snapshots")
     today = date(2024, 4, 10)
@@ -97,6 +114,19 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert list(means[:, 1]) == sorted(means[:, 1])
 
 
+def test_five_kinds_of_channel_become_five_segments(spark, tables):
+    rows, expected = [reading(-1, video_id=None), reading(-2, views=-1)], []
+    for kind, (videos, days) in enumerate([(1, 1), (9, 1), (1, 9), (9, 9), (3, 3)]):
+        for member in range(40 if kind == 0 else 6):
+            title, views = f"{kind}-{member}", 10 ** (kind + 3) + member
+            expected.append((title, videos, views, days, kind))
+            for video, day in product(range(videos), range(days)):
+                columns = {"video_id": f"{title}-{video}", "channel_title": title, "views": views}
+                rows.append(reading(len(rows), 24 * day, **columns))
+    result = cluster_channels(spark, tables(video_snapshots=rows + rows[::5]))
+    assert rows_of(result) == sorted(expected)
+
+
 def test_channels_that_are_all_alike_share_a_segment(spark, tables):
     rows = [
         reading(10 * n + hour, 20 * hour, video_id=f"v{n}", channel_title=title, views=7 + hour)

@@ -37,6 +37,7 @@ def normalized_lines(spark, tables_dir):
 
 
 def test_heavy_channels(spark, tables, tables_dir):
+    # Without its negative line, the total of the channel Big would not fit 64 bits.
     lines = [text for text in normalized_lines(spark, tables_dir) if ",Big," not in text]
     totals = Counter()
     for channel, views, _ in map(model.report_values, map(model.normalized, lines)):

@@ -48,7 +48,8 @@ def assess_readings(readings: DataFrame) -> DataFrame:
     """One row per reading with a video and a count: ``expected_views``, ``reason``, ``is_suspect``.
 
     ``reason`` is ``negative``, ``inflated``, ``collapsed`` or ``falling``, or null for a count
-    that looks sound. ``expected_views`` is the witnesses' middle estimate; null without any.
+    that looks sound. ``expected_views`` is the count pulled into the range that the witnesses
+    span; null without any.
     """
     counted = readings.dropna(subset=["video_id", "views"])
     level = F.when(F.col("views") >= 0, F.log1p("views"))
@@ -62,10 +63,11 @@ def assess_readings(readings: DataFrame) -> DataFrame:
     )
     witnessed = _with_like_witness(_with_day_witnesses(readings), readings)
 
-    witnesses = F.array_compact(F.array("before", "after", "by_likes"))
+    witnesses = [F.col(name) for name in ("before", "after", "by_likes")]
     level = F.col("level")
-    too_high = F.size(F.filter(witnesses, lambda w: level > w["expected"] + w["tolerance"]))
-    too_low = F.size(F.filter(witnesses, lambda w: level < w["expected"] - w["tolerance"]))
+    strays = [(level - witness["expected"]) / witness["tolerance"] for witness in witnesses]
+    too_high = sum(F.when(stray > 1, 1).otherwise(0) for stray in strays)
+    too_low = sum(F.when(stray < -1, 1).otherwise(0) for stray in strays)
     # A video listed on one day only has no witness but its likes.
     needed = F.when(F.col("before").isNull() & F.col("after").isNull(), 1).otherwise(2)
     reason = (
@@ -74,10 +76,9 @@ def assess_readings(readings: DataFrame) -> DataFrame:
         .when(too_low >= needed, "collapsed")
         .when((F.col("level_before") - level).between(_TOLERATED_FALL, _MIN_TOLERANCE), "falling")
     )
-    estimates = F.sort_array(witnesses["expected"])
-    lower, upper = (F.get(estimates, F.shiftright(F.size(estimates) - n, 1)) for n in (1, 0))
-    # Between two witnesses, the reading itself picks the more credible value.
-    expected = F.when(lower.isNotNull(), F.least(upper, F.greatest(lower, level)))
+    estimates = [witness["expected"] for witness in witnesses]
+    lowest, highest = F.least(*estimates), F.greatest(*estimates)
+    expected = F.when(lowest.isNotNull(), F.least(highest, F.greatest(lowest, level)))
     return witnessed.select(
         "snapshot_id",
         "captured_at",

@@ -46,10 +46,10 @@ def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     The splits of a single file are scanned in order already. Several files take a shuffle,
     because Spark hands them to tasks by size.
     """
-    lines = read_lines(spark, path)
-    if len(lines.inputFiles()) <= 1 and lines.rdd.getNumPartitions() <= MAX_ORDERED_FILES:
-        return lines
-    return in_file_order(read_placed_lines(spark, path), TEXT_ORDER).select("value")
+    lines = read_placed_lines(spark, path)
+    if len(lines.inputFiles()) > 1 or lines.rdd.getNumPartitions() > MAX_ORDERED_FILES:
+        lines = in_file_order(lines, TEXT_ORDER)
+    return lines.select("value")
 
 
 def read_first_line(spark: SparkSession, path: str) -> str | None:
