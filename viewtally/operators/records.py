@@ -92,8 +92,7 @@ def dated(values: DataFrame) -> DataFrame:
 
 def _values(lines: DataFrame, columns: Sequence[str], normalize: Normalizer | None) -> DataFrame:
     line, plain, other = F.col("value"), F.col("_plain"), F.col("_other")
-    early_fields = {"video_id": VIDEO_ID, "channel_title": CHANNEL_TITLE}
-    first = min(early_fields.get(name, PUBLISH_TIME) for name in columns)
+    first = CHANNEL_TITLE if "channel_title" in columns else PUBLISH_TIME
     to_views = not {"views", "stated_views", "raw_views"}.isdisjoint(columns)
     span = _plain_span(first, to_views, time_follows=normalize is not None)
     lines = lines.withColumn("_plain", matched(line, span, 1))
@@ -101,8 +100,8 @@ def _values(lines: DataFrame, columns: Sequence[str], normalize: Normalizer | No
     if normalize:
         lines = lines.withColumn("_other", normalize(other))
 
-    def text(position: int) -> Column:
-        return cleaned(F.coalesce(raw_field(plain, position - first), raw_field(other, position)))
+    def channel_title() -> Column:
+        return or_unknown(cleaned(F.coalesce(raw_field(plain, 0), raw_field(other, CHANNEL_TITLE))))
 
     def publish_date() -> Column:
         date = F.regexp_extract(plain, rf"\A{skip_fields(PUBLISH_TIME - first)}({DATE_SHAPE})", 1)
@@ -113,8 +112,8 @@ def _values(lines: DataFrame, columns: Sequence[str], normalize: Normalizer | No
         return F.coalesce(digits.cast("bigint"), integer(field_value(general, VIEWS)))
 
     readers = {
-        "video_id": lambda: text(VIDEO_ID),
-        "channel_title": lambda: or_unknown(text(CHANNEL_TITLE)),
+        "video_id": lambda: field_value(line, VIDEO_ID),
+        "channel_title": channel_title,
         "publish_date": publish_date,
         "stated_views": lambda: views(other),
         "views": lambda: or_zero(views(other)),

@@ -16,7 +16,7 @@ from viewtally.operators.ranking import (
     top_k,
     top_k_per_group,
 )
-from viewtally.operators.records import dated, line_values, normalize_lines
+from viewtally.operators.records import dated, line_values, normalize_lines, select_once
 from viewtally.plans.reports.formats import CHANNELS, DATES, Report
 from viewtally.sources.scratch import new_output, scratch_scope
 from viewtally.sources.tables import read_table
@@ -62,7 +62,8 @@ def rank_both(values: DataFrame, groups: Sequence[str] = (), k: int = REPORT_SIZ
 
 def read_export_values(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     """Report values of a normalised text export, whose first line is its header."""
-    return line_values(drop_header(read_lines(spark, path), read_first_line(spark, path)), *columns)
+    lines = select_once(read_lines(spark, path), "value")
+    return line_values(drop_header(lines, read_first_line(spark, path)), *columns)
 
 
 def write_channel_report(spark: SparkSession, input_path: str, output_path: str) -> None:
