@@ -39,7 +39,8 @@ def start_channel_report(
     """Replace ``report``, the top ten channels, after every batch.
 
     Totals are kept for all channels and all are ranked anew, because negative counts can lower
-    a leader and let a channel into the ten that the batch did not mention.
+    a leader and let a channel into the ten that the batch did not mention. A stream has no first
+    line, so the normalised ``header`` to drop is given.
     """
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
@@ -61,7 +62,8 @@ def start_date_counts(
 ) -> StreamingQuery:
     """Upsert each batch's changed dates into the store ``counts``, and replace ``report``.
 
-    There is no watermark, since no publish date is too old to count.
+    There is no watermark, since no publish date is too old to count. A stream has no first line,
+    so the normalised ``header`` to drop is given.
     """
     store = Store(spark, f"{output_dir}/counts")
 
