@@ -10,8 +10,9 @@ from tests.support.tables import rows_of
 from viewtally.operators import scans
 from viewtally.operators.components import linked_groups
 from viewtally.operators.ranking import sum_by_key, top_k, top_k_per_group
-from viewtally.operators.skew import lookup_join
+from viewtally.operators.skew import is_small, lookup_join
 from viewtally.session import broadcast_limit
+from viewtally.sources.scratch import materialize
 
 
 @pytest.fixture(params=["small", "large"])
@@ -78,6 +79,20 @@ def test_lookup_join_is_a_join(spark, how):
     assert rows_of(lookup_join(rows, lookup, ["key"], "id", how)) == expected
 
 
+@pytest.mark.parametrize("wrap", ["{}", "array(named_struct('inner', {}))", "map(1, {})"])
+def test_a_lookup_that_is_small_only_when_packed_is_shuffled(spark, configure, wrap):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    filler = F.expr(wrap.format("repeat('x', 2000)")).alias("filler")
+    lookup = materialize(spark.range(500, numPartitions=1).select(F.col("id").alias("key"), filler))
+    rows = skewed(spark, 20_000).withColumns({"_salt": F.lit("mine"), "_salts": F.lit("mine")})
+    joined = lookup_join(rows, lookup, ["key"], "id", "left")
+    summary = joined.groupBy("_salt", "_salts").agg(F.count("filler"))
+    assert is_small(lookup)
+    assert [tuple(row) for row in summary.collect()] == [("mine", "mine", 20_000)]
+    final_plan = summary._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" in final_plan
+
+
 def test_the_broadcast_limit_is_read_in_any_unit(spark, configure):
     for setting, size in {"-1": -1, "2048": 2048, "10MB": 10 << 20, "1g": 1 << 30}.items():
         configure({"spark.sql.autoBroadcastJoinThreshold": setting})

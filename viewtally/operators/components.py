@@ -26,10 +26,15 @@ def linked_groups(members: DataFrame, link: str, node: str) -> DataFrame:
         .where(F.col(node) != F.col("low"))
         .select(F.col(node).alias("high"), "low")
     )
+    return component_roots(edges).toDF(node, "root")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it can reach, for every node that is no root."""
     edges = materialize(edges.distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.select(F.col("high").alias(node), F.col("low").alias("root"))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

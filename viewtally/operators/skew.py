@@ -4,7 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from viewtally.functions.names import free_names
+from viewtally.functions.values import or_zero
 from viewtally.session import broadcast_limit, shuffle_partitions
 from viewtally.sources.scratch import materialize
 
@@ -13,6 +16,9 @@ HOT_KEY_ROWS = "spark.viewtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _TASK_GROUPS = 512
 
+# In memory every value takes one slot, and text and nested values their content besides.
+_SLOT_BYTES = 8
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The stored size of all that the rows are made from. Finding it takes no job."""
@@ -21,13 +27,18 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows' sources, together, are within the broadcast limit.
-
-    That bounds the rows themselves, provided that no step on the way multiplies them.
-    """
+    """Whether the rows' sources, as stored, are within the broadcast limit, so cheap to reread."""
     return source_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the broadcast limit both as stored and once unpacked."""
+    if not is_small(rows):
+        return False
+    unpacked = F.sum(_bytes_in_memory(F.struct("*"), rows.schema))
+    return rows.agg(or_zero(unpacked)).first()[0] <= broadcast_limit(rows.sparkSession)
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether one key is large, and larger than half an even share of a shuffle."""
     sizes = rows.groupBy(*keys).count()
@@ -56,7 +67,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows per key to a lookup with a few, whatever the sizes and the skew.
 
-    A lookup that is not made from small files is stored and measured. Within the session's
+    A lookup that is not made from small files is stored first. If it unpacks within the session's
     broadcast limit it is broadcast, and ``rows`` are not shuffled. Beyond it, the largest keys
     are salted by ``spread``, a column that varies among the rows of a key. Finding them takes
     one more pass over the keys of ``rows``, or of ``key_source`` if that has them more cheaply.
@@ -64,12 +75,27 @@ def lookup_join(
     """
     if not is_small(lookup):
         lookup = materialize(lookup)
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salt_counts = _salt_counts(rows if key_source is None else key_source, keys)
     return _salted_join(rows, lookup, salt_counts, list(keys), spread, how)
 
 
+def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return slot + or_zero(F.octet_length(value))
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        items = F.transform(value, lambda item: _bytes_in_memory(item, kind.elementType))
+        return F.coalesce(F.aggregate(items, slot, lambda total, item: total + item), slot)
+    if isinstance(kind, T.MapType):
+        keys = _bytes_in_memory(F.map_keys(value), T.ArrayType(kind.keyType))
+        return keys + _bytes_in_memory(F.map_values(value), T.ArrayType(kind.valueType))
+    return slot
+
+
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Into how many parts to split each of the largest keys, one key per shuffle partition.
 
@@ -78,7 +104,7 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(partitions)
     salts = F.least(F.ceil(F.col("count") / _hot_key_rows(rows)), F.lit(4 * partitions))
-    return F.broadcast(materialize(largest.select(*keys, salts.alias("_salts"))))
+    return materialize(largest.select(*keys, salts.alias("salts")))
 
 
 def _salted_join(
@@ -89,14 +115,16 @@ def _salted_join(
     spread: str,
     how: str,
 ) -> DataFrame:
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(salt_counts, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(spread), salts).alias("_salt")
-    )
-    copies = lookup.join(salt_counts, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    count, salt = free_names(rows, "salts", "salt")
+    salt_counts = F.broadcast(salt_counts.toDF(*keys, count))
+    salts = F.coalesce(count, F.lit(1))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(salt_counts, keys, "left").withColumn(salt, value).drop(count)
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread), salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def _hot_key_rows(rows: DataFrame) -> int:

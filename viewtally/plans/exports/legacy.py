@@ -41,9 +41,14 @@ def unified_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     def value(name: str) -> Column:
         return value_at(F.col("fields"), F.col("positions")[name].cast("int"))
 
-    complete = layouts.where(F.size("missing_names") == 0).drop("missing_names")
+    def digest(column: str) -> Column:
+        return F.unhex(F.sha2(column, 256))
+
+    complete = layouts.where(F.size("missing_names") == 0).select(
+        "legacy_file_id", "positions", digest("header").alias("header_digest")
+    )
     records = lookup_join(lines, complete, ["legacy_file_id"], "line_no")
-    records = records.where(F.col("value") != F.col("header"))
+    records = records.where(digest("value") != F.col("header_digest"))
     return records.withColumn("fields", raw_fields(F.col("value"))).select(
         "legacy_file_id",
         "line_no",
