@@ -1,0 +1,54 @@
+"""Joins in which few of many wide rows have a partner, so that most need not be shuffled."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewtally.functions.names import free_names
+from viewtally.operators.skew import fits_broadcast, lookup_join
+from viewtally.sources.scratch import materialize
+
+# The Bloom filter never has more 64-bit words than this, which bounds its broadcast.
+MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
+
+def split_by_keys(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may occur in a stored table, and those whose key surely does not.
+
+    A Bloom filter tells them apart. Past some ten million keys it fills up, and ever more rows
+    land in the first part; no row with a listed key ever lands in the second.
+    """
+    word, bits = free_names(rows, "filter_word", "filter_bits")
+    words = min(stored.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    hashed = F.xxhash64(key)
+    own_word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("bigint")
+    own_bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+
+    bloom = stored.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    probed = rows.withColumn(word, own_word).join(F.broadcast(bloom), word, "left")
+    may_occur = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return probed.where(may_occur).drop(word, bits), probed.where(~may_occur).drop(word, bits)
+
+
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", spread: str | None = None
+) -> DataFrame:
+    """An inner or left join that shuffles only the rows that are likely to have a partner.
+
+    The lookup is stored and measured, and broadcast if it fits. Where one key may hold many of
+    the rows, ``spread`` names a column to salt it by, as for ``lookup_join``.
+    """
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    likely, others = split_by_keys(rows, lookup, key)
+    if spread is None:
+        joined = likely.join(lookup.hint("merge"), key, how)
+    else:
+        joined = lookup_join(likely, lookup, [key], spread, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
