@@ -20,7 +20,8 @@ from viewtally.llm.support.expressions import or_empty
 from viewtally.llm.support.sampling import balanced_sample
 from viewtally.llm.toxicity.features import (
     IDENTITY_TERMS,
-    STEM_LENGTHS,
+    beginning,
+    beginning_like,
     counterfactual_changes,
     features_of,
     substitutes,
@@ -45,12 +46,13 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null text scores like an empty one."""
-        bias, weights, shortest = self.bias, self.weights, min(STEM_LENGTHS)
-        beginnings = {feature[:shortest] for feature in weights}
+        bias, weights = self.bias, self.weights
+        beginnings = set(map(beginning, weights))
 
         def probability(own: str) -> float:
-            words = (word for word in words_of(own) if word[:shortest] in beginnings)
-            odds = math.fsum([bias, *(weights.get(name, 0) for name in features_of(words))])
+            words = words_of(own)
+            features = features_of(beginning_like(words, beginnings), words.total())
+            odds = math.fsum([bias, *(weights.get(name, 0) for name in features)])
             return 0.5 + 0.5 * math.tanh(odds / 2)
 
         @F.arrow_udf("double")

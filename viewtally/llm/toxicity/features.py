@@ -1,6 +1,7 @@
 """What the classifier sees of a text, and what changes when identity terms are swapped."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 # Neutral names of groups. The terms of one line can stand in for each other in a sentence.
@@ -26,21 +27,34 @@ IDENTITY_TERMS = (
 # Word beginnings of these lengths stand in for stems, which cover forms that no label has shown.
 STEM_LENGTHS = (4, 5, 6, 7)
 
+# A word or stem is insistent if it comes at least twice, and once in so many words.
+_INSISTENT_WITHIN = 250
+
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 Change = tuple[frozenset[str], frozenset[str]]
 
 
-def words_of(text: str) -> set[str]:
-    """The distinct words of a text, with their case folded."""
-    return set(_WORD.findall(text.casefold()))
+def words_of(text: str) -> Counter[str]:
+    """How often each word occurs in a text, with case folded."""
+    return Counter(_WORD.findall(text.casefold()))
+
 
+def features_of(words: Counter[str], length: int | None = None) -> set[str]:
+    """The words, their stems closed by ``*``, and the insistent ones again, closed by ``+``.
 
-def features_of(words: Iterable[str]) -> set[str]:
-    """The words themselves, and their stems marked by a closing ``*``."""
-    words = set(words)
-    return words | {word[:n] + "*" for n in STEM_LENGTHS for word in words if len(word) >= n}
+    A plural s is dropped. A long text holds many a telling stem by chance, but seldom insists on
+    one. ``length`` is the text's number of words, if ``words`` holds only some of them.
+    """
+    counts = {}
+    for word, count in words.items():
+        singular = word.removesuffix("s") if len(word) > STEM_LENGTHS[0] else word
+        stems = [singular[:n] + "*" for n in STEM_LENGTHS if len(singular) >= n]
+        for name in (singular, *stems):
+            counts[name] = counts.get(name, 0) + count
+    often = max(2, (length or words.total()) / _INSISTENT_WITHIN)
+    return counts.keys() | {name + "+" for name, count in counts.items() if count >= often}
 
 
 def substitutes(identity_terms: Iterable[Sequence[str]]) -> dict[str, set[str]]:
@@ -55,13 +69,26 @@ def substitutes(identity_terms: Iterable[Sequence[str]]) -> dict[str, set[str]]:
 
 def counterfactual_changes(text: str, swaps: Mapping[str, set[str]]) -> Iterator[Change]:
     """The features that a sentence loses and gains, for every swap of one identity term."""
-    if words_of(text).isdisjoint(swaps):
+    if swaps.keys().isdisjoint(words_of(text)):
         return
-    for sentence in _SENTENCE.findall(text):
+    for sentence in set(_SENTENCE.findall(text)):
         words = words_of(sentence)
-        for term in words & swaps.keys():
-            unchanged = features_of(words - {term})
-            original = features_of([term]) - unchanged
+        for term in words.keys() & swaps.keys():
+            # Only words that begin like one of the terms can share a feature with it.
+            related = beginning_like(words, {beginning(other) for other in (term, *swaps[term])})
+            original = features_of(related, words.total())
             for other in swaps[term]:
-                swapped = features_of([other]) - unchanged
+                rewritten = related + Counter({term: -words[term], other: words[term]})
+                swapped = features_of(rewritten, words.total())
                 yield frozenset(original - swapped), frozenset(swapped - original)
+
+
+def beginning(feature: str) -> str:
+    """The first letters, which a word has in common with all its features."""
+    return feature.rstrip("*+")[: STEM_LENGTHS[0]]
+
+
+def beginning_like(words: Counter[str], beginnings: set[str]) -> Counter[str]:
+    """Those of the words that have one of the beginnings."""
+    letters = STEM_LENGTHS[0]
+    return Counter({word: count for word, count in words.items() if word[:letters] in beginnings})

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 _SPARSITY = 0.5
-_RIDGE = 0.01
+_RIDGE = 0.3
 _MAX_SWEEPS = 60
 _TOLERANCE = 1e-3
 _LONGEST_STEP = 2.0
