@@ -15,12 +15,6 @@ from viewtally.session import broadcast_limit
 from viewtally.sources.scratch import materialize
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
 def skewed(spark, rows=600):
     """Rows of ``id`` and ``key``, two thirds of them with the key 5."""
     key = F.when(F.col("id") % 3 > 0, 5).otherwise(F.col("id") % 20)
