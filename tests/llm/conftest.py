@@ -1,4 +1,4 @@
-"""Tables and settings that the corpus tests share."""
+"""Tables that the corpus tests share."""
 
 import pytest
 
@@ -14,9 +14,3 @@ def corpus(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(data_dir):
     return str(data_dir / "sf0.01")
-
-
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.names import free_names
 from viewtally.llm.support.expressions import bind, plain_words, shingles
-from viewtally.llm.support.sparse import sparse_join
 from viewtally.operators.skew import lookup_join
+from viewtally.operators.sparse import sparse_join
 from viewtally.sources.scratch import materialize
 
 # The largest item of a partition has at most this many times the shingles of the smallest.

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.names import free_names
 from viewtally.llm.support.expressions import long_array, or_empty
-from viewtally.llm.support.sparse import split_by_keys
 from viewtally.llm.support.tiles import Confirm, Screen, connect_within_groups
 from viewtally.operators.skew import lookup_join
+from viewtally.operators.sparse import split_by_keys
 from viewtally.sources.scratch import materialize
 
 _MAX_CHUNK_SYMBOLS = 6

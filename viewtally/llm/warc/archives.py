@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewtally.llm.support.expressions import indexes, or_empty
-from viewtally.llm.support.sparse import sparse_join
 from viewtally.llm.warc.records import RECORD_END, read_chunks, record_head
 from viewtally.operators.skew import lookup_join
+from viewtally.operators.sparse import sparse_join
 from viewtally.sources.filesystem import create_empty_file, locate
 from viewtally.sources.scratch import materialize
 
