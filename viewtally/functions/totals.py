@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.values import or_zero
 
+# The type of sums that will be added to further, and so may pass 64 bits for a while.
+SUBTOTAL = "DECIMAL(38,0)"
+
 
 def widened(number: Column) -> Column:
     """A 64-bit integer as a decimal, so that sums and products of it cannot wrap."""
@@ -16,14 +19,19 @@ def narrowed(number: Column) -> Column:
     return F.coalesce(number.try_cast("bigint"), F.raise_error("a total does not fit 64 bits"))
 
 
+def subtotal(number: Column | str) -> Column:
+    """Aggregate: the sum of integers or of other subtotals as a wide decimal, with null as 0."""
+    column = F.col(number) if isinstance(number, str) else number
+    return or_zero(F.sum(column.cast(SUBTOTAL)))
+
+
 def exact_sum(number: Column | str) -> Column:
-    """Aggregate: the sum of 64-bit integers, with null as 0.
+    """Aggregate: a final ``subtotal``, as a 64-bit integer.
 
     Only a final total beyond 64 bits fails. The outcome depends neither on the order in which
     partial sums meet nor on the session's ANSI setting.
     """
-    column = F.col(number) if isinstance(number, str) else number
-    return narrowed(or_zero(F.sum(widened(column))))
+    return narrowed(subtotal(number))
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.totals import exact_sum
+from viewtally.functions.totals import SUBTOTAL, exact_sum, narrowed, subtotal
 from viewtally.operators.deliveries import without_files
 from viewtally.operators.headers import normalized_header_of
 from viewtally.operators.records import report_values
@@ -14,7 +14,7 @@ from viewtally.sources.tables import read_table
 
 CHANNEL_TOTALS = Table(
     "channel_totals",
-    "channel_title STRING, total_views BIGINT, line_count BIGINT, file_count BIGINT",
+    f"channel_title STRING, total_views {SUBTOTAL}, line_count BIGINT, file_count BIGINT",
 )
 APPLIED_FILES = Table("applied_files", "file_id BIGINT", log=True)
 
@@ -34,12 +34,15 @@ def merge_files(store: Store, lines: DataFrame, header: str | None) -> None:
         new_lines = without_files(lines, offered.where("applied"))
         values = report_values(new_lines, header, "file_id", "channel_title", "views")
         added = values.groupBy("channel_title").agg(
-            exact_sum("views").alias("total_views"),
+            subtotal("views").alias("total_views"),
             F.count("*").alias("line_count"),
             F.count_distinct("file_id").alias("file_count"),
         )
-        sums = (exact_sum(name).alias(name) for name in ("total_views", "line_count", "file_count"))
-        totals = store.read(CHANNEL_TOTALS).unionByName(added).groupBy("channel_title").agg(*sums)
+        both = store.read(CHANNEL_TOTALS).unionByName(added)
+        totals = both.groupBy("channel_title").agg(
+            subtotal("total_views").alias("total_views"),
+            *(exact_sum(name).alias(name) for name in ("line_count", "file_count")),
+        )
         store.commit({CHANNEL_TOTALS: totals, APPLIED_FILES: new_files})
 
 
@@ -55,4 +58,4 @@ def merge_channel_totals(
     header = normalized_header_of(lines)
     for in_batch in file_batches(lines, batches):
         merge_files(store, lines.where(in_batch), header)
-    return store.read(CHANNEL_TOTALS)
+    return store.read(CHANNEL_TOTALS).withColumn("total_views", narrowed(F.col("total_views")))

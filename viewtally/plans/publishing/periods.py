@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.periods import periods_of
-from viewtally.functions.totals import exact_sum
+from viewtally.functions.totals import exact_sum, subtotal
 from viewtally.functions.values import (
     instant,
     leading_real_date,
@@ -31,7 +31,7 @@ def publish_calendar_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     videos = (
         dated(read_report_values(spark, tables_dir, *keys, "views"))
         .groupBy(*keys)
-        .agg(F.count("*").alias("line_count"), exact_sum("views").alias("views"))
+        .agg(F.count("*").alias("line_count"), subtotal("views").alias("views"))
     )
     spread = videos.select("*", periods_of(F.col("publish_date"), "day", "month", "year", "all"))
     return spread.groupBy("level", "period").agg(

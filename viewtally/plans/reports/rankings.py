@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions import layout
 from viewtally.functions.fields import field_value
-from viewtally.functions.totals import exact_sum
+from viewtally.functions.totals import narrowed, subtotal
 from viewtally.functions.values import non_empty, or_unknown
 from viewtally.operators.headers import drop_header, header_of
 from viewtally.operators.ranking import (
@@ -80,7 +80,7 @@ def top_channels_on_top_dates(
     values = dated(read_report_values(spark, tables_dir, "publish_date", "channel_title", "views"))
     totals = materialize(
         values.groupBy("publish_date", "channel_title").agg(
-            F.count("*").alias("line_count"), exact_sum("views").alias("total_views")
+            F.count("*").alias("line_count"), subtotal("views").alias("total_views")
         )
     )
     counts = sum_by_key(totals, ["publish_date"], "line_count", "line_count")
@@ -93,7 +93,7 @@ def top_channels_on_top_dates(
         "publish_date",
         F.col("rank").alias("channel_rank"),
         "channel_title",
-        "total_views",
+        narrowed(F.col("total_views")).alias("total_views"),
     )
 
 

@@ -18,10 +18,34 @@ def qualified(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
-def require_outside(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse to replace an output that holds the input, which would be lost unread."""
-    if f"{qualified(spark, input_path)}/".startswith(f"{qualified(spark, output_path)}/"):
-        raise ValueError(f"the input lies in {output_path}, which this run would replace")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    filesystem, path = locate(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def listed_paths(spark: SparkSession, paths: str) -> list[str]:
+    """The entries of a comma-separated list of files, folders or globs.
+
+    A comma inside a glob's braces separates nothing, nor does one in an existing path's name.
+    """
+    entries = re.findall(r"(?:\{[^}]*\}|[^,])+", paths)
+    if len(entries) < 2 or (":/" not in "".join(entries[1:]) and exists(spark, paths)):
+        return [paths]
+    return entries
+
+
+def require_outside(spark: SparkSession, input_paths: str, output_path: str) -> None:
+    """Refuse to replace an output that holds any of the input, which would be lost unread."""
+    for path in listed_paths(spark, input_paths):
+        if f"{qualified(spark, path)}/".startswith(f"{qualified(spark, output_path)}/"):
+            raise ValueError(f"the input lies in {output_path}, which this run would replace")
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -11,15 +11,20 @@ A store has one writer at a time.
 
 import posixpath
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.sources.filesystem import create_empty_file, find, locate, qualified
+from viewtally.sources.filesystem import create_empty_file, find, locate, qualified, stored_bytes
 
 _MARKER = "_COMMITTED"
+_COMPACTED = "_COMPACTED"
+
+# A log is compacted once it has doubled in size and has the first of these numbers of entries,
+# or else at the second. So the rows that batches append pay for the rewriting.
+_ENTRIES_TO_COMPACT = (8, 1000)
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,8 @@ class Table:
     """A stored table, and what a version does to it.
 
     By default a version replaces the table. If the table is ``split_by`` a column, a version
-    replaces only the parts that it has rows for. If it is a ``log``, a version adds to it.
+    replaces only the parts that it has rows for. If it is a ``log``, a version adds to it,
+    whether it is split or not.
     """
 
     name: str
@@ -49,6 +55,7 @@ class Store:
         self._committed = set(map(self._version_of, find(spark, self._folder, f"*/{_MARKER}")))
         if len(set(map(_number, self._committed))) < len(self._committed):
             raise RuntimeError(f"two writers committed the same version in {folder}")
+        self._live: dict[Table, list[str]] = {}
         self._own_paths: set[str] = set()
         self._replaced_paths: set[str] = set()
 
@@ -69,7 +76,26 @@ class Store:
 
     def commit(self, changes: Mapping[Table, DataFrame], version: int | None = None) -> None:
         """Apply all changes or, after a failure, none. ``version`` defaults to the next one."""
-        version = self.version + 1 if version is None else version
+        self._commit(changes, self.version + 1 if version is None else version, compacted=False)
+
+    def compact_if_due(self, log: Table, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a log that has grown long by ``resolve`` of it, which must mean the same."""
+        paths, (few, many) = self._live_paths(log), _ENTRIES_TO_COMPACT
+        if len(paths) < few:
+            return
+        first, *later = (stored_bytes(self.spark, path) for path in paths)
+        if sum(later) >= first or len(paths) >= many:
+            self._commit({log: resolve(self.read(log))}, self.version + 1, compacted=True)
+
+    def unused_paths(self, tables: Collection[Table]) -> list[str]:
+        """The replaced or unfinished folders of these tables, which are safe to remove.
+
+        The store itself removes only what it wrote in the same run.
+        """
+        stored = {path for table in tables for path in self._written("*", table)}
+        return sorted(stored - {path for table in tables for path in self._live_paths(table)})
+
+    def _commit(self, changes: Mapping[Table, DataFrame], version: int, compacted: bool) -> None:
         if version <= self.version:
             raise ValueError(f"version {version} does not follow version {self.version}")
         before = {path for table in changes for path in self._live_paths(table)}
@@ -79,21 +105,33 @@ class Store:
             if table.split_by:
                 writer = rows.withColumn("part", F.col(table.split_by)).write.partitionBy("part")
             writer.parquet(f"{self._folder}/{name}/{table.name}")
+            if compacted:
+                create_empty_file(self.spark, f"{self._folder}/{name}/{table.name}/{_COMPACTED}")
         create_empty_file(self.spark, f"{self._folder}/{name}/{_MARKER}")
         self._committed.add(name)
-        after = {path for table in changes for path in self._live_paths(table)}
+        for table in changes:
+            earlier = [] if compacted else self._live[table]
+            self._live[table] = _in_force(table, earlier + self._written(name, table))
+        after = {path for table in changes for path in self._live[table]}
         # Replaced data goes one commit late, so that a reader who has just begun can finish.
         self._remove_own(self._replaced_paths)
         self._own_paths |= after - before
         self._replaced_paths = before - after
 
     def _live_paths(self, table: Table) -> list[str]:
-        pattern = f"*/{table.name}/part=*" if table.split_by else f"*/{table.name}"
-        found = find(self.spark, self._folder, pattern)
-        paths = [path for path in found if self._version_of(path) in self._committed]
-        if table.log:
-            return paths
-        return list({posixpath.basename(path): path for path in paths}.values())
+        """The folders that make up a table. Old versions are listed once, not for every commit."""
+        if table not in self._live:
+            marks = find(self.spark, self._folder, f"*/{table.name}/{_COMPACTED}")
+            start = max(self._committed.intersection(map(self._version_of, marks)), default="")
+            counting = {name for name in self._committed if name >= start}
+            written = self._written("*", table)
+            paths = [path for path in written if self._version_of(path) in counting]
+            self._live[table] = _in_force(table, paths)
+        return self._live[table]
+
+    def _written(self, versions: str, table: Table) -> list[str]:
+        parts = "/part=*" if table.split_by else ""
+        return find(self.spark, self._folder, f"{versions}/{table.name}{parts}")
 
     def _remove_own(self, paths: set[str]) -> None:
         """Remove those of the paths that this object wrote, and versions that this empties."""
@@ -110,5 +148,10 @@ class Store:
         return path.removeprefix(f"{self._folder}/").partition("/")[0]
 
 
+def _in_force(table: Table, oldest_first: list[str]) -> list[str]:
+    latest = {posixpath.basename(path): path for path in oldest_first}
+    return oldest_first if table.log else list(latest.values())
+
+
 def _number(version_name: str) -> int:
     return int(version_name.partition("-")[0])
