@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +17,13 @@ from tests.support.tables import (
     written_lines,
 )
 from viewtally.sources.store import Store
-from viewtally.streaming import export_streams, feed_streams
+from viewtally.streaming import export_streams, feed_streams, runner
+
+
+def forget_completion(output_dir, batch):
+    """As after a stop between writing a batch's output and recording that it is done."""
+    for record in (str(batch), f".{batch}.crc"):
+        Path(output_dir, "checkpoint/commits", record).unlink(missing_ok=True)
 
 
 @pytest.fixture
@@ -29,9 +36,7 @@ def landing(spark, tmp_path):
         write_rows(tmp_path / "in" / f"{batch}.parquet", table, rows)
         start(spark, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
         if interrupted:
-            # As after a stop between writing a batch's output and recording that it is done.
-            for record in (str(batch), f".{batch}.crc"):
-                (tmp_path / "out/checkpoint/commits" / record).unlink(missing_ok=True)
+            forget_completion(tmp_path / "out", batch)
             start(spark, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
 
     return lambda start, table: partial(land, start, table)
@@ -79,12 +84,52 @@ def test_resent_readings_are_dropped_and_late_ones_set_aside(spark, landing, tmp
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/late").select("snapshot_id")) == [(3,)]
 
 
-def test_a_copy_counts_once_even_after_its_reading_is_forgotten(spark, landing, tmp_path):
+def test_readings_count_once_in_any_landing_order(spark, landing, tmp_path):
     land = landing(feed_streams.start_daily_views, "video_snapshots")
-    for snapshot_id in (1, 2, 3, 1):
-        land([reading(snapshot_id, captured=100 * snapshot_id)])
+    far_future, a_week_behind = 1_000_000, 200 - 7 * 24
+    for hours in ([200, far_future], [201], [a_week_behind, 200], [a_week_behind]):
+        land([reading(hour, captured=hour, views=hour) for hour in hours])
     totals = Store(spark, f"{tmp_path}/out/totals").read(feed_streams.DAILY_VIEWS)
-    assert rows_of(totals.select("reading_count")) == [(1,)] * 3
+    expected = [(1, a_week_behind), (1, far_future), (2, 401)]
+    assert rows_of(totals.select("reading_count", "total_views")) == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        export_streams.stream_normalize_publish_dates,
+        export_streams.stream_top_channels,
+        export_streams.stream_publish_date_counts,
+        feed_streams.stream_daily_channel_views,
+        feed_streams.stream_view_milestones,
+    ],
+)
+def test_a_stopped_replay_is_finished_by_a_rerun(spark, tables, output_dir, monkeypatch, job):
+    tables_dir = tables(
+        export_lines=[row for n in range(3) for row in numbered(n, HEADER, line(views=10**n))],
+        video_snapshots=[reading(n, n, views=10 ** (5 + n)) for n in range(3)],
+    )
+    unbroken = rows_of(job(spark, tables_dir, batches=1))
+
+    def run_until_stopped(starts_allowed):
+        allowance = iter(range(starts_allowed))
+
+        def start(*arguments):
+            if next(allowance, None) is None:
+                raise InterruptedError
+            return runner.start(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(f"{job.__module__}.start", start)
+            job(spark, tables_dir, output_dir)
+
+    run_until_stopped(1)
+    run_until_stopped(2)
+    forget_completion(output_dir, 1)
+    assert rows_of(job(spark, tables_dir, output_dir)) == unbroken
+    written = set(Path(output_dir).rglob("part-*"))
+    assert rows_of(job(spark, tables_dir, output_dir)) == unbroken
+    assert set(Path(output_dir).rglob("part-*")) == written
 
 
 def test_an_alert_is_raised_once_though_counts_fall_and_rise(spark, landing, tmp_path):
@@ -99,13 +144,17 @@ def test_an_alert_is_raised_once_though_counts_fall_and_rise(spark, landing, tmp
     ]
 
 
+def test_a_replay_refuses_the_output_of_a_live_stream(spark, tables, landing, output_dir):
+    landing(export_streams.start_normalizing, "export_lines")(numbered(1, "a"))
+    with pytest.raises(FileExistsError):
+        export_streams.stream_normalize_publish_dates(spark, tables(), output_dir)
+
+
 def test_a_live_stream_carries_on_from_a_backfill(spark, configure, tables, landing, output_dir):
-    configure({"spark.sql.shuffle.partitions": "200"})
+    configure({"spark.sql.shuffle.partitions": "9"})
     tables_dir = tables(video_snapshots=[reading(1, views=10**5)])
     feed_streams.stream_view_milestones(spark, tables_dir, output_dir, batches=1)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
-    with pytest.raises(FileExistsError):
-        feed_streams.stream_view_milestones(spark, tables_dir, output_dir)
+    assert len(list(Path(output_dir, "checkpoint/state/0").glob("[0-9]"))) == 9
     landing(feed_streams.start_milestone_alerts, "video_snapshots")([reading(2, 1, views=10**6)])
     alerts = feed_streams.read_alerts(spark, output_dir)
     assert rows_of(alerts.select("milestone", "snapshot_id")) == [(10**5, 1), (10**6, 2)]

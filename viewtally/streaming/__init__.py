@@ -2,5 +2,7 @@
 
 Each ``start_*`` function takes a landing folder and an output folder. The checkpoint lies in the
 output folder, so starting again on the same one resumes where the stream stopped. The job of
-``(spark, tables_dir)`` beside it backfills such an output by replaying a whole table.
+``(spark, tables_dir)`` beside it backfills such an output by replaying a whole table, and
+resumes in the same way. A stream keeps the ``spark.sql.shuffle.partitions`` that it first starts
+with, so set that for the state it will grow to, not for the backfill.
 """

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.functions.totals import exact_sum
+from viewtally.functions.totals import SUBTOTAL, exact_sum, narrowed, subtotal
+from viewtally.functions.values import utc_date
 from viewtally.operators.readings import channel_name, list_day
 from viewtally.sources.replay import DEFAULT_BATCHES, arrival_batches
 from viewtally.sources.scratch import materialize, new_output, scratch_scope
@@ -19,15 +20,15 @@ from viewtally.streaming.runner import append_once, read_arrivals, replay, start
 ALLOWED_LATENESS = timedelta(hours=48)
 MILESTONES = (100_000, 1_000_000, 10_000_000)
 
-# How long, in receipt time, a reading is remembered so that its copies can be dropped.
-RESEND_MEMORY = "48 hours"
-
 DAILY_VIEWS = Table(
     "daily_views",
-    "list_day DATE, channel_title STRING, reading_count BIGINT, total_views BIGINT, "
+    f"list_day DATE, channel_title STRING, reading_count BIGINT, total_views {SUBTOTAL}, "
     "list_month DATE",
     split_by="list_month",
 )
+SEEN_READINGS = Table(
+    "seen_readings", "snapshot_id BIGINT, receipt_day DATE", split_by="receipt_day", log=True
+)
 ALERT_SCHEMA = (
     "video_id STRING, milestone BIGINT, snapshot_id BIGINT, received_at TIMESTAMP, views BIGINT"
 )
@@ -55,8 +56,19 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
     return seen.agg(is_new.alias("is_new"), *aggregates).where("is_new").drop("is_new")
 
 
-def add_daily_views(store: Store, readings: DataFrame, version: int) -> None:
-    """Add distinct readings to the stored totals, rewriting only the months that they touch."""
+def unseen_readings(store: Store, readings: DataFrame) -> DataFrame:
+    """One copy, with its ``receipt_day``, of each reading that the store has not seen.
+
+    Copies share their ``received_at``, so only the ids of these readings' own days are read.
+    """
+    receipt_day = utc_date(F.col("received_at")).alias("receipt_day")
+    distinct = readings.select(*_READING_COLUMNS, receipt_day).distinct()
+    seen = store.read(SEEN_READINGS, SEEN_READINGS.parts_of(readings.select(receipt_day)))
+    return distinct.join(seen, "snapshot_id", "left_anti")
+
+
+def updated_daily_views(store: Store, readings: DataFrame) -> DataFrame:
+    """The stored totals of the months that distinct new readings touch, with those added."""
     added = readings.select(
         list_day(),
         channel_name(),
@@ -64,13 +76,15 @@ def add_daily_views(store: Store, readings: DataFrame, version: int) -> None:
         F.col("views").alias("total_views"),
         F.trunc(list_day(), "month").alias("list_month"),
     )
-    totals = (
+    return (
         store.read(DAILY_VIEWS, DAILY_VIEWS.parts_of(added))
         .unionByName(added)
         .groupBy("list_month", "list_day", "channel_title")
-        .agg(*(exact_sum(name).alias(name) for name in ("reading_count", "total_views")))
+        .agg(
+            exact_sum("reading_count").alias("reading_count"),
+            subtotal("total_views").alias("total_views"),
+        )
     )
-    store.commit({DAILY_VIEWS: totals}, version)
 
 
 def start_daily_views(
@@ -84,8 +98,8 @@ def start_daily_views(
 
     A reading is late if it was received more than ``lateness`` after its capture, and goes to
     ``late``. That depends on the reading alone, so batch boundaries cannot change a total.
-    The watermark only lets Spark forget old readings. It follows ``received_at``, in whose order
-    the feed arrives, so a reading that falls behind it can only be a resent one.
+    There is no watermark and no stream state. The ids of all readings are stored in one version
+    with the totals, so files may land in any order and every reading counts exactly once.
     """
     store = Store(spark, f"{output_dir}/totals")
     is_late = F.unix_micros("received_at") - F.unix_micros("captured_at") > (
@@ -93,24 +107,17 @@ def start_daily_views(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Version n holds the batches before n, so a repeated batch is not added again.
+        if store.version > batch_id:
+            return
         with scratch_scope(spark):
-            readings = materialize(batch)
-            if readings.isEmpty():
-                return
-            append_once(readings.where(is_late), f"{output_dir}/late", batch_id)
-            # Version n holds the batches before n, so a repeated batch is not added again.
-            if store.version <= batch_id:
-                add_daily_views(store, readings.where(~is_late), batch_id + 1)
-
-    # A new stream's watermark stands at the epoch; a receipt time up to then must not be lost.
-    receipt_clock = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
-    readings = (
-        read_arrivals(spark, landing_dir, "video_snapshots")
-        .withColumn("receipt_clock", receipt_clock)
-        .withWatermark("receipt_clock", RESEND_MEMORY)
-    )
-    distinct = first_arrivals(readings, [*_READING_COLUMNS, "receipt_clock"]).drop("receipt_clock")
-    writer = distinct.writeStream.outputMode("update").foreachBatch(publish)
+            readings = materialize(unseen_readings(store, batch))
+            append_once(readings.where(is_late).drop("receipt_day"), f"{output_dir}/late", batch_id)
+            ids = readings.select("snapshot_id", "receipt_day").hint("rebalance", "receipt_day")
+            totals = updated_daily_views(store, readings.where(~is_late))
+            store.commit({DAILY_VIEWS: totals, SEEN_READINGS: ids}, batch_id + 1)
+
+    writer = read_arrivals(spark, landing_dir, "video_snapshots").writeStream.foreachBatch(publish)
     return start(writer, output_dir, keep_running)
 
 
@@ -160,7 +167,8 @@ def stream_daily_channel_views(
     readings = read_table(spark, tables_dir, "video_snapshots")
     start_stream = partial(start_daily_views, lateness=lateness)
     replay(readings, arrival_batches(readings, batches), start_stream, output_dir)
-    return Store(spark, f"{output_dir}/totals").read(DAILY_VIEWS).drop("list_month")
+    totals = Store(spark, f"{output_dir}/totals").read(DAILY_VIEWS).drop("list_month")
+    return totals.withColumn("total_views", narrowed(F.col("total_views")))
 
 
 def stream_view_milestones(

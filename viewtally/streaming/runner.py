@@ -3,15 +3,13 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from viewtally.operators.skew import source_bytes
-from viewtally.session import at_most_partitions
-from viewtally.sources.filesystem import find
-from viewtally.sources.scratch import scratch_scope
+from viewtally.sources.filesystem import create_empty_file, exists, find
 from viewtally.sources.tables import SCHEMAS, write_table
 
-_BYTES_PER_PARTITION = 64 << 20
+_CUT_MARKER = "_CUT"
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
@@ -41,18 +39,21 @@ def replay(
     start_stream: Callable[[SparkSession, str, str], StreamingQuery],
     output_dir: str,
 ) -> None:
-    """Land the rows batch by batch, and after each let the stream resume and catch up.
+    """Feed the rows to a stream batch by batch, letting it resume and catch up after each.
 
-    A stream keeps the number of partitions that it first starts with, and commits each of them
-    in every batch, so it is given no more than the table's size calls for.
+    The batches are cut once, into ``replayed`` beside the checkpoint, and stay there. A replay
+    that was stopped at any point is therefore finished by calling it again: the checkpoint knows
+    which of those files have been read. Calling it after it has finished changes nothing.
     """
-    spark = rows.sparkSession
-    if find(spark, output_dir, "*"):
-        raise FileExistsError(f"{output_dir} is not empty; a replay would count its input twice")
-    needed = max(spark.sparkContext.defaultParallelism, source_bytes(rows) // _BYTES_PER_PARTITION)
-    with scratch_scope(spark) as landing_dir:
-        for in_batch in batches:
-            write_table(rows.where(in_batch), landing_dir, mode="append")
-            with at_most_partitions(spark, needed):
-                stream = start_stream(spark, landing_dir, output_dir)
-            stream.awaitTermination()
+    spark, folder = rows.sparkSession, f"{output_dir}/replayed"
+    if not exists(spark, f"{folder}/{_CUT_MARKER}"):
+        if exists(spark, f"{output_dir}/checkpoint"):
+            raise FileExistsError(f"{output_dir} holds a live stream that may have read these rows")
+        number = F.coalesce(*(F.when(in_batch, f"{n:09d}") for n, in_batch in enumerate(batches)))
+        write_table(rows.withColumn("batch", number), folder, "batch", "overwrite")
+        if not find(spark, folder, "batch=*"):
+            # An empty table still makes one batch, so that the stream writes its empty outputs.
+            write_table(rows, f"{folder}/batch=0")
+        create_empty_file(spark, f"{folder}/{_CUT_MARKER}")
+    for landing_dir in find(spark, folder, "batch=*"):
+        start_stream(spark, landing_dir, output_dir).awaitTermination()
