@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from viewtally.operators.records import normalize_lines, read_report_values
+from viewtally.operators.records import read_report_values
 from viewtally.plans.channels.leaders import top_channels_by_latest_views
 from viewtally.plans.exports.inspection import extract_report_values, split_fields
 from viewtally.plans.exports.repair import repair_damaged_quoting
+from viewtally.plans.reports.chain import run_all_jobs, run_all_jobs_on_uploads
+from viewtally.plans.reports.normalize import MERGED_FOLDER, export_merged_csv
 from viewtally.plans.reports.top_ten import rank_both, rank_channels, rank_dates
 from viewtally.plans.videos.lifecycle import daily_view_gains
 from viewtally.plans.videos.popularity import top_videos_per_channel
-from viewtally.sources.text import read_lines_in_order
 
 
 @pytest.fixture
@@ -29,9 +31,23 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
-def test_normalising_one_file_in_order_takes_no_shuffle(spark, plan_of, tmp_path):
-    (tmp_path / "export.csv").write_text("a\nb\n")
-    assert shuffles(plan_of(normalize_lines(read_lines_in_order(spark, str(tmp_path))))) == 0
+@pytest.mark.parametrize(("job", "sorts"), [(run_all_jobs_on_uploads, 0), (run_all_jobs, 1)])
+def test_the_chain_shuffles_no_line(spark, plan_of, awkward_dir, monkeypatch, job, sorts):
+    plans, write_text = [], DataFrameWriter.text
+
+    def record_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write_text(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", record_plan)
+    job(spark, awkward_dir)
+    assert len(plans) >= 3 and sum(map(shuffles, plans)) == sorts
+
+
+def test_a_delivery_is_numbered_without_a_copy_or_a_shuffle(spark, plan_of, awkward_dir):
+    delivery = export_merged_csv(spark, awkward_dir, files=3)
+    assert sum(MERGED_FOLDER in file for file in delivery.inputFiles()) == 3
+    assert shuffles(plan_of(delivery)) == 0
 
 
 @pytest.mark.parametrize("job", [split_fields, extract_report_values, repair_damaged_quoting])

@@ -47,11 +47,22 @@ def test_input_order_survives_many_splits(spark, configure, tmp_path, sizes):
     (tmp_path / "in").mkdir()
     for number, lines in enumerate(files):
         (tmp_path / "in" / f"{number}.csv").write_text("\n".join(lines))
-    text.write_lines(text.read_lines_in_order(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    text.rewrite_in_order(spark, f"{tmp_path}/in", F.col("value"), f"{tmp_path}/out")
     assert written_lines(tmp_path / "out") == sum(files, [])
     assert text.read_first_line(spark, f"{tmp_path}/in") == "0:0"
 
 
+def test_a_list_of_paths_is_read_in_the_order_of_the_list(spark, tmp_path):
+    for name in ("a.csv", "b.csv", "c.csv", "d,e.csv"):
+        (tmp_path / name).write_text(f"{name}\n")
+    paths = f"{tmp_path.as_uri()}/c.csv,{tmp_path.as_uri()}/{{b,a}}.csv"
+    text.rewrite_in_order(spark, paths, F.col("value"), f"{tmp_path}/out")
+    assert written_lines(tmp_path / "out") == ["c.csv", "a.csv", "b.csv"]
+    assert text.read_first_line(spark, paths) == "c.csv"
+    assert text.read_lines(spark, f"{tmp_path}/a.csv,{tmp_path}/b.csv").count() == 2
+    assert rows_of(text.read_lines(spark, f"{tmp_path}/d,e.csv")) == [("d,e.csv",)]
+
+
 def test_a_line_that_starts_with_a_mark_is_read_back_whole(spark, tmp_path):
     lines = spark.range(6, numPartitions=3).select(F.concat(F.lit(BOM), "id").alias("value"))
     text.write_lines(lines, f"{tmp_path}/out")
@@ -86,5 +97,7 @@ def test_upload_lines_do_not_depend_on_the_block_size(spark, tables, block_chars
 def test_uploads_written_as_files_give_the_same_lines_in_order(spark, awkward_dir, tmp_path):
     folder = f"{tmp_path}/up loads"
     write_upload_files(read_table(spark, awkward_dir, "raw_uploads"), folder)
-    lines = [row.value for row in text.read_lines_in_order(spark, folder).collect()]
+    text.rewrite_in_order(spark, folder, F.col("value"), f"{tmp_path}/100% out")
+    placed = text.read_placed_lines(spark, f"{tmp_path}/100% out").orderBy(*text.TEXT_ORDER)
+    lines = [row.value for row in placed.collect()]
     assert lines == [row[2] for row in expected_upload_lines(awkward_tables()["raw_uploads"])]

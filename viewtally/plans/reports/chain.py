@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.operators.records import normalize_lines
+from viewtally.functions.normalizing import normalized_line
 from viewtally.plans.reports.formats import CHANNELS, DATES
 from viewtally.plans.reports.top_ten import rank_both, read_export_values
 from viewtally.sources.filesystem import require_outside
 from viewtally.sources.scratch import materialize, new_output, scratch_scope
 from viewtally.sources.tables import LINE_ORDER, read_table
-from viewtally.sources.text import in_file_order, read_lines_in_order, write_lines
+from viewtally.sources.text import in_file_order, rewrite_in_order, write_lines
 from viewtally.sources.uploads import write_upload_files
 
 # The names under which readers expect the three outputs.
@@ -21,13 +21,13 @@ def run_chain(spark: SparkSession, input_path: str, output_dir: str) -> None:
     """Write the normalised export in input order, then both reports from what was written.
 
     Each output replaces an earlier or half-written one, so a stopped run is simply repeated.
-    The first failure ends the run. The reports share one scan of the normalised text.
+    The first failure ends the run. No line is shuffled, and the reports share one scan.
     """
     for folder in (NORMALIZED_FOLDER, *REPORT_FOLDERS.values()):
         require_outside(spark, input_path, f"{output_dir}/{folder}")
 
     normalized = f"{output_dir}/{NORMALIZED_FOLDER}"
-    write_lines(normalize_lines(read_lines_in_order(spark, input_path)), normalized, "overwrite")
+    rewrite_in_order(spark, input_path, normalized_line(F.col("value")), normalized, "overwrite")
     values = read_export_values(spark, normalized, "channel_title", "views", "publish_date")
     with scratch_scope(spark):
         rankings = materialize(rank_both(values))

@@ -1,17 +1,26 @@
-"""Text files with one record per physical line."""
+"""Text files with one record per physical line.
+
+An input is a file, a folder or a glob, or several of them separated by commas. Its order is that
+of the list, then that of the file names.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from viewtally.operators.skew import lookup_join
 from viewtally.session import shuffle_partitions
+from viewtally.sources.filesystem import create_empty_file, find, listed_paths, locate
 from viewtally.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# The columns of ``read_placed_lines`` that put its rows in input order.
-TEXT_ORDER = ("source_file", "split_start", "place")
+# The columns of ``read_placed_lines`` that name a split, and that put the rows in input order.
+_SPLIT = ("path_no", "source_file", "split_start")
+TEXT_ORDER = (*_SPLIT, "place")
 
 # Spark numbers part files with five digits; beyond that, name order is not number order.
 MAX_ORDERED_FILES = 100_000
@@ -20,49 +29,60 @@ MAX_ORDERED_FILES = 100_000
 _ROW_IN_TASK = (1 << 33) - 1
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob, plain or compressed, as the column ``value``.
+def read_lines(spark: SparkSession, paths: str) -> DataFrame:
+    """The lines of an input, plain or compressed, as the column ``value``.
 
     LF, CR and CRLF end a line, even inside quotes. A file's leading byte order mark is skipped,
     and invalid UTF-8 becomes U+FFFD.
     """
-    return spark.read.text(path).select(F.make_valid_utf8("value").alias("value"))
-
-
-def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``read_lines`` with the ``TEXT_ORDER`` columns and each line's ``file_size``."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.make_valid_utf8("value").alias("value"),
-    )
+    scan = spark.read.text(listed_paths(spark, paths))
+    return scan.select(F.make_valid_utf8("value").alias("value"))
 
 
-def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """``read_lines``, arranged so that files written from the rows keep the input order.
+def read_placed_lines(spark: SparkSession, paths: str) -> DataFrame:
+    """``read_lines`` with the ``TEXT_ORDER`` columns and each line's ``file_size``.
 
-    The splits of a single file are scanned in order already. Several files take a shuffle,
-    because Spark hands them to tasks by size.
+    ``place`` is the line's number within its split, from 0. The scan is planned under settings
+    of its own, which give every split a task to itself and cut the same splits in every pass.
     """
-    lines = read_placed_lines(spark, path)
-    if len(lines.inputFiles()) > 1 or lines.rdd.getNumPartitions() > MAX_ORDERED_FILES:
-        lines = in_file_order(lines, TEXT_ORDER)
-    return lines.select("value")
-
-
-def read_first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of the first file, in name order, that has any; None for empty input.
+    pinned = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    pinned.conf.set("spark.sql.files.openCostInBytes", split_size)
+    pinned.conf.unset("spark.sql.files.maxPartitionNum")
+    scans = [
+        pinned.read.text(path).select(
+            F.lit(path_no).alias("path_no"),
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            _row_in_task().alias("place"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.make_valid_utf8("value").alias("value"),
+        )
+        for path_no, path in enumerate(listed_paths(spark, paths))
+    ]
+    in_callers_session = spark.createDataFrame([], scans[0].schema).limit(0)
+    return reduce(DataFrame.union, scans, in_callers_session)
+
+
+def input_files(spark: SparkSession, paths: str) -> list[tuple[int, str]]:
+    """The ``path_no`` and ``source_file`` of an input's files, empty ones too, in input order."""
+    # The metadata column spells an empty authority with one slash instead of three.
+    return [
+        (path_no, file.replace(":///", ":/", 1))
+        for path_no, path in enumerate(listed_paths(spark, paths))
+        for file in sorted(spark.read.text(path).inputFiles())
+    ]
+
+
+def read_first_line(spark: SparkSession, paths: str) -> str | None:
+    """The first line of the first file that has any; None for empty input.
 
     Spark scans the largest files first, so the first row of the whole input would not do.
     """
-    scan = spark.read.text(path)
-    for file in sorted(scan.inputFiles()):
-        # The metadata column spells an empty authority with one slash instead of three.
-        in_file = F.col("_metadata.file_path").isin(file, file.replace(":///", ":/", 1))
-        first = scan.where(in_file).select(F.make_valid_utf8("value")).first()
-        if first is not None:
+    scan = spark.read.text(listed_paths(spark, paths))
+    for _, file in input_files(spark, paths):
+        in_file = scan.where(F.col("_metadata.file_path") == file)
+        if (first := in_file.select(F.make_valid_utf8("value")).first()) is not None:
             return first[0]
     return None
 
@@ -73,11 +93,74 @@ def write_lines(lines: DataFrame, path: str, mode: str = "error") -> None:
     A file whose first line starts with U+FEFF gets a byte order mark, for readers to skip in
     place of that character.
     """
-    line = F.col("value")
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    marked = F.concat(F.lit(BYTE_ORDER_MARK), line)
-    text = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), marked).otherwise(line)
-    _write_text(lines.select(text), path, mode)
+    _write_text(lines.select(_safe_to_read_back(_row_in_task() == 0)), path, mode)
+
+
+def rewrite_in_order(
+    spark: SparkSession, input_paths: str, line: Column, path: str, mode: str = "error"
+) -> None:
+    """Write ``line``, made from each input ``value``, as files whose name order is input order.
+
+    No line is shuffled. Every split becomes one file, which is then named after its place among
+    the splits; ``_SUCCESS`` appears when all have their names. Files are as from ``write_lines``.
+    """
+    split = F.concat_ws("-", "path_no", F.sha2("source_file", 256), "split_start")
+    (
+        read_placed_lines(spark, input_paths)
+        .select(split.alias("split"), "place", line.alias("value"))
+        .sortWithinPartitions("split", "place")
+        .select("split", _safe_to_read_back(F.col("place") == 0))
+        .write.mode(mode)
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        .partitionBy("split")
+        .text(path, compression="none")
+    )
+    files = {sha256(file.encode()).hexdigest(): file for _, file in input_files(spark, input_paths)}
+
+    def place_of(part: str) -> tuple[int, str, int]:
+        path_no, digest, start = part.split("/")[-2].removeprefix("split=").split("-")
+        return int(path_no), files[digest], int(start)
+
+    filesystem, folder = locate(spark, path)
+    for number, part in enumerate(sorted(find(spark, path, "split=*/part-*"), key=place_of)):
+        own_folder, name = part.split("/")[-2:]
+        target = folder.suffix(f"/part-{number:09d}.txt")
+        if not filesystem.rename(folder.suffix(f"/{own_folder}/{name}"), target):
+            raise OSError(f"{part} could not be renamed")
+        filesystem.delete(folder.suffix(f"/{own_folder}"), False)
+    create_empty_file(spark, f"{path}/_SUCCESS")
+
+
+def write_per_market(lines: DataFrame, markets: DataFrame, header: str, path: str) -> None:
+    """Replace ``path`` by a folder ``market=<market>`` of text files for each of ``markets``.
+
+    The first file by name starts with the header. Lines that start with U+FEFF follow it there,
+    because at the start of a file readers would take that character for a byte order mark.
+    """
+    lines = lines.select("market", "value", F.lit(1).alias("rank"))
+    marked = F.col("value").startswith(BYTE_ORDER_MARK)
+    openings = lines.where(marked).union(markets.select("market", F.lit(header), F.lit(0)))
+    (
+        openings.repartition("market")
+        .union(lines.where(~marked))
+        .sortWithinPartitions("market", "rank")
+        .drop("rank")
+        .write.mode("overwrite")
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        .partitionBy("market")
+        .text(path, compression="none")
+    )
+
+
+def read_per_market(spark: SparkSession, path: str) -> DataFrame:
+    """The ``market`` and ``value`` of every line that ``write_per_market`` wrote."""
+    schema = "market STRING, value STRING"
+    if not find(spark, path, "market=*"):
+        return spark.createDataFrame([], schema).limit(0)
+    lines = spark.read.schema(schema).text(path)
+    # Spark files the empty text under the folder name of null.
+    return lines.select(F.coalesce("market", F.lit("")).alias("market"), "value")
 
 
 def write_report(lines: DataFrame, path: str, mode: str = "error") -> None:
@@ -120,32 +203,63 @@ def read_ordered(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``export_ordered`` wrote, as ``position`` from 1 and ``value``.
 
     A line's position is its place in its split plus the sizes of the splits before, so the
-    lines themselves are neither sorted nor shuffled. The scan is stored first, because two
-    scans of one folder need not be split alike.
+    lines themselves are neither sorted nor copied.
     """
-    lines = materialize(read_placed_lines(spark, path))
-    split = ["source_file", "split_start"]
-    splits = lines.groupBy(*split, "file_size").agg(
-        F.min("place").alias("first_place"),
-        F.count("*").alias("line_count"),
-        F.sum(F.octet_length("value") + 1).alias("byte_count"),
-    )
-    lines_so_far = F.sum("line_count").over(Window.orderBy(*split))
+    lines = read_placed_lines(spark, path)
     bytes_read = F.sum("byte_count").over(Window.partitionBy("source_file"))
-    offsets = splits.select(
-        *split,
-        "first_place",
-        (lines_so_far - F.col("line_count")).alias("lines_before"),
-        # The only bytes that a reader skips in these files are a leading U+FEFF.
-        ((F.col("split_start") == 0) & (bytes_read < F.col("file_size"))).alias("mark_skipped"),
+    # The only bytes that a reader skips in these files are a leading U+FEFF.
+    mark_skipped = (F.col("split_start") == 0) & (bytes_read < F.col("file_size"))
+    offsets = _split_sizes(lines).select(
+        _split_key(), _lines_before(Window.orderBy(*_SPLIT)), mark_skipped.alias("mark_skipped")
     )
-    index = F.col("place") - F.col("first_place")
-    skipped = F.when(F.col("mark_skipped") & (index == 0), BYTE_ORDER_MARK).otherwise("")
-    return lines.join(materialize(offsets), split).select(
-        (F.col("lines_before") + index + 1).alias("position"),
+    skipped = F.when(F.col("mark_skipped") & (F.col("place") == 0), BYTE_ORDER_MARK).otherwise("")
+    return _with_offsets(lines, offsets).select(
+        (F.col("lines_before") + F.col("place") + 1).alias("position"),
         F.concat(skipped, "value").alias("value"),
     )
 
 
+def read_numbered_lines(spark: SparkSession, paths: str, file_ids: DataFrame) -> DataFrame:
+    """An input as ``file_id``, ``line_no`` from 1 and ``value``; a file may span many tasks.
+
+    ``file_ids`` gives the ``file_id`` of a ``path_no`` and ``source_file``. Files that it does
+    not name are skipped.
+    """
+    lines = read_placed_lines(spark, paths)
+    in_file = Window.partitionBy("file_id").orderBy("split_start")
+    splits = _split_sizes(lines).join(file_ids, ["path_no", "source_file"])
+    offsets = splits.select(_split_key(), "file_id", _lines_before(in_file))
+    line_no = (F.col("lines_before") + F.col("place") + 1).alias("line_no")
+    return _with_offsets(lines, offsets).select("file_id", line_no, "value")
+
+
+def _split_sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*_SPLIT, "file_size").agg(
+        F.count("*").alias("line_count"), F.sum(F.octet_length("value") + 1).alias("byte_count")
+    )
+
+
+def _split_key() -> Column:
+    return F.xxhash64(*_SPLIT).alias("split")
+
+
+def _lines_before(splits: WindowSpec) -> Column:
+    return (F.sum("line_count").over(splits) - F.col("line_count")).alias("lines_before")
+
+
+def _with_offsets(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    return lookup_join(lines.select("*", _split_key()), materialize(offsets), ["split"], "place")
+
+
+def _row_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+
+
+def _safe_to_read_back(opens_file: Column) -> Column:
+    line = F.col("value")
+    marked = F.concat(F.lit(BYTE_ORDER_MARK), line)
+    return F.when(opens_file & line.startswith(BYTE_ORDER_MARK), marked).otherwise(line)
+
+
 def _write_text(lines: DataFrame, path: str, mode: str) -> None:
     lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path, compression="none")
