@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, reading, rows_of, run_sql
 from viewtally.operators.readings import list_day
+from viewtally.plans.channels.leaders import top_channels_by_gained_views
 from viewtally.plans.models.categories import predict_video_category
 from viewtally.plans.models.forecast import forecast_next_day_views, forecast_views, video_days
 from viewtally.plans.models.segments import cluster_channels
@@ -159,6 +160,51 @@ def test_planted_faults_are_found_and_their_neighbours_are_not(spark, tables):
     assert {snapshot_id: reason for snapshot_id, reason in assessed if reason} == planted
 
 
+def flagged(spark, tables, *series):
+    """The reasons, by video number and day, for daily counts whose likes are hidden."""
+    rows = [
+        reading(1000 * video + day, 24 * day, video_id=f"v{video}", views=int(views))
+        for video, counts in enumerate(series)
+        for day, views in enumerate(counts)
+        if views is not None
+    ]
+    result = flag_suspect_view_counts(spark, tables(video_snapshots=rows)).where("is_suspect")
+    return {divmod(row.snapshot_id, 1000): row.reason for row in result.collect()}
+
+
+def test_gross_faults_on_a_first_or_last_day_need_no_likes(spark, tables):
+    sound = [100_000 + 25_000 * day for day in range(5)]
+    faults = list(product((0, 4), [(10, "inflated"), (0.1, "collapsed"), (0, "collapsed")]))
+    faulty = [[*sound[:day], sound[day] * factor, *sound[day + 1 :]] for day, (factor, _) in faults]
+    expected = {(n, day): reason for n, (day, (_, reason)) in enumerate(faults)}
+    two_days = [[100_000, 1_250_000], [100_000, 0], [0, 125_000]]
+    expected |= {(6, 1): "inflated", (7, 1): "collapsed", (8, 0): "collapsed"}
+    assert flagged(spark, tables, *faulty, *two_days, *[sound] * 30) == expected
+
+
+def test_growth_is_learned_at_every_age(spark, tables):
+    steady = [1000 * 1.1**day for day in range(90)]
+    interrupted = [views if day in (0, 40, 60, 80) else None for day, views in enumerate(steady)]
+    stalled = [*interrupted[:80], steady[60]]
+    assert flagged(spark, tables, steady, steady, interrupted, stalled) == {(3, 80): "collapsed"}
+
+
+def test_a_spike_at_the_end_of_a_month_moves_no_rank(spark, tables):
+    gains = {"A": 3000, "B": 2000, "C": 1000}
+    rows = [
+        reading(10 * gain + n, APRIL + 24 * (n - 5), video_id=name, channel_title=name)
+        | {"views": (100_000 + gain * n) * (10 if (name, n) == ("C", 4) else 1)}
+        for name, gain in gains.items()
+        for n in range(5)
+    ]
+    march = date(2024, 3, 1)
+    assert rows_of(top_channels_by_gained_views(spark, tables(video_snapshots=rows * 2))) == [
+        (march, 1, "A", 12_000, 0),
+        (march, 2, "B", 8000, 0),
+        (march, 3, "C", 3000, 1),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_every_awkward_reading_is_assessed_once(spark, awkward_dir):
     counted = "video_snapshots WHERE video_id IS NOT NULL AND views IS NOT NULL"

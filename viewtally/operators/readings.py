@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.values import or_unknown, trimmed, utc_date
+from viewtally.operators.skew import lookup_join
 
 
 def channel_name() -> Column:
@@ -57,6 +58,15 @@ def channel_videos(readings: DataFrame, *columns: str) -> DataFrame:
     return videos.withColumn("channel_title", channel_name())
 
 
+def with_category_name(rows: DataFrame, categories: DataFrame, spread: str) -> DataFrame:
+    """Add the ``category_name`` of ``category_id``: ``UNKNOWN`` if either is null or unlisted.
+
+    ``spread`` is a column that varies within a category, as for ``lookup_join``.
+    """
+    named = lookup_join(rows, categories, ["category_id"], spread, "left")
+    return named.withColumn("category_name", or_unknown(F.col("category_name")))
+
+
 def daily_views(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """Per ``video_id`` and ``list_day``, the greatest countable ``views`` over all markets.
 

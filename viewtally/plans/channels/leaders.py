@@ -10,14 +10,13 @@ from viewtally.operators.readings import (
     channel_name,
     channel_videos,
     countable,
-    daily_views,
     latest,
     list_day,
     once_per_reading,
+    with_category_name,
 )
 from viewtally.operators.scans import group_size, group_sum, running_count, running_sum, scan_groups
-from viewtally.operators.skew import lookup_join
-from viewtally.plans.videos.lifecycle import with_gains
+from viewtally.plans.models.suspect_counts import assess_readings
 from viewtally.sources.scratch import materialize
 from viewtally.sources.tables import read_table
 
@@ -55,8 +54,7 @@ def top_channels_per_category(
     videos = channel_videos(read_table(spark, tables_dir, "video_snapshots"), "category_id")
     totals = materialize(sum_by_key(videos, ["category_id", "channel_title"], "views", "views"))
     categories = read_table(spark, tables_dir, "video_categories")
-    named = lookup_join(totals, categories, ["category_id"], "channel_title", "left")
-    named = named.withColumn("category_name", or_unknown(F.col("category_name")))
+    named = with_category_name(totals, categories, "channel_title")
     channels = sum_by_key(named, ["category_name", "channel_title"], "views", "total_views")
     leaders = top_k_per_group(channels, ["category_name"], "total_views", "channel_title", k)
     sizes = sum_by_key(named, ["category_name"], "views", "category_views")
@@ -100,17 +98,32 @@ def top_channels_by_gained_views(
     """Rank each month's channels by the views that their videos gained while listed.
 
     Unlike a sum of cumulative counts, this credits every view once. A gain belongs to the month
-    of the list day that shows it, and to the channel of that day's latest reading.
+    of the list day that shows it, and to the channel of that day's latest reading. Counts that
+    look inflated or collapsed are left out first; ``readings_left_out`` says how many.
     """
-    readings = read_table(spark, tables_dir, "video_snapshots")
-    gains = with_gains(daily_views(readings, latest("channel_title"))).dropna(subset="gain")
+    readings = assess_readings(read_table(spark, tables_dir, "video_snapshots"), "channel_title")
+    corrupt = F.col("reason").isin("inflated", "collapsed").eqNullSafe(True)
+    days = countable(readings).groupBy("video_id", list_day())
+    days = days.agg(
+        F.max(F.when(~corrupt, F.col("views"))).alias("views"),
+        F.count_if(corrupt).alias("left_out"),
+        latest("channel_title"),
+    )
+    in_order = Window.partitionBy("video_id").orderBy("list_day")
+    gain = F.col("views") - F.expr("lag(views) IGNORE NULLS").over(in_order)
+    month = F.trunc("list_day", "month").alias("list_month")
     totals = (
-        gains.select(F.trunc("list_day", "month").alias("list_month"), "latest.*", "gain")
+        days.select(month, "latest.*", gain.alias("gain"), "left_out")
         .groupBy("list_month", channel_name())
-        .agg(exact_sum("gain").alias("gained_views"))
+        .agg(
+            exact_sum("gain").alias("gained_views"),
+            F.sum("left_out").alias("readings_left_out"),
+            F.count("gain").alias("gains"),
+        )
+        .where(F.col("gains") > 0)
     )
     ranked = top_k_per_group(totals, ["list_month"], "gained_views", "channel_title", k)
-    return ranked.select("list_month", "rank", "channel_title", "gained_views")
+    return ranked.select("list_month", "rank", "channel_title", "gained_views", "readings_left_out")
 
 
 def channel_view_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:

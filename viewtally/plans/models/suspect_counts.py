@@ -5,12 +5,13 @@ after, carried along the growth curve that is normal in the feed, and the readin
 the views per like that are normal for the video. What is normal, and how far counts usually
 stray from it, is learned as medians and quartiles, which the faulty counts barely move.
 
-It takes two witnesses to convict, so the sound neighbours of a faulty reading stay clear.
+It takes two witnesses to convict, so the sound neighbours of a faulty reading stay clear. On a
+first or last day with hidden likes, the second-nearest day stands in as the second witness.
 All levels are logarithms of counts.
 """
 
 import math
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +22,10 @@ from viewtally.operators.skew import lookup_join
 from viewtally.sources.scratch import materialize
 from viewtally.sources.tables import read_table
 
-# The growth curve covers this many days from a video's first listing, and is flat afterwards.
-_CURVE_DAYS = 30
+# Growth is learned per band of ages. Bands widen with age, so even centuries make under a hundred.
+_BANDS_PER_DOUBLING = 4
+# In a band with fewer steps than this, a single faulty count could set the quartiles.
+_ENOUGH_STEPS = 8
 # A witness objects beyond this many interquartile ranges, but never within a factor of two.
 _TOLERATED_RANGES = 3.0
 _MIN_TOLERANCE = math.log(2)
@@ -44,17 +47,57 @@ class Normal(NamedTuple):
         return cls(median, max(_MIN_TOLERANCE, _TOLERATED_RANGES * (upper - lower)))
 
 
-def assess_readings(readings: DataFrame) -> DataFrame:
+class GrowthCurve:
+    """How much a count normally grows on each day after a video's first listing, at any age."""
+
+    def __init__(self, days: DataFrame):
+        steps = days.where(F.col("before.age") == F.col("age") - 1)
+        growth = _quartiles(F.col("level") - F.col("before.level"))
+        summaries = steps.groupBy(self._band(F.col("age"))).agg(growth, F.count("*")).collect()
+        learned = {band: self._normal(quartiles, count) for band, quartiles, count in summaries}
+        # One band more than was seen stands, without growth, for all greater ages.
+        bands = range(max(learned, default=0) + 2)
+        self._normals = [learned.get(band, Normal()) for band in bands]
+        self._ages_before = [math.ceil(2 ** (band / _BANDS_PER_DOUBLING) - 1.5) for band in bands]
+
+    def growth_until(self, age: Column) -> Column:
+        """The normal rise of the level from the first listing to this age."""
+        rates = [normal.median for normal in self._normals]
+        widths = (end - start for start, end in pairwise(self._ages_before))
+        earlier = [0.0, *accumulate(width * rate for width, rate in zip(widths, rates))]
+        days_in_band = age - self._of_band(self._ages_before, age)
+        return self._of_band(earlier, age) + days_in_band * self._of_band(rates, age)
+
+    def tolerance_at(self, age: Column) -> Column:
+        """How far the step onto this age may stray from the normal one."""
+        return self._of_band([normal.tolerance for normal in self._normals], age)
+
+    def _of_band(self, values: list[float], age: Column) -> Column:
+        return F.get(F.lit(values), F.least(self._band(age), F.lit(len(values) - 1)))
+
+    @staticmethod
+    def _normal(quartiles: list[float], steps: int) -> Normal:
+        normal = Normal.of(quartiles)
+        modest = Normal(min(max(normal.median, 0.0), _MIN_TOLERANCE))
+        return normal if steps >= _ENOUGH_STEPS else modest
+
+    @staticmethod
+    def _band(age: Column) -> Column:
+        return F.greatest(F.floor(_BANDS_PER_DOUBLING * F.log2(age + 0.5)), F.lit(0)).cast("int")
+
+
+def assess_readings(readings: DataFrame, *columns: str) -> DataFrame:
     """One row per reading with a video and a count: ``expected_views``, ``reason``, ``is_suspect``.
 
     ``reason`` is ``negative``, ``inflated``, ``collapsed`` or ``falling``, or null for a count
     that looks sound. ``expected_views`` is the count pulled into the range that the witnesses
-    span; null without any.
+    span; null without any. ``columns`` names further columns of the readings to pass on.
     """
     counted = readings.dropna(subset=["video_id", "views"])
+    columns = ("captured_at", "market", "video_id", "views", *columns)
     level = F.when(F.col("views") >= 0, F.log1p("views"))
     readings = materialize(
-        once_per_reading(counted, "captured_at", "market", "video_id", "views", "likes").select(
+        once_per_reading(counted, *columns, "likes").select(
             "*",
             list_day(),
             level.alias("level"),
@@ -64,16 +107,19 @@ def assess_readings(readings: DataFrame) -> DataFrame:
     witnessed = _with_like_witness(_with_day_witnesses(readings), readings)
 
     witnesses = [F.col(name) for name in ("before", "after", "by_likes")]
+    witnesses.append(F.when(F.col("by_likes").isNull(), F.col("beyond")))
     level = F.col("level")
     strays = [(level - witness["expected"]) / witness["tolerance"] for witness in witnesses]
     too_high = sum(F.when(stray > 1, 1).otherwise(0) for stray in strays)
     too_low = sum(F.when(stray < -1, 1).otherwise(0) for stray in strays)
-    # A video listed on one day only has no witness but its likes.
-    needed = F.when(F.col("before").isNull() & F.col("after").isNull(), 1).otherwise(2)
+    present = sum(witness.isNotNull().cast("int") for witness in witnesses)
+    needed = F.when(present == 1, 1).otherwise(2)
+    # If just two days disagree, either may be wrong. Inflation is the usual fault, except for a 0.
+    may_be_too_low = (present > 1) | F.col("by_likes").isNotNull() | (F.col("views") == 0)
     reason = (
         F.when(F.col("views") < 0, "negative")
         .when(too_high >= needed, "inflated")
-        .when(too_low >= needed, "collapsed")
+        .when((too_low >= needed) & may_be_too_low, "collapsed")
         .when((F.col("level_before") - level).between(_TOLERATED_FALL, _MIN_TOLERANCE), "falling")
     )
     estimates = [witness["expected"] for witness in witnesses]
@@ -81,10 +127,7 @@ def assess_readings(readings: DataFrame) -> DataFrame:
     expected = F.when(lowest.isNotNull(), F.least(highest, F.greatest(lowest, level)))
     return witnessed.select(
         "snapshot_id",
-        "captured_at",
-        "market",
-        "video_id",
-        "views",
+        *columns,
         F.expm1(expected).alias("expected_views"),
         reason.alias("reason"),
     ).withColumn("is_suspect", F.col("reason").isNotNull())
@@ -96,34 +139,45 @@ def flag_suspect_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_day_witnesses(readings: DataFrame) -> DataFrame:
-    """Add the witnesses ``before`` and ``after``, and the unadjusted ``level_before``."""
+    """Add the witnesses ``before``, ``after`` and ``beyond``, and the plain ``level_before``.
+
+    ``beyond`` is the second-nearest day of a first or last day. A count of 0 is no witness.
+    """
     in_order = Window.partitionBy("video_id").orderBy("list_day")
-    age = F.least(F.datediff("list_day", F.min("list_day").over(in_order)), F.lit(_CURVE_DAYS))
-    day = F.struct("age", "level")
+    day = F.when(F.col("level").isNotNull(), F.struct("age", "level"))
+
+    def neighbour(function: str, distance: int) -> Column:
+        return F.expr(f"{function}(day, {distance}) IGNORE NULLS").over(in_order)
+
     days = materialize(
         readings.where(F.col("level").isNotNull())
         .groupBy("video_id", "list_day")
-        .agg(_median(F.col("level")).alias("level"))
-        .withColumn("age", age)
-        .withColumns({"before": F.lag(day).over(in_order), "after": F.lead(day).over(in_order)})
+        .agg(_median(F.when(F.col("views") > 0, F.col("level"))).alias("level"))
+        .withColumn("age", F.datediff("list_day", F.min("list_day").over(in_order)))
+        .withColumn("day", day)
+        .withColumns(
+            {
+                "before": neighbour("lag", 1),
+                "after": neighbour("lead", 1),
+                "beyond": F.coalesce(neighbour("lag", 2), neighbour("lead", 2)),
+            }
+        )
     )
-    steps = days.where(F.col("before.age") == F.col("age") - 1).groupBy("age")
-    learned = dict(steps.agg(_quartiles(F.col("level") - F.col("before.level"))).collect())
-    growth = [Normal.of(learned.get(age)) for age in range(_CURVE_DAYS + 2)]
-    curve = F.lit(list(accumulate(step.median for step in growth)))
-    tolerances = F.lit([step.tolerance for step in growth])
+    curve = GrowthCurve(days)
 
     def witness(name: str) -> Column:
         age, other_age = F.col("age"), F.col(f"{name}.age")
-        expected = F.col(f"{name}.level") + F.get(curve, age) - F.get(curve, other_age)
-        return _witness(expected, F.get(tolerances, F.least(age, other_age) + 1)).alias(name)
+        expected = F.col(f"{name}.level") + curve.growth_until(age) - curve.growth_until(other_age)
+        return _witness(expected, curve.tolerance_at(F.least(age, other_age) + 1))
 
+    at_an_end = F.col("before").isNull() | F.col("after").isNull()
     witnesses = days.select(
         "video_id",
         "list_day",
         F.col("before.level").alias("level_before"),
-        witness("before"),
-        witness("after"),
+        witness("before").alias("before"),
+        witness("after").alias("after"),
+        F.when(at_an_end, witness("beyond")).alias("beyond"),
     )
     return lookup_join(readings, witnesses, ["video_id", "list_day"], "snapshot_id", "left")
 
