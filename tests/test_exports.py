@@ -5,9 +5,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import model
-from tests.support.tables import HEADER, at, line, numbered, rows_of, written_lines
+from tests.support.tables import HEADER, at, line, numbered, rows_of
 from viewtally.plans.exports import monthly
-from viewtally.plans.exports.cleanup import top_channels_after_cleanup
+from viewtally.plans.exports.cleanup import MAX_RECORD_LINES, top_channels_after_cleanup
 from viewtally.plans.exports.inspection import select_export_fields
 from viewtally.plans.exports.legacy import load_legacy_layouts
 from viewtally.plans.exports.quoted_times import normalize_dates_quote_safe
@@ -16,6 +16,7 @@ from viewtally.plans.exports.repair import repair_damaged_quoting
 from viewtally.plans.exports.typed import load_typed_records
 from viewtally.plans.exports.validation import validate_export_lines
 from viewtally.sources.tables import read_table
+from viewtally.sources.text import read_lines
 
 
 @pytest.mark.parametrize(
@@ -23,7 +24,8 @@ from viewtally.sources.tables import read_table
 )
 def test_the_returned_lines_are_the_written_ones(spark, awkward_dir, tmp_path, job):
     result = job(spark, awkward_dir, f"{tmp_path}/out")
-    assert sorted(written_lines(tmp_path / "out")) == sorted(row[-1] for row in rows_of(result))
+    written = rows_of(read_lines(spark, f"{tmp_path}/out"))
+    assert written == sorted(row[-1:] for row in rows_of(result))
 
 
 def test_validation_keeps_sound_lines_and_quarantines_the_rest(spark, tables, output_dir):
@@ -65,28 +67,44 @@ def test_rejected_legacy_files_are_listed_with_the_names_they_lack(spark, awkwar
     ]
 
 
-def test_a_backfill_of_one_month_touches_no_other(spark, tables, tmp_path):
+@pytest.fixture
+def load_months(spark, tables, tmp_path):
     def load(*times, month=None):
         tables_dir = tables(export_lines=numbered(1, HEADER, *(line(time=time) for time in times)))
-        monthly.store_lines_by_publish_month(spark, tables_dir, str(tmp_path), month)
+        counts = monthly.store_lines_by_publish_month(spark, tables_dir, str(tmp_path), month)
+        return dict(rows_of(counts.drop("total_views")))
 
-    load("2024-01-05T10", "2024-02-05T10", "soon")
-    january = list((tmp_path / "publish_month=2024-01").iterdir())
-    load("2024-01-07", "2024-02-06", month="2024-02")
-    assert list((tmp_path / "publish_month=2024-01").iterdir()) == january
-    assert rows_of(spark.read.parquet(str(tmp_path)).select("publish_month", "value")) == [
+    return load
+
+
+def test_a_backfill_of_one_month_touches_no_other(spark, load_months, tmp_path):
+    store = tmp_path / monthly.STORE_FOLDER
+    load_months("2024-01-05T10", "2024-02-05T10", "soon")
+    january = list((store / "publish_month=2024-01").iterdir())
+    load_months("2024-01-07", "2024-02-06", month="2024-02")
+    assert list((store / "publish_month=2024-01").iterdir()) == january
+    assert rows_of(spark.read.parquet(str(store)).select("publish_month", "value")) == [
         ("2024-01", line(time="2024-01-05")),
         ("2024-02", line(time="2024-02-06")),
         ("undated", line(time="soon")),
     ]
+    with pytest.raises(ValueError, match="yyyy-mm"):
+        load_months(month="2024-01/..")
+
 
+@pytest.mark.parametrize("reloads", [[None], ["2024-01", "2024-02"]])
+def test_a_line_that_changes_month_is_stored_once(load_months, reloads):
+    assert load_months("2024-01-05", "2024-02-05") == {"2024-01": 1, "2024-02": 1}
+    counts = [load_months("2024-02-04", "2024-02-05", month=month) for month in reloads]
+    assert counts[-1] == {"2024-02": 2}
 
-@pytest.mark.parametrize("block_bits", [0, 2])
-def test_records_are_rejoined_across_blocks(spark, tables, block_bits):
+
+@pytest.mark.usefixtures("either_size")
+def test_records_are_rejoined_across_slices(spark, tables):
     texts = ["no", "opener", "", "a", "b", "v,24.01.02", *"0123456789", "video_id", "v,24.01.02"]
     rows = numbered(1, *texts) + numbered(2, "next file")
     lines = read_table(spark, tables(export_lines=rows), "export_lines")
-    assert rows_of(rejoin_records(lines, block_bits)) == [
+    assert rows_of(rejoin_records(lines)) == [
         (1, 1, 5, "no opener  a b"),
         (1, 6, 11, "v,24.01.02 0 1 2 3 4 5 6 7 8 9"),
         (1, 17, 1, "video_id"),
@@ -160,3 +178,11 @@ def test_the_cleaned_ranking_undoes_each_kind_of_fault(spark, tables, output_dir
         (5, "Kept", 7, 14),
     ]
     assert spark.read.parquet(output_dir).count() == 5
+
+
+def test_a_run_too_long_for_a_record_is_quarantined_line_by_line(spark, tables, output_dir):
+    junk = numbered(2, *(f"x,y,z,Junk,x,y,z,{n}" for n in range(MAX_RECORD_LINES + 1)))
+    tables_dir = tables(export_lines=numbered(1, HEADER, line()) + junk)
+    ranking = top_channels_after_cleanup(spark, tables_dir, output_dir)
+    assert rows_of(ranking) == [(1, "Alpha", 100, 100)]
+    assert rows_of(spark.read.parquet(output_dir).where("quarantined").drop("quarantined")) == junk

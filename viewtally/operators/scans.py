@@ -60,6 +60,16 @@ def running_max(value: Column) -> Scan:
     )
 
 
+def running_min(value: Column) -> Scan:
+    """The least non-null value among the group's rows up to and including this one."""
+    return Scan(
+        lambda window: F.min(value).over(_up_to(window, Window.currentRow)),
+        F.min(value),
+        lambda summary, window: F.min(summary).over(_up_to(window, -1)),
+        F.least,
+    )
+
+
 def group_sum(value: Column) -> Scan:
     """The sum of a value over the row's whole group."""
     return Scan(

@@ -16,19 +16,26 @@ from viewtally.plans.reports.top_ten import channel_totals, rank_channels
 from viewtally.sources.scratch import new_output, scratch_scope
 from viewtally.sources.tables import LINE_ORDER, read_table, write_table
 
+# No description spans this many lines. A longer run is a file, or a stretch, that is no export.
+MAX_RECORD_LINES = 1000
+
 
 def clean_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The export as it was meant: one aligned line per record, with a bare publish date.
 
     Replaced deliveries go first and resent files second, so that a copy whose original was
     withdrawn still counts. Broken records are then rejoined and repaired, and headers dropped.
+    The lines of an overlong run come one by one and unchanged, marked as ``quarantined``.
     """
     current = latest_deliveries(files, "latest").select("latest.file_id")
     lines = without_files(lines, files.join(current, "file_id", "left_anti"))
     lines = without_files(lines, resent_files(lines))
-    records = rejoin_records(lines).select(*LINE_ORDER, F.col("record").alias("value"))
-    records = repair_lines(records.where(field_value(F.col("value"), VIDEO_ID) != "video_id"))
-    return records.select(*LINE_ORDER, quote_safe_line(F.col("value")).alias("value"))
+    records = rejoin_records(lines, MAX_RECORD_LINES).withColumn("value", F.col("record"))
+    quarantined = F.col("line_count") > MAX_RECORD_LINES
+    is_header = field_value(F.col("value"), VIDEO_ID) == "video_id"
+    records = repair_lines(records.where(quarantined | ~is_header))
+    value = F.when(quarantined, F.col("record")).otherwise(quote_safe_line(F.col("value")))
+    return records.select(*LINE_ORDER, value.alias("value"), quarantined.alias("quarantined"))
 
 
 def top_channels_after_cleanup(
@@ -43,7 +50,8 @@ def top_channels_after_cleanup(
     files = read_table(spark, tables_dir, "export_files")
     with scratch_scope(spark):
         records = write_table(clean_records(lines, files), output_dir)
-    leaders = rank_channels(line_values(records, "channel_title", "views"), k)
+    sound = records.where(~F.col("quarantined"))
+    leaders = rank_channels(line_values(sound, "channel_title", "views"), k)
     reported = channel_totals(read_report_values(spark, tables_dir, "channel_title", "views"))
     reported = reported.withColumnRenamed("total_views", "reported_views")
     return leaders.join(reported, "channel_title", "left").select(

@@ -1,5 +1,7 @@
 """The normalised export, stored in one folder per publish month."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from viewtally.sources.filesystem import find
 from viewtally.sources.scratch import new_output
 from viewtally.sources.tables import LINE_ORDER, read_table, write_table
 
+STORE_FOLDER = "lines_by_month"
 UNDATED = "undated"
 
 
@@ -21,15 +24,21 @@ def lines_by_month(lines: DataFrame, header: str | None) -> DataFrame:
     return normalize_lines(values).withColumn("publish_month", month).drop("publish_date")
 
 
-def write_months(lines: DataFrame, store_dir: str) -> DataFrame:
-    """Write or replace the months that the lines belong to, leaving all others untouched.
+def write_all_months(lines: DataFrame, store_dir: str) -> None:
+    """Replace the whole store by these lines, so that no month of an earlier load lingers.
 
     Each month's lines are gathered into evenly sized files; rebalancing splits a large month
-    over many tasks. Returns a scan of the store, in which a filter on ``publish_month`` reads
-    only that month's folder.
+    over many tasks.
     """
-    gathered = lines.hint("rebalance", "publish_month")
-    return write_table(gathered, store_dir, "publish_month", "replace_partitions")
+    write_table(lines.hint("rebalance", "publish_month"), store_dir, "publish_month", "overwrite")
+
+
+def write_one_month(lines: DataFrame, store_dir: str, month: str) -> None:
+    """Replace one month by those of the lines that belong to it, even if there are none."""
+    if not re.fullmatch(rf"[0-9]{{4}}-[0-9]{{2}}|{UNDATED}", month):
+        raise ValueError(f"expected yyyy-mm or {UNDATED}, not {month!r}")
+    own = lines.where(F.col("publish_month") == month).drop("publish_month")
+    write_table(own.hint("rebalance"), f"{store_dir}/publish_month={month}", mode="overwrite")
 
 
 def stored_months(spark: SparkSession, store_dir: str) -> list[str]:
@@ -42,20 +51,18 @@ def store_lines_by_publish_month(
 ) -> DataFrame:
     """Divide the export by publish month, so that later work can read or redo a single month.
 
-    Given a ``month``, only that one is loaded again. A full load ends by rewriting its last
-    folder in place, so a file system that cannot swap one month shows before a backfill needs
-    it. Returns the lines and views of each month, from the store.
+    The store is ``lines_by_month``. Given a ``month``, only that one is loaded again. A full load
+    ends with such a backfill of its last month, so that a fault in backfills shows before one is
+    needed. Returns the lines and views of each month, from the store.
     """
-    output_dir = output_dir or new_output(spark)
+    store_dir = f"{output_dir or new_output(spark)}/{STORE_FOLDER}"
     lines = read_table(spark, tables_dir, "export_lines")
     lines = lines_by_month(lines, normalized_header_of(lines))
-    stored = write_months(lines if month is None else _of_month(lines, month), output_dir)
-    if month is None and (months := stored_months(spark, output_dir)):
-        stored = write_months(_of_month(stored, months[-1]), output_dir)
+    if month is None:
+        write_all_months(lines, store_dir)
+        month = max(stored_months(spark, store_dir), default=UNDATED)
+    write_one_month(lines, store_dir, month)
+    stored = spark.read.schema(lines.schema).parquet(store_dir)
     return stored.groupBy("publish_month").agg(
         F.count("*").alias("line_count"), exact_sum("views").alias("total_views")
     )
-
-
-def _of_month(lines: DataFrame, month: str) -> DataFrame:
-    return lines.where(F.col("publish_month") == month)

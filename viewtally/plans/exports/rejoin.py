@@ -1,20 +1,17 @@
 """Records that a line break inside a description spread over several lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import layout
 from viewtally.functions.fields import field_value
-from viewtally.functions.values import LIST_DATE_SHAPE, or_zero
-from viewtally.operators.scans import running_max, scan_groups
-from viewtally.operators.skew import lookup_join
+from viewtally.functions.values import LIST_DATE_SHAPE
+from viewtally.operators.scans import following, group_size, running_max, running_min, scan_groups
+from viewtally.operators.sparse import split_by_keys
 from viewtally.sources.scratch import materialize, new_output
 from viewtally.sources.tables import LINE_ORDER, read_table
 from viewtally.sources.text import write_lines
 
-# A block spans 2**14 line numbers.
-_BLOCK_BITS = 14
-
 
 def opens_record(line: Column) -> Column:
     """Whether a line looks like a header or like the start of a record."""
@@ -22,38 +19,50 @@ def opens_record(line: Column) -> Column:
     return F.coalesce(listed, F.lit(False)) | (field_value(line, layout.VIDEO_ID) == "video_id")
 
 
-def rejoin_records(lines: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:
-    """One row per record: the keys of its first line, ``line_count`` and the joined ``record``.
+def line_key() -> Column:
+    """A line's ``file_id`` and ``line_no`` as the single column ``line``."""
+    return F.struct(*LINE_ORDER).alias("line")
+
+
+def record_starts(lines: DataFrame) -> DataFrame:
+    """Each line's keys, the line number at which its record ``starts``, and if that is ``broken``.
 
     A line that does not open a record continues the one before it in its file; at the start of
-    a file it opens one all the same. Files are handled in blocks of line numbers, so a huge
-    file spreads over many tasks. A block's leading continuation lines then join the last record
-    opened before them, which moves only those few.
+    a file it opens one all the same. Only keys are shuffled, and a huge file is sliced.
     """
-    pieces = materialize(_pieces_within_blocks(lines, block_bits))
-    block_ends = pieces.where("opened").groupBy("file_id", "block").agg(F.max("line_no"))
-    loose = pieces.where(~F.col("opened"))
-    marks = block_ends.toDF("file_id", "block", "line_no").withColumn("opened", F.lit(True))
-    owned = scan_groups(
-        loose.unionByName(marks, allowMissingColumns=True),
+    line_no, opens = F.col("line_no"), F.col("opens")
+    scanned = scan_groups(
+        lines.select(*LINE_ORDER, opens_record(F.col("value")).alias("opens")),
         ["file_id"],
         ["line_no"],
-        owner=running_max(F.when(F.col("opened"), F.col("line_no"))),
+        opener=running_max(F.when(opens, line_no)),
+        first=running_min(line_no),
+        next_opens=following(opens),
     )
-    tails = _joined(owned.where(~F.col("opened")), "file_id", "owner")
+    starts = F.coalesce("opener", "first")
+    broken = (starts != line_no) | F.col("next_opens").eqNullSafe(False)
+    return scanned.select(*LINE_ORDER, starts.alias("starts"), broken.alias("broken"))
 
-    additions = tails.where(F.col("owner").isNotNull()).select(
-        "file_id",
-        F.col("owner").alias("line_no"),
-        F.col("line_count").alias("more_lines"),
-        F.col("record").alias("more_text"),
-    )
-    records = lookup_join(pieces.where("opened"), additions, LINE_ORDER, "line_no", "left").select(
-        *LINE_ORDER,
-        (F.col("line_count") + or_zero(F.col("more_lines"))).alias("line_count"),
-        F.concat_ws(" ", "record", "more_text").alias("record"),
+
+def rejoin_records(lines: DataFrame, max_lines: int | None = None) -> DataFrame:
+    """One row per record: the keys of its first line, ``line_count`` and the joined ``record``.
+
+    Only the text of broken records is shuffled. A record is one value, made by one task. With
+    ``max_lines``, the lines of a longer run stay apart, each with the ``line_count`` of its run.
+    """
+    pieces = materialize(record_starts(lines).where("broken"))
+    pieces = scan_groups(pieces, ["file_id", "starts"], ["line_no"], line_count=group_size())
+    pieces = materialize(pieces.select(line_key(), "starts", "line_count"))
+    likely, whole = split_by_keys(lines.select("*", line_key()), pieces, "line")
+    likely = likely.join(pieces, "line", "left").fillna({"line_count": 1})
+    joined = F.lit(True) if max_lines is None else F.col("line_count") <= max_lines
+    first_line = F.coalesce(F.when(joined, F.col("starts")), "line_no").alias("line_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))
+    records = likely.groupBy("file_id", first_line, "line_count").agg(
+        F.array_join(in_order["value"], " ").alias("record")
     )
-    return records.unionByName(tails.where(F.col("owner").isNull()).drop("owner"))
+    whole = whole.select(*LINE_ORDER, F.lit(1).alias("line_count"), F.col("value").alias("record"))
+    return records.unionByName(whole)
 
 
 def rejoin_broken_records(
@@ -63,32 +72,3 @@ def rejoin_broken_records(
     records = rejoin_records(read_table(spark, tables_dir, "export_lines"))
     write_lines(records.select(F.col("record").alias("value")), output_dir or new_output(spark))
     return records
-
-
-def _pieces_within_blocks(lines: DataFrame, block_bits: int) -> DataFrame:
-    """Records as far as one block holds them; ``opened`` is false for its leading fragment."""
-    lines = lines.select(
-        *LINE_ORDER,
-        F.shiftright("line_no", block_bits).alias("block"),
-        F.when(opens_record(F.col("value")), F.col("line_no")).alias("opener"),
-        F.lit(1).alias("line_count"),
-        F.col("value").alias("record"),
-    )
-    so_far = (
-        Window.partitionBy("file_id", "block")
-        .orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    lines = lines.withColumn("owner", F.max("opener").over(so_far))
-    pieces = _joined(lines, "file_id", "block", "owner")
-    return pieces.withColumn("opened", F.col("owner").isNotNull()).drop("owner")
-
-
-def _joined(parts: DataFrame, *keys: str) -> DataFrame:
-    """Join the parts of each record in line order. A group here is one output string."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "record")))
-    return parts.groupBy(*keys).agg(
-        F.min("line_no").alias("line_no"),
-        F.sum("line_count").alias("line_count"),
-        F.array_join(in_order["record"], " ").alias("record"),
-    )

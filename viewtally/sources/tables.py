@@ -31,13 +31,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def write_table(
     rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "error"
 ) -> DataFrame:
-    """Write the rows as Parquet, and return a scan of the table.
-
-    Besides Spark's modes there is ``replace_partitions``, which replaces only the partitions that
-    the rows fall into.
-    """
-    only_some = mode == "replace_partitions"
+    """Write the rows as Parquet, and return a scan of the table. Overwriting replaces all of it."""
     writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer = writer.option("partitionOverwriteMode", "dynamic" if only_some else "static")
-    writer.parquet(path, "overwrite" if only_some else mode, partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
