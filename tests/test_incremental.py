@@ -4,13 +4,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import HEADER, at, line, numbered, reading, rows_of
-from viewtally.plans.incremental.channel_totals import CHANNEL_TOTALS, merge_files
+from viewtally.plans.incremental.channel_totals import (
+    CHANNEL_TOTALS,
+    merge_channel_totals,
+    merge_files,
+)
 from viewtally.plans.incremental.date_counts import DATE_COUNTS, apply_deliveries
-from viewtally.plans.incremental.title_history import TITLE_HISTORY, merge_readings
-from viewtally.plans.incremental.video_stats import VIDEO_STATS, upsert_readings
+from viewtally.plans.incremental.title_history import (
+    SIGHTINGS,
+    TITLE_HISTORY,
+    current_history,
+    merge_readings,
+)
+from viewtally.plans.incremental.video_stats import VIDEO_STATS, current_stats, upsert_readings
+from viewtally.plans.reports.history import backfill_daily_reports
 from viewtally.sources import store as store_module
 from viewtally.sources.store import Store
 from viewtally.sources.tables import read_table
+from viewtally.streaming.feed_streams import stream_daily_channel_views
 
 
 @pytest.fixture
@@ -69,14 +80,83 @@ def test_a_redelivery_takes_back_what_it_replaces(spark, tables, reopen):
     assert deliver(4) == {}
 
 
-def test_an_upsert_keeps_the_newest_reading_and_leaves_other_cohorts(feed, reopen):
+@pytest.mark.parametrize("batches", [1, 2, 4])
+def test_a_total_may_pass_64_bits_between_batches(spark, tables, batches):
+    views = list(enumerate([2**63 - 1, 1, -5, -5]))
+    tables_dir = tables(
+        export_lines=[row for n, own in views for row in numbered(n, HEADER, line(views=own))],
+        video_snapshots=[reading(n, n, views=own) for n, own in views],
+    )
+    for job in (merge_channel_totals, stream_daily_channel_views):
+        totals = job(spark, tables_dir, batches=batches)
+        assert rows_of(totals.select("total_views")) == [(2**63 - 10,)]
+
+
+def test_past_reports_follow_redeliveries_and_withdrawals(spark, tables):
+    contents = {
+        1: [line("A", views=9), line("B", views=5)],
+        2: [line("C", views=0, time="soon"), line("D", views=-1, time="soon")],
+        3: [line("B", views=7)],
+        4: [line("Replaced the same day", views=99)],
+        9: [line("Unlisted", views=99)],
+    }
+    deliveries = [(1, "a", 0), (2, "b", 1), (4, "a", 48), (3, "a", 49), (5, "a", 72)]
+    tables_dir = tables(
+        export_lines=[row for n, texts in contents.items() for row in numbered(n, HEADER, *texts)],
+        export_files=[(n, name, "XA", at(hour)) for n, name, hour in deliveries],
+    )
+    first, third, fourth = (at(hour).date() for hour in (0, 48, 72))
+    assert rows_of(backfill_daily_reports(spark, tables_dir, k=2)) == [
+        (first, "channels", 1, "A", 9),
+        (first, "channels", 2, "B", 5),
+        (first, "dates", 1, "2024-02-09", 2),
+        (third, "channels", 1, "B", 7),
+        (third, "channels", 2, "C", 0),
+        (third, "dates", 1, "2024-02-09", 1),
+        (fourth, "channels", 1, "C", 0),
+        (fourth, "channels", 2, "D", -1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("merge", "stored"),
+    [(upsert_readings, [VIDEO_STATS]), (merge_readings, [TITLE_HISTORY, SIGHTINGS])],
+)
+def test_a_batch_writes_only_what_it_changes(feed, reopen, merge, stored):
+    many = [reading(n, captured=5, video_id=f"v{n}") for n in range(100)]
+    merge(reopen(), feed(*many))
+    merge(reopen(), feed(reading(100, captured=1)))
+    merge(reopen(), feed(*many, *many, reading(100, captured=1)))
+    assert reopen().version == 2
+    assert [reopen().read(table).count() for table in stored] == [101] * len(stored)
+
+
+@pytest.mark.parametrize(
+    ("merge", "table", "current"),
+    [
+        (upsert_readings, VIDEO_STATS, current_stats),
+        (merge_readings, TITLE_HISTORY, current_history),
+    ],
+)
+def test_compaction_only_shortens_the_log(feed, reopen, monkeypatch, merge, table, current):
+    monkeypatch.setattr(store_module, "_ENTRIES_TO_COMPACT", (3, 1000))
+    for n in range(4):
+        merge(reopen(), feed(reading(n, captured=9 - n)))
+    assert reopen().read(table).count() == 2
+    (row,) = rows_of(current(reopen()))
+    assert at(6) in row
+    unused = reopen().unused_paths([table])
+    assert [int(path.split("/")[-2].split("-")[0]) for path in unused[:2]] == [1, 2]
+
+
+def test_an_upsert_keeps_the_newest_reading_and_leaves_other_videos(feed, reopen):
     upsert_readings(reopen(), feed(reading(1, video_id="dormant")))
     dormant_files = reopen().read(VIDEO_STATS).inputFiles()
     newest = feed(reading(5, captured=9, views=90), reading(4, captured=9, views=80))
     older = feed(reading(7, captured=2, views=20), reading(8, captured=99, views=-1))
     for batch in (newest, older, newest):
         upsert_readings(reopen(), batch)
-    stats = reopen().read(VIDEO_STATS)
+    stats = current_stats(reopen())
     assert set(dormant_files) < set(stats.inputFiles())
     assert rows_of(stats.select("video_id", "snapshot_id", "first_captured_at", "views")) == [
         ("dormant", 1, at(0), 1),
@@ -87,7 +167,7 @@ def test_an_upsert_keeps_the_newest_reading_and_leaves_other_cohorts(feed, reope
 def test_late_readings_split_and_heal_stored_periods(feed, reopen):
     def merge(*rows):
         merge_readings(reopen(), feed(*rows))
-        history = reopen().read(TITLE_HISTORY).where("video_id = 'v1'")
+        history = current_history(reopen()).where("video_id = 'v1'")
         return rows_of(history.select("version", "title", "valid_from", "valid_to"))
 
     unbroken = [(1, "A", at(1), None)]
@@ -97,4 +177,4 @@ def test_late_readings_split_and_heal_stored_periods(feed, reopen):
     assert merge(reading(2, 2, title="B")) == split
     assert merge(reading(4, 2, title="A")) == unbroken
     assert merge(reading(2, 2, title="B")) == unbroken
-    assert reopen().read(TITLE_HISTORY).count() == 2
+    assert current_history(reopen()).count() == 2

@@ -1,11 +1,11 @@
 """The periods during which each video had a certain title and channel.
 
 A late reading can split a stored period, and what follows the split shows only in the readings
-behind that period. They are therefore kept in a log. The history is split by ``cohort``, the
-version that first held a video, so that a batch rewrites only the cohorts it touches.
+behind that period. They are therefore kept in a log. The history is a log too: a batch appends
+a new ``revision`` of the periods of the videos that it touches, and readers take each video's last.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.values import trimmed
@@ -19,8 +19,8 @@ from viewtally.sources.tables import read_table
 TITLE_HISTORY = Table(
     "title_history",
     "video_id STRING, version INT, title STRING, channel_title STRING, valid_from TIMESTAMP, "
-    "valid_to TIMESTAMP, cohort BIGINT",
-    split_by="cohort",
+    "valid_to TIMESTAMP, revision BIGINT",
+    log=True,
 )
 # The moment is in microseconds, since Parquet's default timestamps have no range to skip by.
 SIGHTINGS = Table(
@@ -30,31 +30,38 @@ SIGHTINGS = Table(
 )
 
 
+def current_history(store: Store) -> DataFrame:
+    """The stored periods, each video's as last revised."""
+    return _last_revisions(store.read(TITLE_HISTORY)).drop("revision")
+
+
 def merge_readings(store: Store, readings: DataFrame) -> None:
-    """Merge a batch of readings into the history; a replayed batch changes no period.
+    """Merge a batch of readings into the history; a replayed batch writes nothing.
 
-    For each video in the batch, periods that began before its earliest new reading keep their
-    start. From that reading on, the periods are derived anew from the log and the batch.
+    For each video in the batch, periods that began before its earliest reading keep their start.
+    From that reading on, its periods are derived anew from the log and the batch. The rows of
+    other videos are dropped as they are scanned.
     """
     arrived = _sightings(readings)
     moment, since = F.col("moment"), F.col("since")
     with scratch_scope(store.spark):
-        touched = materialize(_touched_videos(store, arrived))
-        earliest, cohorts = touched.agg(F.min("since"), F.collect_set("cohort")).first()
+        touched = materialize(arrived.groupBy("video_id").agg(F.min(moment).alias("since")))
+        earliest = touched.agg(F.min(since)).first()[0]
         if earliest is None:
             return
-        periods = store.read(TITLE_HISTORY, cohorts)
-        periods = lookup_join(periods, touched.drop("cohort"), ["video_id"], "version", "left")
-        starts = periods.withColumns(
-            {"moment": F.unix_micros("valid_from"), "names": F.struct("title", "channel_title")}
-        )
-        recent = store.read(SIGHTINGS).where(moment >= earliest).unionByName(arrived)
-        moments = lookup_join(_moments(recent), touched, ["video_id"], "moment", key_source=recent)
-        columns = ("video_id", "cohort", "moment", "names")
-        timeline = moments.where(moment >= since).select(*columns)
-        rebuilt = _periods(timeline.union(starts.where(moment < since).select(*columns)))
-        untouched = periods.where(since.isNull()).drop("since")
-        store.commit({TITLE_HISTORY: untouched.unionByName(rebuilt), SIGHTINGS: arrived})
+        recent = store.read(SIGHTINGS).where(moment >= earliest)
+        logged = lookup_join(recent, touched, ["video_id"], "snapshot_id").where(moment >= since)
+        unseen = materialize(arrived.distinct().join(logged, "snapshot_id", "left_anti"))
+        if unseen.isEmpty():
+            return
+        periods = lookup_join(store.read(TITLE_HISTORY), touched, ["video_id"], "version")
+        starts = _last_revisions(periods).withColumn("moment", F.unix_micros("valid_from"))
+        kept = starts.where(moment < since).select("video_id", moment, _names())
+        timeline = _moments(unseen.unionByName(logged.drop("since"))).union(kept)
+        revised = _periods(timeline).withColumn("revision", F.lit(store.version + 1).cast("bigint"))
+        store.commit({TITLE_HISTORY: revised, SIGHTINGS: unseen})
+        store.compact_if_due(TITLE_HISTORY, _last_revisions)
+        store.compact_if_due(SIGHTINGS, lambda sightings: sightings.orderBy("moment"))
 
 
 def merge_video_title_history(
@@ -68,7 +75,7 @@ def merge_video_title_history(
     readings = read_table(spark, tables_dir, "video_snapshots")
     for in_batch in arrival_batches(readings, batches):
         merge_readings(store, readings.where(in_batch))
-    return store.read(TITLE_HISTORY).drop("cohort")
+    return current_history(store)
 
 
 def _sightings(readings: DataFrame) -> DataFrame:
@@ -82,16 +89,21 @@ def _sightings(readings: DataFrame) -> DataFrame:
     )
 
 
-def _touched_videos(store: Store, arrived: DataFrame) -> DataFrame:
-    """Each video in the batch, with the moment ``since`` which it changes and its ``cohort``."""
-    known = store.read(TITLE_HISTORY).where(F.col("version") == 1).select("video_id", "cohort")
-    videos = arrived.groupBy("video_id").agg(F.min("moment").alias("since"))
-    return videos.join(known, "video_id", "left").fillna({"cohort": store.version + 1})
+def _names() -> Column:
+    return F.struct("title", "channel_title")
+
+
+def _last_revisions(periods: DataFrame) -> DataFrame:
+    """Drop the revisions that a later one of the same video replaces."""
+    later = F.lead("revision").over(Window.partitionBy("video_id").orderBy("revision"))
+    revisions = periods.where(F.col("version") == 1).withColumn("later", later)
+    replaced = revisions.where(F.col("later").isNotNull()).select("video_id", "revision")
+    return lookup_join(periods, replaced, ["video_id", "revision"], "version", "left_anti")
 
 
 def _moments(sightings: DataFrame) -> DataFrame:
     """Per video and moment, the ``names`` that its greatest ``snapshot_id`` shows."""
-    names = F.max_by(F.struct("title", "channel_title"), "snapshot_id")
+    names = F.max_by(_names(), "snapshot_id")
     return sightings.groupBy("video_id", "moment").agg(names.alias("names"))
 
 
@@ -109,5 +121,4 @@ def _periods(moments: DataFrame) -> DataFrame:
         "names.*",
         F.timestamp_micros(moment).alias("valid_from"),
         F.timestamp_micros("end").alias("valid_to"),
-        "cohort",
     )

@@ -1,24 +1,25 @@
 """One current row per video, upserted from readings that come in any order.
 
-The table is split by ``cohort``, the version that first held a video. Videos are listed for a
-few weeks, so a batch rewrites the recent cohorts and leaves the rest of the table alone.
+The table is a log. A batch appends one row for each video that it changes, and readers take the
+latest per video, so a batch writes what it changes and no more. The log is compacted when the
+appended rows have doubled it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.operators.readings import countable, latest
+from viewtally.operators.readings import capture_order, countable, latest
+from viewtally.operators.skew import lookup_join
 from viewtally.sources.replay import DEFAULT_BATCHES, arrival_batches
-from viewtally.sources.scratch import new_output
+from viewtally.sources.scratch import materialize, new_output, scratch_scope
 from viewtally.sources.store import Store, Table
 from viewtally.sources.tables import read_table
 
 VIDEO_STATS = Table(
     "video_stats",
     "video_id STRING, snapshot_id BIGINT, captured_at TIMESTAMP, first_captured_at TIMESTAMP, "
-    "market STRING, title STRING, channel_title STRING, publish_time STRING, views BIGINT, "
-    "cohort BIGINT",
-    split_by="cohort",
+    "market STRING, title STRING, channel_title STRING, publish_time STRING, views BIGINT",
+    log=True,
 )
 
 _FROM_LATEST = (
@@ -32,32 +33,32 @@ _FROM_LATEST = (
 )
 
 
+def current_stats(store: Store) -> DataFrame:
+    """The stored table, with one row per video."""
+    return _per_video(store.read(VIDEO_STATS))
+
+
 def upsert_readings(store: Store, readings: DataFrame) -> None:
     """Insert the batch's new videos and update the known ones.
 
-    A stored row competes with the new readings on equal terms, so an older reading never
-    overwrites a newer one and a replayed batch changes no row.
+    An older reading never overwrites a newer one, and a replayed batch writes nothing. Of the
+    stored table, only the columns that order its rows are scanned.
     """
-    arrived = countable(readings).select(
-        "video_id",
-        *_FROM_LATEST,
-        F.col("captured_at").alias("first_captured_at"),
-        F.lit(store.version + 1).cast("bigint").alias("cohort"),
-    )
-    videos = arrived.select("video_id").distinct()
-    cohorts = VIDEO_STATS.parts_of(store.read(VIDEO_STATS).join(videos, "video_id"))
-    merged = (
-        store.read(VIDEO_STATS, cohorts)
-        .unionByName(arrived)
-        .groupBy("video_id")
-        .agg(
-            latest(*_FROM_LATEST),
-            F.min("first_captured_at").alias("first_captured_at"),
-            F.min("cohort").alias("cohort"),
+    with scratch_scope(store.spark):
+        accepted = countable(readings).withColumn("first_captured_at", F.col("captured_at"))
+        offered = materialize(_per_video(accepted))
+        ids = offered.select("video_id")
+        known = (
+            lookup_join(store.read(VIDEO_STATS), ids, ["video_id"], "snapshot_id")
+            .groupBy("video_id")
+            .agg(F.min("first_captured_at").alias("oldest"), F.max(capture_order()).alias("newest"))
         )
-        .select("video_id", "latest.*", "first_captured_at", "cohort")
-    )
-    store.commit({VIDEO_STATS: merged})
+        no_older = F.col("first_captured_at") >= F.col("oldest")
+        nothing_new = (no_older & (capture_order() <= F.col("newest"))).eqNullSafe(True)
+        changed = offered.join(known, "video_id", "left").where(~nothing_new)
+        if not changed.isEmpty():
+            store.commit({VIDEO_STATS: changed.drop("oldest", "newest")})
+            store.compact_if_due(VIDEO_STATS, _per_video)
 
 
 def upsert_latest_video_stats(
@@ -71,4 +72,12 @@ def upsert_latest_video_stats(
     readings = read_table(spark, tables_dir, "video_snapshots")
     for in_batch in arrival_batches(readings, batches):
         upsert_readings(store, readings.where(in_batch))
-    return store.read(VIDEO_STATS).drop("cohort")
+    return current_stats(store)
+
+
+def _per_video(rows: DataFrame) -> DataFrame:
+    videos = rows.groupBy("video_id").agg(
+        latest(*_FROM_LATEST), F.min("first_captured_at").alias("first_captured_at")
+    )
+    snapshot_id, captured_at, *others = (f"latest.{name}" for name in _FROM_LATEST)
+    return videos.select("video_id", snapshot_id, captured_at, "first_captured_at", *others)

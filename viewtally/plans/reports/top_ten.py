@@ -43,8 +43,8 @@ def rank_dates(values: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     return top_k(date_counts(values), DATES.total, DATES.key, k)
 
 
-def rank_both(values: DataFrame, groups: Sequence[str] = (), k: int = REPORT_SIZE) -> DataFrame:
-    """Both rankings per group, in one pass: ``report``, ``rank``, ``report_key`` and ``total``."""
+def report_entries(values: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """What each line adds to either report: ``report``, ``report_key`` and ``amount``."""
 
     def entry(report: Report, amount: Column) -> Column:
         return F.struct(
@@ -54,7 +54,12 @@ def rank_both(values: DataFrame, groups: Sequence[str] = (), k: int = REPORT_SIZ
         )
 
     both = F.array(entry(CHANNELS, F.col("views")), entry(DATES, F.lit(1)))
-    entries = values.select(*groups, F.inline(both)).where(F.col("report_key").isNotNull())
+    return values.select(*groups, F.inline(both)).where(F.col("report_key").isNotNull())
+
+
+def rank_both(values: DataFrame, groups: Sequence[str] = (), k: int = REPORT_SIZE) -> DataFrame:
+    """Both rankings per group, in one pass: ``report``, ``rank``, ``report_key`` and ``total``."""
+    entries = report_entries(values, groups)
     totals = sum_by_key(entries, [*groups, "report", "report_key"], "amount", "total")
     ranked = top_k_per_group(totals, [*groups, "report"], "total", "report_key", k)
     return ranked.select(*groups, "report", "rank", "report_key", "total")
