@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.fields import field_value
-from viewtally.functions.layout import TRENDING_DATE
+from viewtally.functions.layout import TRENDING_DATE, UNKNOWN
 from viewtally.functions.values import list_date, or_unknown
 from viewtally.operators.readings import once_per_reading
 from viewtally.operators.records import select_once
@@ -16,8 +16,10 @@ _MICROSECONDS_PER_HOUR = 3600 * 10**6
 def missing_list_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the runs of days for which a market delivered no list, so they can be asked for again.
 
-    Only days between a market's first and last list count. Lines are reduced to one row per
-    file and day before the join, and to one per market and day before the window.
+    Only days between a market's first and last list count. Files without a market are pooled as
+    ``UNKNOWN``, whose gaps nobody can be asked to fill: ``can_be_asked`` is false for them. Lines
+    are reduced to one row per file and day before the join, and to one per market and day before
+    the window.
     """
     day = list_date(field_value(F.col("value"), TRENDING_DATE)).alias("day")
     file_days = select_once(read_table(spark, tables_dir, "export_lines"), "file_id", day)
@@ -34,6 +36,7 @@ def missing_list_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.date_add("day", 1).alias("first_day"),
         F.date_sub(next_day, 1).alias("last_day"),
         (F.datediff(next_day, "day") - 1).alias("day_count"),
+        (F.col("market") != UNKNOWN).alias("can_be_asked"),
     )
     return gaps.where(F.col("day_count") > 0)
 

@@ -7,7 +7,7 @@ WITH listed AS (
 )
 SELECT market, day + 1 AS first_day,
        lead(day) OVER (PARTITION BY market ORDER BY day) - 1 AS last_day,
-       (last_day - day)::INT AS day_count
+       (last_day - day)::INT AS day_count, market <> 'UNKNOWN' AS can_be_asked
 FROM listed
 WHERE day IS NOT NULL
 QUALIFY day_count > 0

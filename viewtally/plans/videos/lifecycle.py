@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.values import leading_real_date, trimmed
 from viewtally.operators.ranking import count_by_key
-from viewtally.operators.readings import capture_order, daily_views, list_day, listings
+from viewtally.operators.readings import (
+    capture_order,
+    daily_views,
+    list_day,
+    listings,
+    with_category_name,
+)
 from viewtally.operators.records import select_once
+from viewtally.operators.skew import lookup_join
 from viewtally.sources.tables import read_table
 
 
-def with_gains(days: DataFrame) -> DataFrame:
-    """Add to ``daily_views`` the ``days_elapsed`` and ``gain`` since the video's day before."""
+def daily_view_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn cumulative view counts into the views that a video gained since its last list day."""
     in_order = Window.partitionBy("video_id").orderBy("list_day")
-    return days.withColumns(
+    return daily_views(read_table(spark, tables_dir, "video_snapshots")).withColumns(
         {
             "days_elapsed": F.datediff("list_day", F.lag("list_day").over(in_order)),
             "gain": F.col("views") - F.lag("views").over(in_order),
@@ -25,11 +32,6 @@ def with_gains(days: DataFrame) -> DataFrame:
     )
 
 
-def daily_view_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Turn cumulative view counts into the views that a video gained since its last list day."""
-    return with_gains(daily_views(read_table(spark, tables_dir, "video_snapshots")))
-
-
 def trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find every unbroken run of days that a video stayed on a market's list."""
     days = (
@@ -52,6 +54,46 @@ def trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listing_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate per category the chance that a video stays listed beyond each number of days.
+
+    A spell is a video's first unbroken run of days in a market, in the category of its first
+    reading. One that reaches the market's last list day may go on, and is censored. ``survival``
+    is the Kaplan-Meier estimate.
+    """
+    readings = listings(read_table(spark, tables_dir, "video_snapshots"))
+    days = readings.groupBy("video_id", "market", list_day()).agg(
+        F.min_by("category_id", capture_order()).alias("category_id")
+    )
+    in_order = Window.partitionBy("video_id", "market").orderBy("list_day")
+    age = F.datediff("list_day", F.min("list_day").over(in_order))
+    spells = (
+        days.withColumn("unbroken", age + 1 == F.row_number().over(in_order))
+        .where("unbroken")
+        .groupBy("video_id", "market")
+        .agg(
+            F.count("*").cast("int").alias("day_count"),
+            F.max("list_day").alias("last_day"),
+            F.min_by("category_id", "list_day").alias("category_id"),
+        )
+    )
+    horizons = readings.groupBy("market").agg(F.max(list_day()).alias("horizon"))
+    spells = lookup_join(spells, horizons, ["market"], "video_id")
+    categories = read_table(spark, tables_dir, "video_categories")
+    is_open = F.col("last_day") == F.col("horizon")
+    lengths = (
+        with_category_name(spells, categories, "video_id")
+        .groupBy("category_name", "day_count")
+        .agg(F.count_if(~is_open).alias("ended"), F.count_if(is_open).alias("censored"))
+    )
+    category = Window.partitionBy("category_name")
+    at_risk = F.sum(F.col("ended") + F.col("censored")).over(category.orderBy(F.desc("day_count")))
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(category.orderBy("day_count"))
+    return lengths.select(
+        "category_name", "day_count", at_risk.alias("at_risk"), "ended", "censored"
+    ).withColumn("survival", survival)
+
+
 def days_to_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how quickly each market picks videos up: days from publication to first listing.
 
