@@ -2,11 +2,14 @@
 
 from viewtally.plans.channels import identity, leaders, scorecards
 from viewtally.plans.exports import (
+    archives,
     cleanup,
     deliveries,
+    ingestion,
     inspection,
     legacy,
     monthly,
+    purge,
     quoted_times,
     rejoin,
     repair,
@@ -17,9 +20,9 @@ from viewtally.plans.incremental import channel_totals, date_counts, title_histo
 from viewtally.plans.models import categories, forecast, segments, suspect_counts
 from viewtally.plans.monitoring import arrivals
 from viewtally.plans.publishing import periods
-from viewtally.plans.reports import chain, markets, normalize, rankings, top_ten
+from viewtally.plans.reports import chain, history, markets, normalize, rankings, top_ten
 from viewtally.plans.sketches import distinct_counts, heavy_hitters, quantiles
-from viewtally.plans.videos import lifecycle, popularity, spread
+from viewtally.plans.videos import correlations, lifecycle, popularity, spread, warehouse
 from viewtally.streaming import export_streams, feed_streams
 
 JOBS = (
@@ -30,11 +33,13 @@ JOBS = (
     chain.run_all_jobs,
     chain.run_all_jobs_on_uploads,
     markets.run_reports_per_market,
+    history.backfill_daily_reports,
     rankings.top_keys_by_measure,
     rankings.channel_ranking_full,
     rankings.publish_date_ranking_full,
     rankings.top_channels_on_top_dates,
     rankings.top_dates_by_distinct_videos,
+    ingestion.ingest_uploaded_files,
     inspection.read_text_files,
     inspection.split_fields,
     inspection.select_export_fields,
@@ -51,6 +56,9 @@ JOBS = (
     typed.load_typed_records,
     legacy.load_legacy_layouts,
     monthly.store_lines_by_publish_month,
+    archives.build_market_archives,
+    archives.export_feed_as_csv,
+    purge.purge_removed_videos,
     arrivals.missing_list_days,
     arrivals.feed_delay_profile,
     channel_totals.merge_channel_totals,
@@ -76,7 +84,10 @@ JOBS = (
     lifecycle.daily_view_gains,
     lifecycle.trending_streaks,
     lifecycle.days_to_trend,
+    lifecycle.listing_survival,
     spread.market_overlap,
+    correlations.engagement_correlations,
+    warehouse.build_listing_warehouse,
     periods.publish_calendar_rollup,
     periods.publish_date_rolling_counts,
     periods.publish_weekday_hour,

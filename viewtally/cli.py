@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from viewtally.catalog import JOBS, STREAMS
+from viewtally.plans.exports.ingestion import ingest_files
 from viewtally.plans.reports.chain import run_chain
 from viewtally.plans.reports.normalize import merge_export, normalize_export
 from viewtally.plans.reports.top_ten import write_channel_report, write_date_report
@@ -22,6 +23,7 @@ _TEXT_COMMANDS = {
     "top-dates": write_date_report,
     "run-all": run_chain,
     "merge": merge_export,
+    "ingest": ingest_files,
 }
 
 # How an option is read, by the type of its default value.
@@ -37,7 +39,21 @@ _OPTION_KINDS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0, 1 if the job failed, or 2 for a wrong call."""
-    arguments = vars(_parser().parse_args(argv))
+    return run_command(_parser(), argv)
+
+
+def add_job_commands(parser: argparse.ArgumentParser, jobs: Sequence[Callable]) -> None:
+    """Add one command per function of ``(spark, tables_dir)``, under the function's name."""
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        _add_command(commands.add_parser, job.__name__, job, _run_job).add_argument(
+            "--result-dir", help="write the result as Parquet instead of showing its first rows"
+        )
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
+    """Run the command that the arguments choose in a new session; return the exit status."""
+    arguments = vars(parser.parse_args(argv))
     run, function = arguments.pop("run"), arguments.pop("function")
     logging.basicConfig(format="%(name)s: %(message)s")
     _log.setLevel(logging.INFO)
@@ -72,11 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_command(commands.add_parser, name, command, _run_text_command)
 
     job_parser = commands.add_parser("job", help="Run a job on a folder of Parquet tables.")
-    jobs = job_parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
-        _add_command(jobs.add_parser, job.__name__, job, _run_job).add_argument(
-            "--result-dir", help="write the result as Parquet instead of showing its first rows"
-        )
+    add_job_commands(job_parser, JOBS)
 
     stream_parser = commands.add_parser("stream", help="Run a stream on a landing folder.")
     streams = stream_parser.add_subparsers(required=True, metavar="STREAM")

@@ -26,6 +26,9 @@ CHANNEL_TITLE = FIELD_NAMES.index("channel_title")
 PUBLISH_TIME = FIELD_NAMES.index("publish_time")
 VIEWS = FIELD_NAMES.index("views")
 LIKES = FIELD_NAMES.index("likes")
+VIDEO_REMOVED = FIELD_NAMES.index("video_removed")
+
+HEADER = ",".join(FIELD_NAMES)
 
 # A line with this start is a header, which normalising leaves alone.
 HEADER_PREFIX = "video_id,"

@@ -34,30 +34,42 @@ def with_verdicts(lines: DataFrame) -> DataFrame:
     return split.select(*lines.columns, verdict.alias("verdict"))
 
 
+def quarantine(lines: DataFrame, output_dir: str, mode: str = "error") -> DataFrame:
+    """Store the lines by their verdicts, and return a scan of them.
+
+    One pass writes each line unchanged, with its keys and verdict, under ``status=ok``,
+    ``status=quarantined`` or ``status=header``.
+    """
+    verdict = F.col("verdict")
+    status = F.when(verdict.isin("ok", "header"), verdict).otherwise("quarantined")
+    checked = with_verdicts(lines).withColumn("status", status)
+    return write_table(checked, output_dir, "status", mode)
+
+
 def verdict_counts(checked: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines and first line per file and verdict; a listed file without any is ``empty_file``."""
+    """Figures on the lines per file and verdict; a listed file without any is ``empty_file``."""
     counts = checked.groupBy("file_id", "verdict").agg(
-        F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
+        F.count("*").alias("line_count"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+        F.sum(F.length("value")).alias("char_count"),
     )
-    return counts.join(files.select("file_id"), "file_id", "full").select(
+    return counts.join(files, "file_id", "full").select(
         "file_id",
+        "file_name",
         F.coalesce("verdict", F.lit("empty_file")).alias("verdict"),
         or_zero(F.col("line_count")).alias("line_count"),
         "first_line_no",
+        "last_line_no",
+        or_zero(F.col("char_count")).alias("char_count"),
     )
 
 
 def validate_export_lines(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Separate sound lines from faulty ones, and count the verdicts of every delivered file.
-
-    One pass writes each line unchanged, with its keys and verdict, under ``status=ok``,
-    ``status=quarantined`` or ``status=header``.
-    """
-    checked = with_verdicts(read_table(spark, tables_dir, "export_lines"))
-    verdict = F.col("verdict")
-    status = F.when(verdict.isin("ok", "header"), verdict).otherwise("quarantined")
-    output_dir = output_dir or new_output(spark)
-    stored = write_table(checked.withColumn("status", status), output_dir, "status")
-    return verdict_counts(stored, read_table(spark, tables_dir, "export_files"))
+    """Separate sound lines from faulty ones, and count the verdicts of every delivered file."""
+    lines = read_table(spark, tables_dir, "export_lines")
+    stored = quarantine(lines, output_dir or new_output(spark))
+    counts = verdict_counts(stored, read_table(spark, tables_dir, "export_files"))
+    return counts.select("file_id", "verdict", "line_count", "first_line_no")

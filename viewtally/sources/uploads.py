@@ -12,7 +12,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.sources.filesystem import locate
@@ -63,6 +63,14 @@ def upload_lines(uploads: DataFrame, block_chars: int = 1 << 20) -> DataFrame:
     )
 
 
+def landed_name() -> Column:
+    """The name under which ``write_upload_files`` writes an upload."""
+    # Shifted past zero and padded, ids of either sign sort as text.
+    shifted_id = F.col("upload_id").cast("decimal(20,0)") - F.lit(-(2**63))
+    suffix = F.when(F.col("file_name").endswith(GZIP_SUFFIX), GZIP_SUFFIX).otherwise("")
+    return F.concat(F.lpad(shifted_id.cast("string"), 20, "0"), F.lit(".csv"), suffix).alias("name")
+
+
 def write_upload_files(uploads: DataFrame, folder: str) -> None:
     """Write each upload, byte for byte, as a file; name order is ``upload_id`` order.
 
@@ -84,9 +92,5 @@ def write_upload_files(uploads: DataFrame, folder: str) -> None:
                 target.move(hidden, f"{root}/{upload['name']}")
             yield batch.select(["name"])
 
-    # Shifted past zero and padded, ids of either sign sort as text.
-    shifted_id = F.col("upload_id").cast("decimal(20,0)") - F.lit(-(2**63))
-    suffix = F.when(F.col("file_name").endswith(GZIP_SUFFIX), GZIP_SUFFIX).otherwise("")
-    name = F.concat(F.lpad(shifted_id.cast("string"), 20, "0"), F.lit(".csv"), suffix)
-    written = uploads.select(name.alias("name"), "content").mapInArrow(write, "name STRING")
+    written = uploads.select(landed_name(), "content").mapInArrow(write, "name STRING")
     written.write.format("noop").mode("append").save()
