@@ -13,7 +13,8 @@ _ARROW_TYPES = {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string()}
 
 # Names that operators use for their own working columns, and one that needs quoting.
 CLASHING_NAMES = (
-    *"row key size count node root group hash words item content payload page kept odd.name".split(),
+    *"row key size count node root group hash words item content payload page odd.name".split(),
+    *"kept digest signature suspects".split(),
     *"_row _KEY _size _group _order _bucket _offset _plan _piece _shares _salt _suspects".split(),
 )
 

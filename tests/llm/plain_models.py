@@ -51,10 +51,8 @@ def smallest_reachable(nodes, links):
 
 def near_duplicate_rows(docs, width):
     """(doc_id, n_shingles, component_id, kept) for documents with distinct ids."""
-    sets = {
-        doc_id: shingle_set(spaced_words(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), width)
-        for doc_id, text in docs
-    }
+    lowered = {n: re.sub("[A-Z]", lambda match: match[0].lower(), text or "") for n, text in docs}
+    sets = {n: shingle_set(spaced_words(text), width) for n, text in lowered.items()}
     holders = defaultdict(list)
     for doc_id, shingles in sets.items():
         for shingle in shingles:
@@ -88,5 +86,8 @@ def least_largest_part(sizes, parts):
     ends = [0, *accumulate(sizes)]
     best = ends
     for _ in range(parts - 1):
-        best = [min(max(best[i], end - ends[i]) for i in range(n + 1)) for n, end in enumerate(ends)]
+        best = [
+            min(max(best[cut], end - ends[cut]) for cut in range(n + 1))
+            for n, end in enumerate(ends)
+        ]
     return best[-1]

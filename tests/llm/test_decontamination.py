@@ -58,7 +58,8 @@ def test_odd_items_and_documents(spark):
 @pytest.mark.usefixtures("either_size")
 def test_dropping_keeps_every_clean_row_with_its_columns(spark):
     item = prose("item", 12)
-    rows = [(1, item), (1, item), (1, "clean"), (2, None), (3, "x"), (3, "x"), (None, item), (None, "")]
+    rows = [(1, item), (1, item), (1, "clean"), (2, None), (3, "x"), (3, "x")]
+    rows += [(None, item), (None, "")]
     docs = with_clashing_columns(frame(spark, rows)).selectExpr("*", "'mine' AS benchmark_items")
     clean = drop_contaminated(docs, with_clashing_columns(frame(spark, [(1, item)], "benchmark")))
     assert clean.columns == docs.columns

@@ -6,7 +6,12 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.llm.corpus import assert_clashing_columns_survive, frame, read_rows, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    frame,
+    read_rows,
+    with_clashing_columns,
+)
 from tests.support.tables import rows_of
 from viewtally.llm.language import network
 from viewtally.llm.language.identification import (
@@ -80,23 +85,22 @@ def test_every_position_of_a_long_text_counts(spark, model):
 
 
 def test_texts_without_letters_or_without_a_model_are_undetermined(spark, model):
-    docs = frame(spark, [(1, None), (2, ""), (3, "12 😂 ?"), (4, "abcd"), (4, "abcd"), (None, "dcba")])
-    predicted = rows_of(identify_languages(docs, model).selectExpr("doc_id", "lang_pred", "score > 0"))
+    rows = [(1, None), (2, ""), (3, "12 😂 ?"), (4, "abcd"), (4, "abcd"), (None, "dcba")]
+    docs = frame(spark, rows)
+    predicted = identify_languages(docs, model).selectExpr("doc_id", "lang_pred", "score > 0")
     known = [(4, "up", True), (4, "up", True), (None, "down", True)]
-    assert predicted == [(n, "und", False) for n in (1, 2, 3)] + known
+    assert rows_of(predicted) == [(n, "und", False) for n in (1, 2, 3)] + known
     untaught = identify_languages(docs, fit_language_model(docs)).select("lang_pred", "score")
     assert rows_of(untaught) == [("und", 0)] * 6
     assert_clashing_columns_survive(identify_languages(with_clashing_columns(docs), model))
 
 
 def test_held_out_labels_teach_nothing(spark, corpus):
-    docs = [
-        (n, text, "leak" if zlib.crc32(str(n).encode()) % 4 == 2 else lang) for n, text, lang in DOCS
-    ]
-    docs = [(n, "zzz " * 20 if lang == "leak" else text, lang) for n, text, lang in docs]
+    held_out = {n for n, _, _ in DOCS if zlib.crc32(str(n).encode()) % 4 == 2}
+    docs = [(doc[0], "zzz " * 20, "leak") if doc[0] in held_out else doc for doc in DOCS]
     result = language_predictions(spark, corpus(documents=docs)).collect()
     assert {row["lang_pred"] for row in result} == {"up", "down"}
-    assert all(row["held_out"] == (docs[row["doc_id"]][2] == "leak") for row in result)
+    assert {row["doc_id"] for row in result if row["held_out"]} == held_out
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):

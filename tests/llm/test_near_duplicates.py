@@ -33,7 +33,7 @@ def test_every_pair_within_the_radius_is_joined_and_no_other(spark, chunk_errors
     for n in range(120):
         original = rng.randbytes(index.symbols)
         # Errors dealt to the chunks in turn leave a single chunk by which the pair can be found.
-        places = [rng.sample(range(5 * chunk, 5 * chunk + 5), 5) for chunk in rng.sample(range(4), 4)]
+        places = [rng.sample(range(at, at + 5), 5) for at in rng.sample(range(0, 20, 5), 4)]
         errors = [place for layer in zip(*places) for place in layer][: index.radius + n % 2]
         signatures += [original, bytes(b ^ (place in errors) for place, b in enumerate(original))]
     table = pa.table({"node": range(len(signatures)), "signature": signatures})
@@ -80,7 +80,8 @@ def test_rare_links_in_a_large_group_are_all_found(spark):
     payloads = spark.createDataFrame(pa.table({"node": range(300), "tag": tags}))
     members = payloads.selectExpr("0 AS group", "node", "1 AS weight")
     links = [(a, b) for a, b in combinations(range(300), 2) if abs(tags[a] - tags[b]) <= 1]
-    expected = [pair for pair in smallest_reachable(range(300), links).items() if pair[0] != pair[1]]
+    roots = smallest_reachable(range(300), links)
+    expected = [(node, root) for node, root in roots.items() if node != root]
     assert rows_of(connect_within_groups(members, payloads, comparison, 20)) == expected
 
 

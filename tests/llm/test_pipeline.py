@@ -2,21 +2,18 @@
 
 from collections import Counter
 
+import duckdb
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import (
-    assert_clashing_columns_survive,
-    edited,
-    frame,
-    prose,
-    with_clashing_columns,
-)
+from tests.llm.corpus import assert_clashing_columns_survive, edited, prose, with_clashing_columns
 from tests.llm.plain_models import spaced_words
 from tests.support.tables import rows_of
 from viewtally.llm import queries
-from viewtally.llm.fingerprints import add_fingerprints
+from viewtally.llm.cli import main
+from viewtally.llm.tables import SCHEMAS
 from viewtally.sources.scratch import materialize
+from viewtally.twin_sql import twin_sql
 
 ITEM = prose("item", 20)
 CLEAN = [(n, prose(n, 100), "en", "abc"[n % 3]) for n in range(90)]
@@ -25,7 +22,12 @@ TOXIC = [(n, f"{prose(n, 100)} nitwit", "en", "a") for n in range(100, 120)]
 COPIES = [CLEAN[0], (200, *CLEAN[1][1:]), (201, edited(CLEAN[2][1], 1, 1), "en", "a")]
 LEAKS = [(300, f"{prose(300, 30_000)} {ITEM}", "en", "b")]
 
-NATIVE_JOBS = [queries.personal_data_spans, queries.balanced_shards, queries.benchmark_contamination]
+NATIVE_JOBS = [
+    queries.personal_data_spans,
+    queries.balanced_shards,
+    queries.benchmark_contamination,
+    queries.document_fingerprints,
+]
 OTHER_JOBS = [
     queries.source_mix,
     queries.token_counts,
@@ -71,8 +73,31 @@ def test_empty_tables_give_no_rows(spark, corpus, job):
     assert job(spark, corpus()).collect() == []
 
 
-@pytest.mark.parametrize("job", [*NATIVE_JOBS, lambda spark, _: add_fingerprints(frame(spark, ODD))])
+@pytest.mark.parametrize("job", NATIVE_JOBS)
 def test_jobs_of_built_in_functions_start_no_python_task(spark, corpus, job):
     result = job(spark, corpus(documents=CLEAN + LEAKS, benchmark=[(1, ITEM)]))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "ExistingRDD"))
+
+
+@pytest.mark.parametrize("job", [job for job in NATIVE_JOBS + OTHER_JOBS if twin_sql(job)])
+@pytest.mark.parametrize("case", ["sample", "odd"])
+def test_a_job_gives_the_rows_of_its_sql(spark, corpus, sample_dir, case, job):
+    pages = [(n, None, html) for n, html in enumerate([None, "", "p" * 1000, "p" * 1000])]
+    items = [(1, ITEM), (2, None), (3, prose(5, 2))]
+    odd_dir = corpus(documents=CLEAN + ODD[:2] + COPIES[1:] + LEAKS, pages=pages, benchmark=items)
+    tables = sample_dir if case == "sample" else odd_dir
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
+        expected = database.sql(twin_sql(job)).to_arrow_table()
+    actual = job(spark, tables)
+    assert actual.columns == expected.column_names
+    assert rows_of(actual) == rows_of(expected)
+
+
+def test_a_job_runs_from_the_command_line(spark, corpus, output_dir, monkeypatch):
+    monkeypatch.setattr("viewtally.cli.build_session", lambda _: spark)
+    arguments = [corpus(documents=CLEAN), "--shards", "2", "--result-dir", output_dir]
+    assert main(["balanced_shards", *arguments]) == 0
+    assert rows_of(spark.read.parquet(output_dir).select("shard").distinct()) == [(0,), (1,)]

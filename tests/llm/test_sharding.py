@@ -76,4 +76,5 @@ def test_sizes_and_checksums_count_utf8_bytes(spark, corpus):
     texts = [None, "", "é😂", "long " * 400_000]
     result = balanced_shards(spark, corpus(documents=enumerate(texts))).drop("shard", "slot")
     payloads = enumerate((text or "").encode() for text in texts)
-    assert rows_of(result) == [(n, len(own) + 8, zlib.crc32(own), "bytes", None) for n, own in payloads]
+    expected = [(n, len(own) + 8, zlib.crc32(own), "bytes", None) for n, own in payloads]
+    assert rows_of(result) == expected

@@ -58,11 +58,12 @@ def test_an_insult_at_the_end_of_a_long_text_counts(spark, model):
 
 def test_a_bounded_sample_keeps_the_true_share_of_toxic_texts(spark):
     examples = [("the same words", int(n % 10 == 0)) for n in range(2000)]
-    assert scores(spark, fit(spark, examples, max_documents=300), "") == [pytest.approx(0.1, abs=0.03)]
+    model = fit(spark, examples, max_documents=300)
+    assert scores(spark, model, "") == [pytest.approx(0.1, abs=0.03)]
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
-    rows = [(1, None), (2, ""), (3, "losers"), (3, "losers"), (4, "fine"), (4, "fine"), (None, "ok")]
+    rows = [(1, None), (2, ""), (None, "ok")] + [(3, "losers"), (4, "fine")] * 2
     docs = with_clashing_columns(frame(spark, rows))
     null, empty = scores(spark, model, None, "")
     assert 0 < null == empty < 0.3
@@ -80,7 +81,8 @@ def test_without_both_labels_all_texts_score_alike(spark, label):
 def test_held_out_null_and_conflicting_labels(spark, corpus):
     held_out = [n for n in range(200) if zlib.crc32(str(n).encode()) % 4 == 2]
     taught = [n for n in range(200) if n not in held_out]
-    docs = [(n, "leak") for n in held_out] + [(n, "bad" if n % 5 == 0 else "ok") for n in taught] * 2
+    docs = [(n, "leak") for n in held_out]
+    docs += [(n, "bad" if n % 5 == 0 else "ok") for n in taught] * 2
     labels = [(n, None, 1) for n in held_out] + [(n, None, 0) for n in taught]
     labels += [(n, None, 1 if n % 5 == 0 else None) for n in taught] + [(None, None, 1)]
     tables = corpus(documents=[*docs, (None, "anonymous")], labels=labels)

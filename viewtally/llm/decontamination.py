@@ -137,7 +137,8 @@ def _candidates(docs: DataFrame, items: DataFrame, partitions: list[Partition])
     pairs = hits.groupBy("row", "item", "hits_needed").count()
     pairs = materialize(pairs.where(F.col("count") >= F.col("hits_needed")).select("row", "item"))
     details = items.select("item", F.struct("item_id", "text", "shingles_needed").alias("details"))
-    return lookup_join(pairs, details, ["item"], "row").groupBy("row").agg(F.collect_list("details"))
+    described = lookup_join(pairs, details, ["item"], "row")
+    return described.groupBy("row").agg(F.collect_list("details"))
 
 
 def _verified(suspects: Column, widths: list[int]) -> Column:
@@ -151,18 +152,20 @@ def _verified(suspects: Column, widths: list[int]) -> Column:
         return item.withField("shingles", F.array_distinct(own))
 
     def contained(items: Column, present: Column) -> Column:
-        counted = F.transform(
-            items,
-            lambda item: item.withField("found", F.size(F.array_intersect(item["shingles"], present))),
-        )
+        def with_count(item: Column) -> Column:
+            return item.withField("found", F.size(F.array_intersect(item["shingles"], present)))
+
+        counted = F.transform(items, with_count)
         return F.transform(
             F.filter(counted, lambda item: item["found"] >= item["shingles_needed"]),
             lambda item: F.struct(item["item_id"], item["found"] / F.size(item["shingles"])),
         )
 
-    in_text = bind(plain_words("text"), lambda words: F.concat(*(phrases(words, n) for n in widths)))
+    def all_phrases(words: Column) -> Column:
+        return F.concat(*(phrases(words, width) for width in widths))
 
     def among(items: Column) -> Column:
+        in_text = bind(plain_words("text"), all_phrases)
         present = F.array_intersect(in_text, F.flatten(items["shingles"]))
         return bind(present, lambda own: contained(items, own))
 

@@ -48,9 +48,9 @@ def redacted(text: Column, spans: Column) -> Column:
 
     Spans that overlap are masked together, under the kind of the one that starts first.
     """
-    by_start = F.sort_array(
-        F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in ("start", "end", "kind"))))
-    )
+
+    def start_first(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")))
 
     def rebuilt(chars: Column, ordered: Column, masked_to: Column) -> Column:
         def plain(n: Column, end: Column) -> Column:
@@ -63,6 +63,7 @@ def redacted(text: Column, spans: Column) -> Column:
         parts = F.array_join(F.transform(ordered, part), "")
         return F.concat(parts, plain(F.size(ordered), F.size(chars)))
 
+    by_start = F.sort_array(F.transform(spans, start_first))
     # Slicing an array of characters does not rescan the text for every span, as substring would.
     masked = bind(
         F.struct(F.split(text, "").alias("chars"), by_start.alias("spans")),

@@ -196,7 +196,8 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++ \p{{Lu}})(?!(?iu:{_one_of(_BEFORE_NAMES)}) )"
+        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++ \p{{Lu}})"
+        rf"(?!(?iu:{_one_of(_BEFORE_NAMES)}) )"
         r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,3}+",
         cues=_any_word(f"{_BEFORE_NAMES} name patient"),
         listed=_any_word(_NAMES),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.personal_data.kinds import BASE_KINDS, KINDS
 from viewtally.llm.personal_data.labelers import LABELERS, TRAITS
+from viewtally.llm.support.expressions import constant_map
 
 # Beliefs before any data, each worth so many candidates.
 _PRIOR_RELIABILITY = 0.85
@@ -37,7 +38,7 @@ class SpanClassifier:
 
     def probability(self, span: Column) -> Column:
         """The probability that a candidate span is personal data."""
-        by_kind = F.create_map(*(F.lit(item) for pair in self.kind_weights.items() for item in pair))
+        by_kind = constant_map(self.kind_weights)
         terms = (span["evidence"][n] * weight for n, weight in enumerate(self.evidence_weights))
         return 1 / (1 + F.exp(-sum(terms, by_kind[span["kind"]])))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.decontamination import find_benchmark_items
+from viewtally.llm.fingerprints import add_fingerprints
 from viewtally.llm.language.identification import fit_language_model, identify_languages
 from viewtally.llm.mixing import (
     MixPlan,
@@ -102,6 +103,12 @@ def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> D
     )
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch each document, so that its overlap with any other can be estimated without texts."""
+    docs = add_fingerprints(on_all_cores(_documents(spark, tables_dir)))
+    return docs.select("doc_id", "fingerprint")
+
+
 def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict each document's language, having learned from all but the held-out quarter."""
     docs = _documents(spark, tables_dir)
@@ -119,7 +126,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the pages as web archives that store repeated payloads once; list them as read back."""
     output_dir = output_dir or new_output(spark)
     write_archives(read_corpus_table(spark, tables_dir, "pages"), output_dir)

@@ -1,6 +1,6 @@
 """Array and text expressions made of Spark's built-in functions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def long_array(values: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")
 
 
+def constant_map(entries: Mapping) -> Column:
+    """A small constant map."""
+    return F.create_map(*(F.lit(item) for entry in entries.items() for item in entry))
+
+
 def count_up_to(ascending: Column, value: Column, max_length: int) -> Column:
     """How many elements of a sorted array are at most ``value``, found by binary search."""
     strides = long_array(1 << bit for bit in reversed(range(max_length.bit_length())))

@@ -5,6 +5,8 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.llm.support.expressions import constant_map
+
 MAX_LABELS = 256
 
 
@@ -27,7 +29,7 @@ def balanced_sample(rows: DataFrame, label: str, draw: Column, limit: int) -> Da
         return sum(min(count, share) for count in counts.values())
 
     share = bisect_left(range(limit), limit, key=sampled)
-    count = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))[F.col(label)]
+    count = constant_map(counts)[F.col(label)]
     expected_rank = (draw / 2.0**64 + 0.5) * count
     return (
         rows.where(expected_rank <= share)

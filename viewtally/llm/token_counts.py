@@ -170,7 +170,8 @@ def fit_to_budget(table: Column, budget: int) -> Column:
 def truncate_to_budget(docs: DataFrame, budget: int) -> DataFrame:
     """Cut ``text`` and its stored ``prefix_table`` to the longest prefix within the budget."""
     chars = fit_to_budget(F.col("prefix_table"), budget)["fitting_chars"].cast("int")
-    return docs.withColumns({name: F.substring(name, 1, chars) for name in ("text", "prefix_table")})
+    cut = {name: F.substring(name, 1, chars) for name in ("text", "prefix_table")}
+    return docs.withColumns(cut)
 
 
 def _counts(table: pa.Scalar) -> np.ndarray:

@@ -77,7 +77,8 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
                 raise ValueError(f"record {record_no} is cut short")
             digest.update(data)
             left -= len(data)
-            yield Chunk(record_no, fields, chunk_no, not left, data, total - left, digest.hexdigest())
+            so_far = (total - left, digest.hexdigest())
+            yield Chunk(record_no, fields, chunk_no, not left, data, *so_far)
             if not left:
                 break
 
