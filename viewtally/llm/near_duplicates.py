@@ -130,7 +130,9 @@ def signature_clusters(signatures: DataFrame, index: SignatureIndex) -> DataFram
     )
     members = materialize(shared.distinct()).withColumn("weight", F.lit(1))
     payloads = signatures.select("node", "signature")
-    return connect_within_groups(members, payloads, comparison, index.block_signatures)
+    return connect_within_groups(
+        members, payloads, comparison, index.block_signatures, overlapping=True
+    )
 
 
 def _verdicts(docs: DataFrame, width: int, similarity: float, index: SignatureIndex) -> DataFrame:

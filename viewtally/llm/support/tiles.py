@@ -16,6 +16,9 @@ from viewtally.operators.components import component_roots
 from viewtally.operators.skew import lookup_join
 from viewtally.sources.scratch import materialize
 
+# Of overlapping groups, one in so many goes ahead of the others.
+_GROUPS_PER_SCOUT = 12
+
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Confirm = Callable[[int, int], bool]
 
@@ -24,7 +27,11 @@ Comparison = Callable[[pa.Table], tuple[Screen, Confirm]]
 
 
 def connect_within_groups(
-    members: DataFrame, payloads: DataFrame, comparison: Comparison, capacity: int
+    members: DataFrame,
+    payloads: DataFrame,
+    comparison: Comparison,
+    capacity: int,
+    overlapping: bool = False,
 ) -> DataFrame:
     """The components of the graph that links members of one group if ``comparison`` agrees.
 
@@ -34,6 +41,9 @@ def connect_within_groups(
     A group of at most ``capacity`` weight is one tile. A heavier one is dealt into blocks twice,
     in different ways, which joins a crowd of similar members in linear work. Only the members
     left outside the group's main component then meet every block, so that no link is lost.
+
+    Where groups are ``overlapping``, the same nodes meet in many of them, and each would report
+    the same links. A few groups then go first, and the others start from what those have joined.
     """
 
     def blocks_for(weight: Column) -> Column:
@@ -47,17 +57,27 @@ def connect_within_groups(
         seats = rows.select("node", "weight", tile_id, label.alias("label"), side.alias("side"))
         return _links_in_tiles(seats.join(payloads, "node").drop("node"), comparison, capacity)
 
+    node, own_side = F.col("node"), F.xxhash64("node")
+
+    def first_links(rows: DataFrame, tile: list[Column]) -> DataFrame:
+        if not overlapping:
+            return links(rows, tile, node, own_side)
+        is_scout = F.pmod(F.xxhash64("group"), F.lit(_GROUPS_PER_SCOUT)) == 0
+        scouted = materialize(links(rows.where(is_scout), tile, node, own_side).distinct())
+        lowest = scouted.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+        others = rows.where(~is_scout).join(lowest, "node", "left")
+        return scouted.union(links(others, tile, F.coalesce("lowest", node), own_side))
+
     heavy = members.groupBy("group").agg(blocks_for(F.sum("weight")).alias("blocks"))
     heavy = materialize(heavy.where(F.col("blocks") > 1))
-    node, own_side = F.col("node"), F.xxhash64("node")
     if heavy.isEmpty():
-        return component_roots(links(members, [], node, own_side))
+        return component_roots(first_links(members, []))
 
     members = lookup_join(members, heavy, ["group"], "node", "left")
     is_heavy = F.col("blocks").isNotNull()
     two_deals = F.array(block_among("blocks"), -1 - block_among("blocks", deal=1))
     dealt = members.withColumn("block", F.explode_outer(F.when(is_heavy, two_deals)))
-    roots = component_roots(links(dealt, [F.col("block")], node, own_side))
+    roots = component_roots(first_links(dealt, [F.col("block")]))
 
     crowds = members.where(is_heavy).join(roots, "node", "left")
     crowds = materialize(crowds.withColumn("root", F.coalesce("root", node)))
