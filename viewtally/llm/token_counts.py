@@ -7,14 +7,18 @@ pieces that end at a position, exactly one may follow the last piece of the pref
 
     count[end] = count[end - len(piece)] + 1.
 
+A step needs only the few earlier places at which a piece may still be under way. Those are kept
+as a state, and steps already worked out are remembered, so most characters cost one lookup.
+
 A text's table stores ``count[end] - count[end - 1]`` as one signed byte per code point.
 Truncation and budget questions are then answered from the table, without the tokenizer.
 """
 
 import os
-import re
-from array import array
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import accumulate
+from operator import attrgetter, getitem
 from pathlib import Path
 
 import numpy as np
@@ -27,27 +31,25 @@ from viewtally.llm.support.expressions import or_empty
 
 _SPACE_MARK = "▁"
 _PRIVATE_USE = range(0xF0000, 0xFFFFE)
-_MEMO_ENTRIES = 1 << 18
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_STEPS = 1 << 19
+
+# A place at which the last piece of a longer prefix may begin: the text since then, the last
+# piece of the prefix before it, and that prefix's count minus the current one.
+Opening = tuple[str, str, int]
 
-# No piece reaches from a word into the spaces after it, so words are worked out one by one.
-_WORD = re.compile(" +[^ ]*")
 
+class _State(dict):
+    """A prefix's openings and last step; it maps the next character to the next state."""
 
-class _Memo(dict):
-    """Results of a function for short arguments, forgotten whenever there are too many."""
+    __slots__ = ("openings", "step_byte", "_advance")
 
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self._compute = compute
+    def __init__(self, openings: tuple[Opening, ...], step: int, advance: Callable):
+        self.openings, self._advance = openings, advance
+        (self.step_byte,) = step.to_bytes(1, "big", signed=True)
 
-    def __missing__(self, key: Hashable) -> object:
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = value
-        return value
+    def __missing__(self, char: str) -> "_State":
+        self[char] = following = self._advance(self.openings, char)
+        return following
 
 
 class PrefixCounter:
@@ -56,55 +58,68 @@ class PrefixCounter:
     The model must leave its input as it is, apart from the leading space; others are refused.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered_steps: int = _REMEMBERED_STEPS):
         self._encoder = encoder = SentencePieceProcessor(model_proto=model)
+        unchanged = encoder.normalize(" ﬁA  ").replace(_SPACE_MARK, " ") == "  ﬁA  "
+        if not (unchanged and encoder.is_byte(encoder.piece_to_id("<0x00>"))):
+            raise ValueError("need a model with byte fallback and without normalisation")
         self._ids = {
             encoder.id_to_piece(n).replace(_SPACE_MARK, " "): n
             for n in range(encoder.vocab_size())
             if not (encoder.is_control(n) or encoder.is_unknown(n) or encoder.is_byte(n))
         }
-        if (
-            encoder.normalize(" ﬁA  ").replace(_SPACE_MARK, " ") != "  ﬁA  "
-            or not encoder.is_byte(encoder.piece_to_id("<0x00>"))
-            or any(" " in piece.lstrip(" ") for piece in self._ids)
-        ):
-            raise ValueError("need a model with byte fallback, word pieces and no normalisation")
-        self._beginnings = {piece[:n] for piece in self._ids for n in range(len(piece) + 1)}
+        self._unfinished = {piece[:n] for piece in self._ids for n in range(1, len(piece))}
+        self._inner_pairs = {part[-2:] for part in (*self._ids, *self._unfinished) if len(part) > 1}
+        self._joining = {pair[0] for pair in self._inner_pairs}
         # A character outside the vocabulary keeps the model's leading space away from a pair.
         self._barrier = next(chr(code) for code in _PRIVATE_USE if chr(code) not in self._ids)
         self._barrier_tokens = len(encoder.encode(self._barrier))
-        self._stay_apart = _Memo(self._encodes_as_given)
-        self._word_steps = _Memo(self._count_prefixes)
+        self._stay_apart = cache(self._encodes_as_given)
+        self._states, self._steps_made, self._remembered_steps = {}, 0, remembered_steps
 
     def table(self, text: str) -> bytes:
         """By how much each code point changes the token count, as signed bytes."""
         if not text:
             return b""
-        words = _WORD.findall(" " + text.replace(_SPACE_MARK, " "))
-        steps = b"".join(map(self._word_steps.__getitem__, words))
-        return bytes([(steps[0] + steps[1]) % 256]) + steps[2:]
-
-    def _count_prefixes(self, word: str) -> bytes:
-        pieces, beginnings, stay_apart = self._ids, self._beginnings, self._stay_apart
-        counts, last_pieces, steps, earliest = [0], [""], array("b"), 0
-        for end in range(1, len(word) + 1):
-            while word[earliest:end] not in beginnings:
-                earliest += 1
-            for start in range(earliest, end):
-                piece = word[start:end]
-                if piece in pieces and stay_apart[last_pieces[start], piece]:
-                    count = counts[start] + 1
-                    break
-            else:
-                piece, count = "", counts[-1] + len(word[end - 1].encode())
-            steps.append(count - counts[-1])
-            counts.append(count)
-            last_pieces.append(piece)
-        return steps.tobytes()
-
-    def _encodes_as_given(self, pair: tuple[str, str]) -> bool:
-        ids = self._encoder.encode(self._barrier + "".join(pair))
-        return ids[self._barrier_tokens :] == [self._ids[piece] for piece in pair if piece]
+        start = self._state((("", "", 0),), 0)
+        states = accumulate(" " + text.replace(_SPACE_MARK, " "), getitem, initial=start)
+        steps = bytes(map(attrgetter("step_byte"), states))
+        # The leading space counts with the first character.
+        return bytes([sum(steps[:3]) % 256]) + steps[3:]
+
+    def forget(self) -> None:
+        """Free the remembered steps. States refer to each other, so they would otherwise linger."""
+        while self._states:
+            self._states.popitem()[1].clear()
+        self._stay_apart.cache_clear()
+
+    def _advance(self, openings: tuple[Opening, ...], char: str) -> _State:
+        """One step of the recurrence."""
+        self._steps_made += 1
+        if self._steps_made % self._remembered_steps == 0:
+            self.forget()
+        # A piece that cannot merge with what follows is forgotten, which keeps the states few.
+        grown = [
+            (since + char, before if since or before[-1:] + char in self._inner_pairs else "", lead)
+            for since, before, lead in openings
+        ]
+        for piece, before, lead in grown:
+            if piece in self._ids and self._stay_apart(before, piece):
+                step = lead + 1
+                break
+        else:
+            piece, step = "", len(char.encode())
+        kept = [(own, before, n - step) for own, before, n in grown if own in self._unfinished]
+        return self._state((*kept, ("", piece if char in self._joining else "", 0)), step)
+
+    def _state(self, openings: tuple[Opening, ...], step: int) -> _State:
+        if (state := self._states.get((openings, step))) is None:
+            state = self._states[openings, step] = _State(openings, step, self._advance)
+        return state
+
+    def _encodes_as_given(self, *pieces: str) -> bool:
+        ids = self._encoder.encode(self._barrier + "".join(pieces))
+        return ids[self._barrier_tokens :] == [self._ids[piece] for piece in pieces if piece]
 
 
 def model_in_tokenizer_dir(name: str = "piece_bpe_32k.model") -> str:
@@ -125,6 +140,7 @@ def prefix_table(text: Column | str, model_path: str) -> Column:
         counter = PrefixCounter(model)
         for texts in batches:
             yield pa.array((counter.table(own.as_py()) for own in texts), pa.binary())
+        counter.forget()
 
     return tables(F.make_valid_utf8(or_empty(text)))
 
