@@ -77,8 +77,29 @@ def lookup_join(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread, how, key_source)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: str,
+    how: str = "inner",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup_join`` for a lookup that is known to be too large to broadcast."""
+    count, salt = free_names(rows, "salts", "salt")
     salt_counts = _salt_counts(rows if key_source is None else key_source, keys)
-    return _salted_join(rows, lookup, salt_counts, list(keys), spread, how)
+    salt_counts = F.broadcast(salt_counts.toDF(*keys, count))
+    salts = F.coalesce(count, F.lit(1))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(salt_counts, list(keys), "left").withColumn(salt, value).drop(count)
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread), salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
@@ -107,25 +128,5 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(largest.select(*keys, salts.alias("salts")))
 
 
-def _salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    salt_counts: DataFrame,
-    keys: list[str],
-    spread: str,
-    how: str,
-) -> DataFrame:
-    count, salt = free_names(rows, "salts", "salt")
-    salt_counts = F.broadcast(salt_counts.toDF(*keys, count))
-    salts = F.coalesce(count, F.lit(1))
-
-    def with_salt(side: DataFrame, value: Column) -> DataFrame:
-        return side.join(salt_counts, keys, "left").withColumn(salt, value).drop(count)
-
-    salted = with_salt(rows, F.pmod(F.xxhash64(spread), salts))
-    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, salt], how).drop(salt)
-
-
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.names import free_names
-from viewtally.operators.skew import fits_broadcast, lookup_join
+from viewtally.operators.skew import fits_broadcast, salted_join
 from viewtally.sources.scratch import materialize
 
 # The Bloom filter never has more 64-bit words than this, which bounds its broadcast.
@@ -50,5 +50,5 @@ def sparse_join(
     if spread is None:
         joined = likely.join(lookup.hint("merge"), key, how)
     else:
-        joined = lookup_join(likely, lookup, [key], spread, how)
+        joined = salted_join(materialize(likely), lookup, [key], spread, how)
     return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
