@@ -64,6 +64,11 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(or_empty(text), F.lit(_WORD)).cast("bigint")
 
 
+def document_identity() -> Column:
+    """A hash that tells documents apart even if their ids are null or equal."""
+    return F.xxhash64("doc_id", "text")
+
+
 def source_sizes(docs: DataFrame, tokens: Column) -> dict[Source, int]:
     """The tokens of each ``source``, in code point order. Null is a source, and comes last."""
     totals = docs.groupBy("source").agg(or_zero(F.sum(tokens))).limit(MAX_SOURCES + 1).collect()
@@ -153,18 +158,20 @@ def plan_mix(
     return MixPlan(sources, shards, block_tokens, max_epochs, seed)
 
 
-def select_blocks(docs: DataFrame, tokens: Column, plan: MixPlan) -> DataFrame:
+def select_blocks(
+    docs: DataFrame, tokens: Column, plan: MixPlan, identity: Column | None = None
+) -> DataFrame:
     """Add ``source_size``, ``target``, ``pieces`` and ``taken`` to the documents of a plan.
 
     A piece is one use of a document: its ``first`` token from 0, the number of ``tokens``, whether
     that is the ``whole`` document, and the ``shard`` in whose quota it begins. ``taken`` adds the
     pieces up. A document without tokens, or of a source outside the plan, has none. Repeated
-    rows and rows with a null id are documents like any other. Only ``doc_id``, ``source`` and
-    ``tokens`` are read, and a rerun gives the same rows.
+    rows and rows with a null id are documents like any other. The shuffle follows ``identity``, by
+    default ``document_identity``, so a rerun gives the same rows however they are partitioned.
     """
     size, offset, source, own = free_names(docs, "size", "offset", "source", "plan")
     docs = docs.withColumn(size, or_zero(tokens).cast("bigint"))
-    order = F.xxhash64(F.lit(plan.seed), "doc_id", size)
+    order = F.xxhash64(F.lit(plan.seed), document_identity() if identity is None else identity)
     docs = with_offsets(docs, offset, F.col("source"), order, F.col(size))
     plans = F.broadcast(_plan_table(docs, plan).toDF(source, own))
     docs = docs.join(plans, F.col("source").eqNullSafe(F.col(source)), "left")
@@ -196,8 +203,8 @@ def mix_documents(docs: DataFrame, plan: MixPlan, shard_column: str | None = Non
     and ``n_chars``, if present, follows. ``shard_column`` names a column for the piece's shard.
     """
     row, piece = free_names(docs, "row", "piece")
-    packed = docs.select("doc_id", "source", F.struct("*").alias(row))
-    used = select_blocks(packed, word_count(F.col(row)["text"]), plan)
+    packed = docs.select("source", document_identity().alias("identity"), F.struct("*").alias(row))
+    used = select_blocks(packed, word_count(F.col(row)["text"]), plan, F.col("identity"))
     used = used.select(f"{row}.*", F.explode("pieces").alias(piece))
     first, count = F.col(piece)["first"].cast("int"), F.col(piece)["tokens"].cast("int")
     words = F.regexp_extract_all("text", F.lit(_WORD + _SPACES), 0)

@@ -9,6 +9,7 @@ from viewtally.llm.language.identification import fit_language_model, identify_l
 from viewtally.llm.mixing import (
     MixPlan,
     cycling_weights,
+    document_identity,
     plan_mix,
     select_blocks,
     source_sizes,
@@ -61,8 +62,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell how many words of each document a weighted mix of the sources takes."""
     docs = _documents(spark, tables_dir)
-    docs = materialize(docs.select("doc_id", "source", word_count().alias("size")))
-    selected = select_blocks(docs, F.col("size"), standard_mix(docs, F.col("size")))
+    summary = (word_count().alias("size"), document_identity().alias("identity"))
+    docs = materialize(docs.select("doc_id", "source", *summary))
+    size = F.col("size")
+    selected = select_blocks(docs, size, standard_mix(docs, size), F.col("identity"))
     return selected.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
