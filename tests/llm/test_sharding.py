@@ -36,8 +36,12 @@ def test_an_oversized_group_leaves_the_other_shards_level(spark):
     assert shard_sizes(spark, [1] * 40 + [500] + [1] * 40, 5) == [20, 20, 500, 20, 20]
 
 
+def test_spare_capacity_is_not_all_left_to_the_last_shard(spark):
+    assert sorted(shard_sizes(spark, [1] * 61, 6)) == [10] * 5 + [11]
+
+
 def test_ties_and_few_groups_leave_no_shard_needlessly_empty(spark):
-    assert shard_sizes(spark, [5] * 5, 4) == [10, 5, 5, 5]
+    assert sorted(shard_sizes(spark, [5] * 5, 4)) == [5, 5, 5, 10]
     assert shard_sizes(spark, [5, 9], 4) == [5, 9]
     assert shard_sizes(spark, [5, 9], 1) == [14]
 

@@ -1,8 +1,8 @@
 """Shards of nearly equal size that never split a group: a minimax contiguous partition.
 
 The groups are lined up by their hash. A binary search finds the smallest capacity at which
-filling shard after shard greedily uses up the line, and the line is cut where that greedy pass
-cuts it.
+filling shard after shard greedily uses up the line, and the line is cut at that capacity. Where
+it leaves a cut some play, the cut is placed to level the shards, or the last would get the dregs.
 
 The line itself stays in Spark. The search needs only the groups that its cuts fall on, so it
 first assumes that it can cut anywhere outside the groups it knows, looks up the groups around
@@ -11,6 +11,8 @@ cuts lie on true borders, the capacity is exactly the smallest.
 """
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +34,33 @@ class Group(NamedTuple):
     key: int
 
 
+class _Line:
+    """The line as far as it is known: it can be cut anywhere but inside the given groups."""
+
+    def __init__(self, groups: Iterable[Group], total: int):
+        self.groups, self.total = sorted(groups), total
+        self._starts = [group.start for group in self.groups]
+
+    def borders_around(self, position: int) -> tuple[int, int]:
+        """The nearest places to cut at or before, and at or after, a position."""
+        group = self.groups[bisect_right(self._starts, position) - 1]
+        return group[:2] if group.start < position < group.end else (position, position)
+
+    def reach(self, start: int, capacity: int) -> int:
+        """The furthest end of a shard, which holds at least one group."""
+        before, after = self.borders_around(min(start + capacity, self.total))
+        return before if before > start else after
+
+    def greedy_ends(self, capacity: int, shards: int) -> list[int]:
+        """Where the first 0, 1, ... shards end if each takes all that it can."""
+        return list(accumulate([capacity] * shards, self.reach, initial=0))
+
+    def backwards(self) -> "_Line":
+        """The same line, seen from its end."""
+        total = self.total
+        return _Line((Group(total - g.end, total - g.start, g.key) for g in self.groups), total)
+
+
 def stored_size() -> Column:
     """The bytes of a document: its text in UTF-8, none if null, and its id."""
     return F.octet_length(or_empty("text")).cast("bigint") + _ID_BYTES
@@ -93,7 +122,7 @@ def minimax_borders(sizes: DataFrame, shards: int, groups_per_cut: int = 256) ->
         reach = groups_per_cut * total // line.count()
         known = {*last, *_first_groups(line, F.desc("size"), shards)}
         while True:
-            cuts = _cuts_at_least_capacity(sorted(known), total, shards)
+            cuts = _cuts_at_least_capacity(_Line(known, total), shards)
             # Leave at least one group for each shard still to come.
             cuts = [min(cut, spare.start) for cut, spare in zip(cuts, last[-2::-1])]
             key_at = {group.start: group.key for group in known}
@@ -105,23 +134,22 @@ def minimax_borders(sizes: DataFrame, shards: int, groups_per_cut: int = 256) ->
             known.update(_first_groups(near, F.asc("distance"), groups_per_cut * len(unsure)))
 
 
-def _cuts_at_least_capacity(known: list[Group], total: int, shards: int) -> list[int]:
-    """Where each shard ends, if the line can be cut anywhere but inside the known groups."""
-    starts = [group.start for group in known]
+def _cuts_at_least_capacity(line: _Line, shards: int) -> list[int]:
+    """Where each shard but the last ends."""
 
-    def greedy_ends(capacity: int) -> list[int]:
-        ends, position = [], 0
-        for _ in range(shards):
-            end = min(position + capacity, total)
-            group = known[bisect_right(starts, end) - 1]
-            if group.start < end < group.end:
-                end = group.start if group.start > position else group.end
-            ends.append(position := end)
-        return ends
+    def suffices(capacity: int) -> bool:
+        return line.greedy_ends(capacity, shards)[-1] == line.total
 
-    capacities = range(1, total + 1)
-    least = bisect_left(capacities, True, key=lambda capacity: greedy_ends(capacity)[-1] == total)
-    return greedy_ends(capacities[least])
+    capacity = bisect_left(range(line.total + 1), True, lo=1, key=suffices)
+    room_in_last = line.backwards().greedy_ends(capacity, shards)
+    cuts, start = [], 0
+    for later in reversed(range(1, shards)):
+        level = start + (line.total - start) // (later + 1)
+        nearest = min(line.borders_around(level), key=lambda border: abs(border - level))
+        earliest = max(line.total - room_in_last[later], line.reach(start, 1))
+        start = min(max(nearest, earliest), line.reach(start, capacity))
+        cuts.append(start)
+    return cuts
 
 
 def _distance_to(cuts: list[int]) -> Column:
