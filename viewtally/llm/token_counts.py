@@ -9,56 +9,47 @@ pieces that end at a position, exactly one may follow the last piece of the pref
 
 A step needs only the few earlier places at which a piece may still be under way. Those are kept
 as a state, and steps already worked out are remembered, so most characters cost one lookup.
+Between two characters that no piece joins the state starts afresh, so many stretches run at once.
 
 A text's table stores ``count[end] - count[end - 1]`` as one signed byte per code point.
 Truncation and budget questions are then answered from the table, without the tokenizer.
 """
 
 import os
-from collections.abc import Callable, Iterator
-from functools import cache
-from itertools import accumulate
-from operator import attrgetter, getitem
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from viewtally.llm.support.automaton import LazyAutomaton
 from viewtally.llm.support.expressions import or_empty
 
 _SPACE_MARK = "▁"
 _PRIVATE_USE = range(0xF0000, 0xFFFFE)
-_REMEMBERED_STEPS = 1 << 19
+_CODE_POINTS = 0x110000
+_REMEMBERED = 250_000
+_STRETCH_CHARS = 250
+_BYTES_AT_ONCE = 4 << 20
 
 # A place at which the last piece of a longer prefix may begin: the text since then, the last
 # piece of the prefix before it, and that prefix's count minus the current one.
 Opening = tuple[str, str, int]
 
 
-class _State(dict):
-    """A prefix's openings and last step; it maps the next character to the next state."""
-
-    __slots__ = ("openings", "step_byte", "_advance")
-
-    def __init__(self, openings: tuple[Opening, ...], step: int, advance: Callable):
-        self.openings, self._advance = openings, advance
-        (self.step_byte,) = step.to_bytes(1, "big", signed=True)
-
-    def __missing__(self, char: str) -> "_State":
-        self[char] = following = self._advance(self.openings, char)
-        return following
-
-
 class PrefixCounter:
     """Makes prefix tables for a SentencePiece BPE model with byte fallback.
 
     The model must leave its input as it is, apart from the leading space; others are refused.
     """
 
-    def __init__(self, model: bytes, remembered_steps: int = _REMEMBERED_STEPS):
+    def __init__(self, model: bytes, remembered: int = _REMEMBERED):
         self._encoder = encoder = SentencePieceProcessor(model_proto=model)
         unchanged = encoder.normalize(" ﬁA  ").replace(_SPACE_MARK, " ") == "  ﬁA  "
         if not (unchanged and encoder.is_byte(encoder.piece_to_id("<0x00>"))):
@@ -70,34 +61,38 @@ class PrefixCounter:
         }
         self._unfinished = {piece[:n] for piece in self._ids for n in range(1, len(piece))}
         self._inner_pairs = {part[-2:] for part in (*self._ids, *self._unfinished) if len(part) > 1}
-        self._joining = {pair[0] for pair in self._inner_pairs}
+        joinable = sorted(set("".join(self._inner_pairs)))
+        self._symbols = np.zeros(_CODE_POINTS, np.uint16)
+        self._symbols[list(map(ord, joinable))] = range(1, len(joinable) + 1)
+        self._joins = np.zeros((len(joinable) + 1,) * 2, bool)
+        for first, second in self._inner_pairs:
+            self._joins[self._symbols[ord(first)], self._symbols[ord(second)]] = True
         # A character outside the vocabulary keeps the model's leading space away from a pair.
         self._barrier = next(chr(code) for code in _PRIVATE_USE if chr(code) not in self._ids)
         self._barrier_tokens = len(encoder.encode(self._barrier))
-        self._stay_apart = cache(self._encodes_as_given)
-        self._states, self._steps_made, self._remembered_steps = {}, 0, remembered_steps
-
-    def table(self, text: str) -> bytes:
-        """By how much each code point changes the token count, as signed bytes."""
-        if not text:
-            return b""
-        start = self._state((("", "", 0),), 0)
-        states = accumulate(" " + text.replace(_SPACE_MARK, " "), getitem, initial=start)
-        steps = bytes(map(attrgetter("step_byte"), states))
+        self._stay_apart = lru_cache(remembered)(self._encodes_as_given)
+        self._recurrence = LazyAutomaton((("", "", 0),), self._advance, remembered)
+
+    def tables(self, texts: Sequence[str]) -> list[bytes]:
+        """For each text, by how much each code point changes the token count, as signed bytes."""
+        joined = "".join(f" {text}" for text in texts).replace(_SPACE_MARK, " ")
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.int32)
+        bounds = np.cumsum([0, *(1 + len(text) for text in texts)])
+        steps = self._recurrence.run(codes, np.union1d(bounds[:-1], self._fresh_starts(codes)))
         # The leading space counts with the first character.
-        return bytes([sum(steps[:3]) % 256]) + steps[3:]
-
-    def forget(self) -> None:
-        """Free the remembered steps. States refer to each other, so they would otherwise linger."""
-        while self._states:
-            self._states.popitem()[1].clear()
-        self._stay_apart.cache_clear()
-
-    def _advance(self, openings: tuple[Opening, ...], char: str) -> _State:
-        """One step of the recurrence."""
-        self._steps_made += 1
-        if self._steps_made % self._remembered_steps == 0:
-            self.forget()
+        spaces = bounds[:-1][np.diff(bounds) > 1]
+        steps[spaces + 1] += steps[spaces]
+        return [steps[start + 1 : end].tobytes() for start, end in pairwise(bounds)]
+
+    def _fresh_starts(self, codes: np.ndarray) -> np.ndarray:
+        """About evenly spaced places that no piece reaches across."""
+        symbols = self._symbols.take(codes)
+        borders = 1 + np.flatnonzero(~self._joins[symbols[:-1], symbols[1:]])
+        chosen = np.searchsorted(borders, np.arange(_STRETCH_CHARS, len(codes), _STRETCH_CHARS))
+        return borders[chosen[chosen < len(borders)]]
+
+    def _advance(self, openings: tuple[Opening, ...], char: str) -> tuple[tuple[Opening, ...], int]:
+        """One step of the recurrence: the new openings, and the change of the count."""
         # A piece that cannot merge with what follows is forgotten, which keeps the states few.
         grown = [
             (since + char, before if since or before[-1:] + char in self._inner_pairs else "", lead)
@@ -110,12 +105,7 @@ class PrefixCounter:
         else:
             piece, step = "", len(char.encode())
         kept = [(own, before, n - step) for own, before, n in grown if own in self._unfinished]
-        return self._state((*kept, ("", piece if char in self._joining else "", 0)), step)
-
-    def _state(self, openings: tuple[Opening, ...], step: int) -> _State:
-        if (state := self._states.get((openings, step))) is None:
-            state = self._states[openings, step] = _State(openings, step, self._advance)
-        return state
+        return (*kept, ("", piece if self._symbols[ord(char)] else "", 0)), step
 
     def _encodes_as_given(self, *pieces: str) -> bool:
         ids = self._encoder.encode(self._barrier + "".join(pieces))
@@ -131,16 +121,23 @@ def prefix_table(text: Column | str, model_path: str) -> Column:
     """The prefix table of a whole text of any length; empty for a null or empty text.
 
     No begin, end or other special token is counted, and the strings of such tokens are ordinary
-    text. The model file is read where the job is submitted and travels with the job.
+    text. The model file is read where the job is submitted and is broadcast.
     """
-    model = Path(model_path).read_bytes()
+    context = SparkSession.active().sparkContext
+    shared = context.broadcast({"model": Path(model_path).read_bytes()})
+
+    def counter() -> PrefixCounter:
+        # A worker keeps a broadcast between tasks, and with it all that its counter remembers.
+        if "counter" not in shared.value:
+            shared.value["counter"] = PrefixCounter(shared.value["model"])
+        return shared.value["counter"]
 
     @F.arrow_udf("binary")
-    def tables(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(model)
-        for texts in batches:
-            yield pa.array((counter.table(own.as_py()) for own in texts), pa.binary())
-        counter.forget()
+    def tables(texts: pa.Array) -> pa.Array:
+        loads = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
+        cuts = [*np.unique(loads, return_index=True)[1], len(texts)]
+        parts = (texts[start:end].to_pylist() for start, end in pairwise(cuts))
+        return pa.array(chain.from_iterable(map(counter().tables, parts)), pa.binary())
 
     return tables(F.make_valid_utf8(or_empty(text)))
 
@@ -174,11 +171,10 @@ def fit_to_budget(table: Column, budget: int) -> Column:
         longest = np.flatnonzero(counts <= budget)[-1]
         return counts[-1], longest, counts[longest]
 
-    # Being of the same form as ``prefix_table``, this runs in one Python call with it if nested.
+    # Applied directly to ``prefix_table``, this runs in the same Python call.
     @F.arrow_udf(", ".join(f"{name} BIGINT" for name in fields))
-    def answers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for tables in batches:
-            yield pa.array((answer(_counts(own)) for own in tables), kind)
+    def answers(tables: pa.Array) -> pa.Array:
+        return pa.array((answer(_counts(own)) for own in tables), kind)
 
     return answers(table)
 
