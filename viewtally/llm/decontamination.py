@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.names import free_names
-from viewtally.llm.support.expressions import bind, plain_words, shingles
+from viewtally.llm.support.expressions import bind, indexes, plain_words, shingles
+from viewtally.operators.records import select_once
 from viewtally.operators.skew import lookup_join
 from viewtally.operators.sparse import sparse_join
 from viewtally.sources.scratch import materialize
@@ -50,7 +51,8 @@ def find_benchmark_items(
     """
     if shingle_words < 1 or not 0 < containment <= 1:
         raise ValueError("need shingles of at least one word, and a containment in (0, 1]")
-    items = materialize(_signed_items(benchmark, Fraction(str(containment)), shingle_words))
+    share = Fraction(containment).limit_denominator()
+    items = materialize(_signed_items(benchmark, share, shingle_words))
     partitions = _partitions(items)
     if not partitions:
         return docs.withColumn("benchmark_items", F.array().cast(_MATCHES))
@@ -116,25 +118,28 @@ def _candidates(docs: DataFrame, items: DataFrame, partitions: list[Partition])
     """Per ``row`` that has any, the items whose signatures it shares enough of."""
     length = F.size("words")
 
-    def signature(width: int) -> Column:
+    def search(width: int) -> Column:
         in_reach = (
             F.when(length >= partition.least_shingles, F.lit(partition.highest_hash))
             for partition in partitions
             if partition.width == width
         )
-        hashes = shingles(F.col("words"), width, F.xxhash64)
-        return bind(
-            F.array_max(F.array(*in_reach)),
-            lambda highest: F.filter(hashes, lambda value: value <= highest),
-        )
-
-    signatures = map(signature, sorted({partition.width for partition in partitions}))
-    probes = docs.withColumn("words", plain_words("text")).select(
-        "row", F.explode(F.array_distinct(F.concat(*signatures))).alias("hash")
+        highest = F.array_max(F.array(*in_reach)).cast("bigint")
+        return F.struct(F.lit(width).alias("width"), highest.alias("highest"))
+
+    # Shingles become rows, not arrays, because only then are they hashed in generated code.
+    searches = F.array(*map(search, sorted({partition.width for partition in partitions})))
+    hashed = F.xxhash64(F.slice("words", F.col("start"), F.col("width"))).alias("hash")
+    probes = (
+        docs.select("row", plain_words("text").alias("words"))
+        .select("*", F.inline(searches))
+        .withColumn("start", F.explode(indexes(length - F.col("width") + 1)))
+        .select("row", "highest", hashed)
     )
+    probes = select_once(probes, "*").where(F.col("hash") <= F.col("highest")).drop("highest")
     index = items.select(F.explode("signature").alias("hash"), "item", "hits_needed")
     hits = sparse_join(probes, index, "hash", spread="row")
-    pairs = hits.groupBy("row", "item", "hits_needed").count()
+    pairs = hits.distinct().groupBy("row", "item", "hits_needed").count()
     pairs = materialize(pairs.where(F.col("count") >= F.col("hits_needed")).select("row", "item"))
     details = items.select("item", F.struct("item_id", "text", "shingles_needed").alias("details"))
     described = lookup_join(pairs, details, ["item"], "row")
