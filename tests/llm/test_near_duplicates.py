@@ -59,11 +59,11 @@ def test_a_large_group_of_similar_members_takes_linear_work(spark):
     compared = spark.sparkContext.accumulator(0)
 
     def comparison(rows):
-        def screen(ones, others):
+        def similar(ones, others):
             compared.add(len(ones))
             return ones >= 0
 
-        return screen, lambda one, other: True
+        return similar
 
     members = spark.range(5000).selectExpr("0 AS group", "id AS node", "1 AS weight")
     roots = connect_within_groups(members, members.select("node"), comparison, 100)
@@ -74,7 +74,7 @@ def test_a_large_group_of_similar_members_takes_linear_work(spark):
 def test_rare_links_in_a_large_group_are_all_found(spark):
     def comparison(rows):
         tags = rows["tag"].to_numpy()
-        return lambda ones, others: abs(tags[ones] - tags[others]) <= 1, lambda one, other: True
+        return lambda ones, others: abs(tags[ones] - tags[others]) <= 1
 
     tags = random.Random(2).sample(range(900), 300)
     payloads = spark.createDataFrame(pa.table({"node": range(300), "tag": tags}))

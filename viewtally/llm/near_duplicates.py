@@ -11,8 +11,8 @@ within the radius shares a bucket. Links are then confirmed on the full shingle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
-from itertools import combinations
+from functools import partial
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.names import free_names
 from viewtally.llm.support.expressions import long_array, or_empty
-from viewtally.llm.support.tiles import Confirm, Screen, connect_within_groups
+from viewtally.llm.support.tiles import PairTest, connect_within_groups
 from viewtally.operators.skew import lookup_join
 from viewtally.operators.sparse import split_by_keys
 from viewtally.sources.scratch import materialize
 
 _MAX_CHUNK_SYMBOLS = 6
 _SHINGLES_AT_ONCE = 2048
+# What a row weighs in a block besides its shingles, so that short texts cannot crowd one.
+_SHINGLES_PER_ROW = 144
 _ID_DIGITS = 20
 _SMALLEST_ID = -(2**63)
 
@@ -38,7 +40,7 @@ class SignatureIndex:
     """The shape of the signatures and of the work on them.
 
     The defaults give 144 symbols and a radius of 47. Two sets with a similarity of exactly 0.8
-    lie beyond that radius once in about 8,000 times, and at 0.85 once in 40 million.
+    lie beyond that radius once in about 9,000 times, and at 0.85 once in 35 million.
     """
 
     chunks: int = 24
@@ -119,10 +121,6 @@ def signature_clusters(signatures: DataFrame, index: SignatureIndex) -> DataFram
     ``signatures`` is a stored table with a unique 64-bit ``node`` and its binary ``signature``.
     A root, the smallest node of its cluster, has no row of its own.
     """
-
-    def comparison(rows: pa.Table) -> tuple[Screen, Confirm]:
-        return _within_radius(rows, index), lambda one, other: True
-
     # Ranges of key and node spread even the largest bucket over many tasks.
     entries = _index_entries(signatures, index).repartitionByRange("key", "node")
     shared = entries.sortWithinPartitions("key").mapInArrow(
@@ -130,6 +128,7 @@ def signature_clusters(signatures: DataFrame, index: SignatureIndex) -> DataFram
     )
     members = materialize(shared.distinct()).withColumn("weight", F.lit(1))
     payloads = signatures.select("node", "signature")
+    comparison = partial(_within_radius, index=index)
     return connect_within_groups(
         members, payloads, comparison, index.block_signatures, overlapping=True
     )
@@ -150,10 +149,9 @@ def _verdicts(docs: DataFrame, width: int, similarity: float, index: SignatureIn
     )
     clusters = signature_clusters(sets, index)
     clusters = clusters.union(clusters.select("root", "root").distinct())
-    suspects = materialize(
-        clusters.join(sets, "node").select("root", "row", "n_shingles", "signature")
-    )
-    roots = _confirmed_roots(suspects, texts, width, Fraction(str(similarity)), index)
+    suspects = materialize(clusters.join(sets, "node").select("root", "row", "n_shingles"))
+    threshold = Fraction(similarity).limit_denominator()
+    roots = _confirmed_roots(suspects, texts, width, threshold, index)
     keepers = (
         sets.join(roots.toDF("row", "root"), "row", "left")
         .where(F.col("root").isNotNull() | (F.col("copies") > 1))
@@ -168,26 +166,12 @@ def _confirmed_roots(
     suspects: DataFrame, texts: DataFrame, width: int, similarity: Fraction, index: SignatureIndex
 ) -> DataFrame:
     """Break each cluster of signatures into the components that the shingles themselves give."""
-    part, whole = similarity.as_integer_ratio()
-
-    def comparison(rows: pa.Table) -> tuple[Screen, Confirm]:
-        @cache
-        def shingles(row: int) -> set[tuple[bytes, ...]]:
-            words = _words(rows["text"][row].as_py())
-            return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
-
-        def similar(one: int, other: int) -> bool:
-            first, second = shingles(one), shingles(other)
-            shared = len(first & second)
-            return whole * shared >= part * (len(first) + len(second) - shared)
-
-        return _within_radius(rows, index), similar
-
     likely, _ = split_by_keys(texts, suspects, "row")
-    payloads = likely.dropDuplicates(["row"]).join(suspects, "row")
-    payloads = materialize(payloads.select(F.col("row").alias("node"), "signature", "text"))
-    weight = F.col("n_shingles") + index.symbols
+    payloads = likely.dropDuplicates(["row"]).join(suspects, "row", "left_semi")
+    payloads = materialize(payloads.withColumnRenamed("row", "node"))
+    weight = F.col("n_shingles") + _SHINGLES_PER_ROW
     members = suspects.select("root", "row", weight).toDF("group", "node", "weight")
+    comparison = partial(_sets_are_similar, width=width, similarity=similarity)
     return connect_within_groups(members, payloads, comparison, index.block_shingles)
 
 
@@ -280,12 +264,46 @@ def _shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"group": groups, "node": nodes[np.repeat(wanted, sizes)]})
 
 
-def _within_radius(rows: pa.Table, index: SignatureIndex) -> Screen:
+def _within_radius(rows: pa.Table, index: SignatureIndex) -> PairTest:
     symbols = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8)
     symbols = symbols.reshape(-1, index.symbols)
     return lambda ones, others: (symbols[ones] != symbols[others]).sum(axis=1) <= index.radius
 
 
+def _sets_are_similar(rows: pa.Table, width: int, similarity: Fraction) -> PairTest:
+    """The exact Jaccard test, on a bit for each shingle that several rows of a tile have."""
+    _, starts = np.unique(rows["tile"].to_numpy(), return_index=True)
+    tiles = list(pairwise([*starts, len(rows)]))
+    sizes, packed = zip(*(_shared_bits(rows["text"][start:end], width) for start, end in tiles))
+    sizes = np.concatenate(sizes)
+    bits = np.zeros((len(rows), max(own.shape[1] for own in packed)), np.uint64)
+    for (start, end), own in zip(tiles, packed):
+        bits[start:end, : own.shape[1]] = own
+
+    def similar(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        shared = np.bitwise_count(bits[ones] & bits[others]).sum(axis=1, dtype=np.int64)
+        either = sizes[ones] + sizes[others] - shared
+        return similarity.denominator * shared >= similarity.numerator * either
+
+    return similar
+
+
+def _shared_bits(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of distinct shingles, and a bit set of those that another one has too."""
+    numbers, sets = {}, []
+    for text in texts:
+        words = _words(text.as_py())
+        shingles = zip(*(words[shift:] for shift in range(min(width, len(words)))))
+        sets.append(np.fromiter({numbers.setdefault(own, len(numbers)) for own in shingles}, int))
+    sizes, found = np.array(list(map(len, sets))), np.concatenate(sets)
+    is_shared = np.bincount(found) > 1
+    owners = np.repeat(np.arange(len(sets)), sizes)[is_shared[found]]
+    places = np.cumsum(is_shared, dtype=np.uint64)[found[is_shared[found]]]
+    bits = np.zeros((len(sets), is_shared.sum() // 64 + 1), np.uint64)
+    np.add.at(bits, (owners, places // 64), np.uint64(1) << places % 64)
+    return sizes, bits
+
+
 def _row_key() -> Column:
     """A text that tells rows apart by id and text, and sorts like the id, with null last."""
     shifted_id = (F.col("doc_id").cast("decimal(20,0)") - _SMALLEST_ID).cast("string")

@@ -19,11 +19,11 @@ from viewtally.sources.scratch import materialize
 # Of overlapping groups, one in so many goes ahead of the others.
 _GROUPS_PER_SCOUT = 12
 
-Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
-Confirm = Callable[[int, int], bool]
+# Tells for two arrays of row numbers which of the pairs are similar.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# Given rows with their payloads: a quick test for arrays of row numbers, and a final one for a pair.
-Comparison = Callable[[pa.Table], tuple[Screen, Confirm]]
+# Prepares that test for rows that are sorted by ``tile`` and carry their payloads.
+Comparison = Callable[[pa.Table], PairTest]
 
 
 def connect_within_groups(
@@ -108,7 +108,7 @@ def _links_in_tiles(seats: DataFrame, comparison: Comparison, capacity: int) ->
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches, capacity):
-            high, low = _spanning_forest(rows, *comparison(rows))
+            high, low = _spanning_forest(rows, comparison(rows))
             yield from pa.table(
                 {"high": rows["label"].take(high), "low": rows["label"].take(low)}
             ).to_batches()
@@ -132,9 +132,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[p
         yield pa.Table.from_batches(unfinished)
 
 
-def _spanning_forest(
-    rows: pa.Table, screen: Screen, confirm: Confirm
-) -> tuple[np.ndarray, np.ndarray]:
+def _spanning_forest(rows: pa.Table, similar: PairTest) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of row numbers that tie each label to the smallest label that it is connected to.
 
     Every row meets the row ``gap`` places on, for all tiles at once and for growing gaps.
@@ -158,10 +156,9 @@ def _spanning_forest(
             break
         apart = active[parents[labels[active]] != parents[labels[active + gap]]]
         apart = apart[sides[apart] != sides[apart + gap]]
-        for row in apart[screen(apart, apart + gap)].tolist():
+        for row in apart[similar(apart, apart + gap)].tolist():
             one, other = root_of(labels[row]), root_of(labels[row + gap])
-            if one != other and confirm(row, row + gap):
-                parents[max(one, other)] = min(one, other)
+            parents[max(one, other)] = min(one, other)
         while not np.array_equal(parents, grandparents := parents[parents]):
             parents = grandparents
     linked = np.flatnonzero(parents != np.arange(len(parents)))
