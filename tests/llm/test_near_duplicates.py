@@ -1,6 +1,7 @@
 """Near-duplicate groups."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from viewtally.llm.near_duplicates import (
     signature_clusters,
 )
 from viewtally.llm.queries import near_duplicate_groups
+from viewtally.llm.support.crowds import private_counts, thin_crowds
 from viewtally.llm.support.tiles import connect_within_groups
 
 
@@ -85,6 +87,41 @@ def test_rare_links_in_a_large_group_are_all_found(spark):
     assert rows_of(connect_within_groups(members, payloads, comparison, 20)) == expected
 
 
+def test_thinning_keeps_every_linked_member_and_seats_copies_with_their_original(spark):
+    rng, core = random.Random(3), range(100)
+
+    def variant(lost, added):
+        return {*rng.sample(core, 100 - lost), *(rng.getrandbits(60) for _ in range(added))}
+
+    groups = {
+        "template": [variant(0, 15) for _ in range(50)],
+        "star": [variant(8, 8) for _ in range(49)] + [variant(0, 0)],
+        "mixed": [variant(rng.randrange(25), rng.randrange(25)) for _ in range(200)],
+    }
+    rows = [(group, own) for group, sets in enumerate(groups.values()) for own in sets]
+    elements = [{"node": n, "element": one} for n, (_, own) in enumerate(rows) for one in own]
+    crowds = [
+        {"group": group, "node": n, "weight": 1, "blocks": 3, "size": len(own)}
+        for n, (group, own) in enumerate(rows)
+    ]
+    elements, crowds = (spark.createDataFrame(pa.Table.from_pylist(x)) for x in (elements, crowds))
+    crowds = crowds.join(private_counts(elements), "node", "left").fillna(0)
+    thinned = {row[:2] for row in rows_of(thin_crowds(crowds, Fraction(4, 5)))}
+    for (a, (group, one)), (b, (other_group, other)) in combinations(enumerate(rows), 2):
+        if group == other_group and 5 * len(one & other) >= 4 * len(one | other):
+            assert {(group, a), (group, b)} <= thinned
+    assert min(node for _, node in thinned) == 50
+    mixed = {n: (len(own & {*core}), len(own)) for n, own in enumerate(groups["mixed"], 100)}
+    assert {node for group, node in thinned if group == 2} == {
+        n
+        for n, (shared, size) in mixed.items()
+        for other_shared, other_size in mixed.values()
+        if 9 * min(shared, other_shared) >= 4 * (size + other_size)
+    }
+    with_original = {group for group, node in thinned if node == 99} - {1}
+    assert {node for group, node in thinned if group in with_original} == set(range(50, 100))
+
+
 def test_the_threshold_is_exact_and_odd_texts_are_defined(spark, corpus):
     words, book = prose("words", 101).split(), prose("book", 150_000)
     texts = [

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.names import free_names
+from viewtally.llm.support.crowds import private_counts, thin_crowds
 from viewtally.llm.support.expressions import long_array, or_empty
-from viewtally.llm.support.tiles import PairTest, connect_within_groups
+from viewtally.llm.support.tiles import PairTest, Thinning, connect_within_groups
 from viewtally.operators.skew import lookup_join
 from viewtally.operators.sparse import split_by_keys
 from viewtally.sources.scratch import materialize
@@ -115,7 +116,9 @@ def drop_near_duplicates(
     return others.unionByName(kept).drop(row)
 
 
-def signature_clusters(signatures: DataFrame, index: SignatureIndex) -> DataFrame:
+def signature_clusters(
+    signatures: DataFrame, index: SignatureIndex, thin: Thinning | None = None
+) -> DataFrame:
     """The Hamming join: ``node`` and ``root`` of all that chains of close signatures connect.
 
     ``signatures`` is a stored table with a unique 64-bit ``node`` and its binary ``signature``.
@@ -130,7 +133,7 @@ def signature_clusters(signatures: DataFrame, index: SignatureIndex) -> DataFram
     payloads = signatures.select("node", "signature")
     comparison = partial(_within_radius, index=index)
     return connect_within_groups(
-        members, payloads, comparison, index.block_signatures, overlapping=True
+        members, payloads, comparison, index.block_signatures, overlapping=True, thin=thin
     )
 
 
@@ -147,11 +150,26 @@ def _verdicts(docs: DataFrame, width: int, similarity: float, index: SignatureIn
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    clusters = signature_clusters(sets, index)
+    threshold = Fraction(similarity).limit_denominator()
+
+    def thin(crowds: DataFrame, node: str) -> DataFrame:
+        chosen = sets.join(crowds.select(F.col("node").alias(node)).distinct(), node)
+        profiles = _profiles(materialize(chosen.select("node", "row", "n_shingles")), texts, width)
+        profiles = profiles.select(node, "n_shingles", "private").toDF("node", "size", "private")
+        return thin_crowds(crowds.join(profiles, "node"), threshold)
+
+    clusters = signature_clusters(sets, index, partial(thin, node="node"))
     clusters = clusters.union(clusters.select("root", "root").distinct())
     suspects = materialize(clusters.join(sets, "node").select("root", "row", "n_shingles"))
-    threshold = Fraction(similarity).limit_denominator()
-    roots = _confirmed_roots(suspects, texts, width, threshold, index)
+    # Each cluster of signatures breaks into the components that the shingles themselves give.
+    weight = F.col("n_shingles") + _SHINGLES_PER_ROW
+    roots = connect_within_groups(
+        suspects.select("root", "row", weight).toDF("group", "node", "weight"),
+        materialize(_texts_of(suspects, texts).select(F.col("row").alias("node"), "text")),
+        partial(_sets_are_similar, width=width, similarity=threshold),
+        index.block_shingles,
+        thin=partial(thin, node="row"),
+    )
     keepers = (
         sets.join(roots.toDF("row", "root"), "row", "left")
         .where(F.col("root").isNotNull() | (F.col("copies") > 1))
@@ -162,17 +180,23 @@ def _verdicts(docs: DataFrame, width: int, similarity: float, index: SignatureIn
     )
 
 
-def _confirmed_roots(
-    suspects: DataFrame, texts: DataFrame, width: int, similarity: Fraction, index: SignatureIndex
-) -> DataFrame:
-    """Break each cluster of signatures into the components that the shingles themselves give."""
-    likely, _ = split_by_keys(texts, suspects, "row")
-    payloads = likely.dropDuplicates(["row"]).join(suspects, "row", "left_semi")
-    payloads = materialize(payloads.withColumnRenamed("row", "node"))
-    weight = F.col("n_shingles") + _SHINGLES_PER_ROW
-    members = suspects.select("root", "row", weight).toDF("group", "node", "weight")
-    comparison = partial(_sets_are_similar, width=width, similarity=similarity)
-    return connect_within_groups(members, payloads, comparison, index.block_shingles)
+def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """A stored table with the ``text`` of each of its ``row`` keys; other texts stay in place."""
+    likely, _ = split_by_keys(texts, chosen, "row")
+    return likely.dropDuplicates(["row"]).join(chosen, "row")
+
+
+def _profiles(chosen: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add how many shingles of each chosen set are ``private``: found in no other chosen set."""
+
+    @F.arrow_udf("array<bigint>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        found = (_shingle_hashes(_words(text.as_py()), width).view(np.int64) for text in texts)
+        return pa.array(found, pa.list_(pa.int64()))
+
+    elements = _texts_of(chosen, texts).select("node", hashes("text").alias("elements"))
+    counts = private_counts(elements.select("node", F.explode_outer("elements").alias("element")))
+    return chosen.join(counts, "node", "left").fillna({"private": 0})
 
 
 def _signed(texts: DataFrame, width: int, index: SignatureIndex) -> DataFrame:

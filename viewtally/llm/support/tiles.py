@@ -5,7 +5,7 @@ what it found. Two members that are known to be connected are never compared.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from viewtally.sources.scratch import materialize
 
 # Of overlapping groups, one in so many goes ahead of the others.
 _GROUPS_PER_SCOUT = 12
+# Up to this many blocks, letting them all meet is cheaper than thinning them.
+_BLOCKS_WITHOUT_THINNING = 6
 
 # Tells for two arrays of row numbers which of the pairs are similar.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -25,6 +27,9 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Prepares that test for rows that are sorted by ``tile`` and carry their payloads.
 Comparison = Callable[[pa.Table], PairTest]
 
+# Replaces the members of heavy groups, given with their ``blocks``, by ones with the same links.
+Thinning = Callable[[DataFrame], DataFrame]
+
 
 def connect_within_groups(
     members: DataFrame,
@@ -32,6 +37,7 @@ def connect_within_groups(
     comparison: Comparison,
     capacity: int,
     overlapping: bool = False,
+    thin: Thinning | None = None,
 ) -> DataFrame:
     """The components of the graph that links members of one group if ``comparison`` agrees.
 
@@ -44,6 +50,7 @@ def connect_within_groups(
 
     Where groups are ``overlapping``, the same nodes meet in many of them, and each would report
     the same links. A few groups then go first, and the others start from what those have joined.
+    If any group is very heavy, the heavy ones are first passed through ``thin``.
     """
 
     def blocks_for(weight: Column) -> Column:
@@ -70,11 +77,17 @@ def connect_within_groups(
 
     heavy = members.groupBy("group").agg(blocks_for(F.sum("weight")).alias("blocks"))
     heavy = materialize(heavy.where(F.col("blocks") > 1))
-    if heavy.isEmpty():
+    most_blocks = heavy.agg(F.max("blocks")).first()[0]
+    if most_blocks is None:
         return component_roots(first_links(members, []))
 
     members = lookup_join(members, heavy, ["group"], "node", "left")
     is_heavy = F.col("blocks").isNotNull()
+    if thin and most_blocks > _BLOCKS_WITHOUT_THINNING:
+        light = members.where(~is_heavy).drop("blocks")
+        members = materialize(light.unionByName(thin(materialize(members.where(is_heavy)))))
+        return connect_within_groups(members, payloads, comparison, capacity, overlapping)
+
     two_deals = F.array(block_among("blocks"), -1 - block_among("blocks", deal=1))
     dealt = members.withColumn("block", F.explode_outer(F.when(is_heavy, two_deals)))
     roots = component_roots(first_links(dealt, [F.col("block")]))
@@ -135,31 +148,43 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[p
 def _spanning_forest(rows: pa.Table, similar: PairTest) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of row numbers that tie each label to the smallest label that it is connected to.
 
-    Every row meets the row ``gap`` places on, for all tiles at once and for growing gaps.
+    A tile's rows form a ring, and each meets the row ``gap`` places on, for all tiles at once and
+    for growing gaps. The work follows the strays: the rows outside their tile's main component.
     """
-    tiles, sides = rows["tile"].to_numpy(), rows["side"].to_numpy()
-    room = np.searchsorted(tiles, tiles, side="right") - np.arange(len(tiles))
+    _, starts, sizes = np.unique(rows["tile"].to_numpy(), return_index=True, return_counts=True)
+    ring_start, ring_size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
     _, row_of_label, labels = np.unique(
         rows["label"].to_numpy(), return_index=True, return_inverse=True
     )
-    parents = np.arange(len(row_of_label))
+    sides, parents = rows["side"].to_numpy(), np.arange(len(row_of_label))
+
+    def moved(places: np.ndarray, steps: int) -> np.ndarray:
+        return ring_start[places] + (places - ring_start[places] + steps) % ring_size[places]
 
     def root_of(label: int) -> int:
         while parents[label] != label:
             label = parents[label]
         return label
 
-    active = np.arange(len(tiles))
-    for gap in count(1):
-        active = active[room[active] > gap]
-        if not len(active):
+    for gap in range(1, sizes.max() // 2 + 1):
+        if gap.bit_count() == 1:
+            roots = parents[labels]
+            standing = np.bincount(roots)[roots] * len(parents) + roots
+            in_main = standing == np.repeat(np.maximum.reduceat(standing, starts), sizes)
+            strays = np.flatnonzero(~in_main)
+        strays = strays[ring_size[strays] >= 2 * gap]
+        if not len(strays):
             break
-        apart = active[parents[labels[active]] != parents[labels[active + gap]]]
-        apart = apart[sides[apart] != sides[apart + gap]]
-        for row in apart[similar(apart, apart + gap)].tolist():
-            one, other = root_of(labels[row]), root_of(labels[row + gap])
-            parents[max(one, other)] = min(one, other)
-        while not np.array_equal(parents, grandparents := parents[parents]):
-            parents = grandparents
+        behind = moved(strays, -gap)
+        ones = np.concatenate([strays, behind[in_main[behind]]])
+        others = moved(ones, gap)
+        apart = (parents[labels[ones]] != parents[labels[others]]) & (sides[ones] != sides[others])
+        ones, others = ones[apart], others[apart]
+        if (alike := similar(ones, others)).any():
+            for pair in zip(labels[ones[alike]].tolist(), labels[others[alike]].tolist()):
+                low, high = sorted(map(root_of, pair))
+                parents[high] = low
+            while not np.array_equal(parents, grandparents := parents[parents]):
+                parents = grandparents
     linked = np.flatnonzero(parents != np.arange(len(parents)))
     return row_of_label[linked], row_of_label[parents[linked]]
