@@ -16,7 +16,7 @@ Truncation and budget questions are then answered from the table, without the to
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -36,7 +36,7 @@ _PRIVATE_USE = range(0xF0000, 0xFFFFE)
 _CODE_POINTS = 0x110000
 _REMEMBERED = 250_000
 _STRETCH_CHARS = 250
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 # A place at which the last piece of a longer prefix may begin: the text since then, the last
 # piece of the prefix before it, and that prefix's count minus the current one.
