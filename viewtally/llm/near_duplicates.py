@@ -122,7 +122,8 @@ def signature_clusters(
     """The Hamming join: ``node`` and ``root`` of all that chains of close signatures connect.
 
     ``signatures`` is a stored table with a unique 64-bit ``node`` and its binary ``signature``.
-    A root, the smallest node of its cluster, has no row of its own.
+    A root, the smallest node of its cluster, has no row of its own. ``thin`` may take nodes out
+    of very large buckets that it knows to have no link there.
     """
     # Ranges of key and node spread even the largest bucket over many tasks.
     entries = _index_entries(signatures, index).repartitionByRange("key", "node")
@@ -150,7 +151,21 @@ def _verdicts(docs: DataFrame, width: int, similarity: float, index: SignatureIn
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    threshold = Fraction(similarity).limit_denominator()
+    roots = _linked_sets(sets, texts, width, Fraction(similarity).limit_denominator(), index)
+    keepers = (
+        sets.join(roots.toDF("row", "root"), "row", "left")
+        .where(F.col("root").isNotNull() | (F.col("copies") > 1))
+        .select("digest", F.coalesce("root", "row").alias("keeper"))
+    )
+    return lookup_join(signed, keepers, ["digest"], "row", "left").select(
+        "row", "n_shingles", F.coalesce("keeper", "row").alias("keeper")
+    )
+
+
+def _linked_sets(
+    sets: DataFrame, texts: DataFrame, width: int, threshold: Fraction, index: SignatureIndex
+) -> DataFrame:
+    """The ``row`` key of each set that a chain of links ties to a smaller one, and the smallest."""
 
     def thin(crowds: DataFrame, node: str) -> DataFrame:
         chosen = sets.join(crowds.select(F.col("node").alias(node)).distinct(), node)
@@ -163,21 +178,13 @@ def _verdicts(docs: DataFrame, width: int, similarity: float, index: SignatureIn
     suspects = materialize(clusters.join(sets, "node").select("root", "row", "n_shingles"))
     # Each cluster of signatures breaks into the components that the shingles themselves give.
     weight = F.col("n_shingles") + _SHINGLES_PER_ROW
-    roots = connect_within_groups(
+    return connect_within_groups(
         suspects.select("root", "row", weight).toDF("group", "node", "weight"),
         materialize(_texts_of(suspects, texts).select(F.col("row").alias("node"), "text")),
         partial(_sets_are_similar, width=width, similarity=threshold),
         index.block_shingles,
         thin=partial(thin, node="row"),
     )
-    keepers = (
-        sets.join(roots.toDF("row", "root"), "row", "left")
-        .where(F.col("root").isNotNull() | (F.col("copies") > 1))
-        .select("digest", F.coalesce("root", "row").alias("keeper"))
-    )
-    return lookup_join(signed, keepers, ["digest"], "row", "left").select(
-        "row", "n_shingles", F.coalesce("keeper", "row").alias("keeper")
-    )
 
 
 def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def connect_within_groups(
     def links(rows: DataFrame, tile: list[Column], label: Column, side: Column) -> DataFrame:
         tile_id = F.xxhash64("group", *tile).alias("tile")
         seats = rows.select("node", "weight", tile_id, label.alias("label"), side.alias("side"))
-        return _links_in_tiles(seats.join(payloads, "node").drop("node"), comparison, capacity)
+        return _links_in_tiles(seats.join(payloads, "node"), comparison, capacity)
 
     node, own_side = F.col("node"), F.xxhash64("node")
 
@@ -127,7 +127,8 @@ def _links_in_tiles(seats: DataFrame, comparison: Comparison, capacity: int) ->
             ).to_batches()
 
     kind = seats.schema["label"].dataType.simpleString()
-    tiles = seats.repartition("tile").sortWithinPartitions("tile")
+    # With its rows in a fixed order, a task that is lost and run again gives the same forest.
+    tiles = seats.repartition("tile").sortWithinPartitions("tile", "node").drop("node")
     return tiles.mapInArrow(link, f"high {kind}, low {kind}")
 
 
