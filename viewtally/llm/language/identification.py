@@ -45,10 +45,11 @@ def fit_language_model(
     excerpt of up to 512 bytes from a seeded place. Texts without a letter teach nothing.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sample = balanced_sample(docs.select("doc_id", "text", "lang"), "lang", draw, max_documents)
     start = F.pmod(draw, F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1)))
     excerpt = F.substring(_bytes_of("text"), start.cast("int") + 1, _EXCERPT_BYTES)
-    rows = sorted(sample.where(_has_letter()).select("lang", excerpt).collect())
+    docs = docs.select("lang", draw.alias("draw"), F.when(_has_letter(), excerpt).alias("excerpt"))
+    sample = balanced_sample(docs, "lang", F.col("draw"), max_documents)
+    rows = sorted(sample.select("lang", "excerpt").dropna().collect())
     if not rows:
         return LanguageModel((), None)
     languages = tuple(sorted({lang for lang, _ in rows}))
