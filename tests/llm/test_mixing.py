@@ -4,61 +4,94 @@ import random
 from collections import Counter
 from fractions import Fraction
 
-import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashing_columns_survive, frame, prose, with_clashing_columns
 from tests.llm.plain_models import spaced_words
 from tests.support.tables import rows_of
 from viewtally.llm.mixing import (
-    capped_targets,
+    listed_weights,
     mix_documents,
     plan_mix,
-    sainte_lague,
     select_blocks,
     source_sizes,
     word_count,
 )
 from viewtally.llm.queries import source_mix, standard_mix
+from viewtally.llm.support.apportionment import capped_share, sainte_lague
 
 DOCS = [(n, prose(n, 5 + n % 40), "en", "aabc"[n % 4] if n % 25 else None) for n in range(300)]
 
 
-def test_seats_go_to_the_highest_quotients():
-    rng = random.Random(1)
-    for _ in range(300):
-        votes = [rng.choice((0, 1, 3, 3, 9, 15, rng.randint(1, 99))) for _ in range(5)]
-        caps, seats, won = [rng.randint(0, 12) for _ in votes], rng.randint(0, 40), [0] * 5
-        for _ in range(seats):
-            if rivals := [n for n in range(5) if votes[n] and won[n] < caps[n]]:
-                won[max(rivals, key=lambda n: Fraction(votes[n], 2 * won[n] + 1))] += 1
-        assert sainte_lague(np.array(votes, float), np.array(caps), seats).tolist() == won
+def numbered_table(spark, **columns):
+    table = pa.table(columns)
+    return spark.createDataFrame(table.append_column("place", pa.array(range(1, len(table) + 1))))
 
 
-def test_billions_of_seats_are_shared_exactly():
-    won = sainte_lague(np.array([1.0, 2.0, 3.0]), np.full(3, 10**12), 6 * 10**10 + 1)
-    assert won.tolist() == [10**10, 2 * 10**10, 3 * 10**10 + 1]
+def seats_by_house(spark, votes, caps, houses):
+    won = sainte_lague(numbered_table(spark, votes=votes, cap=caps), houses)
+    return [list(house) for house in zip(*(seats for _, seats in rows_of(won)))]
 
 
-def test_an_excess_is_reshared_until_no_target_is_above_its_cap():
-    assert capped_targets([300, 45, 6], [1, 2, 3], 120) == [69, 45, 6]
-    assert capped_targets([10, 10, 10], [1, 0, 1], 100) == [10, 0, 10]
+@pytest.mark.parametrize("seed", range(8))
+def test_seats_go_to_the_highest_quotients(spark, seed):
+    rng = random.Random(seed)
+    votes = [rng.choice((0, 1, 3, 3, 9, 15, rng.randint(1, 99))) for _ in range(2 + 4 * seed)]
+    caps, won, expected = [rng.randint(0, 12) for _ in votes], [0] * len(votes), []
+    for _ in range(sum(caps) + 3):
+        expected.append(list(won))
+        if rivals := [n for n, cap in enumerate(caps) if votes[n] and won[n] < cap]:
+            won[max(rivals, key=lambda n: Fraction(votes[n], 2 * won[n] + 1))] += 1
+    assert seats_by_house(spark, votes, caps, range(len(expected))) == expected
 
 
-def test_every_shard_gets_integer_quotas_near_the_weights():
-    sizes = dict.fromkeys("abc", 4000)
-    plan = plan_mix(sizes, {"a": 5, "b": 3, "c": 2}, shards=12, block_tokens=100)
-    assert [set(own.quotas) for own in plan.sources.values()] == [{5}, {3}, {2}]
+def test_billions_of_seats_are_shared_exactly(spark):
+    won = seats_by_house(spark, [1.0, 2.0, 3.0], [10**12] * 3, [6 * 10**10 + 1])
+    assert won == [[10**10, 2 * 10**10, 3 * 10**10 + 1]]
+
+
+def test_an_excess_is_reshared_until_no_target_is_above_its_cap(spark):
+    def targets(caps, weights, total):
+        rows = numbered_table(spark, cap=caps, weight=weights)
+        share = capped_share(rows, F.col("weight"), F.col("cap"), total)
+        return [target for _, target in rows_of(rows.select("place", share))]
+
+    assert targets([300, 45, 6], [1, 2, 3], 120) == [69, 45, 6]
+    assert targets([10, 10, 10], [1, 0, 1], 100) == [10, 0, 10]
+    assert targets([10, 10, 10, 10], [0.1, None, -1, 0.3], 8) == pytest.approx([2, 0, 0, 6])
+
+
+def test_every_shard_gets_integer_quotas_near_the_weights(spark):
+    sizes = numbered_table(spark, source=list("abc"), size=[4000] * 3)
+    plan = plan_mix(sizes, listed_weights({"a": 5, "b": 3, "c": 2}), shards=12, block_tokens=100)
+    assert [set(own["quotas"]) for own in sorted(plan.sources.collect())] == [{5}, {3}, {2}]
+
+
+def test_one_dominant_source_and_very_many_tied_ones_are_apportioned(spark):
+    small = 150_000
+    names, weights = list(map(str, range(small + 1))), [small // 2] + [1] * small
+    sizes = numbered_table(spark, source=names, size=[10**6] * len(names), weight=weights)
+    plan = plan_mix(sizes, F.col("weight"), total_tokens=3 * small // 2, shards=2)
+    kinds = plan.sources.groupBy("quotas").agg(F.count("*"), F.min(F.col("source").cast("int")))
+    assert rows_of(kinds) == [
+        ([0, 1], small // 2, small // 2 + 1),
+        ([1, 0], small // 2, 1),
+        ([small // 4] * 2, 1, 0),
+    ]
 
 
 @pytest.mark.usefixtures("either_size")
 def test_sources_give_exactly_their_blocks_and_repeat_evenly(spark):
     docs = frame(spark, DOCS)
     sizes = source_sizes(docs, word_count())
-    plan = plan_mix(sizes, {"a": 1, "b": 3, "c": 2, None: 4}, shards=4, block_tokens=16)
+    weight = listed_weights({"a": 1, "b": 3, "c": 2, None: 4})
+    plan = plan_mix(sizes, weight, shards=4, block_tokens=16)
     selected = select_blocks(docs, word_count(), plan).collect()
-    assert list(sizes) == ["a", "b", "c", None]
-    for source, own in plan.sources.items():
+    assert rows_of(sizes.select("place", "source")) == list(enumerate(["a", "b", "c", None], 1))
+    sources = {own.source: own for own in plan.sources.collect()}
+    for source, own in sources.items():
         rows = [row for row in selected if row["source"] == source]
         uses = [row["taken"] / len(spaced_words(row["text"])) for row in rows]
         taken = sum(row["taken"] for row in rows)
@@ -66,16 +99,18 @@ def test_sources_give_exactly_their_blocks_and_repeat_evenly(spark):
         assert abs(taken - own.target) <= 16
         assert max(uses) <= min(min(uses) + 1, 3)
         assert sum(not use.is_integer() for use in uses) <= 2
+        assert max(len(row["pieces"]) for row in rows) <= 3
         by_shard = Counter()
         for piece in (piece for row in rows for piece in row["pieces"]):
             by_shard[piece["shard"]] += piece["tokens"]
         assert all(abs(by_shard[n] - 16 * quota) < 45 + 16 for n, quota in enumerate(own.quotas))
-    assert plan.sources[None].target == 3 * sizes[None]
+    assert sources[None].target == 3 * sources[None].size
 
 
 def test_only_the_seed_changes_the_selection(spark, configure):
     def taken(docs, seed):
-        plan = plan_mix(source_sizes(docs, word_count()), {"a": 1, "b": 3}, seed=seed)
+        weight = listed_weights({"a": 1, "b": 3})
+        plan = plan_mix(source_sizes(docs, word_count()), weight, seed=seed)
         return rows_of(select_blocks(docs, word_count(), plan).select("doc_id", "taken"))
 
     first = taken(frame(spark, DOCS), 0)

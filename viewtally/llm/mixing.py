@@ -3,56 +3,44 @@
 The mix is a number of blocks, each of the same number of tokens. Block after block goes to the
 source with the highest quotient ``target / (2 * blocks it has + 1)``, and the shards are filled
 in turn. That gives every shard an integer quota per source, and keeps every run of leading
-shards as close to the targets as whole blocks allow.
+shards as close to the targets as whole blocks allow. The plan is itself a table, so every web
+domain may be a source of its own.
 
 The seed selects the blocks. It shuffles each source's documents into a ring, which is cut into
 blocks, and it picks the block at which the source begins to fill its quotas. Taking neighbouring
 blocks keeps all but two documents of a source whole, and repeats none before all have been used.
 """
 
-import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.names import free_names
 from viewtally.functions.values import or_zero
-from viewtally.llm.support.expressions import count_up_to, or_empty
+from viewtally.llm.support.apportionment import EXACT_FRACTION, capped_share, sainte_lague
+from viewtally.llm.support.expressions import constant_map, count_up_to, or_empty
 from viewtally.llm.support.offsets import with_offsets
-
-# A plan holds one quota per source and shard, and is broadcast; a larger one is refused.
-MAX_QUOTAS = 4_000_000
-MAX_SOURCES = 100_000
+from viewtally.operators.scans import running_count, scan_groups
+from viewtally.operators.skew import lookup_join
+from viewtally.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACES = r"[\x20\x09-\x0D]*"
 _LARGEST_BLOCK = 2048
 _BLOCKS_IN_SMALLEST_TARGET = 256
 
-Source = str | None
-
-
-@dataclass(frozen=True)
-class SourcePlan:
-    """What a mix takes of one source. Sizes and targets are in tokens, quotas in blocks."""
-
-    size: int
-    target: float
-    first_block: int
-    quotas: tuple[int, ...]
-
 
 @dataclass(frozen=True)
 class MixPlan:
     """The apportionment of a mix's blocks to sources and shards."""
 
-    sources: dict[Source, SourcePlan]
+    sources: DataFrame
+    """Per ``source``: ``size`` and ``target`` in tokens, the ``quotas`` of the shards in blocks,
+    their running totals ``shard_ends`` in tokens, and the ``tokens`` taken from ``first_token`` on.
+    """
+
     shards: int
     block_tokens: int
     max_epochs: int
@@ -69,93 +57,74 @@ def document_identity() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def source_sizes(docs: DataFrame, tokens: Column) -> dict[Source, int]:
-    """The tokens of each ``source``, in code point order. Null is a source, and comes last."""
-    totals = docs.groupBy("source").agg(or_zero(F.sum(tokens))).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mix can weigh at most {MAX_SOURCES} sources")
-    return dict(sorted(totals, key=lambda total: (total[0] is None, total[0])))
-
-
-def cycling_weights(sources: Mapping[Source, int], pattern: Sequence[float]) -> dict[Source, float]:
-    """Weigh the sources, in their order, by a repeating pattern."""
-    return dict(zip(sources, cycle(pattern)))
+def source_sizes(docs: DataFrame, tokens: Column) -> DataFrame:
+    """A stored table of each ``source`` with its ``size`` in tokens and its ``place``, from 1.
 
+    Places follow code point order. Null is a source, and comes last.
+    """
+    sizes = docs.groupBy("source").agg(or_zero(F.sum(tokens)).alias("size"))
+    return materialize(scan_groups(sizes, [], [F.asc_nulls_last("source")], place=running_count()))
 
-def capped_targets(caps: Sequence[int], weights: Sequence[float], total: int) -> list[float]:
-    """Share ``total`` by weight; what exceeds a cap is shared again among the others."""
-    targets = [0.0] * len(caps)
-    open_weights = {n: Fraction(weight) for n, weight in enumerate(weights) if weight > 0}
-    left, weight_left = Fraction(total), sum(open_weights.values())
-    for n in sorted(open_weights, key=lambda n: caps[n] / open_weights[n]):
-        share = min(caps[n], left * open_weights[n] / weight_left)
-        targets[n], left, weight_left = float(share), left - share, weight_left - open_weights[n]
-    return targets
 
+def cycling_weights(pattern: Sequence[float]) -> Column:
+    """Weigh the rows of ``source_sizes``, in their order, by a repeating pattern."""
+    return F.lit(list(pattern))[((F.col("place") - 1) % len(pattern)).cast("int")]
 
-def sainte_lague(votes: np.ndarray, caps: np.ndarray, seats: int) -> np.ndarray:
-    """Give ``seats`` to the highest quotients ``votes / (2k + 1)``, within each party's cap.
 
-    Ties go to the earlier party. The lowest winning quotient is found by bisection, so billions
-    of seats cost no more than ten.
-    """
-    caps = np.where(votes > 0, caps, 0)
-    if seats >= caps.sum():
-        return caps
-
-    def won(scale: float) -> np.ndarray:
-        return np.minimum(np.floor(votes * scale + 0.5), caps).astype(np.int64)
-
-    low, high = 0.0, float((caps[votes > 0] / votes[votes > 0]).max())
-    while low < (middle := (low + high) / 2) < high:
-        low, high = (middle, high) if won(middle).sum() <= seats else (low, middle)
-    # The last seats are given one by one with exact quotients, so that rounding breaks no tie.
-    given = won(low * (1 - 1e-12))
-    rivals = np.flatnonzero(won(high * (1 + 1e-12)) > given).tolist()
-    bids = sorted(
-        (-Fraction(votes[n]) / (2 * seat + 1), n)
-        for n, last in zip(rivals, won(high * (1 + 1e-12))[rivals].tolist())
-        for seat in range(given[n], last)
-    )
-    np.add.at(given, [n for _, n in bids[: seats - given.sum()]], 1)
-    return given
+def listed_weights(weights: Mapping[str | None, float]) -> Column:
+    """Weigh the rows of ``source_sizes`` by name. For very many names, join a table instead."""
+    named = constant_map({name: weight for name, weight in weights.items() if name is not None})
+    by_name = named.cast("map<string,double>")[F.col("source")]
+    return F.when(F.col("source").isNull(), weights.get(None)).otherwise(by_name)
 
 
 def plan_mix(
-    sizes: Mapping[Source, int],
-    weights: Mapping[Source, float],
+    sizes: DataFrame,
+    weight: Column,
     total_tokens: int | None = None,
     max_epochs: int = 3,
     shards: int = 24,
     block_tokens: int | None = None,
     seed: int = 0,
 ) -> MixPlan:
-    """Apportion a mix of ``total_tokens``, by default as many as all sources have.
+    """Apportion a mix of ``total_tokens`` to ``source_sizes``, by default as many as they have.
 
     No source is read more than ``max_epochs`` times, and one without a weight is left out. By
     default a block has 2048 tokens, or fewer if the smallest target would get under 256 blocks.
     """
-    if shards < 1 or len(sizes) * shards > MAX_QUOTAS:
-        raise ValueError(f"need at least one shard, and at most {MAX_QUOTAS} quotas")
-    caps = [max_epochs * size for size in sizes.values()]
-    total = sum(sizes.values()) if total_tokens is None else total_tokens
-    targets = capped_targets(caps, [weights.get(source, 0) for source in sizes], total)
+    if shards < 1 or max_epochs < 1:
+        raise ValueError("shards and max_epochs must be at least 1")
+    size, target, seats = F.col("size"), F.col("target"), F.col("seats")
+    cap = max_epochs * size
+    if total_tokens is None:
+        total_tokens = sizes.agg(or_zero(F.sum(size))).first()[0]
+    sources = sizes.withColumn("target", capped_share(sizes, weight, cap, total_tokens))
+    summary = (or_zero(F.min(target)), or_zero(F.sum(target.cast(EXACT_FRACTION))))
+    smallest, total = sources.where(target > 0).agg(*summary).first()
     if block_tokens is None:
-        smallest = min((target for target in targets if target), default=0)
         block_tokens = max(1, min(int(smallest) // _BLOCKS_IN_SMALLEST_TARGET, _LARGEST_BLOCK))
-    blocks = round(sum(targets) / block_tokens)
-    votes, block_caps = np.array(targets), -(-np.array(caps, np.int64) // block_tokens)
-    so_far = [sainte_lague(votes, block_caps, blocks * n // shards) for n in range(shards + 1)]
-    quotas = np.diff(so_far, axis=0).T.tolist()
 
-    def first_block(source: Source) -> int:
-        return random.Random(f"{seed} {source!r}").randrange(max(1, sizes[source] // block_tokens))
-
-    sources = {
-        source: SourcePlan(sizes[source], target, first_block(source), tuple(own))
-        for source, target, own in zip(sizes, targets, quotas)
-    }
-    return MixPlan(sources, shards, block_tokens, max_epochs, seed)
+    def whole_blocks(tokens: Column) -> Column:
+        return F.call_function("div", tokens, F.lit(block_tokens))
+
+    blocks = round(total / block_tokens)
+    houses = [blocks * filled // shards for filled in range(1, shards + 1)]
+    parties = sources.select("place", target, whole_blocks(cap + (block_tokens - 1)))
+    apportioned = sainte_lague(parties.toDF("place", "votes", "cap"), houses)
+    tokens = F.least(seats[shards - 1] * block_tokens, cap)
+    # A later start would reach into one more lap of the ring, and use a document once too often.
+    last_start = whole_blocks(F.least(cap - tokens, F.greatest(size - 1, F.lit(0))))
+    first_block = F.pmod(F.xxhash64(F.lit(seed), "source"), last_start + 1)
+    sources = sources.join(apportioned, "place").select(
+        "source",
+        size,
+        target,
+        F.transform(seats, lambda won, n: won - or_zero(F.get(seats, n - 1))).alias("quotas"),
+        F.transform(seats, lambda won: won * block_tokens).alias("shard_ends"),
+        tokens.alias("tokens"),
+        (first_block * block_tokens).alias("first_token"),
+    )
+    return MixPlan(materialize(sources), shards, block_tokens, max_epochs, seed)
 
 
 def select_blocks(
@@ -170,11 +139,14 @@ def select_blocks(
     default ``document_identity``, so a rerun gives the same rows however they are partitioned.
     """
     size, offset, source, own = free_names(docs, "size", "offset", "source", "plan")
-    docs = docs.withColumn(size, or_zero(tokens).cast("bigint"))
+    # Inside a struct, a null source finds its partner like any other.
+    key = F.struct("source")
+    docs = docs.withColumns({size: or_zero(tokens).cast("bigint"), source: key})
     order = F.xxhash64(F.lit(plan.seed), document_identity() if identity is None else identity)
-    docs = with_offsets(docs, offset, F.col("source"), order, F.col(size))
-    plans = F.broadcast(_plan_table(docs, plan).toDF(source, own))
-    docs = docs.join(plans, F.col("source").eqNullSafe(F.col(source)), "left")
+    placed = with_offsets(docs, offset, F.col("source"), order, F.col(size))
+    details = F.struct("size", "target", "shard_ends", "tokens", "first_token")
+    plans = plan.sources.select(key.alias(source), details.alias(own))
+    docs = lookup_join(placed, plans, [source], offset, "left", key_source=docs)
     of_source = F.col(own)
 
     def piece(lap: Column) -> Column:
@@ -188,8 +160,7 @@ def select_blocks(
             count_up_to(of_source["shard_ends"], begin + first, plan.shards).alias("shard"),
         )
 
-    # The ring is entered partway, so the last epoch ends in one more lap.
-    laps = F.sequence(F.lit(0), F.lit(plan.max_epochs))
+    laps = F.sequence(F.lit(0), F.lit(plan.max_epochs - 1))
     pieces = F.filter(F.transform(laps, piece), lambda part: part["tokens"] > 0)
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda sum_, part: sum_ + part["tokens"])
     results = {"source_size": of_source["size"], "target": of_source["target"], "pieces": pieces}
@@ -215,21 +186,3 @@ def mix_documents(docs: DataFrame, plan: MixPlan, shard_column: str | None = Non
     if shard_column:
         results[shard_column] = F.col(piece)["shard"]
     return used.withColumns(results).drop(piece)
-
-
-def _plan_table(docs: DataFrame, plan: MixPlan) -> DataFrame:
-    def in_tokens(own: SourcePlan) -> dict:
-        ends = [blocks * plan.block_tokens for blocks in accumulate(own.quotas)]
-        return {
-            "size": own.size,
-            "target": own.target,
-            "first_token": own.first_block * plan.block_tokens,
-            "tokens": min(ends[-1], plan.max_epochs * own.size),
-            "shard_ends": ends,
-        }
-
-    fields = dict.fromkeys(["size", "first_token", "tokens"], pa.int64())
-    kind = pa.struct(fields | {"target": pa.float64(), "shard_ends": pa.list_(pa.int64())})
-    plans = pa.array(map(in_tokens, plan.sources.values()), kind)
-    table = pa.table({"source": pa.array(list(plan.sources), pa.string()), "plan": plans})
-    return docs.sparkSession.createDataFrame(table)

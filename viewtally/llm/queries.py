@@ -31,8 +31,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 def standard_mix(docs: DataFrame, tokens: Column) -> MixPlan:
     """A mix as large as the corpus, whose sources weigh 1, 2, 3, 1, ... in code point order."""
-    sizes = source_sizes(docs, tokens)
-    return plan_mix(sizes, cycling_weights(sizes, SOURCE_WEIGHTS))
+    return plan_mix(source_sizes(docs, tokens), cycling_weights(SOURCE_WEIGHTS))
 
 
 def trained_toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
