@@ -129,6 +129,28 @@ def test_a_purge_takes_fragments_along_and_survives_a_stop(spark, tables, output
     log = spark.read.parquet(f"{output_dir}/{purge.LOG_FOLDER}")
     assert rows_of(log) == [("gone", 1, 2, 3), ("gone", 2, 1, 1)]
     assert purge.purge_store(spark, str(store), f"{output_dir}/second_log").isEmpty()
+    assert not list(Path(f"{store}.staged").iterdir())
+
+
+def test_a_store_that_is_half_replaced_is_finished_and_keeps_its_log(
+    spark, tables, output_dir, monkeypatch
+):
+    rows = numbered(1, line(video_id="gone", video_removed="True"), "its tail", line())
+    store, write_table = Path(tables(export_lines=rows), "store"), purge.write_table
+    write_table(read_table(spark, str(store.parent), "export_lines"), str(store))
+
+    def stop_while_replacing(lines, path, **options):
+        if path != str(store):
+            return write_table(lines, path, **options)
+        write_table(lines.limit(0), path, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(purge, "write_table", stop_while_replacing)
+        purge.purge_store(spark, str(store), output_dir)
+    assert rows_of(purge.purge_store(spark, str(store), output_dir)) == [("gone", 1, 1, 2)]
+    assert rows_of(spark.read.parquet(str(store))) == rows[2:]
+    assert not purge.finish_stopped_purge(spark, str(store))
 
 
 def test_the_warehouse_holds_each_listing_once_and_checks_its_keys(spark, tables, output_dir):

@@ -1,5 +1,8 @@
 """Erasing the records of removed videos from a stored export."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +12,17 @@ from viewtally.functions.values import boolean
 from viewtally.operators.skew import lookup_join
 from viewtally.operators.sparse import split_by_keys
 from viewtally.plans.exports.rejoin import line_key, record_starts
+from viewtally.sources.filesystem import create_empty_file, exists, find, locate, qualified
 from viewtally.sources.scratch import materialize, new_output, scratch_scope
 from viewtally.sources.tables import LINE_ORDER, SCHEMAS, read_table, write_table
 
 STORE_FOLDER = "purged_lines"
 LOG_FOLDER = "erased_records"
 
+_LOG_SCHEMA = "video_id STRING, file_id BIGINT, line_no BIGINT, line_count BIGINT"
+_STAGED = "_STAGED"
+_APPLIED = "_APPLIED"
+
 
 def lines_to_erase(lines: DataFrame) -> DataFrame:
     """The keys of every line of a removed video's records, with ``starts`` and ``video_id``.
@@ -36,36 +44,66 @@ def lines_to_erase(lines: DataFrame) -> DataFrame:
 
 
 def purge_store(spark: SparkSession, store_dir: str, log_dir: str) -> DataFrame:
-    """Rewrite a table of export lines without the removed videos; return the log of what went.
+    """Rewrite a table of export lines without the removed videos; return the log of all purges.
 
-    The log has the place, ``video_id`` and ``line_count`` of each erased record, but no text. The
-    kept lines are complete in working space before the store is touched, and are not shuffled.
+    The log has the place, ``video_id`` and ``line_count`` of each erased record once, but no
+    text. It is written first. Then the kept lines are staged, unshuffled, under
+    ``<store_dir>.staged``, and only then is the store replaced. So after a stop at any point,
+    calling this again finishes the purge and loses no other line.
     """
-    lines = spark.read.schema(SCHEMAS["export_lines"]).parquet(store_dir)
+    finish_stopped_purge(spark, store_dir)
+    lines = _stored_lines(spark, store_dir)
     with scratch_scope(spark):
         erased = materialize(lines_to_erase(lines).select("*", line_key()))
         records = erased.groupBy("video_id", "file_id", F.col("starts").alias("line_no"))
-        log = write_table(records.agg(F.count("*").alias("line_count")), log_dir, mode="overwrite")
-        if not erased.isEmpty():
-            likely, others = split_by_keys(lines.select("*", line_key()), erased, "line")
-            kept = others.unionByName(likely.join(erased, "line", "left_anti")).drop("line")
-            write_table(materialize(kept), store_dir, mode="overwrite")
+        records = records.agg(F.count("*").alias("line_count"))
+        if exists(spark, log_dir):
+            records = records.subtract(spark.read.schema(_LOG_SCHEMA).parquet(log_dir))
+        log = write_table(records, log_dir, mode="append")
+        if erased.isEmpty():
+            return log
+        likely, others = split_by_keys(lines.select("*", line_key()), erased, "line")
+        kept = others.unionByName(likely.join(erased, "line", "left_anti")).drop("line")
+        staged = f"{_staging_root(spark, store_dir)}/{uuid.uuid4().hex}"
+        write_table(kept, staged)
+    create_empty_file(spark, f"{staged}/{_STAGED}")
+    _apply(spark, staged, store_dir)
+    # The marker goes first, so that a half-removed copy never passes for a complete one.
+    for own_path in (f"{staged}/{_STAGED}", staged):
+        filesystem, path = locate(spark, own_path)
+        filesystem.delete(path, True)
     return log
 
 
+def finish_stopped_purge(spark: SparkSession, store_dir: str) -> bool:
+    """Replace the store by the lines that a stopped purge had staged; tell if there was one.
+
+    That copy holds only the lines that its purge kept. It is an earlier run's, so it is marked as
+    applied and left under ``<store_dir>.staged``; remove it before later purges outdate it.
+    """
+    markers = find(spark, _staging_root(spark, store_dir), f"*/{_STAGED}")
+    for staged in map(posixpath.dirname, markers):
+        if not exists(spark, f"{staged}/{_APPLIED}"):
+            _apply(spark, staged, store_dir)
+            return True
+    return False
+
+
 def purge_removed_videos(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Erase removed videos from a stored copy of the export, and account for each file's loss.
 
-    Replaces ``purged_lines`` and the log ``erased_records``. Every run starts from a fresh copy,
-    so one that follows a stop loses no line. Kept figures are read back from the store.
+    Replaces ``purged_lines`` and the log ``erased_records``. A run that follows a stop while the
+    store was being replaced finishes that purge instead. Kept figures are read back from the store.
     """
     output_dir = output_dir or new_output(spark)
-    store_dir = f"{output_dir}/{STORE_FOLDER}"
-    write_table(read_table(spark, tables_dir, "export_lines"), store_dir, mode="overwrite")
-    log = purge_store(spark, store_dir, f"{output_dir}/{LOG_FOLDER}")
-    stored = spark.read.schema(SCHEMAS["export_lines"]).parquet(store_dir)
+    store_dir, log_dir = f"{output_dir}/{STORE_FOLDER}", f"{output_dir}/{LOG_FOLDER}"
+    if not finish_stopped_purge(spark, store_dir):
+        write_table(read_table(spark, tables_dir, "export_lines"), store_dir, mode="overwrite")
+        write_table(spark.createDataFrame([], _LOG_SCHEMA).limit(0), log_dir, mode="overwrite")
+        purge_store(spark, store_dir, log_dir)
+    stored, log = _stored_lines(spark, store_dir), spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
     kept = stored.groupBy("file_id").agg(
         F.count("*").alias("kept_lines"), F.sum(F.length("value")).alias("kept_chars")
     )
@@ -75,3 +113,16 @@ def purge_removed_videos(
         F.count_distinct("video_id").alias("erased_videos"),
     )
     return kept.join(lost, "file_id", "full").fillna(0)
+
+
+def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["export_lines"]).parquet(folder)
+
+
+def _staging_root(spark: SparkSession, store_dir: str) -> str:
+    return f"{qualified(spark, store_dir)}.staged"
+
+
+def _apply(spark: SparkSession, staged: str, store_dir: str) -> None:
+    write_table(_stored_lines(spark, staged), store_dir, mode="overwrite")
+    create_empty_file(spark, f"{staged}/{_APPLIED}")
