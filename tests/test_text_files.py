@@ -40,6 +40,18 @@ def test_first_line_is_that_of_the_first_file_with_any(spark, tmp_path):
     assert text.read_first_line(spark, str(folder)) == "first"
 
 
+def test_many_leading_empty_files_take_few_jobs(spark, tmp_path):
+    for number in range(90):
+        lines = "" if number < 70 else f"first of {number}\n" + "a later line\n" * number
+        (tmp_path / f"{number:02d}.csv.gz").write_bytes(gzip.compress(lines.encode()))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "first line")
+    first = text.read_first_line(spark, str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert first == "first of 70"
+    assert len(context.statusTracker().getJobIdsForGroup("first line")) <= 10
+
+
 @pytest.mark.parametrize("sizes", [[9000], [10, 6000, 0, 3000]])
 def test_input_order_survives_many_splits(spark, configure, tmp_path, sizes):
     configure({"spark.sql.files.maxPartitionBytes": "10000"})

@@ -25,6 +25,9 @@ TEXT_ORDER = (*_SPLIT, "place")
 # Spark numbers part files with five digits; beyond that, name order is not number order.
 MAX_ORDERED_FILES = 100_000
 
+# Each search for a first line reaches about this many times as far as the one before.
+_PROBE_GROWTH = 4
+
 # monotonically_increasing_id keeps a row's number within its task in these low bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -77,13 +80,24 @@ def input_files(spark: SparkSession, paths: str) -> list[tuple[int, str]]:
 def read_first_line(spark: SparkSession, paths: str) -> str | None:
     """The first line of the first file that has any; None for empty input.
 
-    Spark scans the largest files first, so the first row of the whole input would not do.
+    Spark scans the largest files first, so the first row of the whole input would not do. If the
+    first file is empty, ever larger groups of the following files are tried, each in one job.
     """
+    files = list(dict.fromkeys(file for _, file in input_files(spark, paths)))
     scan = spark.read.text(listed_paths(spark, paths))
-    for _, file in input_files(spark, paths):
-        in_file = scan.where(F.col("_metadata.file_path") == file)
-        if (first := in_file.select(F.make_valid_utf8("value")).first()) is not None:
-            return first[0]
+    source, line = F.col("_metadata.file_path"), F.make_valid_utf8("value")
+    tried = 0
+    while group := files[tried : _PROBE_GROWTH * tried + 1]:
+        lines = scan.where(source.isin(group))
+        if len(group) == 1:
+            firsts = lines.select(source, line).limit(1)
+        else:
+            place = F.struct("_metadata.file_block_start", _row_in_task())
+            lines = lines.select(source, line, place).toDF("file", "line", "place")
+            firsts = lines.groupBy("file").agg(F.min_by("line", "place"))
+        if found := dict(firsts.collect()):
+            return next(found[file] for file in group if file in found)
+        tried += len(group)
     return None
 
 
