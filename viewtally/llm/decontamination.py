@@ -48,6 +48,9 @@ def find_benchmark_items(
     must occur as a whole, and one without words matches nothing. Null and empty documents get an
     empty list, repeated documents equal lists. A repeated item is listed once. Ids may be null.
     Lists are sorted by id.
+
+    Long documents are searched whole. A column named ``benchmark_items`` is replaced, and all
+    others pass through. An empty benchmark gives empty lists, and an empty corpus no rows.
     """
     if shingle_words < 1 or not 0 < containment <= 1:
         raise ValueError("need shingles of at least one word, and a containment in (0, 1]")

@@ -49,6 +49,9 @@ def add_fingerprints(
 
     A null text is an empty one. Short texts often have an empty sketch, and are then told apart
     by their hash alone. Equal texts have equal fingerprints. No row is shuffled.
+
+    A long text has a long sketch, and repeated rows all stay. Other columns, null or not, pass
+    through unless called ``name``. An empty table gives no rows.
     """
     sketch = scaled_sketch(text, scale, shingle_words).alias("sketch")
     return docs.withColumn(name, F.struct(sketch, F.xxhash64(or_empty(text)).alias("text_hash")))

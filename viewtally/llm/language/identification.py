@@ -65,6 +65,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` is read, and no row is shuffled. A text that is null or has no letter is ``und``
     with score 0 and a null map, and so is every text if the model knows no language. A tie goes
     to the language that sorts first.
+
+    Every byte of a long text counts, and repeated rows get the same language. Columns named like
+    one of the three results are replaced, and all others pass through. An empty table gives no
+    rows.
     """
 
     @F.arrow_udf("array<double>")

@@ -137,6 +137,9 @@ def select_blocks(
     pieces up. A document without tokens, or of a source outside the plan, has none. Repeated
     rows and rows with a null id are documents like any other. The shuffle follows ``identity``, by
     default ``document_identity``, so a rerun gives the same rows however they are partitioned.
+
+    Null ``tokens`` count as 0, and a long document may span many blocks. Columns named like one of
+    the four results are replaced, and all others pass through. An empty table gives no rows.
     """
     size, offset, source, own = free_names(docs, "size", "offset", "source", "plan")
     # Inside a struct, a null source finds its partner like any other.

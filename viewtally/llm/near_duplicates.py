@@ -85,7 +85,8 @@ def group_near_duplicates(
 
     A null or blank text has an empty set and is linked with nothing. A null id ranks after all
     others, so it is a ``component_id`` only where there is no other. Repeated rows get equal
-    results. Texts of any length are read whole.
+    results. Texts of any length are read whole. Other columns are ignored, whatever their names,
+    and an empty table gives no rows.
     """
     verdicts = _verdicts(docs, shingle_words, similarity, index)
     doc_id, component_id = _id_in("row"), _id_in("keeper")

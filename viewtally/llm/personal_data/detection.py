@@ -30,6 +30,9 @@ def find_personal_data(
     check. Spans of the other kinds are added where the classifier, by default one fitted to
     these documents, gives at least ``threshold``. Spans of different kinds may overlap. A null
     or empty text has no spans, and texts of any length are searched whole.
+
+    Only ``text`` is read, so other columns may be null, and they pass through unless named
+    ``spans``. Repeated rows get equal spans, and an empty table gives no rows.
     """
     classifier = classifier or fit_span_classifier(docs)
 

@@ -86,6 +86,9 @@ def assign_shards(
     Slots follow a hash of id and group, which scatters copies within their shard and lets all
     tasks share the numbering of even the largest group. Shards stay empty only if there are
     fewer groups than shards.
+
+    A text or group that is larger than a shard gets one to itself. Columns named ``shard`` or
+    ``slot`` are replaced, and all others pass through. An empty table gives no rows.
     """
     group = text_group() if group is None else group
     size = stored_size() if size is None else size

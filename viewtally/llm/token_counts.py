@@ -143,7 +143,12 @@ def prefix_table(text: Column | str, model_path: str) -> Column:
 
 
 def add_prefix_tables(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``prefix_table``, to be stored and asked many questions. No row is shuffled."""
+    """Add ``prefix_table``, to be stored and asked many questions. No row is shuffled.
+
+    Null and empty texts get an empty table, which counts no token, and long texts are counted
+    whole. Repeated rows get equal tables. Other columns, null or not, pass through unless named
+    ``prefix_table``. An empty table of documents gives no rows.
+    """
     return docs.withColumn("prefix_table", prefix_table("text", model_path))
 
 

@@ -113,7 +113,12 @@ def fit_toxicity_model(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Add ``score``, and ``predicted``: 1 from ``threshold`` on, else 0. No row is shuffled."""
+    """Add ``score``, and ``predicted``: 1 from ``threshold`` on, else 0. No row is shuffled.
+
+    Null and empty texts score the model's bias alone, and long texts are read whole. Repeated rows
+    get equal scores. Other columns, null or not, pass through unless named like one of the two
+    results. An empty table gives no rows.
+    """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -66,6 +66,9 @@ def write_archives(
 
     Each task writes one file, with a gzip member per record. The file gets its name only when it
     is complete, so a task that is lost and run again leaves no torn or doubled archive.
+
+    A payload of any length is written ``chunk_bytes`` at a time, and an empty table leaves a folder
+    without archives.
     """
     spark = pages.sparkSession
     filesystem, path = locate(spark, folder)
