@@ -2,6 +2,7 @@
 
 Every stage takes what its predecessor kept. All but the last return the columns of the
 documents, whatever those are; the last adds ``shard`` and ``slot``. An empty table stays empty.
+Every stage reads texts of any length whole, and accepts nulls in any column and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
