@@ -5,6 +5,7 @@ of the list, then that of the file names.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from hashlib import sha256
 
@@ -25,6 +26,9 @@ TEXT_ORDER = (*_SPLIT, "place")
 # Spark numbers part files with five digits; beyond that, name order is not number order.
 MAX_ORDERED_FILES = 100_000
 
+# A rename mostly waits for the file system, so many are kept under way.
+_RENAMES_AT_ONCE = 32
+
 # Each search for a first line reaches about this many times as far as the one before.
 _PROBE_GROWTH = 4
 
@@ -137,12 +141,17 @@ def rewrite_in_order(
         return int(path_no), files[digest], int(start)
 
     filesystem, folder = locate(spark, path)
-    for number, part in enumerate(sorted(find(spark, path, "split=*/part-*"), key=place_of)):
+
+    def give_name(number: int, part: str) -> None:
         own_folder, name = part.split("/")[-2:]
         target = folder.suffix(f"/part-{number:09d}.txt")
         if not filesystem.rename(folder.suffix(f"/{own_folder}/{name}"), target):
             raise OSError(f"{part} could not be renamed")
         filesystem.delete(folder.suffix(f"/{own_folder}"), False)
+
+    parts = sorted(find(spark, path, "split=*/part-*"), key=place_of)
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(give_name, range(len(parts)), parts))
     create_empty_file(spark, f"{path}/_SUCCESS")
 
 
