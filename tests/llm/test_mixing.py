@@ -133,6 +133,28 @@ def test_the_mixed_texts_hold_the_words_that_are_taken(spark):
     assert_clashing_columns_survive(mix_documents(with_clashing_columns(docs), plan))
 
 
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize("total_tokens", [900, 12_000])
+def test_a_mix_has_the_same_rows_with_and_without_its_shards(spark, total_tokens):
+    copies = [(7, "one text again and again", "en", "copies")] * 200
+    odd = [(None, prose(1, 5000), None, "long"), (8, None, "en", "a"), (9, " ", "en", "blank")]
+    docs = frame(spark, DOCS + copies + odd)
+    sizes = source_sizes(docs, word_count())
+    plan = plan_mix(sizes, F.lit(1), total_tokens, shards=2, block_tokens=7, seed=total_tokens)
+    with_shards = mix_documents(docs, plan, "shard").collect()
+    assert {row["shard"] for row in with_shards} == {0, 1}
+    assert Counter(mix_documents(docs, plan).collect()) == Counter(row[:-1] for row in with_shards)
+
+
+def test_a_mix_without_shards_does_not_shuffle_whole_documents(spark, corpus):
+    docs = spark.read.parquet(f"{corpus(documents=DOCS)}/documents.parquet")
+    mixed = mix_documents(docs, standard_mix(docs, word_count()))
+    union = mixed._jdf.queryExecution().executedPlan().initialPlan()
+    whole_documents = union.children().head().toString()
+    assert "FileScan parquet [doc_id" in whole_documents
+    assert "partitioning" not in whole_documents
+
+
 def test_odd_rows_have_defined_shares(spark, corpus):
     docs = [
         (1, "w " * 90_000, None, "B"),

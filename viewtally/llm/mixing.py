@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.names import free_names
 from viewtally.functions.values import or_zero
 from viewtally.llm.support.apportionment import EXACT_FRACTION, capped_share, sainte_lague
-from viewtally.llm.support.expressions import constant_map, count_up_to, or_empty
+from viewtally.llm.support.expressions import constant_map, count_up_to, indexes, or_empty
 from viewtally.llm.support.offsets import with_offsets
 from viewtally.operators.scans import running_count, scan_groups
 from viewtally.operators.skew import lookup_join
@@ -142,44 +142,128 @@ def select_blocks(
     the four results are replaced, and all others pass through. An empty table gives no rows.
     """
     size, offset, source, own = free_names(docs, "size", "offset", "source", "plan")
-    # Inside a struct, a null source finds its partner like any other.
-    key = F.struct("source")
-    docs = docs.withColumns({size: or_zero(tokens).cast("bigint"), source: key})
-    order = F.xxhash64(F.lit(plan.seed), document_identity() if identity is None else identity)
-    placed = with_offsets(docs, offset, F.col("source"), order, F.col(size))
-    details = F.struct("size", "target", "shard_ends", "tokens", "first_token")
-    plans = plan.sources.select(key.alias(source), details.alias(own))
+    docs = docs.withColumns({size: or_zero(tokens).cast("bigint"), source: _source_key()})
+    placed = with_offsets(docs, offset, F.col("source"), _ring_order(plan, identity), F.col(size))
+    plans = _source_plans(plan).toDF(source, own)
     docs = lookup_join(placed, plans, [source], offset, "left", key_source=docs)
     of_source = F.col(own)
+    pieces = _pieces(F.col(offset), F.col(size), of_source, plan)
+    taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda sum_, part: sum_ + part["tokens"])
+    results = {"source_size": of_source["size"], "target": of_source["target"], "pieces": pieces}
+    return docs.withColumns(results).withColumn("taken", taken).drop(size, offset, source, own)
+
+
+def mix_documents(docs: DataFrame, plan: MixPlan, shard_column: str | None = None) -> DataFrame:
+    """The mix itself, for a plan made of these documents' ``word_count``: a row per use of one.
+
+    A document at either end of its source's run of blocks is cut to the words that are taken,
+    and ``n_chars``, if present, follows. ``shard_column`` names a column for the piece's shard,
+    which takes a shuffle of the documents. Without it they stay where they are, as long as a row
+    per source can be broadcast.
+    """
+    identity = document_identity().alias("identity")
+    packed = docs.select("source", identity, F.struct("*").alias("row"))
+    if not shard_column:
+        return _mix_in_place(packed, plan)
+    used = select_blocks(packed, word_count("row.text"), plan, F.col("identity"))
+    return _cut_to_pieces(used, shard_column)
+
+
+def _mix_in_place(packed: DataFrame, plan: MixPlan) -> DataFrame:
+    """Repeat each ``row`` as often as its source's run of blocks passes over it.
+
+    That depends only on which side of the run's two ends its hash lies. So only the documents at
+    those ends need to know their exact place in the ring.
+    """
+    order, size = F.col("order"), F.col("size")
+    docs = packed.where(F.col("row.text").rlike(_WORD)).select(
+        _source_key().alias("source"),
+        _ring_order(plan, F.col("identity")).alias("order"),
+        word_count("row.text").alias("size"),
+        "row",
+    )
+    docs = lookup_join(docs, _run_ends(docs, plan), ["source"], "order")
+    opening, closing = F.col("opening"), F.col("closing")
+    at_an_end = (order == opening["order"]) | (order == closing["order"])
+
+    def before(end: Column) -> Column:
+        return (order < end["order"]).cast("int")
+
+    uses = F.col("laps").cast("int") + before(closing) - before(opening)
+    whole = docs.where(~at_an_end).select("row", F.explode(indexes(uses))).select("row.*")
+
+    # Repeated rows share an order. A hash of their own spreads them over all tasks.
+    ends = materialize(docs.where(at_an_end).withColumn("copy", F.monotonically_increasing_id()))
+    ends = with_offsets(ends, "within", F.struct("source", order), F.xxhash64("copy"), size)
+    offset = F.when(order == opening["order"], opening).otherwise(closing)["offset"]
+    pieces = _pieces(offset + F.col("within"), size, F.col("plan"), plan)
+    return whole.union(_cut_to_pieces(ends.withColumn("pieces", pieces)))
+
+
+def _run_ends(docs: DataFrame, plan: MixPlan) -> DataFrame:
+    """A stored row per ``source`` in the mix, with its ``plan`` and the ends of its run of blocks.
+
+    ``opening`` and ``closing`` hold the ``order`` and ``offset`` of the documents that the ends
+    fall on. ``laps`` tells how often the run passes the end of the ring.
+    """
+    offset, size, source_size = F.col("offset"), F.col("size"), F.col("plan.size")
+    sizes = materialize(docs.groupBy("source", "order").agg(F.sum(size).alias("size")))
+    ring = with_offsets(sizes, "offset", F.col("source"), F.col("order"), size)
+    plans = _source_plans(plan).where(F.col("plan.tokens") > 0)
+    ring = lookup_join(ring, plans, ["source"], "order", key_source=sizes)
+
+    def document_at(token: Column) -> Column:
+        holds_token = (token % source_size).between(offset, offset + size - 1)
+        return F.struct(
+            *(F.max(F.when(holds_token, F.col(name))).alias(name) for name in ("order", "offset"))
+        )
+
+    first = F.col("plan.first_token")
+    end = first + F.col("plan.tokens")
+    ends = ring.groupBy("source").agg(
+        document_at(first).alias("opening"), document_at(end).alias("closing")
+    )
+    laps = F.call_function("div", end, source_size)
+    return materialize(ends.join(plans, "source").withColumn("laps", laps))
+
+
+def _source_key() -> Column:
+    # Inside a struct, a null source finds its partner like any other.
+    return F.struct("source")
+
+
+def _source_plans(plan: MixPlan) -> DataFrame:
+    details = F.struct("size", "target", "shard_ends", "tokens", "first_token")
+    return plan.sources.select(_source_key().alias("source"), details.alias("plan"))
+
+
+def _ring_order(plan: MixPlan, identity: Column | None) -> Column:
+    return F.xxhash64(F.lit(plan.seed), document_identity() if identity is None else identity)
+
+
+def _pieces(offset: Column, size: Column, of_source: Column, plan: MixPlan) -> Column:
+    """The uses of a document that has ``size`` tokens from ``offset`` on in its source's ring."""
 
     def piece(lap: Column) -> Column:
-        begin = F.col(offset) - of_source["first_token"] + lap * of_source["size"]
+        begin = offset - of_source["first_token"] + lap * of_source["size"]
         first = F.greatest(-begin, F.lit(0))
-        end = F.when(of_source.isNotNull(), F.least(F.col(size), of_source["tokens"] - begin))
+        end = F.when(of_source.isNotNull(), F.least(size, of_source["tokens"] - begin))
         return F.struct(
             first.alias("first"),
             (end - first).alias("tokens"),
-            (end - first == F.col(size)).alias("whole"),
+            (end - first == size).alias("whole"),
             count_up_to(of_source["shard_ends"], begin + first, plan.shards).alias("shard"),
         )
 
     laps = F.sequence(F.lit(0), F.lit(plan.max_epochs - 1))
-    pieces = F.filter(F.transform(laps, piece), lambda part: part["tokens"] > 0)
-    taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda sum_, part: sum_ + part["tokens"])
-    results = {"source_size": of_source["size"], "target": of_source["target"], "pieces": pieces}
-    return docs.withColumns(results).withColumn("taken", taken).drop(size, offset, source, own)
-
+    return F.filter(F.transform(laps, piece), lambda part: part["tokens"] > 0)
 
-def mix_documents(docs: DataFrame, plan: MixPlan, shard_column: str | None = None) -> DataFrame:
-    """The mix itself, for a plan made of ``word_count`` sizes: one row per use of a document.
 
-    A document at either end of its source's run of blocks is cut to the words that are taken,
-    and ``n_chars``, if present, follows. ``shard_column`` names a column for the piece's shard.
-    """
-    row, piece = free_names(docs, "row", "piece")
-    packed = docs.select("source", document_identity().alias("identity"), F.struct("*").alias(row))
-    used = select_blocks(packed, word_count(F.col(row)["text"]), plan, F.col("identity"))
-    used = used.select(f"{row}.*", F.explode("pieces").alias(piece))
+def _cut_to_pieces(used: DataFrame, shard_column: str | None = None) -> DataFrame:
+    """The columns of each ``row`` once for each of its ``pieces``, with that piece's text."""
+    docs = used.select("row.*")
+    (piece,) = free_names(docs, "piece")
+    used = used.select("row.*", F.explode("pieces").alias(piece))
     first, count = F.col(piece)["first"].cast("int"), F.col(piece)["tokens"].cast("int")
     words = F.regexp_extract_all("text", F.lit(_WORD + _SPACES), 0)
     cut_text = F.when(~F.col(piece)["whole"], F.array_join(F.slice(words, first + 1, count), ""))
