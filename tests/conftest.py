@@ -37,6 +37,23 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def tasks_run(spark, request):
+    """Count the Spark tasks that the test has run so far."""
+    context, group = spark.sparkContext, request.node.nodeid
+
+    def count():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return sum(stage.numCompletedTasks for stage in stages if stage)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield count
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def as_if_large(configure):
     configure(AS_IF_LARGE)

@@ -64,6 +64,48 @@ def test_input_order_survives_many_splits(spark, configure, tmp_path, sizes):
     assert text.read_first_line(spark, f"{tmp_path}/in") == "0:0"
 
 
+def test_many_small_files_are_rewritten_by_few_tasks(spark, tasks_run, tmp_path):
+    files = [[f"{BOM}{file}:{number}" for number in range(file * 7 % 11)] for file in range(300)]
+    (tmp_path / "in").mkdir()
+    for number, lines in enumerate(files):
+        content = (BOM + "\r\n".join(lines)).encode()
+        name = f"{number:03d} [é] {{a,b}} *?\\ +%41.csv"
+        if number % 5 == 0:
+            name, content = f"{name}.gz", gzip.compress(content)
+        (tmp_path / "in" / name).write_bytes(content)
+    text.rewrite_in_order(spark, f"{tmp_path}/in", F.col("value"), f"{tmp_path}/out")
+    assert tasks_run() <= 40
+    assert len(part_files(tmp_path / "out")) == 4
+    placed = text.read_placed_lines(spark, f"{tmp_path}/out").orderBy(*text.TEXT_ORDER)
+    assert [row.value for row in placed.collect()] == sum(files, [])
+
+
+@pytest.mark.parametrize("name", ["12:30", "[XA] 12:30"])
+def test_small_files_may_have_colons_in_their_names(spark, tmp_path, name):
+    lines = [f"{number:02d}" for number in range(20)]
+    (tmp_path / "in").mkdir()
+    for line in lines:
+        (tmp_path / "in" / f"{line} {name}.csv").write_text(line)
+    text.rewrite_in_order(spark, f"{tmp_path}/in", F.col("value"), f"{tmp_path}/out")
+    assert written_lines(tmp_path / "out") == lines
+
+
+def test_small_and_split_files_keep_their_order_over_jobs(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "5k"})
+    monkeypatch.setattr(text, "_SCANS_PER_JOB", 2)
+    sizes = [*range(12), 3000, 1, 2, 2000, *range(30, 70)]
+    files = [[f"{file}:{number}" for number in range(size)] for file, size in enumerate(sizes)]
+    for folder in ("in", "none", "out"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "out/part-older.txt").write_text("older\n")
+    for number, lines in enumerate(files):
+        (tmp_path / "in" / f"{number:02d}.csv").write_text("\n".join(lines))
+    paths = f"{tmp_path}/in/4*,{tmp_path}/none,{tmp_path}/in"
+    text.rewrite_in_order(spark, paths, F.col("value"), f"{tmp_path}/out", "overwrite")
+    assert written_lines(tmp_path / "out") == sum(files[40:50] + files, [])
+    assert len(part_files(tmp_path / "out")) < 25
+
+
 def test_a_list_of_paths_is_read_in_the_order_of_the_list(spark, tmp_path):
     for name in ("a.csv", "b.csv", "c.csv", "d,e.csv"):
         (tmp_path / name).write_text(f"{name}\n")

@@ -48,6 +48,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in bytes, that the cluster wants broadcast; negative for none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def split_limit(spark: SparkSession) -> int:
+    """The most stored bytes that the cluster wants one task to read."""
+    return _in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
+def _in_bytes(setting: str) -> int:
     amount, prefix = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
     return int(amount) * 1024 ** _UNIT_PREFIXES.index(prefix)

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import re
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,10 +50,23 @@ def require_outside(spark: SparkSession, input_paths: str, output_path: str) ->
             raise ValueError(f"the input lies in {output_path}, which this run would replace")
 
 
+def has_exact_path(uri: str) -> bool:
+    """Whether a reader can be given just this file. Hadoop cannot match a glob with a colon."""
+    path = unquote(urlsplit(uri).path)
+    return ":" not in path or _literal(path) == path
+
+
+def exact_paths(spark: SparkSession, uris: Iterable[str]) -> Sequence[str]:
+    """Paths that make a reader read just these files, also if their names look like globs."""
+    # The list is built in the JVM, because a Python list is sent there with one call per item.
+    paths = "\0".join(_literal(unquote(uri)) for uri in uris)
+    util = spark._jvm.java.util
+    return util.Collections.list(util.StringTokenizer(paths, "\0"))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The qualified paths below a folder that match a glob pattern, sorted."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    filesystem, glob = locate(spark, f"{literal_folder}/{pattern}")
+    filesystem, glob = locate(spark, f"{_literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(glob) or ())
 
 
@@ -65,3 +80,7 @@ def create_empty_file(spark: SparkSession, file: str) -> None:
     """Create an empty file. It appears in one step on every file system, object stores too."""
     filesystem, path = locate(spark, file)
     filesystem.create(path, False).close()
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -4,17 +4,25 @@ An input is a file, a folder or a glob, or several of them separated by commas.
 of the list, then that of the file names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from hashlib import sha256
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtally.operators.skew import lookup_join
-from viewtally.session import shuffle_partitions
-from viewtally.sources.filesystem import create_empty_file, find, listed_paths, locate
+from viewtally.session import shuffle_partitions, split_limit
+from viewtally.sources.filesystem import (
+    create_empty_file,
+    exact_paths,
+    find,
+    has_exact_path,
+    listed_paths,
+    locate,
+)
 from viewtally.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -26,6 +34,19 @@ TEXT_ORDER = (*_SPLIT, "place")
 # Spark numbers part files with five digits; beyond that, name order is not number order.
 MAX_ORDERED_FILES = 100_000
 
+# What a file weighs beyond its size. Spark's 4 MB would give a task only a few small files.
+_OPEN_COST_BYTES = 64 << 10
+
+# A run of small files shares a task. Fewer would not repay their scan; more would hold up the job.
+_MIN_RUN_FILES = 8
+_MAX_RUN_FILES = 2000
+
+# Every task of a job is sent all of the job's scans, so their number is bounded.
+_SCANS_PER_JOB = 128
+
+# Planning a scan mostly waits for its files to be looked up, so several are kept under way.
+_PLANS_AT_ONCE = 4
+
 # A rename mostly waits for the file system, so many are kept under way.
 _RENAMES_AT_ONCE = 32
 
@@ -52,23 +73,12 @@ def read_placed_lines(spark: SparkSession, paths: str) -> DataFrame:
     ``place`` is the line's number within its split, from 0. The scan is planned under settings
     of its own, which give every split a task to itself and cut the same splits in every pass.
     """
-    pinned = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    pinned.conf.set("spark.sql.files.openCostInBytes", split_size)
-    pinned.conf.unset("spark.sql.files.maxPartitionNum")
+    pinned = _scan_session(spark, openCostInBytes=split_limit(spark))
     scans = [
-        pinned.read.text(path).select(
-            F.lit(path_no).alias("path_no"),
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            _row_in_task().alias("place"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.make_valid_utf8("value").alias("value"),
-        )
+        _placed(pinned.read.text(path), path_no)
         for path_no, path in enumerate(listed_paths(spark, paths))
     ]
-    in_callers_session = spark.createDataFrame([], scans[0].schema).limit(0)
-    return reduce(DataFrame.union, scans, in_callers_session)
+    return _united(spark, scans)
 
 
 def input_files(spark: SparkSession, paths: str) -> list[tuple[int, str]]:
@@ -119,22 +129,26 @@ def rewrite_in_order(
 ) -> None:
     """Write ``line``, made from each input ``value``, as files whose name order is input order.
 
-    No line is shuffled. Every split becomes one file, which is then named after its place among
-    the splits; ``_SUCCESS`` appears when all have their names. Files are as from ``write_lines``.
+    No line is shuffled. Every run of consecutive small files becomes one file, and so does every
+    split of the others. Each is then named after its place in the input; ``_SUCCESS`` appears
+    when all have their names. Files are as from ``write_lines``.
     """
-    split = F.concat_ws("-", "path_no", F.sha2("source_file", 256), "split_start")
-    (
-        read_placed_lines(spark, input_paths)
-        .select(split.alias("split"), "place", line.alias("value"))
-        .sortWithinPartitions("split", "place")
-        .select("split", _safe_to_read_back(F.col("place") == 0))
-        .write.mode(mode)
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        .partitionBy("split")
-        .text(path, compression="none")
-    )
-    files = {sha256(file.encode()).hexdigest(): file for _, file in input_files(spark, input_paths)}
+    entries = listed_paths(spark, input_paths)
+    runs = [_file_runs(spark, entry) for entry in entries]
+    split = F.concat_ws("-", "path_no", F.sha2("first_file", 256), "split_start")
+    for lines in _read_runs(spark, entries, runs):
+        (
+            lines.select(split.alias("split"), "source_file", "place", line.alias("value"))
+            .sortWithinPartitions("split", "source_file", "place")
+            .select("split", _safe_to_read_back(_row_in_task() == 0))
+            .write.mode(mode)
+            .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            .partitionBy("split")
+            .text(path, compression="none")
+        )
+        mode = "append"
+    files = {sha256(run[0].encode()).hexdigest(): run[0] for entry in runs for run in entry}
 
     def place_of(part: str) -> tuple[int, str, int]:
         path_no, digest, start = part.split("/")[-2].removeprefix("split=").split("-")
@@ -256,6 +270,86 @@ def read_numbered_lines(spark: SparkSession, paths: str, file_ids: DataFrame) ->
     return _with_offsets(lines, offsets).select("file_id", line_no, "value")
 
 
+def _scan_session(spark: SparkSession, **file_settings: int) -> SparkSession:
+    """A copy of the session with other ``spark.sql.files`` settings, which its scans keep."""
+    pinned = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    pinned.conf.unset("spark.sql.files.maxPartitionNum")
+    for name, value in file_settings.items():
+        pinned.conf.set(f"spark.sql.files.{name}", value)
+    # Files that are named one by one would otherwise be looked up in a task each.
+    cores = spark.sparkContext.defaultParallelism
+    pinned.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    return pinned
+
+
+def _placed(scan: DataFrame, path_no: int) -> DataFrame:
+    return scan.select(
+        F.lit(path_no).alias("path_no"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        _row_in_task().alias("place"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.make_valid_utf8("value").alias("value"),
+    )
+
+
+def _united(spark: SparkSession, scans: Sequence[DataFrame]) -> DataFrame:
+    in_callers_session = spark.createDataFrame([], scans[0].schema).limit(0)
+    return reduce(DataFrame.union, scans, in_callers_session)
+
+
+def _file_runs(spark: SparkSession, path: str) -> list[list[str]]:
+    """A path's files with any bytes, in order, as runs: small ones that fit a task, or just one."""
+    listing = _scan_session(spark, openCostInBytes=_OPEN_COST_BYTES).read.format("binaryFile")
+    sizes = listing.load(path).select("_metadata.file_path", "_metadata.file_size").collect()
+    if not all(has_exact_path(file) for file, _ in sizes):
+        return [[file] for file, _ in sorted(sizes)]
+    even_share = -(-len(sizes) // spark.sparkContext.defaultParallelism)
+    most_files = min(max(even_share, _MIN_RUN_FILES), _MAX_RUN_FILES)
+    most_bytes = split_limit(spark)
+    groups, room = [], 0
+    for file, size in sorted(sizes):
+        if not groups or size > room or len(groups[-1]) == most_files:
+            groups.append([])
+            room = most_bytes
+        groups[-1].append(file)
+        room -= size
+    runs = []
+    for group in groups:
+        runs += [group] if len(group) >= _MIN_RUN_FILES else [[file] for file in group]
+    return runs
+
+
+def _read_runs(
+    spark: SparkSession, paths: Sequence[str], runs: Sequence[list[list[str]]]
+) -> Iterator[DataFrame]:
+    """The placed lines of each path's runs, with their run's ``first_file``, a job at a time.
+
+    Spark fills a scan's tasks by file size and not by name, so a run gets a scan of its own, of
+    one task. Files that are a run by themselves share a scan, which has a task for each split.
+    """
+    task_per_split = _scan_session(spark, openCostInBytes=split_limit(spark))
+    one_task = _scan_session(spark, minPartitionNum=1, maxPartitionBytes=1 << 62)
+    wanted = []
+    for path_no, path in enumerate(paths):
+        shared = [run for run in runs[path_no] if len(run) > 1]
+        alone = [run[0] for run in runs[path_no] if len(run) == 1]
+        others = exact_paths(spark, alone) if shared else [path]
+        wanted.append((task_per_split, path_no, others, F.col("source_file")))
+        wanted += [(one_task, path_no, exact_paths(spark, run), F.lit(run[0])) for run in shared]
+
+    def scan(session: SparkSession, path_no: int, files: Sequence[str], first: Column) -> DataFrame:
+        return _placed(session.read.text(files), path_no).withColumn("first_file", first)
+
+    for start in range(0, len(wanted), _SCANS_PER_JOB):
+        with ThreadPoolExecutor(_PLANS_AT_ONCE) as pool:
+            planned = [
+                pool.submit(inheritable_thread_target(spark)(scan), *arguments)
+                for arguments in wanted[start : start + _SCANS_PER_JOB]
+            ]
+        yield _united(spark, [plan.result() for plan in planned])
+
+
 def _split_sizes(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_SPLIT, "file_size").agg(
         F.count("*").alias("line_count"), F.sum(F.octet_length("value") + 1).alias("byte_count")
