@@ -46,6 +46,23 @@ def test_loaded_files_keep_their_line_numbers_across_splits(spark, configure, tm
     assert validate_export_lines(spark, output_dir).count() == 5
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_many_small_files_are_loaded_by_few_tasks(
+    spark, configure, tasks_run, tmp_path, output_dir, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    sizes = [*(file * 7 % 11 for file in range(300)), 100_000]
+    files = [[f"{file}:{number}" for number in range(size)] for file, size in enumerate(sizes)]
+    for number, lines in enumerate(files):
+        folder = tmp_path / ("many" if number < 298 else "few")
+        folder.mkdir(exist_ok=True)
+        (folder / f"{number:03d}.csv").write_text("\n".join(lines))
+    ingest_files(spark, f"{tmp_path}/many,{tmp_path}/few", output_dir)
+    assert tasks_run() <= 150
+    expected = [row for n, lines in enumerate(files, 1) for row in numbered(n, *lines)]
+    assert rows_of(read_table(spark, output_dir, "export_lines")) == expected
+
+
 def test_uploads_are_loaded_under_their_own_ids_and_names(spark, awkward_dir, output_dir):
     uploads = sorted(awkward_tables()["raw_uploads"])
     lines = [row for n, *upload in uploads for row in numbered(n, *model.file_lines(*upload))]

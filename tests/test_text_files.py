@@ -134,6 +134,14 @@ def test_ordered_export_is_the_same_for_any_number_of_files(spark, configure, tm
     assert rows_of(text.read_ordered(spark, f"{tmp_path}/out")) == list(enumerate(lines, 1))
 
 
+def test_small_files_that_share_tasks_are_read_back_in_order(spark, tasks_run, tmp_path):
+    files = [[f"{BOM * (file % 2)}{file}:{n}" for n in range(file * 7 % 11)] for file in range(100)]
+    for number, lines in enumerate(files):
+        (tmp_path / f"part-{number:03d}.txt").write_text("".join(f"{line}\n" for line in lines))
+    assert rows_of(text.read_ordered(spark, str(tmp_path))) == list(enumerate(sum(files, []), 1))
+    assert tasks_run() <= 40
+
+
 def test_sample_uploads_are_read_as_the_model_reads_them(spark, data_dir):
     tables_dir = str(data_dir / "sf0.01")
     uploads = rows_of(read_table(spark, tables_dir, "raw_uploads"))

@@ -53,6 +53,9 @@ _RENAMES_AT_ONCE = 32
 # Each search for a first line reaches about this many times as far as the one before.
 _PROBE_GROWTH = 4
 
+# A compressed split can hold any number of lines, so arrays with an item per line are cut to this.
+_KEYS_AT_ONCE = 1 << 16
+
 # monotonically_increasing_id keeps a row's number within its task in these low bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -70,10 +73,11 @@ def read_lines(spark: SparkSession, paths: str) -> DataFrame:
 def read_placed_lines(spark: SparkSession, paths: str) -> DataFrame:
     """``read_lines`` with the ``TEXT_ORDER`` columns and each line's ``file_size``.
 
-    ``place`` is the line's number within its split, from 0. The scan is planned under settings
-    of its own, which give every split a task to itself and cut the same splits in every pass.
+    ``place`` rises by one with each line of a split. Small files share a task, so it need not
+    start at 0. The scan has settings of its own, which give the same places in every pass.
     """
-    pinned = _scan_session(spark, openCostInBytes=split_limit(spark))
+    cores = spark.sparkContext.defaultParallelism
+    pinned = _scan_session(spark, openCostInBytes=_OPEN_COST_BYTES, minPartitionNum=cores)
     scans = [
         _placed(pinned.read.text(path), path_no)
         for path_no, path in enumerate(listed_paths(spark, paths))
@@ -83,11 +87,17 @@ def read_placed_lines(spark: SparkSession, paths: str) -> DataFrame:
 
 def input_files(spark: SparkSession, paths: str) -> list[tuple[int, str]]:
     """The ``path_no`` and ``source_file`` of an input's files, empty ones too, in input order."""
+
+    def uris(path: str) -> list[str]:
+        # They are joined in the JVM, because an array is fetched from it with one call per item.
+        array = spark.read.text(path)._jdf.inputFiles()
+        return spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0")
+
     # The metadata column spells an empty authority with one slash instead of three.
     return [
         (path_no, file.replace(":///", ":/", 1))
         for path_no, path in enumerate(listed_paths(spark, paths))
-        for file in sorted(spark.read.text(path).inputFiles())
+        for file in sorted(filter(None, uris(path)))
     ]
 
 
@@ -246,12 +256,13 @@ def read_ordered(spark: SparkSession, path: str) -> DataFrame:
     bytes_read = F.sum("byte_count").over(Window.partitionBy("source_file"))
     # The only bytes that a reader skips in these files are a leading U+FEFF.
     mark_skipped = (F.col("split_start") == 0) & (bytes_read < F.col("file_size"))
+    marked_place = F.when(mark_skipped, F.col("first_place")).alias("marked_place")
     offsets = _split_sizes(lines).select(
-        _split_key(), _lines_before(Window.orderBy(*_SPLIT)), mark_skipped.alias("mark_skipped")
+        _split_key(), "line_count", _offset(Window.orderBy(*_SPLIT)), marked_place
     )
-    skipped = F.when(F.col("mark_skipped") & (F.col("place") == 0), BYTE_ORDER_MARK).otherwise("")
+    skipped = F.when(F.col("place") == F.col("marked_place"), BYTE_ORDER_MARK).otherwise("")
     return _with_offsets(lines, offsets).select(
-        (F.col("lines_before") + F.col("place") + 1).alias("position"),
+        (F.col("offset") + F.col("place") + 1).alias("position"),
         F.concat(skipped, "value").alias("value"),
     )
 
@@ -265,8 +276,8 @@ def read_numbered_lines(spark: SparkSession, paths: str, file_ids: DataFrame) ->
     lines = read_placed_lines(spark, paths)
     in_file = Window.partitionBy("file_id").orderBy("split_start")
     splits = _split_sizes(lines).join(file_ids, ["path_no", "source_file"])
-    offsets = splits.select(_split_key(), "file_id", _lines_before(in_file))
-    line_no = (F.col("lines_before") + F.col("place") + 1).alias("line_no")
+    offsets = splits.select(_split_key(), "line_count", "file_id", _offset(in_file))
+    line_no = (F.col("offset") + F.col("place") + 1).alias("line_no")
     return _with_offsets(lines, offsets).select("file_id", line_no, "value")
 
 
@@ -352,7 +363,9 @@ def _read_runs(
 
 def _split_sizes(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_SPLIT, "file_size").agg(
-        F.count("*").alias("line_count"), F.sum(F.octet_length("value") + 1).alias("byte_count")
+        F.count("*").alias("line_count"),
+        F.sum(F.octet_length("value") + 1).alias("byte_count"),
+        F.min("place").alias("first_place"),
     )
 
 
@@ -360,12 +373,21 @@ def _split_key() -> Column:
     return F.xxhash64(*_SPLIT).alias("split")
 
 
-def _lines_before(splits: WindowSpec) -> Column:
-    return (F.sum("line_count").over(splits) - F.col("line_count")).alias("lines_before")
+def _offset(splits: WindowSpec) -> Column:
+    """What to add to a ``place`` in a split to get the number of lines before that line."""
+    lines_before = F.sum("line_count").over(splits) - F.col("line_count")
+    return (lines_before - F.col("first_place")).alias("offset")
 
 
 def _with_offsets(lines: DataFrame, offsets: DataFrame) -> DataFrame:
-    return lookup_join(lines.select("*", _split_key()), materialize(offsets), ["split"], "place")
+    offsets = materialize(offsets)
+    # A key for each line, made from the counts, spares a large lookup opening every file again.
+    step = F.lit(_KEYS_AT_ONCE)
+    lines_left = F.explode(F.sequence("line_count", F.lit(1), -step)).alias("lines_left")
+    keys = offsets.select("split", lines_left)
+    keys = keys.select("split", F.explode(F.sequence(F.lit(1), F.least("lines_left", step))))
+    lines = lines.select("*", _split_key())
+    return lookup_join(lines, offsets.drop("line_count"), ["split"], "place", key_source=keys)
 
 
 def _row_in_task() -> Column:
