@@ -149,6 +149,65 @@ def test_a_purge_takes_fragments_along_and_survives_a_stop(spark, tables, output
     assert not list(Path(f"{store}.staged").iterdir())
 
 
+@pytest.mark.usefixtures("either_size")
+def test_a_purge_stores_no_list_of_the_records_that_it_keeps(spark, tables, monkeypatch):
+    others = [line(video_id=f"v{number}") for number in range(500)]
+    rows = numbered(1, *others, line(video_id="gone", video_removed="True"), "its tail")
+    stored, materialize = [], purge.materialize
+
+    def record_table(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(purge, "materialize", record_table)
+    erased = purge.lines_to_erase(read_table(spark, tables(export_lines=rows), "export_lines"))
+    assert rows_of(erased) == [(1, 501, 501, "gone"), (1, 502, 501, "gone")]
+    assert max(table.count() for table in stored) < 10
+    assert not any("export_lines" in file for file in erased.inputFiles())
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_purge_of_null_repeated_and_odd_lines(spark, tables):
+    gone, removal = line(video_id="gone"), line(video_id="gone", video_removed="True")
+
+    def undated_removal(video_id):
+        return line(video_id=video_id, trending_date="", video_removed="True")
+
+    rows = numbered(1, removal, None, "", line(), undated_removal("v1"), "gone,a fragment")
+    rows += numbered(2, undated_removal("first"), "tail", line(video_id="", video_removed="True"))
+    rows += numbered(3, gone, "tail") * 2
+    rows += numbered(None, gone, "tail", "gone,again")
+    rows += [(4, None, gone), (5, 10, "gone"), (5, 90, "tail after a gap")]
+    erased = purge.lines_to_erase(read_table(spark, tables(export_lines=rows), "export_lines"))
+    assert rows_of(erased) == [
+        *((1, number, 1, "gone") for number in (1, 2, 3)),
+        *((2, number, 1, "first") for number in (1, 2)),
+        *((3, number, 1, "gone") for number in (1, 1, 2, 2, 2, 2)),
+        (4, None, None, "gone"),
+        *((5, number, 10, "gone") for number in (10, 90)),
+        *((None, number, number, "gone") for number in (1, 3)),
+    ]
+
+
+def test_a_purge_that_stops_after_its_log_logs_each_record_once(
+    spark, tables, output_dir, monkeypatch
+):
+    rows = numbered(1, line(video_id="gone", video_removed="True"), "its tail", line())
+    tables_dir = tables(export_lines=rows)
+    write_table = purge.write_table
+
+    def stop_before_staging(lines, path, **options):
+        if ".staged/" in path:
+            raise InterruptedError
+        return write_table(lines, path, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(purge, "write_table", stop_before_staging)
+        purge.purge_removed_videos(spark, tables_dir, output_dir)
+    result = purge.purge_removed_videos(spark, tables_dir, output_dir)
+    assert rows_of(result) == [(1, 1, len(line()), 2, 1, 1)]
+
+
 def test_a_store_that_is_half_replaced_is_finished_and_keeps_its_log(
     spark, tables, output_dir, monkeypatch
 ):

purge_removed_videos: find the removed videos before joining lines

Symptom: A purge read 16 rows for every stored line, although it erased fewer than one line in a hundred.
Evidence: On 1,000,172 lines, every line was shuffled to drop the fragments, and the 955,034 opening lines were stored and read three times to find 7,963 records.
Fix: The pass that finds the fragments also notes the removed videos, and only lines that name one are stored and matched with the fragments; a Bloom filter picks them out when the videos are too many to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 597 s, shuffle 0.58 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.17 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 2556 -> 1933 s, shuffle 3.51 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 46.09 -> 43.06 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 653 -> 526 s, shuffle 0.58 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.17 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewtally.functions import layout
 from viewtally.functions.fields import field_count, field_value
 from viewtally.functions.values import boolean
-from viewtally.operators.skew import lookup_join
+from viewtally.operators.skew import fits_broadcast, lookup_join
 from viewtally.operators.sparse import split_by_keys
 from viewtally.plans.exports.rejoin import line_key, record_starts
 from viewtally.sources.filesystem import create_empty_file, exists, find, locate, qualified
@@ -27,20 +27,36 @@ _APPLIED = "_APPLIED"
 def lines_to_erase(lines: DataFrame) -> DataFrame:
     """The keys of every line of a removed video's records, with ``starts`` and ``video_id``.
 
-    A video is removed if the opening line of some record has sixteen fields and says so.
+    A video is removed if the opening line of some record has sixteen fields and says so. The pass
+    that finds the fragments finds these videos too. Only the lines that name one are then stored
+    and matched with the fragments.
     """
     line = F.col("value")
     removed = boolean(field_value(line, layout.VIDEO_REMOVED))
     says_removed = F.when(removed, field_count(line) == len(layout.FIELD_NAMES))
-    fragments = materialize(record_starts(lines).where(F.col("starts") != F.col("line_no")))
-    video_id = field_value(line, layout.VIDEO_ID).alias("video_id")
-    named = lines.select(*LINE_ORDER, video_id, says_removed.alias("says_removed"))
-    openers = materialize(lookup_join(named, fragments, LINE_ORDER, "line_no", "left_anti"))
-    videos = openers.where(F.col("says_removed") & (F.col("video_id") != "")).select("video_id")
-    records = lookup_join(openers, videos.distinct(), ["video_id"], "line_no")
-    records = records.select(*LINE_ORDER, F.col("line_no").alias("starts"), "video_id")
-    tails = lookup_join(fragments, records.drop("line_no"), ["file_id", "starts"], "line_no")
-    return records.unionByName(tails.drop("broken"))
+    video_id = field_value(line, layout.VIDEO_ID)
+    marked = lines.withColumn("removed_id", F.when(says_removed, video_id))
+    # A line without a file or a number continues no record.
+    continues = F.col("file_id").isNotNull() & (F.col("starts") != F.col("line_no"))
+    found = materialize(
+        record_starts(marked, "removed_id")
+        .select(*LINE_ORDER, "starts", "removed_id", continues.eqNullSafe(True).alias("fragment"))
+        .where(F.col("fragment") | (F.col("removed_id") != ""))
+    )
+    fragments = found.where("fragment").select(*LINE_ORDER, "starts")
+    videos = found.where(~F.col("fragment")).select(F.col("removed_id").alias("video_id"))
+    videos = materialize(videos.distinct())
+
+    # For a key that might be null, Spark would add a filter that parses each line a second time.
+    named = lines.select(*LINE_ORDER, F.coalesce(video_id, F.lit("")).alias("video_id"))
+    if not fits_broadcast(videos):
+        likely, _ = split_by_keys(named, videos, "video_id")
+        named = materialize(likely)
+    named = materialize(lookup_join(named, videos, ["video_id"], "line_no"))
+    named = named.select(*LINE_ORDER, F.col("line_no").alias("starts"), "video_id")
+    openers = lookup_join(named, fragments.drop("starts"), LINE_ORDER, "line_no", "left_anti")
+    tails = lookup_join(fragments, named.drop("line_no"), ["file_id", "starts"], "line_no")
+    return openers.unionByName(tails)
 
 
 def purge_store(spark: SparkSession, store_dir: str, log_dir: str) -> DataFrame:

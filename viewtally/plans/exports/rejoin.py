@@ -24,15 +24,16 @@ def line_key() -> Column:
     return F.struct(*LINE_ORDER).alias("line")
 
 
-def record_starts(lines: DataFrame) -> DataFrame:
+def record_starts(lines: DataFrame, *carried: str) -> DataFrame:
     """Each line's keys, the line number at which its record ``starts``, and if that is ``broken``.
 
     A line that does not open a record continues the one before it in its file; at the start of
-    a file it opens one all the same. Only keys are shuffled, and a huge file is sliced.
+    a file it opens one all the same. Only keys and the ``carried`` columns, which pass through,
+    are shuffled, and a huge file is sliced.
     """
     line_no, opens = F.col("line_no"), F.col("opens")
     scanned = scan_groups(
-        lines.select(*LINE_ORDER, opens_record(F.col("value")).alias("opens")),
+        lines.select(*LINE_ORDER, *carried, opens_record(F.col("value")).alias("opens")),
         ["file_id"],
         ["line_no"],
         opener=running_max(F.when(opens, line_no)),
@@ -41,7 +42,7 @@ def record_starts(lines: DataFrame) -> DataFrame:
     )
     starts = F.coalesce("opener", "first")
     broken = (starts != line_no) | F.col("next_opens").eqNullSafe(False)
-    return scanned.select(*LINE_ORDER, starts.alias("starts"), broken.alias("broken"))
+    return scanned.select(*LINE_ORDER, *carried, starts.alias("starts"), broken.alias("broken"))
 
 
 def rejoin_records(lines: DataFrame, max_lines: int | None = None) -> DataFrame:
