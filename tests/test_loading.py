@@ -96,6 +96,42 @@ def test_an_archive_holds_the_winners_and_every_other_line_has_a_reason(spark, t
     ]
 
 
+@pytest.mark.usefixtures("either_size")
+def test_an_archive_of_null_repeated_and_odd_lines(spark, tables, tmp_path):
+    faults = {
+        "no_video": ["", '"', line(video_id=" \t")],
+        "bad_list_day": [
+            None,
+            line(video_id='v"1'),
+            *(line(trending_date=day) for day in ("23.29.02", "24.00.01", "24.01.13", "24.1.01")),
+        ],
+        "bad_views": ["v1,24.10.02", *(line(views=views) for views in ("", "1x", "1 1", 2**63))],
+    }
+    faulty = [(value, reason) for reason, values in faults.items() for value in values]
+    leap, unnumbered = line(trending_date="24.29.02", views=2**63 - 1), line(video_id=' "v2"')
+    tables_dir = tables(
+        export_lines=numbered(1, *(value for value, _ in faulty))
+        + numbered(2, line(views='"+1"'), line(), leap) * 2
+        + [(None, 1, line()), (1, None, unnumbered), (1, None, ""), (2, 1, ""), (2, 2, "")],
+        export_files=[(1, "a", None, at(1)), *[(2, "b", "", at(1))] * 2, (3, "c", "XC", at(1))],
+    )
+    assert rows_of(build_market_archives(spark, tables_dir, str(tmp_path))) == [
+        ("", date(2024, 2, 10), "v1", 2, 2, line(), 8),
+        ("", date(2024, 2, 29), "v1", 2, 3, leap, 4),
+        ("UNKNOWN", date(2024, 2, 10), "v2", 1, None, unnumbered, 1),
+    ]
+    archives = map(written_lines, tmp_path.glob("archives/market=*"))
+    assert sorted((lines[0], len(lines)) for lines in archives) == [(HEADER, 2), (HEADER, 3)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside")) == [
+        *numbered(1, *(reason for _, reason in faulty)),
+        (1, None, "no_video"),
+        (1, None, "superseded"),
+        *[(2, 1, "no_video")] * 2,
+        *[(2, 1, "superseded")] * 4,
+        (None, 1, "unlisted_file"),
+    ]
+
+
 @pytest.mark.usefixtures("either_size")
 def test_the_feed_becomes_exports_that_the_reports_can_read(spark, tables, tmp_path):
     rows = [

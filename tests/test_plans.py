@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from viewtally.operators.records import read_report_values
 from viewtally.plans.channels.leaders import top_channels_by_latest_views
+from viewtally.plans.exports.archives import with_archive_keys
 from viewtally.plans.exports.inspection import extract_report_values, split_fields
 from viewtally.plans.exports.repair import repair_damaged_quoting
 from viewtally.plans.reports.chain import run_all_jobs, run_all_jobs_on_uploads
@@ -14,6 +15,7 @@ from viewtally.plans.reports.normalize import MERGED_FOLDER, export_merged_csv
 from viewtally.plans.reports.top_ten import rank_both, rank_channels, rank_dates
 from viewtally.plans.videos.lifecycle import daily_view_gains
 from viewtally.plans.videos.popularity import top_videos_per_channel
+from viewtally.sources.tables import LINE_ORDER, read_table
 
 
 @pytest.fixture
@@ -72,6 +74,14 @@ def test_both_reports_share_one_scan(spark, plan_of, awkward_dir):
     assert plan_of(rank_both(values)).count("FileScan") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_reasons_to_set_lines_aside_are_found_without_shuffling_text(spark, plan_of, awkward_dir):
+    tables = (read_table(spark, awkward_dir, name) for name in ("export_lines", "export_files"))
+    plan = plan_of(with_archive_keys(*tables).select(*LINE_ORDER, "reason"))
+    after_the_shuffle, _ = plan.split("Exchange hashpartitioning", 1)
+    assert "value#" not in after_the_shuffle
+
+
 def test_a_limit_per_group_applies_before_the_shuffle(spark, plan_of, awkward_dir):
     plan = plan_of(top_videos_per_channel(spark, awkward_dir))
     assert re.search(r"hashpartitioning\(channel_title.*\n.*WindowGroupLimit.*Partial", plan)

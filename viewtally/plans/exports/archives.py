build_market_archives: list set-aside lines without shuffling their text

Symptom: Listing the set-aside lines repeated the costliest work of choosing the winners.
Evidence: On 1,000,172 lines, both steps shuffled the same 132 MB of text to meet the deliveries and then parsed it in full, although the list holds only a place and a reason.
Fix: A line's own fault is found before the join, by one match for plain lines, so the list shuffles no text and faulty lines leave the winners' path before its shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 930 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.94 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 447 -> 447 MB; at 6 GB of input CPU 4516 -> 3407 s, shuffle 31.86 -> 24.01 GB, spill 0.00 -> 0.00 GB, read 30.07 -> 29.96 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 981 -> 857 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.94 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 447 -> 447 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import layout
-from viewtally.functions.fields import field_value, join_fields
+from viewtally.functions.fields import field_value, join_fields, skip_fields
 from viewtally.functions.values import integer, list_date, or_unknown
 from viewtally.operators.deliveries import latest_deliveries
 from viewtally.operators.readings import list_day
@@ -14,29 +14,48 @@ from viewtally.sources.scratch import materialize, new_output
 from viewtally.sources.tables import LINE_ORDER, read_table, write_table
 from viewtally.sources.text import read_per_market, write_per_market
 
+# A line of this shape has no fault: a bare id, a day that every month has, and bare views.
+_PLAIN_LINE = (
+    r'\A[^,"\x00-\x20][^,"]*,'
+    r"[0-9]{2}\.(?:0[1-9]|1[0-9]|2[0-8])\.(?:0[1-9]|1[0-2]),"
+    rf"{skip_fields(layout.VIEWS - layout.TRENDING_DATE - 1)}[0-9]{{1,18}}(?:,|\z)"
+)
+
+
+def line_fault(line: Column) -> Column:
+    """Why a line's text is unusable; null if it is usable. One match settles most lines."""
+    return (
+        F.when(line.rlike(_PLAIN_LINE), None)
+        .when(field_value(line, layout.VIDEO_ID) == "", "no_video")
+        .when(list_date(field_value(line, layout.TRENDING_DATE)).isNull(), "bad_list_day")
+        .when(~(integer(field_value(line, layout.VIEWS)) >= 0).eqNullSafe(True), "bad_views")
+    )
+
 
 def with_archive_keys(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Each line with its delivery, its list day and video, and the ``reason`` it is unusable."""
+    """Each line with its delivery, its list day and video, and the ``reason`` it is unusable.
+
+    Its text's own ``fault`` is found before the join, so listing the reasons shuffles no text.
+    """
     latest = latest_deliveries(files, "latest").select("latest.file_id")
     latest = latest.withColumn("counts", F.lit(True))
     deliveries = files.drop("file_name").join(latest, "file_id", "left")
-    lines = lookup_join(lines, deliveries, ["file_id"], "line_no", "left")
     line = F.col("value")
-    keyed = lines.withColumns(
+    judged = select_once(lines, "*", line_fault(line).alias("fault"))
+    judged = lookup_join(judged, deliveries, ["file_id"], "line_no", "left", key_source=lines)
+    reason = (
+        F.when(F.col("delivered_at").isNull(), "unlisted_file")
+        .when(F.col("counts").isNull(), "replaced_delivery")
+        .otherwise(F.col("fault"))
+    )
+    return judged.withColumns(
         {
             "market": or_unknown(F.col("market")),
             "list_day": list_date(field_value(line, layout.TRENDING_DATE)),
             "video_id": field_value(line, layout.VIDEO_ID),
+            "reason": reason,
         }
     )
-    reason = (
-        F.when(F.col("delivered_at").isNull(), "unlisted_file")
-        .when(F.col("counts").isNull(), "replaced_delivery")
-        .when(F.col("video_id") == "", "no_video")
-        .when(F.col("list_day").isNull(), "bad_list_day")
-        .when(~(integer(field_value(line, layout.VIEWS)) >= 0).eqNullSafe(True), "bad_views")
-    )
-    return select_once(keyed, "*", reason.alias("reason"))
 
 
 def build_market_archives(
@@ -54,8 +73,9 @@ def build_market_archives(
     )
     keys = ("market", "list_day", "video_id")
     winner = F.max_by(F.struct(*LINE_ORDER, "value"), F.struct("delivered_at", *LINE_ORDER))
+    # The reason covers the fault; naming both lets Spark drop faulty lines before the join.
     winners = materialize(
-        lines.where(F.col("reason").isNull())
+        lines.where(F.col("fault").isNull() & F.col("reason").isNull())
         .groupBy(*keys)
         .agg(winner.alias("winner"), F.count("*").alias("line_count"))
         .select(*keys, "winner.*", "line_count")
