@@ -10,7 +10,7 @@ import pytest
 from tests.support import model
 from tests.support.awkward_tables import BOM, awkward_tables
 from tests.support.tables import HEADER, at, line, numbered, reading, rows_of, written_lines
-from viewtally.plans.exports import purge
+from viewtally.plans.exports import archives, purge
 from viewtally.plans.exports.archives import build_market_archives, export_feed_as_csv
 from viewtally.plans.exports.ingestion import ingest_files, ingest_uploaded_files
 from viewtally.plans.exports.validation import validate_export_lines
@@ -120,8 +120,8 @@ def test_an_archive_of_null_repeated_and_odd_lines(spark, tables, tmp_path):
         ("", date(2024, 2, 29), "v1", 2, 3, leap, 4),
         ("UNKNOWN", date(2024, 2, 10), "v2", 1, None, unnumbered, 1),
     ]
-    archives = map(written_lines, tmp_path.glob("archives/market=*"))
-    assert sorted((lines[0], len(lines)) for lines in archives) == [(HEADER, 2), (HEADER, 3)]
+    written = map(written_lines, tmp_path.glob("archives/market=*"))
+    assert sorted((lines[0], len(lines)) for lines in written) == [(HEADER, 2), (HEADER, 3)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside")) == [
         *numbered(1, *(reason for _, reason in faulty)),
         (1, None, "no_video"),
@@ -132,6 +132,21 @@ def test_an_archive_of_null_repeated_and_odd_lines(spark, tables, tmp_path):
     ]
 
 
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize("names", [[], ["", "01/a%", "XA"]])
+def test_markets_with_winners_are_known_without_rereading_them(spark, tables, monkeypatch, names):
+    tables_dir = tables(
+        export_lines=[(0, 1, HEADER), *((n, 1, line()) for n, _ in enumerate(names, 1))],
+        export_files=[(n, str(n), market, at(1)) for n, market in enumerate(["XZ", *names])],
+    )
+    listed = []
+    monkeypatch.setattr(archives, "write_per_market", lambda _, rows, *__: listed.append(rows))
+    build_market_archives(spark, tables_dir)
+    (markets,) = listed
+    assert rows_of(markets) == [(name,) for name in names]
+    assert not markets.inputFiles()
+
+
 @pytest.mark.usefixtures("either_size")
 def test_the_feed_becomes_exports_that_the_reports_can_read(spark, tables, tmp_path):
     rows = [

build_market_archives: note the markets while storing the winners

Symptom: All winners were read back once more only to learn which markets need a header.
Evidence: On 1,000,172 lines, one stage scanned 809,124 winners and shuffled their markets to find 13 names.
Fix: The names, one per archive folder, are observed while the winners are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 930 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.94 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 447 -> 447 MB; at 6 GB of input CPU 4516 -> 3407 s, shuffle 31.86 -> 24.01 GB, spill 0.00 -> 0.00 GB, read 30.07 -> 29.96 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 981 -> 857 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.94 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 447 -> 447 MB.

@@ -1,6 +1,6 @@
 """One text export per market, ready for the normalising and report commands."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions import layout
@@ -73,14 +73,18 @@ def build_market_archives(
     )
     keys = ("market", "list_day", "video_id")
     winner = F.max_by(F.struct(*LINE_ORDER, "value"), F.struct("delivered_at", *LINE_ORDER))
+    # Noting the markets, one name per archive, while the winners are stored spares a pass.
+    seen = Observation()
     # The reason covers the fault; naming both lets Spark drop faulty lines before the join.
     winners = materialize(
         lines.where(F.col("fault").isNull() & F.col("reason").isNull())
         .groupBy(*keys)
         .agg(winner.alias("winner"), F.count("*").alias("line_count"))
         .select(*keys, "winner.*", "line_count")
+        .observe(seen, F.collect_set("market").alias("markets"))
     )
-    markets = winners.select("market").distinct()
+    names = F.lit(seen.get["markets"]).cast("array<string>")
+    markets = spark.range(1, numPartitions=1).select(F.explode(names).alias("market"))
     write_per_market(winners, markets, layout.HEADER, f"{output_dir}/archives")
     others = lines.select(*LINE_ORDER, "reason").join(winners, list(LINE_ORDER), "left_anti")
     others = others.fillna({"reason": "superseded"})
