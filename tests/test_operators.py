@@ -6,13 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import rows_of
+from tests.support.tables import line, rows_of
 from viewtally.operators import scans
 from viewtally.operators.components import linked_groups
 from viewtally.operators.ranking import sum_by_key, top_k, top_k_per_group
 from viewtally.operators.skew import is_small, lookup_join
+from viewtally.plans.exports.rejoin import record_starts
 from viewtally.session import broadcast_limit
 from viewtally.sources.scratch import materialize
+from viewtally.sources.tables import read_table
 
 
 def skewed(spark, rows=600):
@@ -53,6 +55,46 @@ def test_scans_agree_with_loops(spark, keys):
     assert rows_of(result) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("limit", ["1m", "-1"])
+def test_a_huge_file_is_sliced_by_its_line_numbers(spark, configure, tables, monkeypatch, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    # Each line with the start of its record and whether that is broken.
+    expected = [
+        (1, -20_000, "no opener before it", -20_000, False),
+        (1, 0, None, -20_000, True),
+        (1, 9_999, line(), 9_999, True),
+        *[(1, 10_000, "a repeated tail", 9_999, True)] * 2,
+        (1, 70_000, "", 9_999, True),
+        (1, 2**63 - 1, line(), 2**63 - 1, False),
+        (2, 5, "alone", 5, False),
+        (2, None, line(), None, True),
+        (None, 1, line(), 1, True),
+        (None, 2, "a tail", 1, True),
+    ]
+    lines = read_table(spark, tables(export_lines=[row[:3] for row in expected]), "export_lines")
+    stored = []
+
+    def record_table(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(scans, "is_small", lambda _: False)
+    monkeypatch.setattr(scans, "materialize", record_table)
+    assert rows_of(record_starts(lines)) == [row[:2] + row[3:] for row in expected]
+    assert len(stored) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_slices_of_a_fixed_width_spread_a_hot_key(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    wanted = {"place": scans.running_count(), "before": scans.previous(F.col("id"))}
+    rows = skewed(spark, 6000)
+    sliced = scans.scan_groups(rows, ["key"], ["id"], slice_width=100, **wanted)
+    assert rows_of(sliced) == rows_of(scans.scan_groups(rows, ["key"], ["id"], **wanted))
+    assert largest_task_share(sliced) < 0.3
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_is_spread_over_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "16"})

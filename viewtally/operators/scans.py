purge_removed_videos: slice a huge file by its line numbers

Symptom: With one huge file in the export, finding where records start took six passes over all lines.
Evidence: On 1,000,172 lines, all keys were sampled, shuffled into ranges and stored a second time, only to cut one file of 100,000 lines into slices.
Fix: Records are scanned in slices of consecutive line numbers, which need no sample and no second copy; rejoining records uses the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 597 s, shuffle 0.58 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.17 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 2556 -> 1933 s, shuffle 3.51 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 46.09 -> 43.06 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 653 -> 526 s, shuffle 0.58 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.17 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtally.functions.values import or_zero
-from viewtally.operators.skew import has_hot_key, is_small
+from viewtally.operators.skew import has_hot_key, is_small, lookup_join
 from viewtally.sources.scratch import materialize
 
 _SLICE = "_slice"
 _PLACE = "_place"
+_FIRST_PLACE = -(1 << 63)
 
 
 class Scan(NamedTuple):
@@ -106,13 +107,20 @@ def following(value: Column) -> Scan:
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    slice_width: int | None = None,
+    **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan, computed over each group of ``keys`` in ``order``.
 
     Keys must not be null, and ``order`` must tell a group's rows apart. Without keys, all rows
     are one group. Unless the input is small, it is stored now and its groups are measured; if
     none is hot, a plain window does the work.
+
+    Where ``order`` is one column that numbers the rows, give a ``slice_width``: a slice is then
+    that many consecutive numbers, which spares a sample, a shuffle and a second stored copy.
     """
     if keys and not is_small(rows):
         rows = materialize(rows)
@@ -120,26 +128,34 @@ def scan_groups(
     else:
         needs_slices = not keys
     if needs_slices:
-        return _scan_in_slices(rows, keys, order, scans)
+        return _scan_in_slices(rows, keys, order, slice_width, scans)
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
 
 def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: dict[str, Scan]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    slice_width: int | None,
+    scans: dict[str, Scan],
 ) -> DataFrame:
-    # Range bounds come from a sample, so the slices are stored for both readers to agree on.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    )
+    if slice_width:
+        (number,) = order
+        place = F.coalesce(number, F.lit(_FIRST_PLACE))
+        sliced = rows.withColumns({_SLICE: F.floor(place / slice_width), _PLACE: place})
+    else:
+        # Range bounds come from a sample, so the slices are stored for both readers to agree on.
+        sliced = materialize(
+            rows.repartitionByRange(*keys, *order)
+            .sortWithinPartitions(*keys, *order)
+            .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+        )
     summaries = sliced.groupBy(*keys, _SLICE).agg(
         *(scan.summary.alias(name) for name, scan in scans.items())
     )
     slices_of_group = Window.partitionBy(*keys).orderBy(_SLICE)
     is_cut = F.count("*").over(_up_to(slices_of_group, Window.unboundedFollowing)) > 1
-    # Only a slice's first and last group can be cut: at most two rows per shuffle partition.
     corrections = summaries.select(
         *keys,
         _SLICE,
@@ -149,8 +165,14 @@ def _scan_in_slices(
             for name, scan in scans.items()
         ),
     ).where("_is_cut")
+    if slice_width:
+        # Slices of a fixed width grow in number with the rows, so their broadcast is checked.
+        corrected = lookup_join(sliced, corrections, [*keys, _SLICE], _PLACE, "left")
+    else:
+        # Only a slice's first and last group can be cut: at most two rows per shuffle partition.
+        corrected = sliced.join(F.broadcast(corrections), [*keys, _SLICE], "left")
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(_PLACE)
-    return sliced.join(F.broadcast(corrections), [*keys, _SLICE], "left").select(
+    return corrected.select(
         *rows.columns,
         *(
             scan.merge(scan.within(in_slice), F.col(f"_across_{name}")).alias(name)

@@ -12,6 +12,9 @@ from viewtally.sources.scratch import materialize, new_output
 from viewtally.sources.tables import LINE_ORDER, read_table
 from viewtally.sources.text import write_lines
 
+# A huge file is scanned in slices of this many line numbers, few enough for tasks to stay even.
+_SLICE_LINES = 10_000
+
 
 def opens_record(line: Column) -> Column:
     """Whether a line looks like a header or like the start of a record."""
@@ -36,6 +39,7 @@ def record_starts(lines: DataFrame, *carried: str) -> DataFrame:
         lines.select(*LINE_ORDER, *carried, opens_record(F.col("value")).alias("opens")),
         ["file_id"],
         ["line_no"],
+        slice_width=_SLICE_LINES,
         opener=running_max(F.when(opens, line_no)),
         first=running_min(line_no),
         next_opens=following(opens),
